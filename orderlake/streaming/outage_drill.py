@@ -1,0 +1,22 @@
+"""A landing area that refuses writes on demand, to rehearse an outage of the object store."""
+
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.sources.landing import Landing
+
+
+class UnreliableLanding(Landing):
+    """Refuses the first ``failures`` attempts at each batch."""
+
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, **options)
+        self.failures = 0
+        self._attempts: Counter[str] = Counter()
+
+    def land(self, messages: DataFrame, label: str) -> None:
+        self._attempts[label] += 1
+        if self._attempts[label] <= self.failures:
+            raise OSError("The landing area is closed for an outage drill")
+        super().land(messages, label)

@@ -1,0 +1,102 @@
+"""Continuous landing that flushes by size or by age, and stops when the topic goes quiet."""
+
+import threading
+import time
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from orderlake.sources.landing import Landing
+from orderlake.sources.tables import Table
+from orderlake.sources.topic import Topic
+from orderlake.streaming import runner
+
+
+@dataclass(frozen=True)
+class FlushPolicy:
+    """When to flush and when to stop. A flush lands all that is waiting, ``rows`` or more."""
+
+    rows: int = 8
+    seconds: float = 30
+    idle_seconds: float = 30
+    poll_seconds: float = 0.5
+
+
+def land_until_idle(
+    topic: Topic, landing: Landing, checkpoint: str, policy: FlushPolicy = FlushPolicy()
+) -> None:
+    """Land a live topic until no message has come for ``policy.idle_seconds``.
+
+    Messages are flushed once ``policy.rows`` are waiting, or ``policy.seconds`` after the last
+    flush, and finally on stopping. They are offered to the landing with a ``flush_reason`` column
+    of 'size', 'age' or 'stop'.
+    """
+    buffer = _Buffer(Table(landing.spark, f"{checkpoint}/buffer"), landing, policy)
+    every = f"{int(policy.poll_seconds * 1000)} milliseconds"
+    query = runner.start(topic.subscribe(), f"{checkpoint}/stream", buffer.add, every=every)
+    try:
+        while not query.awaitTermination(policy.poll_seconds):
+            buffer.flush_if_old()
+            if buffer.idle_seconds() >= policy.idle_seconds and _has_caught_up(query):
+                break
+    finally:
+        query.stop()
+    buffer.flush("stop")
+
+
+def _has_caught_up(query: StreamingQuery) -> bool:
+    """Whether the query has polled the topic at least once and knows of nothing left to read."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+
+class _Buffer:
+    """Messages too few to land yet. They are stored, since the stream's progress moves past them.
+
+    Every flush takes all of them along. They are stored with the number of batches landed so far,
+    so they are still waiting exactly if that number is unchanged, also after a restart.
+    """
+
+    def __init__(self, store: Table, landing: Landing, policy: FlushPolicy):
+        self._store, self._landing, self._policy = store, landing, policy
+        self._lock = threading.RLock()
+        self._last_flush = self._last_message = time.monotonic()
+
+    def add(self, batch: DataFrame, label: str) -> None:
+        with self._lock:
+            if not (self._landing.find(label) or self._store.find(label)):
+                waiting = batch.unionByName(self._store.read()) if self._waiting_label() else batch
+                if waiting.count() >= self._policy.rows:
+                    self._land(waiting, label, "size")
+                else:
+                    self._store.replace(waiting, label, landed_before=self._landed_batches())
+            self._last_message = time.monotonic()
+
+    def flush(self, reason: str) -> None:
+        with self._lock:
+            if label := self._waiting_label():
+                self._land(self._store.read(), label, reason)
+
+    def flush_if_old(self) -> None:
+        with self._lock:
+            if time.monotonic() - self._last_flush >= self._policy.seconds:
+                self.flush("age")
+
+    def idle_seconds(self) -> float:
+        with self._lock:
+            return time.monotonic() - self._last_message
+
+    def _landed_batches(self) -> str:
+        return str(len(self._landing.commits()))
+
+    def _waiting_label(self) -> str | None:
+        """The label of the stored rows, unless a flush has landed them since they were stored."""
+        if self._store.notes().get("landed_before") != self._landed_batches():
+            return None
+        return self._store.commits()[-1].label
+
+    def _land(self, messages: DataFrame, label: str, reason: str) -> None:
+        self._landing.land(messages.withColumn("flush_reason", F.lit(reason)), label)
+        self._last_flush = time.monotonic()
