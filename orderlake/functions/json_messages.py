@@ -69,4 +69,5 @@ def _ends_with_first_value(text: Column) -> Column:
     """
     as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return (F.instr(text, "}") == F.length(text)) | ((as_element == 1) & as_member.isNotNull())
+    closes_early = F.expr("contains(string(substr(payload, 1, length(payload) - 1)), '}')")
+    return ~closes_early | ((as_element == 1) & as_member.isNotNull())

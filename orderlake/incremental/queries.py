@@ -27,7 +27,7 @@ def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged transactions that silver lacks; return silver with those rows marked."""
     target = KeyedTable(spark, scratch_dir(spark, "silver"), ["transaction"])
     target.replace(load_silver(spark, data_dir), "year")
-    target.append(build_silver(_staged(spark, data_dir), STAGED_UNTIL), "staged")
+    target.insert_missing(build_silver(_staged(spark, data_dir), STAGED_UNTIL), "staged")
     existing = target.read_commit("year")
     inserted = target.changes("staged").selectExpr(*existing.columns, "true AS inserted")
     return existing.withColumn("inserted", F.lit(False)).union(inserted)

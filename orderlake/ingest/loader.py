@@ -19,7 +19,7 @@ from orderlake.sources.commits import APPEND
 from orderlake.sources.landing import Landing
 from orderlake.sources.raw_table import RawTable
 from orderlake.sources.tables import Table
-from orderlake.workspace import materialize
+from orderlake.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +71,11 @@ def load_files(files: DataFrame, raw: FileRawTable, label: str | None = None) ->
     """Append the good records of all ``files`` and quarantine the bad, loaded before or not."""
     if not raw.find(label):
         with raw.transaction(APPEND, label) as folder:
-            files.select("file_key").write.parquet(f"{folder}/manifest")
-            raw.write_records(check_files(files.select("file_key", "body")), folder)
+            run_together(
+                raw.spark,
+                lambda: files.select("file_key").write.parquet(f"{folder}/manifest"),
+                lambda: raw.write_records(check_files(files.select("file_key", "body")), folder),
+            )
 
 
 def load_new_files(

@@ -14,8 +14,9 @@ from orderlake.functions.validation import type_records
 from orderlake.ingest import loader, producer
 from orderlake.ingest.avro_archive import AvroArchive
 from orderlake.ingest.layout import DAY_FOLDERS, CompactedLanding, DayLanding, keyed_batches
+from orderlake.operators.evaluation import spread
 from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, ORDER_TEXT_DDL, POSITION_FIELDS
-from orderlake.sources.dataset import read_table
+from orderlake.sources.dataset import read_for_parsing, read_table
 from orderlake.sources.raw_table import RawTable
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import FolderTopic
@@ -34,7 +35,8 @@ def publish_orders(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFra
     rows_per_run = producer.rows_per_run_to_finish_in(source, runs)
     for _ in range(runs):
         producer.publish_new_rows(source, topic, run_log, rows_per_run)
-    return decode_orders(topic.read()).selectExpr(*ORDER_FIELDS, "string(payload) AS payload")
+    messages = decode_orders(spread(topic.read()))
+    return messages.selectExpr(*ORDER_FIELDS, "string(payload) AS payload")
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source row typed, or with the ``bad_field`` for which it was quarantined."""
-    source = read_table(spark, data_dir, "order_source")
+    source = read_for_parsing(spark, data_dir, "order_source")
     raw = RawTable(
         spark,
         scratch_dir(spark, "validated"),
@@ -67,7 +69,7 @@ def validate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each message's state and text fields. Undecodable ones are quarantined with their bytes."""
-    decoded = decode_orders(read_table(spark, data_dir, "order_messages"), strict)
+    decoded = decode_orders(read_for_parsing(spark, data_dir, "order_messages"), strict)
     decoded = materialize(decoded.withColumn("payload", F.when(~is_decoded(), F.col("payload"))))
     quarantine = Table(spark, scratch_dir(spark, "undecodable"))
     quarantine.append(decoded.where(~is_decoded()).select(*MESSAGE_SCHEMA.names, "decode_state"))
@@ -77,7 +79,7 @@ def decode_messages(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def message_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the messages as Avro under three schema versions; read them back in the latest."""
     archive = AvroArchive(spark, scratch_dir(spark, "avro_archive"))
-    archive.append(read_table(spark, data_dir, "order_messages"))
+    archive.append(read_for_parsing(spark, data_dir, "order_messages"))
     return archive.read()
 
 
@@ -89,7 +91,7 @@ def landing_batch_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the messages in day folders; return the rows and transactions read from each."""
     landing = DayLanding(spark, scratch_dir(spark, "day_landing"))
-    landing.land(read_table(spark, data_dir, "order_messages"))
+    landing.land(read_for_parsing(spark, data_dir, "order_messages"))
     return (
         landing.read()
         .groupBy(*DAY_FOLDERS)
@@ -100,7 +102,7 @@ def partitioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed files; return each date's file counts and what its new files hold."""
     compacted = CompactedLanding(spark, scratch_dir(spark, "compacted"))
-    days = compacted.compact(_files(spark, data_dir))
+    days = compacted.compact(read_table(spark, data_dir, "landed_files"))
     return days.join(compacted.contents(), "landing_date", "left").fillna(0)
 
 
@@ -145,4 +147,4 @@ def append_reload(
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_files")
+    return read_for_parsing(spark, data_dir, "landed_files")

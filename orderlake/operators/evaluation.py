@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Compressed bytes: the least worth a task of its own, and about the least that a scan can split off.
+_BYTES_PER_TASK = 64 << 10
+_BYTES_PER_SPLIT = 16 << 20
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, whatever filters follow.
@@ -11,3 +15,19 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     would parse each payload again for every condition. It pushes none through a generator.
     """
     return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The size by which Spark plans ``df``: that of its files, scaled to the columns it keeps."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Deal a scan of ``size`` bytes to all cores if it has too few row groups to occupy them.
+
+    Worth a shuffle ahead of parsing. A large scan is returned as it is.
+    """
+    size = estimated_bytes(rows) if size is None else size
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > max(1, 2 * size // _BYTES_PER_SPLIT) else rows

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.evaluation import estimated_bytes
 from orderlake.workspace import materialize
 
 # A key is spread over one more task for each multiple of this many rows, up to _MAX_SLICES.
@@ -20,7 +21,7 @@ _HOT_KEYS = 10_000
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def with_known_size(df: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import is_one_of
 from orderlake.functions.measures import revenue, revenue_or_zero, total_amount
-from orderlake.operators.joins import lookup_join
 from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, with_total_amount
 from orderlake.plans.silver import dated_by, with_customer
 from orderlake.schema import COUNTRIES, REVENUE_TYPE
@@ -86,32 +85,16 @@ def key_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def tied_versions(cleaned: DataFrame) -> DataFrame:
-    """The transactions whose rows on their latest date disagree.
-
-    A scan of two columns finds the transactions with several rows on that date, so only their
-    rows are shuffled in full.
-    """
-    keyed = cleaned.where("transaction IS NOT NULL")
-    crowded = (
-        keyed.groupBy("transaction", "order_date")
-        .count()
-        .groupBy("transaction")
-        .agg(F.max("order_date").alias("order_date"), F.max_by("count", "order_date").alias("rows"))
-        .where("rows > 1")
-        .drop("rows")
-    )
-    keys = ["transaction", "order_date"]
-    spread = keyed.withColumn("_task", F.spark_partition_id())
-    return (
-        lookup_join(spread, crowded, keys, spread_by=spread.columns, how="left_semi")
-        .drop("_task")
+    """The transactions whose rows on their latest date disagree, and by how much."""
+    by_date = (
+        cleaned.where("transaction IS NOT NULL")
         .distinct()
-        .groupBy(keys)
+        .groupBy("transaction", "order_date")
         .agg(
             F.count("*").alias("versions"),
             F.count_distinct("order_status").alias("statuses"),
             F.min(total_amount()).alias("min_amount"),
             F.max(total_amount()).alias("max_amount"),
         )
-        .where("versions > 1")
     )
+    return first_per_key(by_date, ["transaction"], [F.desc("order_date")]).where("versions > 1")

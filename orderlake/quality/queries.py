@@ -8,7 +8,7 @@ from orderlake.plans.lakehouse import Lakehouse
 from orderlake.quality import cleaning_audits, delivery_audits, gate
 from orderlake.quality.column_rules import evaluate_rules
 from orderlake.quality.schema_drift import schema_drift
-from orderlake.sources.dataset import YEAR_END, read_table
+from orderlake.sources.dataset import YEAR_END, read_for_parsing, read_table
 from orderlake.workspace import scratch_dir
 
 
@@ -80,7 +80,7 @@ def tied_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the message keys that are missing, unexpected or of the wrong type."""
-    return schema_drift(read_table(spark, data_dir, "order_messages"))
+    return schema_drift(read_for_parsing(spark, data_dir, "order_messages"))
 
 
 def reconcile_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,11 @@ def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that are pending, lost or delivered too often."""
-    places = ("order_source", "order_messages", "landed_files")
-    return delivery_audits.reconcile_delivery(*(read_table(spark, data_dir, p) for p in places))
+    return delivery_audits.reconcile_delivery(
+        read_table(spark, data_dir, "order_source"),
+        read_for_parsing(spark, data_dir, "order_messages"),
+        read_for_parsing(spark, data_dir, "landed_files"),
+    )
 
 
 def landing_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

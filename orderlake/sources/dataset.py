@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators.evaluation import spread
 from orderlake.schema import MESSAGE_SCHEMA, ORDER_DDL, ORDER_TEXT_DDL
 
 # The ready-made queries report on the business year 2025. Staged loads cover the week after it.
@@ -42,3 +43,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of the dataset with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table of text, payloads or file bodies so that all cores share in parsing it."""
+    return spread(read_table(spark, data_dir, name))

@@ -7,6 +7,7 @@ class FileSystem:
     """The Hadoop file system that holds ``root``, configured as the session is."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -15,7 +16,10 @@ class FileSystem:
         path = self._path(folder)
         if not self._fs.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        # The listing crosses from the JVM as one text; a call per entry would dominate long logs.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        lines = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))

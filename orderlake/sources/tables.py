@@ -17,10 +17,10 @@ class TableNotFound(LookupError):
     """A table was read before anything was published to it."""
 
 
-class Table(CommitLog):
-    """A Parquet table whose readers see each write whole or not at all.
+class ParquetCommits(CommitLog):
+    """Commits of Parquet rows, each stored with its schema.
 
-    A write under a label that the table has seen before does nothing.
+    A write under a label that was used before does nothing.
     """
 
     def exists(self) -> bool:
@@ -37,21 +37,6 @@ class Table(CommitLog):
         if not self.find(label):
             self._write(rows, REPLACE, label, notes)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, which must have the table's columns and types."""
-        if self.find(label):
-            return
-        if live := self.live_commits():
-            expected, given = self._schema(live[0]).simpleString(), rows.schema.simpleString()
-            if given != expected:
-                raise ValueError(f"{self.path} holds {expected}; cannot append {given}")
-        self._write(rows, APPEND, label, {})
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        live = self._require_commits()
-        return self._scan(live, self._schema(live[0]))
-
     def read_commit(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
         commit = self.find(label)
@@ -89,6 +74,25 @@ class Table(CommitLog):
         return StructType.fromJson(self._description(commit)["schema"])
 
 
+class Table(ParquetCommits):
+    """A Parquet table whose readers see each write whole or not at all."""
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, which must have the table's columns and types."""
+        if self.find(label):
+            return
+        if live := self.live_commits():
+            expected, given = self._schema(live[0]).simpleString(), rows.schema.simpleString()
+            if given != expected:
+                raise ValueError(f"{self.path} holds {expected}; cannot append {given}")
+        self._write(rows, APPEND, label, {})
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame."""
+        live = self._require_commits()
+        return self._scan(live, self._schema(live[0]))
+
+
 class PartitionedTable(CommitLog):
     """Files in ``column=value`` folders, where a write replaces the partitions it has rows for.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_clock
+from orderlake.operators.evaluation import spread
 from orderlake.schema import MESSAGE_SCHEMA
 from orderlake.sources.filesystem import FileSystem
 
@@ -45,26 +46,30 @@ class FolderTopic:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self._location())
+        files = self._existing()
+        if not files.is_file(self.path):
+            return reader.parquet(self.path)
+        # A file stream takes a single file only as a pattern.
+        folder, slash, name = self.path.rpartition("/")
+        return spread(reader.parquet(f"{folder}{slash}{{{name}}}"), files.size(self.path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._location())
+        self._existing()
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def _location(self) -> str:
-        """The path as a file stream accepts it: an existing folder, or a pattern for one file."""
+    def _existing(self) -> FileSystem:
+        """The topic's file system, after creating the topic if nothing was published yet."""
         files = FileSystem(self.spark, self.path)
-        if files.is_file(self.path):
-            folder, slash, name = self.path.rpartition("/")
-            return f"{folder}{slash}{{{name}}}"
         files.make_folder(self.path)
-        return self.path
+        return files
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka`` package; the broker assigns positions.
 
-    ``options`` holds ``kafka.bootstrap.servers`` and any other options of the Kafka source.
+    ``options`` holds ``kafka.bootstrap.servers`` and any other options of the Kafka source. By
+    default a busy partition is read by several tasks.
     """
 
     spark: SparkSession
@@ -77,14 +82,18 @@ class KafkaTopic:
         values.write.save(format="kafka", topic=self.name, **self.options)
 
     def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream.option("startingOffsets", "earliest")
+        reader = self.spark.readStream
         if self.max_messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
-        return from_kafka_records(reader.load(format="kafka", subscribe=self.name, **self.options))
+        return from_kafka_records(reader.load(format="kafka", **self._read_options()))
 
     def read(self) -> DataFrame:
-        records = self.spark.read.load(format="kafka", subscribe=self.name, **self.options)
-        return from_kafka_records(records)
+        return from_kafka_records(self.spark.read.load(format="kafka", **self._read_options()))
+
+    def _read_options(self) -> dict[str, object]:
+        tasks = self.spark.sparkContext.defaultParallelism
+        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": tasks}
+        return {**defaults, **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

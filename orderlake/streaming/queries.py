@@ -13,7 +13,7 @@ from orderlake.plans.silver import with_version_number
 from orderlake.plans.star import current_members
 from orderlake.quality.delivery_audits import committed_offsets
 from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, POSITION_FIELDS
-from orderlake.sources.dataset import YEAR_END, read_table, table_path
+from orderlake.sources.dataset import YEAR_END, read_for_parsing, read_table, table_path
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import POSITION_COLUMNS, Landing
 from orderlake.sources.tables import Table
@@ -96,7 +96,7 @@ def stream_retry_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each landed message with the route it took.
     """
     root = scratch_dir(spark, "outage_drill")
-    messages = read_table(spark, data_dir, "order_messages")
+    messages = read_for_parsing(spark, data_dir, "order_messages")
     topic = FolderTopic(spark, f"{root}/topic")
     columns = {**POSITION_COLUMNS, "route": "string"}
     landing = UnreliableLanding(spark, f"{root}/landing", extra_columns=columns)
