@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The date and time of the flush, as they appear in a key.
+# A key from its prefix, partition, flush time and batch number, and how it spells that time.
+_KEY_FORMAT = "%s/p%03d/%s_%04d.csv"
 _FLUSH_TIME_FORMAT = "'year_'yyyy'_month_'MM'_day_'dd'_batch_'yyyyMMdd'_'HHmmss"
 
 
@@ -14,4 +15,4 @@ def batch_key(partition_id: str, batch_id: str, flushed_at: str, prefix: str = "
     ``date_format`` would first place it in the session's zone, which lacks some hours.
     """
     flush_time = F.to_csv(F.struct(flushed_at), {"timestampNTZFormat": _FLUSH_TIME_FORMAT})
-    return F.format_string("%s/p%03d/%s_%04d.csv", F.lit(prefix), partition_id, flush_time, batch_id)
+    return F.format_string(_KEY_FORMAT, F.lit(prefix), partition_id, flush_time, batch_id)

@@ -16,6 +16,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\n]++|(?<![^,\n]){_QUOTED}|")++'
 _VALUE = rf"({_QUOTED}|[^,]*+),"
 
+_PLACES = "_field_places"
+
 
 def csv_records(body: Column | str) -> Column:
     """The records of a file, header included. Empty lines are skipped."""
@@ -55,23 +57,33 @@ def records_by_position(files: DataFrame) -> DataFrame:
 def records_by_name(files: DataFrame) -> DataFrame:
     """One row per data record of each ``body``, its values bound by that file's own header.
 
-    The last of a repeated name counts. A field is null if its column is missing, the record ends
-    before it or the value is empty. Other columns of ``files`` pass through.
+    Other columns of ``files`` pass through.
     """
     others = [column for column in files.columns if column != "body"]
-    places = ", ".join(
-        f"size(_names) - nullif(int(array_position(_names, '{name}')), 0) AS {name}"
-        for name in ORDER_FIELDS
-    )
     split = with_column_once(files, "_records", csv_records("body"))
-    named = with_column_once(split, "_names", F.reverse(csv_values(F.get("_records", 0))))
-    records = with_column_once(named, "_places", F.expr(f"struct({places})")).select(
-        *others, "_places", F.posexplode("_records").alias("_line", "_record")
+    records = with_field_places(split, csv_values(F.get("_records", 0))).select(
+        *others, _PLACES, F.posexplode("_records").alias("_line", "_record")
     )
     values = with_column_once(records.where("_line > 0"), "_values", csv_values(F.col("_record")))
-    return values.selectExpr(
-        *others, *(f"nullif(get(_values, _places.{name}), '') AS {name}" for name in ORDER_FIELDS)
+    return values.selectExpr(*others, *fields_at("_values"))
+
+
+def with_field_places(files: DataFrame, header: Column) -> DataFrame:
+    """Note where each order field stands in the array ``header``; the last of a name counts."""
+    places = ", ".join(
+        f"size(_names) - nullif(int(array_position(_names, '{name}')), 0) AS {name}"
+        for name in ORDER_FIELDS
     )
+    named = with_column_once(files, "_names", F.reverse(header))
+    return with_column_once(named, _PLACES, F.expr(f"struct({places})")).drop("_names")
+
+
+def fields_at(values: str) -> list[str]:
+    """SQL for the order fields in the array ``values``, at the places ``with_field_places`` noted.
+
+    A field is null if its column is missing, the record ends before it or the value is empty.
+    """
+    return [f"nullif(get({values}, {_PLACES}.{name}), '') AS {name}" for name in ORDER_FIELDS]
 
 
 def _unquote(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.evaluation import with_column_once
-from orderlake.schema import ORDER_FIELDS, ORDER_TEXT_DDL
+from orderlake.schema import ORDER_FIELDS, ORDER_TEXT_DDL, POSITION_FIELDS
 
 DECODED = "ok"
 
@@ -40,7 +40,7 @@ def decode_orders(messages: DataFrame, strict: bool = False) -> DataFrame:
     decoded = with_column_once(with_column_once(messages, "_json", parsed), "decode_state", state)
     if strict:
         problem = F.format_string(
-            "Cannot decode partition %s, offset %s: %s", "partition_id", "msg_offset", "decode_state"
+            "Cannot decode partition %s, offset %s: %s", *POSITION_FIELDS, "decode_state"
         )
         decoded = decoded.where(F.assert_true(is_decoded(), problem).isNull())
     return decoded.selectExpr(

@@ -34,7 +34,7 @@ def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged loads into stored silver, midweek and at the week's end; return the table."""
+    """Merge the staged loads into stored silver, midweek and at the week's end; return it."""
     silver = _year_end_silver(spark, data_dir)
     staged, early = _staged(spark, data_dir), F.col("loaded_at") < start_of(MIDWEEK)
     silver.merge(staged.where(early), "midweek", MIDWEEK)

@@ -33,9 +33,9 @@ class OrderTotals(KeyedTable):
             *(F.expr(f"sum({part}) AS {name}") for name, part in _COUNTERS.items()),
         )
         sums = {
-            field.name: (F.col(field.name) + F.zeroifnull(previous(field.name))).cast(field.dataType)
-            for field in deltas.schema
-            if field.name not in self.keys
+            name: (F.col(name) + F.zeroifnull(previous(name))).cast(sql_type)
+            for name, sql_type in deltas.dtypes
+            if name not in self.keys
         }
         self.merge(deltas, label, update=sums)
 

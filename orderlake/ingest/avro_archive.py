@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orderlake.functions.json_messages import decodable_orders
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.commits import APPEND, CommitLog
-from orderlake.sources.tables import TableNotFound
 from orderlake.workspace import materialize, run_together
 
 # Spark's core includes the Avro file format, but only its add-on package registers the short name.
@@ -59,14 +58,12 @@ class AvroArchive(CommitLog):
             return
         records = materialize(_versioned_records(messages))
         with self.transaction(APPEND, label) as folder:
-            writes = (partial(_write_version, records, folder, version) for version in _ADDED_FIELDS)
+            writes = (partial(_write_version, records, folder, number) for number in _ADDED_FIELDS)
             run_together(self.spark, *writes)
 
     def read(self, version: int = LATEST_VERSION) -> DataFrame:
         """The messages of all versions as one table in the schema of ``version``."""
-        folders = [commit.folder for commit in self.commits()]
-        if not folders:
-            raise TableNotFound(f"Nothing has been published to {self.path}")
+        folders = [commit.folder for commit in self.require_live_commits()]
         schema = json.dumps(avro_schema(version))
         return self.spark.read.load(folders, _AVRO, avroSchema=schema, recursiveFileLookup=True)
 
@@ -74,9 +71,10 @@ class AvroArchive(CommitLog):
 def _versioned_records(messages: DataFrame) -> DataFrame:
     others = F.expr("filter(extras, entry -> entry.key != 'coupon_code')")
     version = F.when(F.size(others) > 0, 3).when(F.size("extras") > 0, 2).otherwise(1)
+    entries = F.map_entries(F.from_json(F.col("payload").cast("string"), "map<string,string>"))
     return (
         decodable_orders(messages)
-        .withColumn("entries", F.expr("map_entries(from_json(string(payload), 'map<string,string>'))"))
+        .withColumn("entries", entries)
         .withColumn("extras", _extra_entries(F.col("entries")))
         .withColumns(
             {

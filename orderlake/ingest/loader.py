@@ -13,7 +13,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from orderlake.functions.csv_text import records_by_position
 from orderlake.functions.validation import type_records
-from orderlake.operators.joins import join_null_safe
 from orderlake.schema import ORDER_FIELDS, ORDER_SCHEMA
 from orderlake.sources.commits import APPEND
 from orderlake.sources.landing import Landing
@@ -48,22 +47,26 @@ def check_files(files: DataFrame) -> DataFrame:
 def load_days(files: DataFrame, table: Table) -> DataFrame:
     """Append the files of each landing date as one load, or none of them if any record is bad.
 
-    Creates the table if it is absent. All days go through two scans together, one to find the
-    failures and one to load the rest. Returns the failed loads, each with its number of bad
-    records and one file and reason to start from.
+    Pass whole days only: a date that the table already holds is skipped, so a rerun retries just
+    the failed loads. The table is created if it is absent. All days go through two scans together,
+    one to find the failures and one to load the rest. Returns the failed loads, each with its
+    number of bad records and one file and reason to start from.
     """
-    table.create(DAILY_LOAD_SCHEMA)
     dated = files.selectExpr("date(landed_at) AS load_date", "file_key", "body")
+    if table.exists():
+        dated = _without_days(dated, table.read())
+    table.create(DAILY_LOAD_SCHEMA)
     failures = materialize(
         check_files(dated)
         .where("reject_reason IS NOT NULL")
         .groupBy("load_date")
-        .agg(F.count("*").alias("bad_records"), F.expr("min(struct(file_key, reject_reason)) AS first"))
+        .agg(
+            F.count("*").alias("bad_records"),
+            F.min(F.struct("file_key", "reject_reason")).alias("first"),
+        )
         .select("load_date", "bad_records", "first.*")
     )
-    # There is at most one failure per calendar day, which bounds the broadcast.
-    sound = dated.join(F.broadcast(failures), "load_date", "left_anti")
-    table.append(check_files(sound).select(DAILY_LOAD_SCHEMA.names))
+    table.append(check_files(_without_days(dated, failures)).select(DAILY_LOAD_SCHEMA.names))
     return failures
 
 
@@ -95,7 +98,7 @@ def load_new_files(
         new_keys = files.select("file_key").join(loaded.distinct(), "file_key", "left_anti")
         new_keys.write.parquet(f"{folder}/manifest")
         manifest = raw.spark.read.schema(new_keys.schema).parquet(f"{folder}/manifest")
-        listed = join_null_safe(files.select("file_key", "body"), manifest, ["file_key"], "left_semi")
+        listed = files.select("file_key", "body").join(manifest, "file_key", "left_semi")
         raw.write_records(check_files(listed), folder)
     return raw.orders(label)
 
@@ -121,3 +124,8 @@ def reload_copies(raw_orders: DataFrame) -> DataFrame:
             F.max("order_date").alias("latest_order_date"),
         )
     )
+
+
+def _without_days(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """The files whose ``load_date`` is not in ``rows``. The calendar bounds the broadcast."""
+    return files.join(F.broadcast(rows.select("load_date").distinct()), "load_date", "left_anti")

@@ -63,7 +63,7 @@ def extract_new_rows(
 def publish_new_rows(
     source: DataFrame, topic: Topic, run_log: RunLog, rows_per_run: int | None = None
 ) -> DataFrame:
-    """The producer job: publish each source's next rows as JSON messages; see ``extract_new_rows``."""
+    """The producer job: ``extract_new_rows`` and publish them as JSON messages."""
     return extract_new_rows(
         source, run_log, lambda rows: topic.publish(as_messages(rows)), rows_per_run
     )

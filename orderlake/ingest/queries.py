@@ -43,8 +43,8 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the source rows at or after the cursors in the dataset's run log."""
     root = scratch_dir(spark, "extract")
     run_log = producer.RunLog(spark, f"{root}/runs", read_table(spark, data_dir, "extract_runs"))
-    extracted = Table(spark, f"{root}/rows")
-    producer.extract_new_rows(read_table(spark, data_dir, "order_source"), run_log, extracted.append)
+    source, extracted = read_table(spark, data_dir, "order_source"), Table(spark, f"{root}/rows")
+    producer.extract_new_rows(source, run_log, extracted.append)
     return extracted.read()
 
 

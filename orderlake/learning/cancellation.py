@@ -24,26 +24,9 @@ _NUMERIC = {
 
 
 def cancellation_probabilities(star: DataFrame, cutoff: date) -> DataFrame:
-    """Score the orders dated from ``cutoff`` on with a model of those before it.
-
-    A customer's record is taken from the months before an order, and never from the cutoff on, so
-    no order's own status reaches its features.
-    """
+    """Score the orders dated from ``cutoff`` on with a model of those before it."""
     known = F.col("order_date") < cutoff
-    orders = star.withColumns(
-        {
-            "cancelled": is_one_of("order_status", [CANCELLED]),
-            "period": F.when(known, month_of("order_date")).otherwise(cutoff),
-        }
-    )
-    earlier = Window.partitionBy("customer_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    records = orders.groupBy("customer_id", "period").agg(
-        F.sum(F.count_if("cancelled")).over(earlier).alias("past_cancelled"),
-        F.sum(F.count_if(~F.col("cancelled"))).over(earlier).alias("past_kept"),
-    )
-    described = lookup_join(orders, records, ["customer_id", "period"], ["transaction"]).withColumns(
-        {name: F.expr(sql) for name, sql in _NUMERIC.items()}
-    )
+    described = _with_features(star, cutoff)
     examples = materialize(
         described.where(known)
         .groupBy(F.col("cancelled").alias("label"), *_NUMERIC, *_CATEGORICAL)
@@ -53,3 +36,33 @@ def cancellation_probabilities(star: DataFrame, cutoff: date) -> DataFrame:
     return with_probability(
         new_orders, "cancel_probability", examples, list(_NUMERIC), _CATEGORICAL
     ).select("transaction", "order_date", "cancelled", "cancel_probability")
+
+
+def _with_features(star: DataFrame, cutoff: date) -> DataFrame:
+    """Each order with its label and features.
+
+    A customer's record is taken from the months before an order, and never from the cutoff on, so
+    no order's own status reaches its features.
+    """
+    period = F.when(F.col("order_date") < cutoff, month_of("order_date")).otherwise(cutoff)
+    orders = materialize(
+        star.select(
+            "transaction",
+            "order_date",
+            "customer_id",
+            "price",
+            *_CATEGORICAL,
+            is_one_of("order_status", [CANCELLED]).alias("cancelled"),
+            period.alias("period"),
+        )
+    )
+    keys = ["customer_id", "period"]
+    in_turn = Window.partitionBy("customer_id").orderBy("period")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    records = orders.groupBy(keys).agg(
+        F.count("*").alias("orders"),
+        F.sum(F.count_if("cancelled")).over(earlier).alias("past_cancelled"),
+        F.sum(F.count_if(~F.col("cancelled"))).over(earlier).alias("past_kept"),
+    )
+    described = lookup_join(orders, records, keys, ["transaction"], key_rows="orders")
+    return described.withColumns({name: F.expr(sql) for name, sql in _NUMERIC.items()})

@@ -24,7 +24,9 @@ def with_probability(
     Categories are hashed, so null and unseen values need no vocabulary. Without examples of both
     labels there is nothing to separate, and every row gets the smoothed base rate.
     """
-    positive, total = examples.selectExpr("nvl(sum(IF(label, weight, 0)), 0)", "nvl(sum(weight), 0)").first()
+    positive, total = examples.selectExpr(
+        "nvl(sum(IF(label, weight, 0)), 0)", "nvl(sum(weight), 0)"
+    ).first()
     if positive in (0, total):
         return scored.withColumn(name, F.lit((positive + 1) / (total + 2)))
 
@@ -38,6 +40,6 @@ def with_probability(
         return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, tol=1e-5)
-    model = regression.fit(with_features(examples.withColumn("label", F.col("label").cast("double"))))
+    model = regression.fit(with_features(examples.withColumn("label", F.expr("double(label)"))))
     predictions = model.transform(with_features(scored))
     return predictions.select(*scored.columns, vector_to_array("probability")[1].alias(name))

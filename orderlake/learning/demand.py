@@ -33,11 +33,12 @@ def forecast_units(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
         _units_between(-_YEAR_DAYS, -1, F.pmod("day", 7) == weekday) + _PRIOR_UNITS
         for weekday in range(7)
     ]
+    all_weekdays = _units_between(-_YEAR_DAYS, -1) + 7 * _PRIOR_UNITS
     weekday = F.col("day") % 7
     return (
         history.groupBy("product_category")
         .agg(
-            (7 * lift * level / (_units_between(-_YEAR_DAYS, -1) + 7 * _PRIOR_UNITS)).alias("scale"),
+            (7 * lift * level / all_weekdays).alias("scale"),
             F.array(*by_weekday).alias("by_weekday"),
             F.array(*(_units_between(day, day) for day in range(-7, 0))).alias("last_week"),
         )
@@ -54,7 +55,7 @@ def forecast_units(orders: DataFrame, start: date, days: int = 28) -> DataFrame:
 
 
 def _units_between(first: int, last: int, condition: Column | bool = True) -> Column:
-    """Aggregate: the units from day ``first`` to day ``last``, counted from the forecast's start."""
+    """Aggregate: the units from day ``first`` to day ``last``; the forecast starts on day 0."""
     return F.sum(F.when(F.col("day").between(first, last) & condition, F.col("units")).otherwise(0))
 
 

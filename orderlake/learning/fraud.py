@@ -29,11 +29,15 @@ def fraud_scores(
         _habits(orders),
         ["customer_id", "order_date"],
         spread_by=["transaction"],
+        key_rows="orders",
     )
     for column in _NOVELTY_WEIGHTS:
-        debuts = orders.groupBy("customer_id", column).agg(F.min("order_date").alias("debut"))
+        keys = ["customer_id", column]
+        debuts = orders.groupBy(keys).agg(
+            F.min("order_date").alias("debut"), F.count("*").alias("orders")
+        )
         scored = (
-            lookup_join(scored, debuts, ["customer_id", column], spread_by=["transaction"])
+            lookup_join(scored, debuts, keys, spread_by=["transaction"], key_rows="orders")
             .withColumn(f"new_{column}", F.expr("prior_orders > 0 AND order_date = debut"))
             .drop("debut")
         )
@@ -57,7 +61,8 @@ def fraud_scores(
 def _habits(orders: DataFrame) -> DataFrame:
     """Each customer's habits before each of their order dates, from one row per such date."""
     mean, square = orders.selectExpr("nvl(avg(size), 0)", "nvl(avg(size * size), 0)").first()
-    earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy("customer_id").orderBy("order_date")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
 
     def so_far(per_day: str) -> Column:
         return F.zeroifnull(F.sum(F.expr(per_day)).over(earlier))
@@ -67,6 +72,7 @@ def _habits(orders: DataFrame) -> DataFrame:
     usual_square = (so_far("sum(size * size)") + _PRIOR_ORDERS * square) / weight
     usual_per_day = (so_far("count(*)") + _PRIOR_ORDERS) / (so_far("1") + _PRIOR_ORDERS)
     return orders.groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("orders"),
         so_far("count(*)").alias("prior_orders"),
         usual_size.alias("usual_size"),
         F.sqrt(F.greatest(usual_square - usual_size**2, F.lit(0.01))).alias("spread"),

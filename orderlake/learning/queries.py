@@ -26,7 +26,7 @@ def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's predicted chance of not ordering in the last quarter, and whether they did not."""
+    """Each customer's predicted chance of not ordering in the last quarter, with the outcome."""
     orders = load_silver(spark, data_dir, through="customer_id")
     return churn_probabilities(orders, LAST_QUARTER, YEAR_END)
 

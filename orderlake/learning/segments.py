@@ -12,6 +12,9 @@ from orderlake.workspace import materialize
 
 _COORDINATES = ("log1p(recency_days)", "log1p(order_count)", "log1p(greatest(revenue, 0))")
 
+# Rounding would give a constant coordinate a tiny deviation, so that case is tested for exactly.
+_SPREAD = "struct(avg({x}) AS mean, IF(min({x}) < max({x}), stddev_pop({x}), 0) AS sd)"
+
 
 def value_segments(facts: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster customers by k-means on the standardised logarithms of their three measures."""
@@ -22,9 +25,7 @@ def value_segments(facts: DataFrame, as_of: date, segments: int = 5, seed: int =
             revenue_or_zero().alias("revenue"),
         )
     )
-    spreads = customers.selectExpr(
-        *(f"struct(avg({x}) AS mean, IF(min({x}) < max({x}), stddev_pop({x}), 0) AS sd)" for x in _COORDINATES)
-    ).first()
+    spreads = customers.selectExpr(*(_SPREAD.format(x=x) for x in _COORDINATES)).first()
     point = [(F.expr(x) - s.mean) / s.sd for x, s in zip(_COORDINATES, spreads) if s.sd]
     if not point:
         return customers.withColumn("segment", F.lit(0))

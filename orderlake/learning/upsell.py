@@ -38,8 +38,9 @@ def recommend(history: DataFrame, k: int = 5, smoothing: float = 4.0) -> DataFra
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
         .where("NOT owned")
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id", "score")
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= k)
+        .select("customer_id", "position", "product_id", "score")
     )
 
 
@@ -62,11 +63,12 @@ def _wanted_slots(bought: DataFrame, shelved: DataFrame, k: int, smoothing: floa
         .count()
         .withColumn("products", F.max("count").over(Window.partitionBy("customer_id")))
     )
+    interest = f"IF(shelf = 'all', {smoothing}D, count) / (products + {smoothing}D)"
     return (
         lookup_join(visits, shelves, ["shelf"], spread_by=["customer_id"])
         .selectExpr(
             "customer_id",
-            f"IF(shelf = 'all', {smoothing}D, count) / (products + {smoothing}D) / shelf_buyers AS appeal",
+            f"{interest} / shelf_buyers AS appeal",
             "first_slot",
             f"least(last_slot, first_slot + count + {k:d} - 1) AS last_slot",
         )

@@ -63,15 +63,15 @@ def _tiles(members: DataFrame, basket: Sequence[str], item: str, tile_size: int)
             "basket_id", "basket_size", F.col(item).alias("item")
         )
     )
+    largest = F.max(F.struct("basket_size", "basket_id"))["basket_id"]
     items = (
         numbered.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.max(F.struct("basket_size", "basket_id")).alias("top"))
+        .agg(F.count("*").alias("baskets"), largest.alias("largest_basket"))
         .where("baskets > 1")
-        .select("item", F.col("top.basket_id").alias("largest_basket"))
     )
     tiles = F.ceil(F.col("basket_size") / tile_size)
     return (
-        lookup_join(numbered, items, ["item"], spread_by=["basket_id"])
+        lookup_join(numbered, items, ["item"], spread_by=["basket_id"], key_rows="baskets")
         .groupBy(
             "basket_id",
             tiles.alias("tiles"),

@@ -1,9 +1,9 @@
-"""Control over where and how often Spark evaluates costly row expressions."""
+"""Size checks, and control over where and how often Spark evaluates costly row expressions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Compressed bytes: the least worth a task of its own, and about the least that a scan can split off.
+# Compressed bytes: the least worth a task of its own, and about the least a scan can split off.
 _BYTES_PER_TASK = 64 << 10
 _BYTES_PER_SPLIT = 16 << 20
 
@@ -22,6 +22,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit
+
+
 def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
     """Deal a scan of ``size`` bytes to all cores if it has too few row groups to occupy them.
 

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.evaluation import estimated_bytes
+from orderlake.operators.evaluation import fits_broadcast
 from orderlake.workspace import materialize
 
 # A key is spread over one more task for each multiple of this many rows, up to _MAX_SLICES.
@@ -18,12 +18,6 @@ _MAX_SLICES = 4_096
 _HOT_KEYS = 10_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
-
-
 def with_known_size(df: DataFrame) -> DataFrame:
     """Return ``df`` if it is plainly small, else a stored copy whose size Spark can measure.
 
@@ -46,40 +40,48 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key with few ``lookup`` rows per key; null matches null.
 
-    The lookup side is broadcast if its size allows. Otherwise hot keys are salted by the
-    ``spread_by`` columns, which should tell the rows of one key apart.
+    The lookup side is broadcast if its measured size allows. Otherwise hot keys are salted by the
+    ``spread_by`` columns, which should tell the rows of one key apart. Finding those keys costs
+    one pre-aggregated pass over ``rows``, unless ``lookup`` was itself aggregated from them and
+    has each key's number of rows in the column ``key_rows``, which is then left out of the result.
     """
     lookup = with_known_size(lookup)
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+    values = lookup.drop(key_rows) if key_rows else lookup
+    if fits_broadcast(values):
+        return join_null_safe(rows, F.broadcast(values), keys, how)
+    if key_rows:
+        key_counts = lookup.select(*keys, F.col(key_rows).alias("count"))
+    else:
+        key_counts = rows.groupBy(*keys).count()
+    return _salted_join(rows, values, _slices_of_hot_keys(key_counts, keys), keys, spread_by, how)
+
+
+def _slices_of_hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of ``_slices`` for each hot key, in proportion to its rows."""
+    slices = F.least(F.ceil(F.col("count") / _ROWS_PER_SLICE), F.lit(_MAX_SLICES))
+    return (
+        key_counts.where(F.col("count") > _ROWS_PER_SLICE)
+        .orderBy(F.desc("count"), *keys)
+        .limit(_HOT_KEYS)
+        .select(*keys, slices.alias("_slices"))
+    )
 
 
-def salted_join(
+def _salted_join(
     rows: DataFrame,
     lookup: DataFrame,
+    hot_keys: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = _ROWS_PER_SLICE,
+    how: str,
 ) -> DataFrame:
-    """Shuffle join that cuts each hot key of ``rows`` into slices in proportion to its size.
-
-    Only the lookup rows of hot keys are copied, once per slice. Finding those keys costs one
-    pre-aggregated pass over the key columns of ``rows``.
-    """
-    slices = F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(_MAX_SLICES))
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), slices.alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_HOT_KEYS)
-        .drop("_rows")
-    )
+    """Shuffle join on key and slice. Only lookup rows of hot keys are copied, once per slice."""
+    # _HOT_KEYS bounds the broadcast.
+    hot_keys = F.broadcast(hot_keys)
     slice_count = F.coalesce("_slices", F.lit(1))
     sliced = join_null_safe(rows, hot_keys, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*spread_by), slice_count).alias("_slice")

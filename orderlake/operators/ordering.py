@@ -1,6 +1,6 @@
 """Ranks, running totals and medians over a whole table, without sorting it in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,32 +13,28 @@ def with_running_totals(df: DataFrame, order: Sequence[Column], **amounts: Colum
 
     ``order`` must not tie. The rows are cut into ranges that are summed in parallel, and each
     range starts from the total of those before it. The ranges are stored first because their
-    bounds come from a sample and would differ if they were computed twice. Only the range totals,
-    one row per shuffle partition, are brought together and broadcast.
+    bounds come from a sample and would differ if they were computed twice.
     """
     ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_range")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("_range", F.struct(*(F.sum(n).over(earlier_ranges).alias(n) for n in amounts)))
-        .toDF("_range", "_carried")
-    )
     in_range = (
         Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    totals = {
-        name: F.sum(amount).over(in_range) + F.coalesce(f"_carried.{name}", F.lit(0))
-        for name, amount in amounts.items()
-    }
-    return (
-        ranged.join(F.broadcast(carried), "_range").withColumns(totals).drop("_range", "_carried")
-    )
+    starts = {name: _in_earlier_ranges(F.sum(amount)) for name, amount in amounts.items()}
+    within = {name: F.sum(amount).over(in_range) for name, amount in amounts.items()}
+    return _continue_across_ranges(ranged, starts, within)
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1 by ``order``, which must not tie."""
-    return with_running_totals(df, order, **{name: F.lit(1)})
+    """Number all rows from 1 by ``order``, which must not tie, at the cost of one parallel sort.
+
+    Each sorted range numbers its own rows and is stored, then shifted by the rows before it.
+    """
+    numbers = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranged = materialize(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(numbers)
+    )
+    shift = _in_earlier_ranges(F.count("*")) + 1 - F.min(name)
+    return _continue_across_ranges(ranged, {name: shift}, {name: F.col(name)})
 
 
 def top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -50,9 +46,25 @@ def top(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     )
 
 
-def lower_median(df: DataFrame, column: str):
+def lower_median(df: DataFrame, column: str) -> object:
     """The exact median of the non-null values, the lower middle one for an even count."""
     histogram = df.where(F.isnotnull(column)).groupBy(F.col(column).alias("value")).count()
     ranked = with_running_totals(histogram, [F.asc("value")], up_to=F.col("count"))
     total = ranked.agg(F.sum("count")).scalar()
     return ranked.where(2 * F.col("up_to") >= total).agg(F.min("value")).first()[0]
+
+
+def _in_earlier_ranges(range_total: Column) -> Column:
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(range_total).over(earlier), F.lit(0))
+
+
+def _continue_across_ranges(
+    ranged: DataFrame, starts: Mapping[str, Column], within: Mapping[str, Column]
+) -> DataFrame:
+    """Add each range's aggregate in ``starts`` to the like-named column of ``within``."""
+    start = F.struct(*(value.alias(name) for name, value in starts.items()))
+    # One row per shuffle partition bounds the window over the ranges and the broadcast.
+    ranges = F.broadcast(ranged.groupBy("_range").agg(start.alias("_start")))
+    continued = {name: value + F.col(f"_start.{name}") for name, value in within.items()}
+    return ranged.join(ranges, "_range").withColumns(continued).drop("_range", "_start")

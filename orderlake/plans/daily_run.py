@@ -1,6 +1,7 @@
 """The daily run: new source orders through topic, landing, raw table, silver, gold and gate."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,12 +19,11 @@ from orderlake.streaming.consumer import land_topic
 log = logging.getLogger(__name__)
 
 
-@dataclass
+@dataclass(frozen=True)
 class RunResult:
-    """What one run sent and built. ``gold`` is set even if the gate kept it from readers."""
+    """The gold tables that a run built, and the check that kept them from readers, if any did."""
 
-    sent: DataFrame
-    gold: Gold | None = None
+    gold: Gold
     gate_failure: QualityGateFailed | None = None
 
     @property
@@ -41,31 +41,50 @@ class DailyRun:
     def __init__(self, spark: SparkSession, root: str, topic: Topic | None = None):
         self.run_log = RunLog(spark, f"{root}/extract_runs")
         self.topic = topic or FolderTopic(spark, f"{root}/topic")
-        self.checkpoint = f"{root}/landing_checkpoint"
         self.landing = Landing(spark, f"{root}/landing")
         self.raw = FileRawTable(spark, f"{root}/raw")
         self.lakehouse = Lakehouse(spark, root)
+        self._checkpoint = f"{root}/landing_checkpoint"
 
     def run(
-        self, source: DataFrame, rows_per_run: int | None = None, as_of: date | None = None
+        self,
+        source: DataFrame,
+        rows_per_run: int | None = None,
+        as_of: date | None = None,
+        tolerances: Mapping[str, int] | None = None,
     ) -> RunResult:
         """Take up to ``rows_per_run`` new rows of each source through all stages.
 
         An error in a stage is raised and the later stages do not run. A failed gate is reported
         in the result, and readers keep the gold tables they had.
         """
-        result = RunResult(sent=publish_new_rows(source, self.topic, self.run_log, rows_per_run))
-        land_topic(self.topic, self.landing, self.checkpoint)
+        self.publish(source, rows_per_run)
+        self.land()
+        self.load()
+        return self.transform(as_of, tolerances)
+
+    def publish(self, source: DataFrame, rows_per_run: int | None = None) -> DataFrame:
+        """Send each source's next rows to the topic; return the rows sent and the new cursors."""
+        return publish_new_rows(source, self.topic, self.run_log, rows_per_run)
+
+    def land(self) -> None:
+        """Drain the topic into CSV batches."""
+        land_topic(self.topic, self.landing, self._checkpoint)
+
+    def load(self) -> None:
+        """Load the new batches into the raw table, quarantining bad records."""
         load_landing(self.landing, self.raw)
 
-        def approve(gold: Gold) -> bool:
-            result.gold = gold
-            try:
-                enforce_gate(gold)
-            except QualityGateFailed as failure:
-                log.warning("The run failed and its gold tables are withheld: %s", failure)
-                result.gate_failure = failure
-            return result.gate_passed
-
-        self.lakehouse.refresh(self.raw.orders(), as_of=as_of, approve=approve)
-        return result
+    def transform(
+        self, as_of: date | None = None, tolerances: Mapping[str, int] | None = None
+    ) -> RunResult:
+        """Rebuild all layers, and publish the new gold tables only if they pass the gate."""
+        self.lakehouse.refresh(self.raw.orders(), ["bronze", "silver"], as_of)
+        draft = self.lakehouse.draft_gold()
+        try:
+            enforce_gate(draft.tables, tolerances)
+        except QualityGateFailed as failure:
+            log.warning("The run failed and its gold tables are withheld: %s", failure)
+            return RunResult(draft.tables, failure)
+        self.lakehouse.publish_gold(draft)
+        return RunResult(draft.tables)

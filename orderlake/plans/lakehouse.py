@@ -1,6 +1,8 @@
 """The transform job: rebuild bronze, silver and gold from the raw table."""
 
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -9,64 +11,78 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.plans.gold import Gold, build_gold
 from orderlake.plans.silver import build_silver, with_version_number
 from orderlake.sources.commits import REPLACE, CommitLog
-from orderlake.sources.tables import Table, TableNotFound
+from orderlake.sources.tables import Table
 from orderlake.workspace import run_together
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+@dataclass(frozen=True)
+class GoldDraft:
+    """Gold tables that are written, but that no reader sees yet."""
+
+    tables: Gold
+    folder: str
+    silver_label: str
+
+
 class Lakehouse:
     """The three layers under one root folder. The gold tables are published together."""
 
-    def __init__(self, spark: SparkSession, root: str, bronze_view: str = "bronze_orders"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.bronze_view = bronze_view
+        self._bronze_view = f"bronze_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
         self._silver = Table(spark, f"{root}/silver")
         self._gold = CommitLog(spark, f"{root}/gold")
 
     def refresh(
-        self,
-        raw: DataFrame,
-        layers: Collection[str] = LAYERS,
-        as_of: date | None = None,
-        approve: Callable[[Gold], bool] | None = None,
+        self, raw: DataFrame, layers: Collection[str] = LAYERS, as_of: date | None = None
     ) -> None:
-        """Rebuild ``layers`` in order. An error stops the job, and that layer keeps its old table.
-
-        ``approve`` sees the new gold tables before any reader does. If it returns false or raises,
-        they are not published.
-        """
+        """Rebuild ``layers`` in order. An error stops the job, and that layer keeps its table."""
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
         if "bronze" in layers:
-            raw.createOrReplaceTempView(self.bronze_view)
+            raw.createOrReplaceTempView(self._bronze_view)
         if "silver" in layers:
             self._silver.replace(with_version_number(build_silver(raw, as_of)))
         if "gold" in layers:
-            folder = self._gold.new_folder()
-            gold = self._write_gold(folder)
-            if approve is None or approve(gold):
-                self._gold.publish(folder, REPLACE)
+            self.publish_gold(self.draft_gold())
+
+    def draft_gold(self) -> GoldDraft:
+        """Write the gold tables of the stored silver, to be checked before they are published."""
+        label = self._silver.latest_commit().label
+        folder = self._gold.new_folder()
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        tables = build_gold(self._silver.read_commit(label))._asdict()
+        written = run_together(self.spark, *(partial(write, *table) for table in tables.items()))
+        return GoldDraft(Gold(*written), folder, label)
+
+    def publish_gold(self, draft: GoldDraft) -> None:
+        """Show readers all three tables of a draft at once."""
+        self._gold.publish(draft.folder, REPLACE, draft.silver_label)
 
     def bronze(self) -> DataFrame:
         """The raw rows, through the view that the last refresh in this session defined."""
-        return self.spark.table(self.bronze_view)
+        return self.spark.table(self._bronze_view)
 
     def silver(self) -> DataFrame:
-        """The published silver table."""
+        """The latest silver table."""
         return self._silver.read()
 
     def gold(self) -> Gold:
         """The published gold tables."""
-        live = self._gold.live_commits()
-        if not live:
-            raise TableNotFound(f"Nothing has been published to {self._gold.path}")
-        return Gold(*(self.spark.read.parquet(f"{live[0].folder}/{name}") for name in Gold._fields))
+        folder = self._gold.latest_commit().folder
+        return Gold(*(self.spark.read.parquet(f"{folder}/{name}") for name in Gold._fields))
 
-    def _write_gold(self, folder: str) -> Gold:
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    def silver_behind_gold(self) -> DataFrame:
+        """The silver that the published gold came from, even if newer gold was withheld."""
+        return self._silver.read_commit(self._gold.latest_commit().label)
 
-        tables = build_gold(self.silver())._asdict()
-        return Gold(*run_together(self.spark, *(partial(write, *table) for table in tables.items())))
+    def tables(self) -> dict[str, DataFrame]:
+        """The silver and gold tables that have been published so far, by name."""
+        tables = {"silver_orders": self.silver()} if self._silver.exists() else {}
+        return tables | (self.gold()._asdict() if self._gold.exists() else {})

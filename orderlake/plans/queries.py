@@ -21,14 +21,14 @@ from orderlake.plans.inputs import (
 from orderlake.plans.lakehouse import Lakehouse
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.dataset import YEAR_END, read_table
-from orderlake.sources.sql_database import SqlDatabase
+from orderlake.sources.sql_database import URL_SETTING, SqlDatabase
 from orderlake.workspace import scratch_dir, shuffle_partitions
 
 EUROPE = ("UK", "France", "Denmark")
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Take the whole source through ``runs`` daily runs; return the last run's facts and verdict."""
+    """Take the whole source through ``runs`` daily runs; return the last facts and verdict."""
     source = read_table(spark, data_dir, "order_source")
     rows_per_run = rows_per_run_to_finish_in(source, runs)
     pipeline = DailyRun(spark, scratch_dir(spark, "daily_run"))
@@ -50,7 +50,9 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     counts = (
         rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"count(DISTINCT {key}) AS key_count"
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {key}) AS key_count",
         )
         for name, rows, key in relations
     )
@@ -170,8 +172,13 @@ def clustered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_round_trip(
     spark: SparkSession, data_dir: str, database: SqlDatabase | None = None
 ) -> DataFrame:
-    """Export the facts to a SQL database and return them as read back from it."""
-    database = database or SqlDatabase.from_session(spark)
+    """Export the facts to a SQL database and return them as read back from it.
+
+    The default is the database that the session names, or else one inside a local session.
+    """
+    if database is None:
+        is_named = spark.conf.get(URL_SETTING, None)
+        database = SqlDatabase.from_session(spark) if is_named else SqlDatabase.in_process(spark)
     database.replace_rows(gold.order_facts(load_stored_silver(spark, data_dir)), "fct_order")
     return database.read("fct_order")
 

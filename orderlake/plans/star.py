@@ -22,24 +22,15 @@ def latest(value: Column | str) -> Column:
 
 def current_members(silver: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One row per non-null id with the attributes and the date of its latest order."""
+    now = latest(F.struct(*attributes))
     return (
         silver.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(latest(F.struct(*attributes)).alias("now"), F.max("order_date").alias("last_order_date"))
+        .agg(now.alias("now"), F.max("order_date").alias("last_order_date"))
         .select(key, "now.*", "last_order_date")
     )
 
 
-def current_customers(silver: DataFrame) -> DataFrame:
-    """One row per customer with their current name and country."""
-    return current_members(silver, "customer_id", CUSTOMER_ATTRIBUTES)
-
-
-def current_products(silver: DataFrame) -> DataFrame:
-    """One row per product with its current category."""
-    return current_members(silver, "product_id", PRODUCT_ATTRIBUTES)
-
-
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
@@ -60,16 +51,23 @@ def with_current_category(silver: DataFrame) -> DataFrame:
 
     Like ``build_star`` it reads ``silver`` several times, so pass a stored table.
     """
-    return _attach(silver.drop(*PRODUCT_ATTRIBUTES), current_products(silver), "product_id")
+    return _attach(silver.drop(*PRODUCT_ATTRIBUTES), silver, "product_id", PRODUCT_ATTRIBUTES)
 
 
 def build_star(silver: DataFrame) -> DataFrame:
     """Each fact once, with its customer's and its product's current attributes."""
     orders = with_total_amount(silver)
     facts = orders.select([name for name in FACT_FIELDS if name in orders.columns])
-    with_customers = _attach(facts, current_customers(silver), "customer_id")
-    return _attach(with_customers, current_products(silver), "product_id")
+    with_customers = _attach(facts, silver, "customer_id", CUSTOMER_ATTRIBUTES)
+    return _attach(with_customers, silver, "product_id", PRODUCT_ATTRIBUTES)
 
 
-def _attach(orders: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    return join_dimension(orders, members.drop("last_order_date"), key, "left")
+def _attach(orders: DataFrame, silver: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Add each id's current attributes. A null id has none, but is spread like any hot id."""
+    now = F.when(F.isnotnull(key), latest(F.struct(*attributes)))
+    members = (
+        silver.groupBy(key)
+        .agg(now.alias("now"), F.count("*").alias("orders"))
+        .select(key, "now.*", "orders")
+    )
+    return lookup_join(orders, members, [key], ["transaction"], "left", key_rows="orders")

@@ -15,7 +15,7 @@ from orderlake.schema import COUNTRIES, REVENUE_TYPE
 
 
 def cleaning_by_load_day(raw: DataFrame, as_of: date) -> DataFrame:
-    """Per load date: the rows dropped for each reason, and the repaired, late and new among the rest.
+    """Per load date: the rows dropped for each reason, and the repaired, late and new ones.
 
     The row counts need no shuffle of rows. New transactions come from a second, narrow scan.
     """
@@ -82,7 +82,8 @@ def key_conflicts(silver: DataFrame) -> DataFrame:
             .where("variants > 1")
         )
 
-    return conflicts("customer", CUSTOMER_ATTRIBUTES).union(conflicts("product", PRODUCT_ATTRIBUTES))
+    customers = conflicts("customer", CUSTOMER_ATTRIBUTES)
+    return customers.union(conflicts("product", PRODUCT_ATTRIBUTES))
 
 
 def tied_versions(cleaned: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.tables import no_rows
 
 _RULE_KINDS = ("not_null", "unique", "accepted_values")
+_COUNTS_DDL = "rule_name string, checked_rows bigint, bad_count bigint"
 
 
 def evaluate_rules(rules: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,7 +25,7 @@ def evaluate_rules(rules: DataFrame, layers: Mapping[str, DataFrame]) -> DataFra
         for rule in rules.collect()
         if rule.rule_kind in _RULE_KINDS and rule.column_name in ORDER_FIELDS
     ]
-    counts = [no_rows(rules.sparkSession, "rule_name string, checked_rows bigint, bad_count bigint")]
+    counts = [no_rows(rules.sparkSession, _COUNTS_DDL)]
     for layer, rows in layers.items():
         if own := [rule for rule in usable if rule.layer == layer]:
             counts.append(_row_counts(rows, own))
@@ -60,8 +61,11 @@ def _row_counts(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
 def _repeat_counts(rows: DataFrame, rules: Sequence[Row]) -> DataFrame:
     """One finding per rule and non-null value that occurs more than once."""
     values = [
-        F.struct(F.lit(r.rule_name).alias("rule"), F.col(r.column_name).cast("string").alias("value"))
-        for r in rules
+        F.struct(
+            F.lit(rule.rule_name).alias("rule"),
+            F.col(rule.column_name).cast("string").alias("value"),
+        )
+        for rule in rules
     ]
     return (
         rows.select(F.inline(F.array(*values)))

@@ -13,7 +13,7 @@ from orderlake.workspace import materialize
 
 
 def recovered_cursor(raw: DataFrame) -> DataFrame:
-    """Estimate a lost cursor as the distinct transactions loaded; right if none repeats or is lost."""
+    """A lost cursor as the distinct transactions loaded; right if none repeats or was lost."""
     return (
         raw.groupBy("transaction")
         .count()

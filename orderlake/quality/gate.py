@@ -1,5 +1,6 @@
 """The three assertions that decide whether a run's gold tables may be published."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from orderlake.plans.gold import Gold
 from orderlake.schema import COUNTRIES
 
+# The assertions, in the order in which the gate applies them.
+CHECKS = ("duplicate_transaction", "invalid_country", "negative_quantity")
+
 
 class QualityGateFailed(ValueError):
     """The first assertion that did not hold."""
@@ -43,31 +47,42 @@ def count_negative_quantities(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count_if(F.col("quantity") < 0).alias("bad_count"))
 
 
-def run_checks(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per assertion, with its place in the gate, its count and whether it passed."""
-    checks = {
-        "duplicate_transaction": count_duplicate_transactions(orders),
-        "invalid_country": count_invalid_countries(customers),
-        "negative_quantity": count_negative_quantities(orders),
-    }
+def run_checks(
+    orders: DataFrame, customers: DataFrame, tolerances: Mapping[str, int] | None = None
+) -> DataFrame:
+    """One row per assertion, with its place in the gate, its count and whether it passed.
+
+    ``tolerances`` gives the findings with which a check still passes; by default none.
+    """
+    tolerances = tolerances or {}
+    if unknown := set(tolerances) - set(CHECKS):
+        raise ValueError(f"Unknown checks {sorted(unknown)}; choose from {CHECKS}")
+    counts = (
+        count_duplicate_transactions(orders),
+        count_invalid_countries(customers),
+        count_negative_quantities(orders),
+    )
     rows = (
         count.selectExpr(
-            f"'{name}' AS check_name", f"{place} AS check_order", "bad_count", "bad_count = 0 AS passed"
+            f"'{name}' AS check_name",
+            f"{place} AS check_order",
+            "bad_count",
+            f"bad_count <= {tolerances.get(name, 0):d} AS passed",
         )
-        for place, (name, count) in enumerate(checks.items(), start=1)
+        for place, (name, count) in enumerate(zip(CHECKS, counts), start=1)
     )
     return reduce(DataFrame.union, rows)
 
 
-def gate_report(gold: Gold) -> DataFrame:
+def gate_report(gold: Gold, tolerances: Mapping[str, int] | None = None) -> DataFrame:
     """The assertions on the gold tables; ``stops_run`` marks the first that failed."""
     failures_so_far = F.count_if(~F.col("passed")).over(Window.orderBy("check_order"))
-    checks = run_checks(gold.fct_order, gold.dim_customer)
+    checks = run_checks(gold.fct_order, gold.dim_customer, tolerances)
     return checks.withColumn("stops_run", ~F.col("passed") & (failures_so_far == 1))
 
 
-def enforce_gate(gold: Gold) -> None:
+def enforce_gate(gold: Gold, tolerances: Mapping[str, int] | None = None) -> None:
     """Raise ``QualityGateFailed`` for the first assertion that the gold tables violate."""
-    for check in gate_report(gold).collect():
+    for check in gate_report(gold, tolerances).collect():
         if check.stops_run:
             raise QualityGateFailed(check.check_name, check.bad_count)

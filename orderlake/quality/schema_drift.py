@@ -5,23 +5,29 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.json_messages import decodable_orders
 from orderlake.operators.evaluation import with_column_once
-from orderlake.schema import ORDER_FIELDS
+from orderlake.schema import ORDER_FIELDS, ORDER_TEXT_DDL
+
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 
 # A message exactly as the producer writes it: the order fields in turn, each with a string.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_CONFORMING = r"\A\{" + ", ?".join(f'"{name}": ?{_STRING}' for name in ORDER_FIELDS) + r"\}\z"
+_MEMBERS = ", ?".join(f'"{name}": ?"{_CHARACTERS}"' for name in ORDER_FIELDS)
+_CONFORMING = rf"\A\{{{_MEMBERS}\}}\z"
+
+# Captures a key whole, and of any other JSON string only the two quotes.
+_KEY_OR_STRING = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")'
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Count, per day, the decodable messages with a missing, unexpected, null or non-string key.
 
-    Most messages conform and are recognised by their shape, so only the rest is parsed.
+    Most messages conform and are recognised by their shape, so only the rest is parsed. Spark reads
+    5 and "5" as the same text; with all strings emptied first, only non-strings have any text left.
     """
     text = F.col("payload").cast("string")
     unusual = decodable_orders(messages.where(~text.rlike(_CONFORMING)))
-    untyped = F.from_json(text, ", ".join(f"{name} variant" for name in ORDER_FIELDS))
+    emptied = F.from_json(F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3"), ORDER_TEXT_DDL)
     parsed = with_column_once(
-        with_column_once(unusual, "keys", F.json_object_keys(text)), "untyped", untyped
+        with_column_once(unusual, "keys", F.json_object_keys(text)), "emptied", emptied
     )
     unexpected = F.transform(
         F.array_except("keys", F.lit(list(ORDER_FIELDS))),
@@ -40,7 +46,7 @@ def _field_issue(name: str) -> Column:
     return F.expr(
         f"""struct('{name}' AS field_name, CASE
             WHEN NOT array_contains(keys, '{name}') THEN 'missing'
-            WHEN {name} IS NULL THEN 'null_value'
-            WHEN schema_of_variant(untyped.{name}) IS DISTINCT FROM 'STRING' THEN 'not_string'
+            WHEN emptied.{name} IS NULL THEN 'null_value'
+            WHEN emptied.{name} != '' THEN 'not_string'
         END AS issue)"""
     )

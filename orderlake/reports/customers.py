@@ -107,5 +107,7 @@ def linked_accounts(raw: DataFrame) -> DataFrame:
         named.select("customer_id")
         .distinct()
         .join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
-        .selectExpr("customer_id", "nvl(root, customer_id) AS group_id", "nvl(size, 1) AS group_size")
+        .selectExpr(
+            "customer_id", "nvl(root, customer_id) AS group_id", "nvl(size, 1) AS group_size"
+        )
     )

@@ -1,7 +1,6 @@
 """The figures behind the dashboard: headline measures, shares and precomputed aggregates."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,26 +49,28 @@ def category_kpis(silver: DataFrame) -> DataFrame:
 
 
 def visuals(silver: DataFrame, top_categories: int = 3) -> DataFrame:
-    """The headline measures for each ``visual`` and ``label``, all from one state of ``silver``."""
-    facts = with_total_amount(silver)
+    """The headline measures for each ``visual`` and ``label``, all from one state of ``silver``.
+
+    Each fact is offered to all visuals in a single aggregation, not read once for each.
+    """
+    labels = {
+        "kpi": F.lit(None).cast("string"),
+        "payment_method": F.col("payment_method"),
+        "order_status": F.col("order_status"),
+        "day_of_week": weekday_name(F.weekday("order_date")),
+        "customer": F.col("customer_id"),
+    }
+    shown_in = F.array(
+        *(F.struct(F.lit(v).alias("visual"), label.alias("label")) for v, label in labels.items())
+    )
+    facts = with_total_amount(silver).select("*", F.inline(shown_in))
     leading = (
         category_kpis(silver)
         .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_category"))
         .limit(top_categories)
+        .selectExpr("'top_category' AS visual", "product_category AS label", *MEASURES)
     )
-    figures = {
-        "kpi": kpis(facts).selectExpr("string(NULL)", "*"),
-        "payment_method": kpis(facts, ["payment_method"]),
-        "order_status": kpis(facts, ["order_status"]),
-        "day_of_week": kpis(facts, [weekday_name(F.weekday("order_date"))]),
-        "customer": kpis(facts, ["customer_id"]),
-        "top_category": leading,
-    }
-    labelled = (
-        rows.toDF("label", *MEASURES).selectExpr(f"'{visual}' AS visual", "*")
-        for visual, rows in figures.items()
-    )
-    return reduce(DataFrame.union, labelled)
+    return kpis(facts, ["visual", "label"]).unionByName(leading)
 
 
 def filter_cube(star: DataFrame) -> DataFrame:
@@ -106,9 +107,8 @@ def _with_subtotals(rows: DataFrame, weights: dict[str, int]) -> DataFrame:
     for column, weight in weights.items():
         rows = (
             rows.selectExpr("*", f"explode(array(0, {weight})) AS _weight")
-            .withColumns(
-                {"level": F.expr("level + _weight"), column: F.expr(f"IF(_weight = 0, {column}, NULL)")}
-            )
+            .withColumn("level", F.expr("level + _weight"))
+            .withColumn(column, F.expr(f"IF(_weight = 0, {column}, NULL)"))
             .drop("_weight")
         )
     return rows

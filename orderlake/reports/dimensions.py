@@ -26,7 +26,11 @@ def category_totals(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per product category. Orders without a product drop out."""
     return (
         facts.groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("units"), revenue().alias("amount"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("units"),
+            revenue().alias("amount"),
+        )
         .join(products, "product_id")
         .groupBy("product_category")
         .agg(

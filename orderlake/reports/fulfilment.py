@@ -25,7 +25,9 @@ def stage_durations(cleaned: DataFrame) -> DataFrame:
     The percentiles are exact and are read from a histogram of days, not from sorted orders.
     """
     stages = (
-        F.struct(F.lit(stage).alias("stage"), F.datediff(_reached(end), _reached(start)).alias("days"))
+        F.struct(
+            F.lit(stage).alias("stage"), F.datediff(_reached(end), _reached(start)).alias("days")
+        )
         for stage, (start, end) in STAGES.items()
     )
     histogram = (
@@ -42,9 +44,8 @@ def stage_durations(cleaned: DataFrame) -> DataFrame:
     )
     group = Window.partitionBy("country", "stage")
     return (
-        histogram.withColumns(
-            {"within": F.sum("count").over(group.orderBy("days")), "total": F.sum("count").over(group)}
-        )
+        histogram.withColumn("within", F.sum("count").over(group.orderBy("days")))
+        .withColumn("total", F.sum("count").over(group))
         .groupBy("country", "stage")
         .agg(
             F.sum("count").alias("order_count"),
@@ -63,9 +64,13 @@ def in_flight_by_day(cleaned: DataFrame, as_of: date) -> DataFrame:
     daily = (
         cleaned.where("transaction IS NOT NULL")
         .groupBy("transaction")
-        .agg(_reached(PROCESSING, SHIPPED).alias("opens"), _reached(DELIVERED, CANCELLED).alias("ends"))
+        .agg(
+            _reached(PROCESSING, SHIPPED).alias("opens"),
+            _reached(DELIVERED, CANCELLED).alias("ends"),
+        )
         .where("opens IS NOT NULL")
-        .selectExpr("stack(2, opens, 1, 0, IF(ends < opens, opens, ends), 0, 1) AS (day, opening, closing)")
+        .withColumn("closes", F.expr("IF(ends < opens, opens, ends)"))
+        .selectExpr("stack(2, opens, 1, 0, closes, 0, 1) AS (day, opening, closing)")
         .where(F.col("day") <= as_of)
         .groupBy(F.col("day").alias("calendar_date"))
         .agg(F.sum("opening").alias("opened"), F.sum("closing").alias("closed"))
@@ -90,6 +95,7 @@ def cancellation_spike_days(
     )
     in_turn = Window.partitionBy("is_spike").orderBy("order_date")
     in_streak = Window.partitionBy("is_spike", "streak").orderBy("order_date")
+    streak_days = F.when(F.col("is_spike"), F.row_number().over(in_streak)).otherwise(0)
     return (
         facts.groupBy("order_date")
         .agg(
@@ -106,7 +112,7 @@ def cancellation_spike_days(
             "cancelled",
             ratio("past_cancelled", "past_orders").alias("baseline_rate"),
             "is_spike",
-            F.when(F.col("is_spike"), F.row_number().over(in_streak)).otherwise(0).alias("streak_days"),
+            streak_days.alias("streak_days"),
         )
     )
 

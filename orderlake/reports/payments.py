@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import days_window
 from orderlake.functions.measures import ratio, total_orders
 from orderlake.plans.star import current_members
+from orderlake.workspace import materialize
 
 
 def preferences_by_country(silver: DataFrame) -> DataFrame:
@@ -26,9 +27,8 @@ def preferences_by_country(silver: DataFrame) -> DataFrame:
     in_country = Window.partitionBy("country")
     orders = F.sum("total_orders")
     share = ratio("total_orders", orders.over(in_country))
-    overall_share = ratio(
-        orders.over(Window.partitionBy("payment_method")), orders.over(Window.partitionBy())
-    )
+    all_orders = counts.agg(orders).scalar()
+    overall_share = ratio(orders.over(Window.partitionBy("payment_method")), all_orders)
     return counts.withColumns(
         {
             "share": share,
@@ -45,11 +45,11 @@ def outages(facts: DataFrame, steady_days: int = 7) -> DataFrame:
     over one row per method and date.
     """
     run_up = days_window("order_date", 1 - steady_days, 0, "payment_method")
-    next_active = F.lead("order_date").over(Window.partitionBy("payment_method").orderBy("order_date"))
+    in_turn = Window.partitionBy("payment_method").orderBy("order_date")
+    next_active = F.lead("order_date").over(in_turn)
+    daily = materialize(facts.groupBy("payment_method", "order_date").count())
     return (
-        facts.groupBy("payment_method", "order_date")
-        .count()
-        .withColumn("final_date", F.max("order_date").over(Window.partitionBy()))
+        daily.withColumn("final_date", daily.agg(F.max("order_date")).scalar())
         .select(
             "payment_method",
             "final_date",

@@ -70,6 +70,7 @@ def weekday_against_weekend(star: DataFrame) -> DataFrame:
     """Per country and category: weekday and weekend revenue, their daily ratio and the best day."""
     on_weekend = F.col("weekday") >= 5
     best_day = F.max_by("weekday", F.struct("amount", -F.col("weekday")))
+    per_day_ratio = ratio(F.col("weekday_revenue") / 5, F.col("weekend_revenue") / 2)
     return (
         star.groupBy("country", "product_category", F.weekday("order_date").alias("weekday"))
         .agg(revenue_or_zero().alias("amount"))
@@ -84,7 +85,7 @@ def weekday_against_weekend(star: DataFrame) -> DataFrame:
             "product_category",
             "weekday_revenue",
             "weekend_revenue",
-            ratio(F.col("weekday_revenue") / 5, F.col("weekend_revenue") / 2).alias("per_day_ratio"),
+            per_day_ratio.alias("per_day_ratio"),
             weekday_name("best_day").alias("best_day"),
         )
     )

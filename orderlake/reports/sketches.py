@@ -8,7 +8,11 @@ from orderlake.operators.joins import join_null_safe
 from orderlake.sources.keyed_table import KeyedTable
 
 # The estimates and the fact columns whose distinct values they count.
-_DISTINCTS = {"est_orders": "transaction", "est_customers": "customer_id", "est_products": "product_id"}
+_DISTINCTS = {
+    "est_orders": "transaction",
+    "est_customers": "customer_id",
+    "est_products": "product_id",
+}
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -41,7 +45,9 @@ class DailySummaries(KeyedTable):
             format_string('%04d-%02d', year(order_date), month(order_date)),
             format_string('%04d', year(order_date)),
             'all')) AS period"""
-        estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCTS)
+        estimates = (
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _DISTINCTS
+        )
         return (
             self.read()
             .selectExpr("*", periods)
@@ -71,10 +77,14 @@ def order_value_quantiles(star: DataFrame, accuracy: int = 2_000) -> DataFrame:
         .agg(F.min("total_amount").alias("exact"))
     )
     amount = F.expr("nvl(exact, CAST(value AS decimal(21,2)))")
+    amounts = (
+        F.max(F.when(F.col("place") == place, amount)).alias(name)
+        for place, name in enumerate(_QUANTILES)
+    )
     return (
         join_null_safe(estimates, huge, ["product_category", "value"], "left")
         .groupBy("product_category", "order_count")
-        .agg(*(F.max(F.when(F.col("place") == n, amount)).alias(p) for n, p in enumerate(_QUANTILES)))
+        .agg(*amounts)
     )
 
 
@@ -93,6 +103,6 @@ def frequent_products(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
             F.count("*").alias("month_orders"),
             F.expr(f"approx_top_k(product_id, {candidates}, {tracked}) AS leaders"),
         )
-        .select("order_month", F.inline("leaders").alias("product_id", "est_orders"), "month_orders")
+        .selectExpr("order_month", "inline(leaders) AS (product_id, est_orders)", "month_orders")
         .where(F.col("est_orders") >= cut * F.col("month_orders"))
     )

@@ -26,6 +26,10 @@ REPLACE = "replace"
 FOLD = "fold"
 
 
+class TableNotFound(LookupError):
+    """A location was read before anything was published to it."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One published folder.
@@ -50,11 +54,15 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """Every commit ever made, oldest first."""
-        markers = (name.split(".", 3) for name in self.files.list_names(f"{self.path}/_commits"))
-        return [
-            Commit(int(number), mode, f"{self.path}/data/{folder}", unquote(label))
-            for number, mode, folder, label in markers
-        ]
+        return self._marked("*")
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return bool(self._marked(f"{1:010d}.*"))
+
+    def latest_commit(self) -> Commit:
+        """The newest commit. Raises ``TableNotFound`` if there is none."""
+        return self.require_live_commits()[-1]
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the current contents, oldest first."""
@@ -67,11 +75,19 @@ class CommitLog:
             live.append(commit)
         return live
 
+    def require_live_commits(self) -> list[Commit]:
+        """``live_commits``, raising ``TableNotFound`` if there are none."""
+        live = self.live_commits()
+        if not live:
+            raise TableNotFound(f"Nothing has been published to {self.path}")
+        return live
+
     def find(self, label: str | None) -> Commit | None:
         """The commit made under ``label``, if there is one."""
         if label is None:
             return None
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        candidates = self._marked(f"*.{quote(label, safe='')}")
+        return next((commit for commit in candidates if commit.label == label), None)
 
     def new_folder(self) -> str:
         """Name a folder that no reader sees until it is published."""
@@ -96,3 +112,10 @@ class CommitLog:
         live = {commit.folder for commit in self.live_commits()}
         names = self.files.list_names(f"{self.path}/data")
         return [folder for name in names if (folder := f"{self.path}/data/{name}") not in live]
+
+    def _marked(self, pattern: str) -> list[Commit]:
+        names = self.files.list_names(f"{self.path}/_commits", pattern)
+        return [
+            Commit(int(number), mode, f"{self.path}/data/{folder}", unquote(label))
+            for number, mode, folder, label in (name.split(".", 3) for name in names)
+        ]

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.csv_text import fields_at, with_field_places
 from orderlake.functions.dates import utc_clock
-from orderlake.schema import ORDER_FIELDS
+from orderlake.operators.joins import lookup_join
+from orderlake.workspace import materialize
 
 # For both reading and writing. By default Spark would trim values and escape with backslashes.
 CSV_OPTIONS = {
@@ -22,19 +24,37 @@ CSV_OPTIONS = {
 WHOLE_FILE_DDL = "file_key string, landed_at timestamp_ntz, body string"
 
 
-def read_order_export(spark: SparkSession, path: str) -> DataFrame:
-    """The eleven order fields of a CSV export of any size, bound by name and kept as text.
+def read_source_files(
+    spark: SparkSession, path: str, line_breaks_in_values: bool = True, max_columns: int = 64
+) -> DataFrame:
+    """The CSV exports under ``path`` as a source table, each file read by its own header.
 
-    The files under ``path`` must share one header; a file with another fails the scan. Empty
-    values and missing columns are null, and of a repeated name the last column counts.
+    ``source_id`` is a hash of the file's name and ``row_no`` the record's position in it, so a
+    cursor stays valid while files are added or appended to. Spark splits a large file among tasks
+    only if it has no ``line_breaks_in_values``; each split then numbers its own records, and only
+    the splits' counts are added up. The order fields must be among the first ``max_columns``.
     """
-    options = {"escape": '"', "multiLine": True}
-    header = list(spark.read.csv(path, **options).first() or ORDER_FIELDS)
-    rows = spark.read.csv(path, header=True, enforceSchema=len(set(header)) < len(header), **options)
-    columns = dict(zip(header, rows.columns))
-    return rows.select(
-        (F.col(columns[name]) if name in columns else F.lit(None)).cast("string").alias(name)
-        for name in ORDER_FIELDS
+    cells = [f"cell_{place}" for place in range(max_columns)]
+    schema = ", ".join(f"{cell} string" for cell in cells)
+    records = materialize(
+        spark.read.csv(path, schema, escape='"', multiLine=line_breaks_in_values).select(
+            F.xxhash64("_metadata.file_name").alias("source_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.array(*cells).alias("cells"),
+        )
+    )
+    in_file = Window.partitionBy("source_id").orderBy("split")
+    splits = records.groupBy("source_id", "split").agg(
+        F.count("*").alias("records"),
+        (F.sum(F.count("*")).over(in_file) - F.count("*") - F.min("serial")).alias("shift"),
+        F.first(F.min_by("cells", "serial")).over(in_file).alias("header"),
+    )
+    splits = with_field_places(splits, F.col("header")).drop("header")
+    return (
+        lookup_join(records, splits, ["source_id", "split"], ["serial"], key_rows="records")
+        .selectExpr("source_id", "serial + shift - 1 AS row_no", *fields_at("cells"))
+        .where("row_no >= 0")
     )
 
 

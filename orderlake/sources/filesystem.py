@@ -10,29 +10,30 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def list_names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+    def list_names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names in a folder that match a glob pattern; none if there is no folder."""
+        return sorted(status.getPath().getName() for status in self._matches(folder, pattern))
+
+    def file_sizes(self, folder: str, pattern: str) -> list[int]:
+        """The bytes in each file of a folder whose name matches a glob pattern."""
+        return [status.getLen() for status in self._matches(folder, pattern)]
 
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
         folder = self._path(path)
         if not self._fs.exists(folder):
             self._fs.mkdirs(folder)
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
-    def file_sizes(self, pattern: str) -> list[int]:
-        """The bytes in each file that matches a glob pattern."""
-        return [status.getLen() for status in self._fs.globStatus(self._path(pattern)) or []]
+    def remove_folder(self, path: str) -> None:
+        """Remove a scratch folder that this run created, with all that is in it."""
+        self._fs.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -48,3 +49,6 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _matches(self, folder: str, pattern: str) -> list:
+        return list(self._fs.globStatus(self._path(f"{folder}/{pattern}")) or [])

@@ -24,7 +24,9 @@ _DEAD_LETTER_COLUMNS = {
     "decode_state": "string",
     "payload": "binary",
 }
-_RECEIPT_DDL = "batch string, row_count bigint, dead_letters bigint, files bigint, size_bytes bigint"
+_RECEIPT_DDL = (
+    "batch string, row_count bigint, dead_letters bigint, files bigint, size_bytes bigint"
+)
 
 
 class Landing(CommitLog):
@@ -82,7 +84,7 @@ class Landing(CommitLog):
         return self._read("receipt.json", "json", _RECEIPT_DDL)
 
     def partition_counts(self) -> DataFrame:
-        """The rows and dead letters stored per partition. Needs ``POSITION_COLUMNS`` in the files."""
+        """Rows and dead letters per partition, if the files hold ``POSITION_COLUMNS``."""
         return (
             self.orders()
             .selectExpr("partition_id", "true AS landed")
@@ -119,7 +121,7 @@ class Landing(CommitLog):
         self.files.make_folder(folder)
 
     def _write_receipt(self, folder: str, **counts: object) -> None:
-        sizes = self.files.file_sizes(f"{folder}/orders/*.csv")
+        sizes = self.files.file_sizes(f"{folder}/orders", "*.csv")
         receipt = {**counts, "files": len(sizes), "size_bytes": sum(sizes)}
         self.files.create_text(f"{folder}/receipt.json", json.dumps(receipt))
 

@@ -13,7 +13,8 @@ from orderlake.workspace import is_local
 
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.orderlake.warehouse.url"
+SETTINGS_PREFIX = "spark.orderlake.warehouse."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 # Exported rows carry a hash from 0 up to _SLICE_RANGE, so that imports split evenly on any data.
 _SLICE = "transfer_slice"
@@ -33,11 +34,20 @@ class SqlDatabase:
     def from_session(cls, spark: SparkSession) -> "SqlDatabase":
         """The database named by ``spark.orderlake.warehouse.url``.
 
-        A local session without that setting gets a new in-process Derby database, which opens no
-        port and ends with the session.
+        Other settings with that prefix, such as ``user`` and ``password``, become its properties.
         """
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+        properties = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in properties:
+            raise RuntimeError(f"Set {URL_SETTING} to the JDBC URL of the database.")
+        return cls(spark, properties.pop("url"), properties)
+
+    @classmethod
+    def in_process(cls, spark: SparkSession) -> "SqlDatabase":
+        """A new Derby database inside a local session. It opens no port and ends with the JVM."""
         if not is_local(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         spark._jvm.System.setProperty(
@@ -61,7 +71,9 @@ class SqlDatabase:
             for _ in range(attempts):
                 self._write(sliced.repartition(self.max_connections, _SLICE), staging, "append")
                 if self._count(staging) == expected:
-                    self._execute(f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}")
+                    self._execute(
+                        f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}"
+                    )
                     return
                 log.warning("%s does not hold the %d exported rows; retrying", staging, expected)
                 self._execute(f"DELETE FROM {staging}")

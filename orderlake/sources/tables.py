@@ -8,24 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.sources.commits import APPEND, REPLACE, Commit, CommitLog
+from orderlake.sources.commits import APPEND, REPLACE, Commit, CommitLog, TableNotFound
 
 _DESCRIPTION = "_table.json"
 
 
-class TableNotFound(LookupError):
-    """A table was read before anything was published to it."""
-
-
 class ParquetCommits(CommitLog):
     """Commits of Parquet rows, each stored with its schema.
 
     A write under a label that was used before does nothing.
     """
 
-    def exists(self) -> bool:
-        return bool(self.commits())
-
     def create(self, schema: StructType) -> None:
         """Create the table without rows if it is absent; keep it if it is present."""
         if not self.exists():
@@ -49,12 +42,6 @@ class ParquetCommits(CommitLog):
         commits = self.commits()
         return self._description(commits[-1])["notes"] if commits else {}
 
-    def _require_commits(self) -> list[Commit]:
-        live = self.live_commits()
-        if not live:
-            raise TableNotFound(f"Nothing has been published to {self.path}")
-        return live
-
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
 
@@ -89,7 +76,7 @@ class Table(ParquetCommits):
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        live = self._require_commits()
+        live = self.require_live_commits()
         return self._scan(live, self._schema(live[0]))
 
 
@@ -128,21 +115,20 @@ class PartitionedTable(CommitLog):
 
         A filter on the partition columns opens only the matching folders.
         """
-        scans = [
-            self.spark.read.option("basePath", commit.folder).load(
-                [f"{commit.folder}/{partition}" for partition in partitions],
-                self.file_format,
-                self.schema,
-                **self.options,
-            ).withColumn("file", F.col("_metadata.file_path"))
-            for commit, partitions in self._current_partitions().items()
-        ]
-        rows = reduce(DataFrame.union, scans or [no_rows(self.spark, f"{self.schema}, file string")])
+        scans = [self._scan(*owned) for owned in self._current_partitions().items()]
+        rows = reduce(DataFrame.union, scans, no_rows(self.spark, f"{self.schema}, file string"))
         return rows if with_file else rows.drop("file")
 
     def live_commits(self) -> list[Commit]:
         return sorted(self._current_partitions(), key=lambda commit: commit.number)
 
+    def _scan(self, commit: Commit, partitions: Sequence[str]) -> DataFrame:
+        folders = [f"{commit.folder}/{partition}" for partition in partitions]
+        rows = self.spark.read.load(
+            folders, self.file_format, self.schema, basePath=commit.folder, **self.options
+        )
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
     def _current_partitions(self) -> dict[Commit, list[str]]:
         """For each commit, the partition folders that no later commit has replaced."""
         owners = {path: commit for commit in self.commits() for path in self._partitions(commit)}

@@ -4,17 +4,20 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
-from orderlake.sources.landing import Landing
+from orderlake.quality.delivery_audits import committed_offsets
+from orderlake.sources.landing import POSITION_COLUMNS, Landing
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
 
 log = logging.getLogger(__name__)
 
+_START = "start"
+
 
 def land_topic(topic: Topic, landing: Landing, checkpoint: str, every: str | None = None) -> None:
     """Land the messages that ``checkpoint`` has not seen, and stop when the topic is drained.
@@ -24,27 +27,65 @@ def land_topic(topic: Topic, landing: Landing, checkpoint: str, every: str | Non
     runner.run(topic.subscribe(), checkpoint, landing.land, every=every)
 
 
-def resume_landing(topic: Topic, landing: Landing, positions: Table, checkpoint: str) -> None:
-    """Drain the topic from a consumer group's ``positions`` and move them past what is landed.
+def start_positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Each partition's ``next_offset`` for ``group``: the latest commit, else the least offset."""
+    committed = committed_offsets(commits.where(F.col("group_name") == group))
+    return (
+        messages.groupBy("partition_id")
+        .agg(F.min("msg_offset").alias("earliest"))
+        .join(committed, "partition_id", "left")
+        .selectExpr("partition_id", "nvl(next_offset, earliest) AS next_offset")
+    )
+
 
-    ``positions`` has ``partition_id`` and ``next_offset``; a partition without a row starts at its
-    earliest message. They decide where a new checkpoint starts and are pinned to it, because a
-    later batch may hold lower offsets than an earlier one.
+class GroupConsumer:
+    """Takes over landing from a consumer group, and keeps its positions under one root folder.
+
+    Batches are filtered by the start positions rather than by the current ones, because a later
+    batch may hold lower offsets than an earlier one. The stream's checkpoint prevents repeats.
     """
-    starts = Table(landing.spark, f"{checkpoint}/start_positions")
-    starts.replace(positions.read(), "start")
 
-    def land_pending(batch: DataFrame, label: str) -> None:
-        placed = lookup_join(batch, starts.read(), ["partition_id"], ["msg_offset"], "left")
+    def __init__(self, spark: SparkSession, root: str):
+        self.landing = Landing(spark, f"{root}/landing", POSITION_COLUMNS)
+        self._positions = Table(spark, f"{root}/positions")
+        self._checkpoint = f"{root}/checkpoint"
+
+    def start_from(self, positions: DataFrame) -> None:
+        """Set the ``next_offset`` of each ``partition_id``, unless that was done before."""
+        self._positions.replace(positions, _START)
+
+    def drain(self, topic: Topic) -> None:
+        """Land all pending messages. A partition without a position starts at its earliest."""
+        runner.run(topic.subscribe(), self._checkpoint, self._land_pending)
+
+    def positions(self) -> DataFrame:
+        """Each partition's ``next_offset``, which moves only after its messages are stored."""
+        return self._positions.read()
+
+    def progress(self) -> DataFrame:
+        """Per partition: where the job started, what it has stored and where it stands."""
+        starts = self._starts().withColumnRenamed("next_offset", "start_offset")
+        counts = ["landed_rows", "dead_letters"]
+        return (
+            self.positions()
+            .join(starts, "partition_id", "left")
+            .join(self.landing.partition_counts(), "partition_id", "left")
+            .fillna(0, counts)
+            .select("partition_id", "start_offset", *counts, "next_offset")
+        )
+
+    def _starts(self) -> DataFrame:
+        return self._positions.read_commit(_START)
+
+    def _land_pending(self, batch: DataFrame, label: str) -> None:
+        placed = lookup_join(batch, self._starts(), ["partition_id"], ["msg_offset"], "left")
         pending = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
-        landing.land(pending.drop("next_offset"), label)
-        reached = positions.read().union(pending.selectExpr("partition_id", "msg_offset + 1"))
-        positions.replace(
+        self.landing.land(pending.drop("next_offset"), label)
+        reached = self.positions().union(pending.selectExpr("partition_id", "msg_offset + 1"))
+        self._positions.replace(
             reached.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset")), label
         )
 
-    runner.run(topic.subscribe(), f"{checkpoint}/stream", land_pending)
-
 
 @dataclass(frozen=True)
 class RetryingConsumer:

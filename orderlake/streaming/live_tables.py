@@ -71,7 +71,8 @@ class CountryKpis:
 
     def add(self, signed_orders: DataFrame, label: str) -> None:
         """Apply the changes of one batch and store the new measures."""
-        buyers = self._customers.join(signed_orders.select("customer_id").distinct(), "customer_id", "left_semi")
+        buyer_ids = signed_orders.select("customer_id").distinct()
+        buyers = self._customers.join(buyer_ids, "customer_id", "left_semi")
         located = lookup_join(signed_orders, buyers, ["customer_id"], ["transaction"], "left")
         placed = {
             "country": F.coalesce("known_country", "country"),

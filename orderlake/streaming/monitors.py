@@ -19,6 +19,7 @@ from orderlake.sources.tables import Table
 from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
 from orderlake.streaming.raw_ingest import accepted_orders
+from orderlake.workspace import materialize
 
 
 def payment_traffic(messages: DataFrame, window: str = "1 hour") -> DataFrame:
@@ -58,7 +59,12 @@ def keep_current(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
 ) -> None:
     """Run a streaming aggregation and upsert the groups that each batch changes into ``table``."""
-    runner.run(aggregate, checkpoint, table.merge, "update", every)
+
+    def upsert(groups: DataFrame, label: str) -> None:
+        # Spark saves its state only by computing the batch, even one that was merged before a stop.
+        table.merge(materialize(groups), label)
+
+    runner.run(aggregate, checkpoint, upsert, "update", every)
     table.create(aggregate.schema)
 
 

@@ -41,24 +41,37 @@ class OrderTracker:
         Age is measured on the topic's clock: the greatest ``sent_at`` of any message so far.
         """
         now = self._clock.read().agg(F.max("sent_at")).scalar()
-        waiting = F.when(F.col("opened_at") + F.lit(overdue_after) < now, "overdue").otherwise("open")
-        outcome = F.coalesce(F.lower("order_status"), waiting)
+        is_old = F.col("opened_at") + F.lit(overdue_after) < now
+        outcome = F.coalesce(F.lower("order_status"), F.when(is_old, "overdue").otherwise("open"))
         return self._orders.read().withColumn("outcome", outcome).drop("order_status")
 
     def _take(self, batch: DataFrame, label: str) -> None:
-        tracked = has_text("transaction") & F.col("order_status").isin(PROCESSING, DELIVERED, CANCELLED)
-        events = decodable_orders(batch).where(tracked).select("transaction", "sent_at", "order_status")
         times = batch.select("sent_at")
         if self._clock.exists():
             times = times.union(self._clock.read())
         run_together(
             self._spark,
-            lambda: self._events.append(events.distinct(), label),
+            lambda: self._events.append(status_events(batch), label),
             lambda: self._clock.replace(times.agg(F.max("sent_at").alias("sent_at")), label),
         )
-        mentioned = with_known_size(self._events.read_commit(label).select("transaction").distinct())
-        history = lookup_join(self._events.read(), mentioned, ["transaction"], ["sent_at"], "left_semi")
-        self._orders.merge(settle_orders(with_known_size(history)), label)
+        events = self._events.read()
+        if self._orders.exists():
+            mentioned = self._events.read_commit(label).select("transaction").distinct()
+            events = with_known_size(
+                lookup_join(events, mentioned, ["transaction"], ["sent_at"], "left_semi")
+            )
+        self._orders.merge(settle_orders(events), label)
+
+
+def status_events(messages: DataFrame) -> DataFrame:
+    """The distinct openings, deliveries and cancellations of named transactions."""
+    return (
+        decodable_orders(messages)
+        .where(has_text("transaction"))
+        .where(F.col("order_status").isin(PROCESSING, DELIVERED, CANCELLED))
+        .select("transaction", "sent_at", "order_status")
+        .distinct()
+    )
 
 
 def settle_orders(events: DataFrame) -> DataFrame:
@@ -66,8 +79,10 @@ def settle_orders(events: DataFrame) -> DataFrame:
 
     A cancellation wins over a delivery sent at the same time.
     """
-    is_opening = F.col("order_status") == PROCESSING
-    openings = events.where(is_opening).groupBy("transaction").agg(F.min("sent_at").alias("opened_at"))
+    opened_at = F.min(F.when(F.col("order_status") == PROCESSING, F.col("sent_at")))
+    openings = events.groupBy("transaction").agg(
+        opened_at.alias("opened_at"), F.count("*").alias("events")
+    )
 
     def first(status: str) -> str:
         return f"min(IF(order_status = '{status}' AND sent_at >= opened_at, sent_at, NULL))"
@@ -78,7 +93,8 @@ def settle_orders(events: DataFrame) -> DataFrame:
         f" WHEN {first(DELIVERED)} THEN '{DELIVERED}' END"
     )
     return (
-        lookup_join(events, openings, ["transaction"], spread_by=["sent_at"])
+        lookup_join(events, openings, ["transaction"], spread_by=["sent_at"], key_rows="events")
+        .where("opened_at IS NOT NULL")
         .groupBy("transaction", "opened_at")
         .agg(F.expr(closed_at).alias("closed_at"), F.expr(closed_by).alias("order_status"))
     )

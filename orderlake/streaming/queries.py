@@ -1,19 +1,13 @@
 """The streaming jobs, run on the archived topic of a shop dataset until it is drained."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.functions.dates import start_of
 from orderlake.incremental.totals import OrderTotals
-from orderlake.operators.joins import lookup_join
 from orderlake.plans.inputs import load_silver, publish_table
 from orderlake.plans.silver import with_version_number
 from orderlake.plans.star import current_members
-from orderlake.quality.delivery_audits import committed_offsets
-from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, POSITION_FIELDS
-from orderlake.sources.dataset import YEAR_END, read_for_parsing, read_table, table_path
+from orderlake.schema import ORDER_FIELDS, POSITION_FIELDS
+from orderlake.sources.dataset import YEAR_END, table_path
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import POSITION_COLUMNS, Landing
 from orderlake.sources.tables import Table
@@ -21,22 +15,18 @@ from orderlake.sources.topic import FolderTopic
 from orderlake.streaming import consumer, monitors, raw_ingest, runner
 from orderlake.streaming.live_tables import CountryKpis, Follower, LiveSilver
 from orderlake.streaming.order_tracking import OrderTracker
-from orderlake.streaming.outage_drill import UnreliableLanding
 from orderlake.streaming.replay import replay_in_batches
 from orderlake.streaming.timed_flush import FlushPolicy, land_until_idle
-from orderlake.workspace import materialize, scratch_dir
+from orderlake.workspace import scratch_dir
 
 REPLAY_BATCHES = 3
-OUTAGE_START = date(2025, 12, 16)
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the topic into a table from its earliest message on; return every message stored."""
     root = scratch_dir(spark, "mirror")
-    mirror = Table(spark, f"{root}/messages")
-    mirror.create(MESSAGE_SCHEMA)
-    runner.run(_topic(spark, data_dir).subscribe(), f"{root}/checkpoint", mirror.append)
-    return mirror.read()
+    messages = _topic(spark, data_dir).subscribe()
+    return runner.append_to_files(messages, f"{root}/messages", f"{root}/checkpoint")
 
 
 def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,59 +49,8 @@ def stream_timed_flush(
     return landing.orders().select(*POSITION_FIELDS, *ORDER_FIELDS, "flush_reason", "landed_file")
 
 
-def stream_resume(spark: SparkSession, data_dir: str, group: str = "landing") -> DataFrame:
-    """Land what ``group`` has not consumed, with a stop halfway; return each partition's counts."""
-    root = scratch_dir(spark, "resume")
-    messages = read_table(spark, data_dir, "order_messages")
-    commits = read_table(spark, data_dir, "consumer_commits").where(F.col("group_name") == group)
-    partitions = materialize(
-        messages.groupBy("partition_id")
-        .agg(F.min("msg_offset").alias("earliest"), F.max("msg_offset").alias("latest"))
-        .join(committed_offsets(commits), "partition_id", "left")
-        .selectExpr(
-            "partition_id",
-            "nvl(next_offset, earliest) AS start_offset",
-            "start_offset + (latest - start_offset) DIV 2 AS halfway",
-        )
-    )
-    positions = Table(spark, f"{root}/positions")
-    positions.replace(partitions.selectExpr("partition_id", "start_offset AS next_offset"))
-    topic = FolderTopic(spark, f"{root}/topic")
-    landing = Landing(spark, f"{root}/landing", POSITION_COLUMNS)
-    placed = lookup_join(messages, partitions, ["partition_id"], spread_by=["msg_offset"])
-    for arrived in ("msg_offset <= halfway", "msg_offset > halfway"):
-        topic.publish(placed.where(arrived))
-        consumer.resume_landing(topic, landing, positions, f"{root}/checkpoint")
-    return (
-        partitions.drop("halfway")
-        .join(landing.partition_counts(), "partition_id", "left")
-        .join(positions.read(), "partition_id")
-        .fillna(0)
-    )
-
-
-def stream_retry_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic through a drill of brief and then lasting failures, and replay what was parked.
-
-    Returns each landed message with the route it took.
-    """
-    root = scratch_dir(spark, "outage_drill")
-    messages = read_for_parsing(spark, data_dir, "order_messages")
-    topic = FolderTopic(spark, f"{root}/topic")
-    columns = {**POSITION_COLUMNS, "route": "string"}
-    landing = UnreliableLanding(spark, f"{root}/landing", extra_columns=columns)
-    job = consumer.RetryingConsumer(landing, parked=Table(spark, f"{root}/parked"))
-    early = F.col("sent_at") < start_of(OUTAGE_START)
-    for arrived, landing.failures in ((early, job.attempts - 1), (~early, job.attempts)):
-        topic.publish(messages.where(arrived))
-        job.drain(topic, f"{root}/checkpoint")
-    landing.failures = 0
-    job.replay()
-    return landing.orders().select(*POSITION_FIELDS, "transaction", "route")
-
-
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into the typed raw table, quarantining what does not fit; return the table."""
+    """Stream the topic into the typed raw table, quarantining misfits; return the table."""
     root = scratch_dir(spark, "raw_ingest")
     raw = raw_ingest.MessageRawTable(spark, f"{root}/raw")
     raw_ingest.ingest_topic(_topic(spark, data_dir), raw, f"{root}/checkpoint")
@@ -120,10 +59,8 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the topic once, with the position where it was first seen."""
-    root = scratch_dir(spark, "redeliveries")
-    output = Table(spark, f"{root}/records")
-    raw_ingest.drop_redeliveries(_topic(spark, data_dir), output, f"{root}/checkpoint")
-    return output.read()
+    root, topic = scratch_dir(spark, "redeliveries"), _topic(spark, data_dir)
+    return raw_ingest.drop_redeliveries(topic, f"{root}/records", f"{root}/checkpoint")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

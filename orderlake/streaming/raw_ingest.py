@@ -7,7 +7,6 @@ from orderlake.functions.json_messages import decodable_orders, decode_orders, i
 from orderlake.functions.validation import type_records
 from orderlake.schema import ORDER_FIELDS, POSITION_FIELDS
 from orderlake.sources.raw_table import RawTable
-from orderlake.sources.tables import Table
 from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
 
@@ -45,9 +44,9 @@ def ingest_topic(
 
 
 def drop_redeliveries(
-    topic: Topic, output: Table, checkpoint: str, every: str | None = None
-) -> None:
-    """Append each distinct order record to ``output`` when it is first seen.
+    topic: Topic, path: str, checkpoint: str, every: str | None = None
+) -> DataFrame:
+    """Append each distinct order record to ``path`` when it is first seen; return all so far.
 
     A repeat may come any time later, so the state has no watermark. It is kept on disk and holds
     a SHA-256 digest of each record's values. Copies are first dropped within lanes, so that a
@@ -61,7 +60,4 @@ def drop_redeliveries(
         .dropDuplicates(["digest"])
         .selectExpr(*ORDER_FIELDS, *POSITION_FIELDS)
     )
-    output.create(new_records.schema)
-    with runner.state_on_disk(output.spark):
-        query = runner.start(new_records, checkpoint, output.append, "update", every)
-    query.awaitTermination()
+    return runner.append_to_files(new_records, path, checkpoint, every)

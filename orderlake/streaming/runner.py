@@ -4,7 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from orderlake.workspace import temporary_steps
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -34,11 +36,10 @@ def start(
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id:08d}")
+        with temporary_steps(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id:08d}")
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(labelled).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    return _writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(labelled).start()
 
 
 def run(
@@ -52,8 +53,24 @@ def run(
     start(stream, checkpoint, handle, output_mode, every).awaitTermination()
 
 
+def append_to_files(
+    stream: DataFrame, path: str, checkpoint: str, every: str | None = None
+) -> DataFrame:
+    """Append a stream to Parquet files exactly once; when it ends, return all rows at ``path``."""
+    spark = stream.sparkSession
+    with _state_on_disk(spark):
+        query = _writer(stream, checkpoint, every).start(path, "parquet")
+    query.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(path)
+
+
+def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+
+
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Give the queries started in this block RocksDB state, unless the session chose otherwise."""
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.filesystem import FileSystem
+
+# The folders that ``materialize`` has written inside the innermost ``temporary_steps`` block.
+_stored_steps: ContextVar[list[str] | None] = ContextVar("stored_steps", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside this application's own JVM."""
@@ -43,14 +50,36 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, "step")
     df.write.parquet(path)
+    if (steps := _stored_steps.get()) is not None:
+        steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` itself created inside it.
+
+    Use it around work that ends in a write, so that a long-running job does not fill the scratch
+    space. A DataFrame made inside the block must not be used after it.
+    """
+    steps: list[str] = []
+    token = _stored_steps.set(steps)
+    try:
+        yield
+    finally:
+        _stored_steps.reset(token)
+        for step in steps:
+            FileSystem(spark, step).remove_folder(step)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
     All steps finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]
