@@ -6,11 +6,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import write_awkward_dataset, write_empty_dataset
-from tests.support import settings
+from tests.support import NO_BROADCAST, settings
+
+# The tests run thousands of tiny jobs, for which starting fast matters more than running fast.
+_SHORT_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -18,7 +29,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=_SHORT_JOB_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,10 +42,16 @@ def spark():
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield
 
 
+@pytest.fixture
+def root(tmp_path):
+    """A new folder for the tables of one test."""
+    return str(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,13 +1,16 @@
 """Helpers for building small inputs and comparing results. All orders here are made up."""
 
+import itertools
 import json
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,8 @@ DAY = date(2025, 3, 3)
 NOON = datetime(2025, 12, 1, 12)
 HEADER = ",".join(ORDER_FIELDS)
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def order(transaction="T1", **changes):
     """A valid typed order."""
@@ -35,6 +40,10 @@ def csv_line(transaction="T1", **changes):
     return ",".join(text_order(transaction, **changes).values())
 
 
+def csv_body(*lines):
+    return "\n".join([HEADER, *lines]) + "\n"
+
+
 def payload(transaction="T1", **changes):
     return json.dumps(text_order(transaction, **changes)).encode()
 
@@ -88,6 +97,11 @@ def run_sql(data_dir, sql):
         return pa.table(database.sql(sql))
 
 
+def sql_rows(data_dir, sql):
+    """The result of DuckDB SQL over a shop dataset, as tuples."""
+    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
+
+
 def assert_matches_sql(df, data_dir, sql, ordered=False):
     """Compare names, types and rows, with a tolerance for doubles."""
     expected = run_sql(data_dir, sql)
@@ -108,9 +122,15 @@ def _same(one, other):
 
 
 def final_plan(df):
-    """The physical plan that ran, after adaptive execution."""
+    """The physical plan that ran, without the plans that adaptive execution replaced."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, replaced_depth = [], math.inf
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :|"))
+        if depth <= replaced_depth:
+            replaced_depth = depth if "== Initial Plan ==" in line else math.inf
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @contextmanager
@@ -133,19 +153,16 @@ class Stopped(RuntimeError):
 
 
 @contextmanager
-def stopping_at(owner, method, call=1):
-    """Make the given call of a method raise ``Stopped`` instead of running."""
-    original, calls = getattr(owner, method), 0
+def stopping_at(owner, method, call=1, after=False):
+    """Kill the job in the block just before, or just ``after``, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
 
     def stop(*args, **kwargs):
-        nonlocal calls
-        calls += 1
-        if calls == call:
-            raise Stopped(f"Stopped before {method}")
-        return original(*args, **kwargs)
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped(f"Stopped at {method}")
 
-    setattr(owner, method, stop)
-    try:
+    with patch.object(owner, method, stop), pytest.raises(Exception, match="Stopped at"):
         yield
-    finally:
-        setattr(owner, method, original)

@@ -1,17 +1,23 @@
-"""Each query with a fixed result equals its DuckDB statement on ordinary, awkward and empty data."""
+"""Each query with a fixed result equals its DuckDB SQL on ordinary, awkward and empty data.
 
-import inspect
-from importlib import import_module
+The awkward data is run without broadcasts, so that it takes the paths meant for large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from orderlake.ingest import queries as ingest
+from orderlake.catalog import ready_made_queries
+from orderlake.incremental import sql as incremental_sql
 from orderlake.ingest import sql as ingest_sql
-from orderlake.streaming import queries as streaming
+from orderlake.plans import sql as plans_sql
+from orderlake.quality import sql as quality_sql
+from orderlake.reports import sql as reports_sql
 from orderlake.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCAST, assert_matches_sql
 
-PACKAGES = ("plans", "ingest", "incremental", "reports", "quality", "streaming")
+QUERIES = ready_made_queries()
+SQL_MODULES = (incremental_sql, ingest_sql, plans_sql, quality_sql, reports_sql, streaming_sql)
 
 SORTED_QUERIES = {
     "category_volume",
@@ -26,45 +32,51 @@ SORTED_QUERIES = {
 }
 
 # Queries with columns that may differ between correct runs, such as file names.
-PARTLY_FIXED = [
-    (ingest.publish_orders, ingest_sql.PUBLISHED_VALUES_SQL, ["payload"]),
-    (ingest.compact_landed_files, ingest_sql.COMPACTED_CONTENTS_SQL, ["files_after"]),
-    (streaming.land_order_stream, streaming_sql.LANDED_VALUES_SQL, ["landed_file"]),
-    (
-        streaming.stream_drop_redeliveries,
+PARTLY_FIXED = {
+    "publish_orders": (ingest_sql.PUBLISHED_VALUES_SQL, ["payload"]),
+    "compact_landed_files": (ingest_sql.COMPACTED_CONTENTS_SQL, ["files_after"]),
+    "land_order_stream": (streaming_sql.LANDED_VALUES_SQL, ["landed_file"]),
+    "stream_drop_redeliveries": (
         streaming_sql.DISTINCT_RECORDS_SQL,
         ["partition_id", "msg_offset"],
     ),
-]
-
-
-def fixed_queries():
-    for package in PACKAGES:
-        statements = vars(import_module(f"orderlake.{package}.sql"))
-        module = import_module(f"orderlake.{package}.queries")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if sql := statements.get(f"{name.upper()}_SQL"):
-                yield query, sql, []
-
-
-@pytest.fixture(params=[*fixed_queries(), *PARTLY_FIXED], ids=lambda case: case[0].__name__)
-def check_on(request, spark):
-    query, sql, open_columns = request.param
-
-    def check(data_dir):
-        result = query(spark, data_dir).drop(*open_columns)
-        assert_matches_sql(result, data_dir, sql, ordered=query.__name__ in SORTED_QUERIES)
-
-    return check
-
-
-def test_on_shop_data(check_on, small_dir):
-    check_on(small_dir)
-
+}
 
-def test_on_awkward_data_without_broadcasts(check_on, awkward_dir, no_broadcast):
-    check_on(awkward_dir)
+EXPECTED = PARTLY_FIXED | {
+    name: (sql, [])
+    for name in QUERIES
+    for module in SQL_MODULES
+    if (sql := getattr(module, f"{name.upper()}_SQL", None))
+}
 
 
-def test_on_empty_tables(check_on, empty_dir):
-    check_on(empty_dir)
+def compare(session, name, data_dir):
+    sql, open_columns = EXPECTED[name]
+    result = QUERIES[name](session, data_dir).drop(*open_columns)
+    assert_matches_sql(result, data_dir, sql, ordered=name in SORTED_QUERIES)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    without_broadcasts = spark.newSession()
+    for setting in NO_BROADCAST.items():
+        without_broadcasts.conf.set(*setting)
+    inputs = {
+        "shop": (spark, small_dir),
+        "awkward": (without_broadcasts, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    pool, futures = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            session, data_dir = inputs[test.callspec.params["data"]]
+            futures[test] = pool.submit(compare, session, test.callspec.params["name"], data_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("data", ["shop", "awkward", "empty"])
+def test_query_equals_its_sql(request, comparisons, data, name):
+    comparisons[request.node].result()
