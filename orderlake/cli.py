@@ -38,7 +38,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drain the topic into CSV batches."""
-    _pipeline(spark, args).land()
+    _emit(_pipeline(spark, args).land(), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(run, _root_option, _source_options, _topic_options, _date_option, _gate_options)
     add(publish, _root_option, _source_options, _topic_options, _output_options)
-    add(land, _root_option, _topic_options)
+    add(land, _root_option, _topic_options, _output_options)
     add(load, _root_option)
     add(transform, _root_option, _date_option, _gate_options)
     add(refresh, _root_option, _date_option, _layer_option)

@@ -5,11 +5,14 @@ number of fields. Landed batches need both, so they are split here with built-in
 Lines end in LF, values are quoted with doubled inner quotes, and a backslash is ordinary text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.evaluation import with_column_once
 from orderlake.schema import ORDER_FIELDS
+from orderlake.workspace import shuffle_partitions
 
 # A quote opens only at the start of a value. Possessive quantifiers keep the matching iterative.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -18,6 +21,9 @@ _VALUE = rf"({_QUOTED}|[^,]*+),"
 
 _PLACES = "_field_places"
 
+# A larger file is only cut into records where it is read; all tasks share in parsing those.
+_LARGE_FILE_BYTES = 4 << 20
+
 
 def csv_records(body: Column | str) -> Column:
     """The records of a file, header included. Empty lines are skipped."""
@@ -44,9 +50,7 @@ def records_by_position(files: DataFrame) -> DataFrame:
     of ``files`` pass through.
     """
     others = [column for column in files.columns if column != "body"]
-    records = files.select(*others, F.posexplode(csv_records("body")).alias("_line", "record"))
-    values = with_column_once(records.where("_line > 0"), "_values", csv_values(F.col("record")))
-    return values.selectExpr(
+    return _data_records(_with_records(files), others).selectExpr(
         *others,
         "record",
         "size(_values) AS field_count",
@@ -60,12 +64,8 @@ def records_by_name(files: DataFrame) -> DataFrame:
     Other columns of ``files`` pass through.
     """
     others = [column for column in files.columns if column != "body"]
-    split = with_column_once(files, "_records", csv_records("body"))
-    records = with_field_places(split, csv_values(F.get("_records", 0))).select(
-        *others, _PLACES, F.posexplode("_records").alias("_line", "_record")
-    )
-    values = with_column_once(records.where("_line > 0"), "_values", csv_values(F.col("_record")))
-    return values.selectExpr(*others, *fields_at("_values"))
+    headed = with_field_places(_with_records(files), csv_values(F.get("_records", 0)))
+    return _data_records(headed, [*others, _PLACES]).selectExpr(*others, *fields_at("_values"))
 
 
 def with_field_places(files: DataFrame, header: Column) -> DataFrame:
@@ -86,6 +86,22 @@ def fields_at(values: str) -> list[str]:
     return [f"nullif(get({values}, {_PLACES}.{name}), '') AS {name}" for name in ORDER_FIELDS]
 
 
+def _with_records(files: DataFrame) -> DataFrame:
+    return with_column_once(files, "_records", csv_records("body"))
+
+
+def _data_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` beside each ``record`` after the header and its ``_values``."""
+    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
+    usual, large = (
+        files.where(size).select(*columns, F.posexplode("_records").alias("_line", "record"))
+        for size in (~is_large, is_large)
+    )
+    shared = large.repartition(shuffle_partitions(files.sparkSession), "_line")
+    records = usual.union(shared).where("_line > 0")
+    return with_column_once(records, "_values", csv_values(F.col("record")))
+
+
 def _unquote(value: Column) -> Column:
     inner = value.substr(F.lit(2), F.length(value) - 2)
     is_quoted = value.like('"%"')

@@ -58,22 +58,23 @@ class CompactedLanding(PartitionedTable):
     def compact(self, files: DataFrame, target_bytes: int = 128 << 20) -> DataFrame:
         """Rewrite the dates that occur in ``files`` as files of about ``target_bytes``.
 
-        Small files are dealt whole to the outputs of their date, so a date never ends up with
-        more files than it had, and a busy date is written by many tasks. Each file is read by its
-        own header. Returns ``landing_date`` and ``files_before`` of the rewritten dates.
+        Each file is read by its own header, and its records are dealt to the outputs of its date,
+        one task to an output. A date never ends up with more files than it had. Returns
+        ``landing_date`` and ``files_before`` of the rewritten dates.
         """
         dated = files.selectExpr("date(landed_at) AS landing_date", "file_key", "body")
-        outputs = F.ceil((F.sum(F.octet_length("body")) + 1) / target_bytes)
+        outputs = F.least(F.count("*"), F.ceil((F.sum(F.octet_length("body")) + 1) / target_bytes))
         days = materialize(
             dated.groupBy("landing_date")
             .agg(F.count("*").alias("files_before"), outputs.alias("outputs"))
             .withColumn("outputs_so_far", F.sum("outputs").over(Window.orderBy("landing_date")))
         )
         tasks = days.agg(F.sum("outputs")).first()[0] or 1
-        output = F.expr("int(outputs_so_far - 1 - pmod(xxhash64(file_key), outputs))")
-        # One row per calendar day bounds the broadcast.
-        dealt = dated.join(F.broadcast(days), "landing_date").repartitionById(tasks, output)
-        self.replace_partitions(records_by_name(dealt.select("landing_date", "body")))
+        dealt = F.pmod(F.xxhash64("file_key", *ORDER_FIELDS), "outputs")
+        output = (F.col("outputs_so_far") - 1 - dealt).cast("int")
+        # One row per calendar day bounds the window above and this broadcast.
+        records = records_by_name(dated).join(F.broadcast(days), "landing_date")
+        self.replace_partitions(records.repartitionById(tasks, output))
         return days.select("landing_date", "files_before")
 
     def contents(self) -> DataFrame:

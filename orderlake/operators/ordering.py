@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import lookup_join
 from orderlake.workspace import materialize
 
 
@@ -54,6 +55,26 @@ def lower_median(df: DataFrame, column: str) -> object:
     return ranked.where(2 * F.col("up_to") >= total).agg(F.min("value")).first()[0]
 
 
+def lower_medians(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Per ``key``: the exact lower ``median`` of its non-null values, and their ``count``.
+
+    All keys' values are ranked in one sequence, in which each key has an unbroken run, so a key
+    with most of the values is sorted by many tasks.
+    """
+    histogram = df.where(F.isnotnull(column)).groupBy(key, column).count()
+    ranked = with_running_totals(histogram, [F.asc(key), F.asc(column)], up_to=F.col("count"))
+    runs = ranked.groupBy(key).agg(
+        F.expr("min(up_to - count) + (sum(count) + 1) DIV 2 AS middle"),
+        F.sum("count").alias("total"),
+        F.count("*").alias("steps"),
+    )
+    return (
+        lookup_join(ranked, runs, [key], spread_by=[column], key_rows="steps")
+        .where("up_to - count < middle AND middle <= up_to")
+        .select(key, F.col(column).alias("median"), F.col("total").alias("count"))
+    )
+
+
 def _in_earlier_ranges(range_total: Column) -> Column:
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(range_total).over(earlier), F.lit(0))

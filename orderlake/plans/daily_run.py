@@ -67,9 +67,9 @@ class DailyRun:
         """Send each source's next rows to the topic; return the rows sent and the new cursors."""
         return publish_new_rows(source, self.topic, self.run_log, rows_per_run)
 
-    def land(self) -> None:
-        """Drain the topic into CSV batches."""
-        land_topic(self.topic, self.landing, self._checkpoint)
+    def land(self) -> DataFrame:
+        """Drain the topic into CSV batches; return the total rows, dead letters and files."""
+        return land_topic(self.topic, self.landing, self._checkpoint)
 
     def load(self) -> None:
         """Load the new batches into the raw table, quarantining bad records."""

@@ -31,7 +31,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._bronze_view = f"bronze_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+        self.bronze_view = f"bronze_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
         self._silver = Table(spark, f"{root}/silver")
         self._gold = CommitLog(spark, f"{root}/gold")
 
@@ -42,7 +42,7 @@ class Lakehouse:
         if unknown := set(layers) - set(LAYERS):
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
         if "bronze" in layers:
-            raw.createOrReplaceTempView(self._bronze_view)
+            raw.createOrReplaceTempView(self.bronze_view)
         if "silver" in layers:
             self._silver.replace(with_version_number(build_silver(raw, as_of)))
         if "gold" in layers:
@@ -67,7 +67,7 @@ class Lakehouse:
 
     def bronze(self) -> DataFrame:
         """The raw rows, through the view that the last refresh in this session defined."""
-        return self.spark.table(self._bronze_view)
+        return self.spark.table(self.bronze_view)
 
     def silver(self) -> DataFrame:
         """The latest silver table."""

@@ -1,5 +1,6 @@
 """Silver: the latest valid version of each order, cleaned."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -51,14 +52,14 @@ def clean_orders(raw: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
-def latest_versions(orders: DataFrame) -> DataFrame:
-    """One row per transaction: the latest by date, then the least by the other fields in turn.
+def latest_versions(orders: DataFrame, keys: Sequence[str] = ("transaction",)) -> DataFrame:
+    """One row per key: the latest by date, then the least by the other fields in turn.
 
     The choice depends only on the values, so repeating or reordering rows changes nothing.
     """
     present = set(orders.columns)
     ties = [F.asc_nulls_last(name) for name in _TIE_BREAKERS if name in present]
-    return first_per_key(orders, ["transaction"], [F.desc("order_date"), *ties])
+    return first_per_key(orders, keys, [F.desc("order_date"), *ties])
 
 
 def version_rank(prefix: str = "", through: str = ORDER_FIELDS[-1]) -> Column:

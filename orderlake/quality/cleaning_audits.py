@@ -3,12 +3,13 @@
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import is_one_of
 from orderlake.functions.measures import revenue, revenue_or_zero, total_amount
-from orderlake.operators.latest import first_per_key
+from orderlake.operators.joins import lookup_join
+from orderlake.operators.ordering import lower_medians
 from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, with_total_amount
 from orderlake.plans.silver import dated_by, with_customer
 from orderlake.schema import COUNTRIES, REVENUE_TYPE
@@ -87,16 +88,53 @@ def key_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def tied_versions(cleaned: DataFrame) -> DataFrame:
-    """The transactions whose rows on their latest date disagree, and by how much."""
+    """The transactions whose rows on their latest date disagree, and by how much.
+
+    A transaction's rows meet in one task only after being reduced to one per date and status.
+    """
     by_date = (
         cleaned.where("transaction IS NOT NULL")
         .distinct()
-        .groupBy("transaction", "order_date")
+        .groupBy("transaction", "order_date", "order_status")
         .agg(
             F.count("*").alias("versions"),
-            F.count_distinct("order_status").alias("statuses"),
             F.min(total_amount()).alias("min_amount"),
             F.max(total_amount()).alias("max_amount"),
         )
+        .repartition("transaction")
+        .groupBy("transaction", "order_date")
+        .agg(
+            F.sum("versions").alias("versions"),
+            F.count("order_status").alias("statuses"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+        )
+    )
+    latest_date = F.max("order_date").over(Window.partitionBy("transaction"))
+    return (
+        by_date.withColumn("latest_date", latest_date)
+        .where("order_date = latest_date AND versions > 1")
+        .drop("latest_date")
+    )
+
+
+def price_outliers(silver: DataFrame, factor: int = 10) -> DataFrame:
+    """The orders priced at ``factor`` times their product's median price or more.
+
+    Cleaning leaves prices alone, so a slipped decimal point goes straight into revenue. The median
+    is the exact lower one of the positive prices. Pass a stored table.
+    """
+    priced = silver.where("product_id IS NOT NULL AND price > 0")
+    usual = lower_medians(priced, "product_id", "price").toDF("product_id", "usual_price", "orders")
+    return (
+        lookup_join(priced, usual, ["product_id"], ["transaction"], key_rows="orders")
+        .where(F.col("price") >= factor * F.col("usual_price"))
+        .selectExpr(
+            "transaction",
+            "order_date",
+            "product_id",
+            "price",
+            "usual_price",
+            "CAST(quantity * (price - usual_price) AS decimal(21,2)) AS excess_amount",
+        )
     )
-    return first_per_key(by_date, ["transaction"], [F.desc("order_date")]).where("versions > 1")

@@ -81,6 +81,33 @@ def landed_file_metrics(files: DataFrame) -> DataFrame:
     )
 
 
+def manifest_findings(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The files that were not loaded exactly once, or that a load listed but that no longer exist.
+
+    ``finding`` is 'vanished', 'never_listed', 'never_loaded' or 'loaded_again'. A load counts once
+    for a file however often its entry is repeated.
+    """
+    listings = (
+        manifest.groupBy("file_key", "load_id")
+        .agg(F.expr("bool_or(load_state = 'loaded') AS completed"))
+        .groupBy("file_key")
+        .agg(F.count("*").alias("loads"), F.count_if("completed").alias("completed_loads"))
+    )
+    finding = (
+        F.when(F.isnull("landed_at"), "vanished")
+        .when(F.col("loads") == 0, "never_listed")
+        .when(F.col("completed_loads") == 0, "never_loaded")
+        .when(F.col("completed_loads") > 1, "loaded_again")
+    )
+    return (
+        files.select("file_key", "landed_at")
+        .join(listings, "file_key", "full")
+        .fillna(0)
+        .withColumn("finding", finding)
+        .where("finding IS NOT NULL")
+    )
+
+
 def committed_offsets(commits: DataFrame) -> DataFrame:
     """Each group's latest commit on each partition. After a rewind it is not the greatest."""
     newest_first = [F.desc("committed_at"), F.desc("commit_id")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.gold import build_gold, customer_dimension
-from orderlake.plans.inputs import load_cleaned, load_silver
+from orderlake.plans.inputs import load_cleaned, load_silver, load_stored_silver
 from orderlake.plans.lakehouse import Lakehouse
 from orderlake.quality import cleaning_audits, delivery_audits, gate
 from orderlake.quality.column_rules import evaluate_rules
@@ -78,6 +78,11 @@ def tied_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_audits.tied_versions(load_cleaned(spark, data_dir))
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders priced at ten times their product's median or more, with the revenue they add."""
+    return cleaning_audits.price_outliers(load_stored_silver(spark, data_dir, through="price"))
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the message keys that are missing, unexpected or of the wrong type."""
     return schema_drift(read_for_parsing(spark, data_dir, "order_messages"))
@@ -107,6 +112,12 @@ def landing_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audits.landed_file_metrics(read_table(spark, data_dir, "landed_files"))
 
 
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that loads overlooked, failed on or repeated, and those that are gone."""
+    files = read_table(spark, data_dir, "landed_files")
+    return delivery_audits.manifest_findings(files, read_table(spark, data_dir, "load_manifest"))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending messages of each consumer group on each topic partition."""
     messages = read_table(spark, data_dir, "order_messages")

@@ -200,3 +200,18 @@ SELECT group_name, partition_id, next_offset AS committed_offset, max(msg_offset
     count(*) FILTER (msg_offset >= coalesce(next_offset, 0)) AS pending_messages,
     min(sent_at) FILTER (msg_offset >= coalesce(next_offset, 0)) AS oldest_pending_at
 FROM offered LEFT JOIN latest USING (group_name, partition_id) GROUP BY 1, 2, 3"""
+
+PRICE_OUTLIERS_SQL = f"""{WITH_LAYERS}
+SELECT transaction, order_date, product_id, price,
+    quantile_disc(price, 0.5) OVER (PARTITION BY product_id) AS usual_price,
+    CAST(quantity * (price - usual_price)::DECIMAL(21,2) AS DECIMAL(21,2)) AS excess_amount
+FROM silver WHERE product_id IS NOT NULL AND price > 0
+QUALIFY price >= 10 * usual_price"""
+
+MANIFEST_AUDIT_SQL = """
+SELECT file_key, landed_at, count(DISTINCT load_id) AS loads,
+    count(DISTINCT load_id) FILTER (load_state = 'loaded') AS completed_loads,
+    CASE WHEN landed_at IS NULL THEN 'vanished' WHEN loads = 0 THEN 'never_listed'
+        WHEN completed_loads = 0 THEN 'never_loaded' ELSE 'loaded_again' END AS finding
+FROM landed_files FULL JOIN load_manifest USING (file_key)
+GROUP BY 1, 2 HAVING landed_at IS NULL OR completed_loads != 1"""

@@ -51,10 +51,9 @@ def category_kpis(silver: DataFrame) -> DataFrame:
 def visuals(silver: DataFrame, top_categories: int = 3) -> DataFrame:
     """The headline measures for each ``visual`` and ``label``, all from one state of ``silver``.
 
-    Each fact is offered to all visuals in a single aggregation, not read once for each.
+    Two aggregations serve all visuals: one by product, and one by the labels on each fact.
     """
     labels = {
-        "kpi": F.lit(None).cast("string"),
         "payment_method": F.col("payment_method"),
         "order_status": F.col("order_status"),
         "day_of_week": weekday_name(F.weekday("order_date")),
@@ -64,13 +63,19 @@ def visuals(silver: DataFrame, top_categories: int = 3) -> DataFrame:
         *(F.struct(F.lit(v).alias("visual"), label.alias("label")) for v, label in labels.items())
     )
     facts = with_total_amount(silver).select("*", F.inline(shown_in))
+    categories = category_kpis(silver)
+    overall = categories.agg(
+        F.lit("kpi").alias("visual"),
+        F.lit(None).alias("label"),
+        *added_measures(),
+        F.zeroifnull(F.sum("total_products")).alias("total_products"),
+    )
     leading = (
-        category_kpis(silver)
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_category"))
+        categories.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("product_category"))
         .limit(top_categories)
         .selectExpr("'top_category' AS visual", "product_category AS label", *MEASURES)
     )
-    return kpis(facts, ["visual", "label"]).unionByName(leading)
+    return kpis(facts, ["visual", "label"]).unionByName(overall).unionByName(leading)
 
 
 def filter_cube(star: DataFrame) -> DataFrame:

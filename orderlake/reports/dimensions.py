@@ -7,7 +7,10 @@ The facts are summed per id before the join, which leaves no hot id to join on.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.measures import revenue
+from orderlake.functions.measures import revenue, revenue_or_zero
+from orderlake.operators.joins import lookup_join
+from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, with_total_amount
+from orderlake.plans.star import latest
 
 
 def country_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -44,3 +47,26 @@ def category_totals(facts: DataFrame, products: DataFrame) -> DataFrame:
 def country_customers(customers: DataFrame) -> DataFrame:
     """Distinct customers per country; one seen in several countries counts in each."""
     return customers.groupBy("country").agg(F.count_distinct("customer_id").alias("customers"))
+
+
+def country_attribution(silver: DataFrame) -> DataFrame:
+    """Each country's revenue in the three ways that an order can be given a country.
+
+    It counts under the country on the order, under its customer's current country as on the
+    dashboard, or under each dimension row of its customer as in ``country_revenue``.
+    """
+    facts = with_total_amount(silver)
+    variants = facts.groupBy("customer_id", *CUSTOMER_ATTRIBUTES).agg(revenue().alias("amount"))
+    customers = facts.groupBy("customer_id").agg(
+        latest(F.struct(*CUSTOMER_ATTRIBUTES)).alias("now"), revenue().alias("total")
+    )
+    is_current = F.struct(*CUSTOMER_ATTRIBUTES) == F.col("now")
+    return (
+        lookup_join(variants, customers, ["customer_id"], spread_by=CUSTOMER_ATTRIBUTES)
+        .groupBy("country")
+        .agg(
+            revenue_or_zero("amount").alias("as_ordered"),
+            revenue_or_zero(F.when(is_current, F.col("total"))).alias("as_current"),
+            revenue_or_zero("total").alias("as_joined"),
+        )
+    )

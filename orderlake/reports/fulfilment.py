@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import days_window
 from orderlake.functions.measures import ratio
 from orderlake.operators.dates import fill_dates
-from orderlake.plans.silver import version_rank
+from orderlake.plans.silver import latest_versions, version_rank
 from orderlake.schema import CANCELLED, DELIVERED, PROCESSING, SHIPPED
 
 # Each stage of fulfilment with the statuses that start and end it.
@@ -79,6 +79,30 @@ def in_flight_by_day(cleaned: DataFrame, as_of: date) -> DataFrame:
     return fill_dates(daily, "calendar_date", F.lit(as_of)).withColumn("in_flight", in_flight)
 
 
+def status_transitions(cleaned: DataFrame) -> DataFrame:
+    """How often orders change from one status to another, and after how many days in the first.
+
+    An order's status on a date is that of the version silver would keep that day. Versions are
+    reduced to that one row per date first, so the calendar bounds the windows.
+    """
+    in_turn = Window.partitionBy("transaction").orderBy("order_date")
+    status_before, date_before = (F.lag(c).over(in_turn) for c in ("order_status", "order_date"))
+    is_new = date_before.isNull() | ~status_before.eqNullSafe(F.col("order_status"))
+    return (
+        latest_versions(cleaned.where("transaction IS NOT NULL"), ["transaction", "order_date"])
+        .withColumn("is_new", is_new)
+        .where("is_new")
+        .select(
+            status_before.alias("from_status"),
+            F.col("order_status").alias("to_status"),
+            F.datediff("order_date", date_before).alias("days"),
+        )
+        .where("days IS NOT NULL")
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("transitions"), F.avg("days").alias("mean_days"))
+    )
+
+
 def cancellation_spike_days(
     facts: DataFrame, baseline_days: int = 28, factor: int = 2, min_cancelled: int = 3
 ) -> DataFrame:

@@ -58,6 +58,11 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.country_revenue(facts, customer_dimension(facts))
 
 
+def country_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's revenue as ordered, as on the dashboard and as in the dimension join."""
+    return dimensions.country_attribution(load_stored_silver(spark, data_dir, through="price"))
+
+
 def customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per country."""
     return dimensions.country_customers(load_silver(spark, data_dir, through="country"))
@@ -92,7 +97,7 @@ def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the extract that holds the figures of every dashboard visual."""
-    return publish_table(dashboard.visuals(load_stored_silver(spark, data_dir)), "dashboard")
+    return publish_table(dashboard.visuals(load_silver(spark, data_dir)), "dashboard")
 
 
 def kpi_aggregate_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +168,11 @@ def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.stage_durations(load_cleaned(spark, data_dir))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how fast, orders move from each status to each other one."""
+    return fulfilment.status_transitions(load_cleaned(spark, data_dir))
+
+
 def in_flight_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the orders still being processed or shipped."""
     return fulfilment.in_flight_by_day(load_cleaned(spark, data_dir), YEAR_END)

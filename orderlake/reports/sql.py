@@ -287,3 +287,34 @@ SELECT calendar_date,
     sum(if(closes = calendar_date, orders, 0))::BIGINT AS closed,
     sum(if(closes <= calendar_date, 0, orders))::BIGINT AS in_flight
 FROM calendar JOIN spans ON opens <= calendar_date GROUP BY ALL"""
+
+COUNTRY_REVENUE_ATTRIBUTION_SQL = f"""{WITH_LAYERS},
+attributed AS (
+    SELECT 'ordered' AS way, country, total_amount FROM facts f JOIN silver s
+        ON f.transaction IS NOT DISTINCT FROM s.transaction
+    UNION ALL SELECT 'current', country, total_amount FROM star
+    UNION ALL SELECT 'joined', country, total_amount FROM facts JOIN customers USING (customer_id)
+)
+SELECT country,
+    coalesce(sum(total_amount) FILTER (way = 'ordered'), 0)::DECIMAL(31,2) AS as_ordered,
+    coalesce(sum(total_amount) FILTER (way = 'current'), 0)::DECIMAL(31,2) AS as_current,
+    coalesce(sum(total_amount) FILTER (way = 'joined'), 0)::DECIMAL(31,2) AS as_joined
+FROM attributed GROUP BY country"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""{WITH_LAYERS},
+daily AS (
+    SELECT DISTINCT ON (transaction, order_date) * FROM cleaned WHERE transaction IS NOT NULL
+    ORDER BY ALL
+),
+spells AS (
+    SELECT transaction, order_status, min(order_date) AS since FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction ORDER BY order_date)
+            - row_number() OVER (PARTITION BY transaction, order_status ORDER BY order_date) AS run
+        FROM daily)
+    GROUP BY transaction, order_status, run
+)
+SELECT earlier.order_status AS from_status, later.order_status AS to_status,
+    count(*) AS transitions, avg(later.since - earlier.since) AS mean_days
+FROM spells later ASOF JOIN spells earlier
+    ON later.transaction = earlier.transaction AND later.since > earlier.since
+GROUP BY ALL"""

@@ -77,11 +77,12 @@ class Landing(CommitLog):
 
     def dead_letters(self) -> DataFrame:
         """The undecodable messages, with position, reason and original bytes."""
-        return self._read("dead_letters", "parquet", _ddl(_DEAD_LETTER_COLUMNS))
+        folders = _parts(self.commits(), "dead_letters")
+        return self._read(folders, "parquet", _ddl(_DEAD_LETTER_COLUMNS))
 
-    def receipts(self) -> DataFrame:
-        """Rows, dead letters, files and bytes of each landed batch."""
-        return self._read("receipt.json", "json", _RECEIPT_DDL)
+    def receipts(self, skip: int = 0) -> DataFrame:
+        """Rows, dead letters, files and bytes of each landed batch after the first ``skip``."""
+        return self._read(_parts(self.commits()[skip:], "receipt.json"), "json", _RECEIPT_DDL)
 
     def partition_counts(self) -> DataFrame:
         """Rows and dead letters per partition, if the files hold ``POSITION_COLUMNS``."""
@@ -102,8 +103,7 @@ class Landing(CommitLog):
             return no_rows(self.spark, WHOLE_FILE_DDL)
         return read_whole_files(self.spark, _parts(commits, "orders"))
 
-    def _read(self, part: str, file_format: str, schema: str) -> DataFrame:
-        paths = _parts(self.commits(), part)
+    def _read(self, paths: list[str], file_format: str, schema: str) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.load(paths, file_format, schema)

@@ -19,12 +19,18 @@ log = logging.getLogger(__name__)
 _START = "start"
 
 
-def land_topic(topic: Topic, landing: Landing, checkpoint: str, every: str | None = None) -> None:
+def land_topic(
+    topic: Topic, landing: Landing, checkpoint: str, every: str | None = None
+) -> DataFrame:
     """Land the messages that ``checkpoint`` has not seen, and stop when the topic is drained.
 
-    With ``every`` the job keeps running at that interval. Totals are in ``landing.receipts()``.
+    With ``every`` the job keeps running at that interval. Returns one row with this run's totals.
     """
+    landed_before = len(landing.commits())
     runner.run(topic.subscribe(), checkpoint, landing.land, every=every)
+    receipts = landing.receipts(skip=landed_before).drop("batch")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in receipts.columns)
+    return receipts.agg(F.count("*").alias("batches"), *sums)
 
 
 def start_positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from orderlake.functions.batch_keys import batch_key
 from orderlake.functions.csv_text import data_record_count, records_by_name, records_by_position
@@ -80,6 +81,16 @@ def test_a_very_long_quoted_value_is_read_whole(spark):
     assert values_of(records_by_name(files), "customer_name") == [name]
 
 
+@pytest.mark.parametrize("read", [records_by_name, records_by_position])
+def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, read):
+    lines = [csv_line(f"T{number}") for number in range(80_000)]
+    records = read(files_frame(spark, large=csv_body(*lines), small=csv_body(csv_line("S"))))
+    per_task = records.groupBy(F.spark_partition_id()).agg(F.count_distinct("transaction"))
+
+    assert sum(count for _, count in per_task.collect()) == len(lines) + 1
+    assert max(count for _, count in per_task.collect()) < len(lines) / 4
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     files = files_frame(
         spark,

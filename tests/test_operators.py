@@ -12,7 +12,7 @@ from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import repeated_pairs
 from orderlake.operators.intervals import coverage
 from orderlake.operators.joins import join_null_safe, lookup_join
-from orderlake.operators.ordering import lower_median, with_rank, with_running_totals
+from orderlake.operators.ordering import lower_median, lower_medians, with_rank, with_running_totals
 from tests.support import final_plan, frame, in_order, rows_of, settings, values_of
 
 
@@ -76,6 +76,17 @@ def test_the_median_is_the_lower_middle_value(spark, many_tasks, values):
     assert lower_median(table, "value") == statistics.median_low(values)
 
 
+def test_each_key_has_its_own_median_even_if_it_spans_tasks(spark, no_broadcast, many_tasks):
+    rng = random.Random(7)
+    sizes = {"hot": 900, "pair": 2, "single": 1, None: 40}
+    values = {key: rng.choices(range(500), k=size) for key, size in sizes.items()}
+    rows = [(key, value) for key in values for value in [*values[key], None]]
+
+    assert rows_of(lower_medians(frame(spark, rows, "key string, n int"), "key", "n")) == in_order(
+        (key, statistics.median_low(values[key]), size) for key, size in sizes.items()
+    )
+
+
 def test_components_equal_those_of_merging_sets(spark, no_broadcast):
     rng = random.Random(2)
     chain = rng.sample(range(1_000, 1_040), 40)

@@ -85,7 +85,8 @@ def test_each_batch_lands_as_headed_csv_and_a_new_run_continues(spark, root, top
     for batches in ([(0, 8), (8, 4)], [], [(12, 5)]):
         for batch in batches:
             send(topic, *batch)
-        land_topic(topic, landing, f"{root}/checkpoint")
+        totals = land_topic(topic, landing, f"{root}/checkpoint").first()
+        assert (totals.files, totals.row_count) == (len(batches), sum(n for _, n in batches))
 
     files = [path.read_bytes() for path in Path(landing.path).rglob("*.csv")]
     assert rows_of(landing.receipts(), "row_count", "files") == [(4, 1), (5, 1), (8, 1)]
