@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.ordering import with_running_totals
@@ -42,17 +42,25 @@ def coverage(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
 def merge_periods(
     periods: DataFrame, key: str, start: str, end: str, gap: timedelta, sums: Sequence[str]
 ) -> DataFrame:
-    """Unite the periods of a key that overlap or lie at most ``gap`` apart, adding up ``sums``.
+    """Unite the disjoint periods of a key that lie at most ``gap`` apart, adding up ``sums``.
 
-    One task handles the periods of a key, so pass periods already reduced to a few per ``gap`` of
-    clock time: their number is then bounded by the calendar and not by the traffic.
+    Each day of a key is merged by itself, and only the periods near midnight are then merged across
+    days. Pass periods already reduced to a few per ``gap``, so that the clock bounds a day's rows.
     """
-    in_order = Window.partitionBy(key).orderBy(start, end)
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        periods.withColumn("_breaks", F.col(start) > reached + F.lit(gap))
-        .withColumn("_period", F.count_if("_breaks").over(in_order))
-        .groupBy(key, "_period")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *(F.sum(c).alias(c) for c in sums))
-        .drop("_period")
-    )
+
+    def merged_within(rows: DataFrame, part: Column) -> DataFrame:
+        in_order = Window.partitionBy(key, "_part").orderBy(start)
+        return (
+            rows.withColumn("_part", part)
+            .withColumn("_breaks", F.col(start) > F.lag(end).over(in_order) + F.lit(gap))
+            .withColumn("_period", F.count_if("_breaks").over(in_order))
+            .groupBy(key, "_part", "_period")
+            .agg(F.min(start), F.max(end), *map(F.sum, sums))
+            .drop("_part", "_period")
+            .toDF(key, start, end, *sums)
+        )
+
+    earliest, latest = F.col(start) - F.lit(gap), F.col(end) + F.lit(gap)
+    is_settled = earliest.cast("date") == latest.cast("date")
+    by_day = merged_within(periods, F.col(start).cast("date"))
+    return merged_within(by_day, F.when(is_settled, F.col(start)))

@@ -15,12 +15,12 @@ from orderlake.functions.measures import revenue
 from orderlake.operators.intervals import merge_periods
 from orderlake.schema import CANCELLED
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.tables import Table
-from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
 from orderlake.streaming.raw_ingest import accepted_orders
 from orderlake.workspace import materialize
 
+IDLE_LIMIT = timedelta(seconds=30)
+
 
 def payment_traffic(messages: DataFrame, window: str = "1 hour") -> DataFrame:
     """Accepted messages and their amount per window and payment method, redeliveries included."""
@@ -55,6 +55,27 @@ def cancellation_alerts(
     )
 
 
+def traffic_slots(messages: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """Each partition's traffic per slot of ``idle`` clock time, within which no session can end.
+
+    Spark's session windows would send a partition's messages to one task. Slots are summed where
+    the messages are read, and ``sessions_of`` joins them up.
+    """
+    slot = F.window("sent_at", f"{idle // timedelta(microseconds=1)} microseconds")
+    return messages.groupBy("partition_id", slot["start"].alias("window_start")).agg(
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+        F.count("*").alias("messages"),
+        F.sum(F.zeroifnull(F.length("payload"))).alias("payload_bytes"),
+    )
+
+
+def sessions_of(slots: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """The bursts in stored ``traffic_slots``, which end after a pause longer than ``idle``."""
+    sums = ["messages", "payload_bytes"]
+    return merge_periods(slots, "partition_id", "first_sent_at", "last_sent_at", idle, sums)
+
+
 def keep_current(
     aggregate: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
 ) -> None:
@@ -66,37 +87,3 @@ def keep_current(
 
     runner.run(aggregate, checkpoint, upsert, "update", every)
     table.create(aggregate.schema)
-
-
-def track_sessions(
-    topic: Topic,
-    sessions: Table,
-    checkpoint: str,
-    idle: timedelta = timedelta(seconds=30),
-    every: str | None = None,
-) -> None:
-    """Keep each partition's bursts of traffic, which end after a pause longer than ``idle``.
-
-    Spark's session windows would send a partition's messages to one task. Instead they are summed
-    per slot of ``idle`` clock time, within which no session can end, and only the slots are merged
-    with the stored sessions. A late message may unite two of those.
-    """
-    period, sums = ("first_sent_at", "last_sent_at"), ("messages", "payload_bytes")
-    slot = F.window("sent_at", f"{idle // timedelta(microseconds=1)} microseconds")
-
-    def merge(batch: DataFrame, label: str) -> None:
-        periods = (
-            batch.groupBy("partition_id", slot)
-            .agg(
-                F.min("sent_at").alias("first_sent_at"),
-                F.max("sent_at").alias("last_sent_at"),
-                F.count("*").alias("messages"),
-                F.sum(F.expr("nvl(length(payload), 0)")).alias("payload_bytes"),
-            )
-            .drop("window")
-        )
-        if sessions.exists():
-            periods = periods.unionByName(sessions.read())
-        sessions.replace(merge_periods(periods, "partition_id", *period, idle, sums), label)
-
-    runner.run(topic.subscribe(), checkpoint, merge, every=every)

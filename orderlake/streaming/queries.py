@@ -10,7 +10,6 @@ from orderlake.schema import ORDER_FIELDS, POSITION_FIELDS
 from orderlake.sources.dataset import YEAR_END, table_path
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import POSITION_COLUMNS, Landing
-from orderlake.sources.tables import Table
 from orderlake.sources.topic import FolderTopic
 from orderlake.streaming import consumer, monitors, raw_ingest, runner
 from orderlake.streaming.live_tables import CountryKpis, Follower, LiveSilver
@@ -105,10 +104,8 @@ def stream_order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's bursts of traffic, split at the consumer's idle limit."""
-    root = scratch_dir(spark, "sessions")
-    sessions = Table(spark, f"{root}/sessions")
-    monitors.track_sessions(_topic(spark, data_dir), sessions, f"{root}/checkpoint")
-    return sessions.read()
+    slots = monitors.traffic_slots(_topic(spark, data_dir).subscribe())
+    return monitors.sessions_of(_final_state(slots, ["window_start", "partition_id"]))
 
 
 def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:

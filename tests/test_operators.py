@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate, combinations, groupby
 
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import repeated_pairs
-from orderlake.operators.intervals import coverage
+from orderlake.operators.intervals import coverage, merge_periods
 from orderlake.operators.joins import join_null_safe, lookup_join
 from orderlake.operators.ordering import lower_median, lower_medians, with_rank, with_running_totals
-from tests.support import final_plan, frame, in_order, rows_of, settings, values_of
+from tests.support import NOON, final_plan, frame, in_order, rows_of, settings, values_of
 
 
 @pytest.fixture
@@ -130,3 +131,21 @@ def test_coverage_equals_counting_each_position(spark, many_tasks):
 
     table = frame(spark, intervals, "key int, start long, stop long")
     assert rows_of(coverage(table, "key", "start", "stop")) == in_order(expected)
+
+
+@pytest.mark.parametrize("gap_hours", [1, 5, 30])
+def test_periods_are_united_within_and_across_days(spark, gap_hours):
+    rng, gap = random.Random(8), timedelta(hours=gap_hours)
+    hours = accumulate(rng.choices([1, gap_hours, gap_hours + 1], [6, 6, 1], k=600))
+    moments = [NOON + timedelta(hours=hour) for hour in hours]
+    bursts = [[moments[0]]]
+    for earlier, later in zip(moments, moments[1:]):
+        if later - earlier > gap:
+            bursts.append([])
+        bursts[-1].append(later)
+
+    schema = "key int, start timestamp_ntz, stop timestamp_ntz, n long"
+    periods = frame(spark, [(1, moment, moment, 1) for moment in moments], schema)
+    assert rows_of(merge_periods(periods, "key", "start", "stop", gap, ["n"])) == in_order(
+        (1, burst[0], burst[-1], len(burst)) for burst in bursts
+    )

@@ -239,10 +239,12 @@ def test_windows_count_late_messages(spark, root, shuffled, awkward_dir, monitor
 
 
 def test_late_messages_unite_sessions(spark, root, shuffled, awkward_dir):
-    sessions = Table(spark, f"{root}/sessions")
-    run_with_a_stop(lambda: monitors.track_sessions(shuffled, sessions, f"{root}/checkpoint"))
+    table = KeyedTable(spark, f"{root}/slots", ["window_start", "partition_id"])
+    slots = monitors.traffic_slots(shuffled.subscribe())
+    run_with_a_stop(lambda: monitors.keep_current(slots, table, f"{root}/checkpoint"))
 
-    assert_matches_sql(sessions.read(), awkward_dir, sql.STREAM_IDLE_SESSIONS_SQL)
+    sessions = monitors.sessions_of(table.read())
+    assert_matches_sql(sessions, awkward_dir, sql.STREAM_IDLE_SESSIONS_SQL)
 
 
 def test_orders_are_matched_with_closings_that_came_first(spark, root, shuffled, awkward_dir):
