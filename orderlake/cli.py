@@ -13,6 +13,7 @@ from orderlake.plans.daily_run import DailyRun, RunResult
 from orderlake.plans.lakehouse import LAYERS, Lakehouse
 from orderlake.quality.gate import CHECKS, QualityGateFailed, enforce_gate, gate_report
 from orderlake.reports.dashboard import visuals
+from orderlake.reports.published import REPORTS, published_report
 from orderlake.sources.commits import TableNotFound
 from orderlake.sources.csv_files import read_source_files
 from orderlake.sources.sql_database import SqlDatabase
@@ -70,6 +71,11 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _dashboard_extract(spark, args).replace(visuals(orders))
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a standard report on the published tables."""
+    _emit(published_report(Lakehouse(spark, args.root), args.name), args)
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the published gold tables to the SQL database that the session names."""
     database = SqlDatabase.from_session(spark)
@@ -123,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh, _root_option, _date_option, _layer_option)
     add(check, _root_option, _gate_options, _output_options)
     add(dashboard, _root_option)
+    add(report, _root_option, _output_options).add_argument("name", choices=REPORTS)
     add(export, _root_option)
     add(sql, _root_option, _output_options).add_argument("statement")
     add(query, _query_arguments, _output_options)

@@ -1,6 +1,5 @@
 """Facts and customers stored side by side by customer, so that they join without a shuffle."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,43 +7,42 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_of
 from orderlake.functions.measures import revenue
+from orderlake.sources.commits import REPLACE, CommitLog
 from orderlake.workspace import materialize, run_together
 
 
-@dataclass(frozen=True)
 class ClusteredTables:
-    """Two catalog tables, ``<name>_facts`` and ``<name>_customers``, bucketed alike.
+    """Two catalog tables under ``path``, facts and customers, bucketed alike and replaced together.
 
     A bucket is read by one task, so a customer with more orders than an average bucket would hold
     up every report. Such customers go in the partition ``heavy=true``, which is read as plain
-    splittable files instead.
+    splittable files instead. Later sessions find the tables only through a shared metastore.
     """
 
-    spark: SparkSession
-    name: str
-    path: str
-    buckets: int
+    def __init__(self, spark: SparkSession, path: str, buckets: int):
+        self.spark = spark
+        self.buckets = buckets
+        self._versions = CommitLog(spark, path)
 
     def write(self, facts: DataFrame, customers: DataFrame) -> None:
-        """Create both tables, compressed, with the facts of each file in date order."""
+        """Replace both tables, compressed, with the facts of each file in date order."""
         bucket_rows = facts.agg(F.count("*") / self.buckets).scalar()
         orders = facts.groupBy("customer_id").count()
         heavy = materialize(
             orders.where(F.col("count") > bucket_rows).selectExpr("customer_id", "true AS heavy")
         )
-        run_together(
-            self.spark,
-            partial(self._write, "facts", facts, heavy, "order_date"),
-            partial(self._write, "customers", customers, heavy, "customer_id"),
-        )
+        with self._versions.transaction(REPLACE) as folder:
+            run_together(
+                self.spark,
+                partial(self._write, f"{folder}/facts", facts, heavy, "order_date"),
+                partial(self._write, f"{folder}/customers", customers, heavy, "customer_id"),
+            )
 
     def monthly_revenue_by_country(self) -> DataFrame:
         """Pairs and revenue per country and month; a fact pairs with each row of its customer."""
-        facts, customers = (self.spark.table(f"{self.name}_{t}") for t in ("facts", "customers"))
-        usual = _monthly_pairs(facts.where("NOT heavy"), customers.where("NOT heavy"))
-        heavy = _monthly_pairs(
-            self._heavy_files("facts", facts), self._heavy_files("customers", customers)
-        )
+        folder = self._versions.latest_commit().folder
+        facts, customers = (self._read(f"{folder}/{table}") for table in ("facts", "customers"))
+        usual, heavy = map(_monthly_pairs, facts, customers)
         return (
             usual.union(heavy)
             .groupBy("country", "order_month")
@@ -54,7 +52,7 @@ class ClusteredTables:
             )
         )
 
-    def _write(self, table: str, rows: DataFrame, heavy: DataFrame, sort_by: str) -> None:
+    def _write(self, path: str, rows: DataFrame, heavy: DataFrame, sort_by: str) -> None:
         """Give each bucket of usual customers to one task, and deal heavy customers to all."""
         # Fewer than `buckets` customers can exceed the average bucket, which bounds the broadcast.
         marked = rows.join(F.broadcast(heavy), "customer_id", "left").fillna({"heavy": False})
@@ -65,12 +63,20 @@ class ClusteredTables:
             .write.partitionBy("heavy")
             .bucketBy(self.buckets, "customer_id")
             .sortBy(sort_by)
-            .options(path=f"{self.path}/{table}", compression="zstd")
-            .saveAsTable(f"{self.name}_{table}", format="parquet")
+            .options(path=path, compression="zstd")
+            .saveAsTable(_catalog_name(path), format="parquet")
         )
 
-    def _heavy_files(self, table: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(f"{self.path}/{table}").where("heavy")
+    def _read(self, path: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of usual customers by bucket, and those of heavy customers by file."""
+        bucketed = self.spark.table(_catalog_name(path))
+        plain = self.spark.read.schema(bucketed.schema).parquet(path)
+        return bucketed.where("NOT heavy"), plain.where("heavy")
+
+
+def _catalog_name(path: str) -> str:
+    *_, version, table = path.split("/")
+    return f"clustered_{table}_{version}"
 
 
 def _monthly_pairs(facts: DataFrame, customers: DataFrame) -> DataFrame:

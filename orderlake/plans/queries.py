@@ -1,6 +1,5 @@
 """The warehouse models and their jobs, run on a shop dataset."""
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -159,12 +158,7 @@ def orders_by_country(
 def clustered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store facts and customers bucketed by customer; report monthly revenue per country."""
     tables = gold.build_gold(load_stored_silver(spark, data_dir))
-    clustered = ClusteredTables(
-        spark,
-        name=f"orders_{uuid.uuid4().hex}",
-        path=scratch_dir(spark, "clustered"),
-        buckets=shuffle_partitions(spark),
-    )
+    clustered = ClusteredTables(spark, scratch_dir(spark, "clustered"), shuffle_partitions(spark))
     clustered.write(tables.fct_order, tables.dim_customer)
     return clustered.monthly_revenue_by_country()
 

@@ -24,12 +24,12 @@ def kpis(facts: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     return facts.groupBy(*by).agg(*headline_measures())
 
 
-def order_shares(facts: DataFrame, column: str) -> DataFrame:
-    """Orders per value of ``column`` and their share of all orders, the most common first."""
-    counts = facts.groupBy(column).agg(total_orders().alias("total_orders"))
+def order_shares(facts: DataFrame, by: str) -> DataFrame:
+    """Orders per value of the column ``by`` and their share of all, the most common first."""
+    counts = facts.groupBy(by).agg(total_orders().alias("total_orders"))
     everything = counts.agg(F.sum("total_orders")).scalar()
     return counts.withColumn("share", ratio("total_orders", everything)).orderBy(
-        F.desc("total_orders"), F.asc_nulls_last(column)
+        F.desc("total_orders"), F.asc_nulls_last(by)
     )
 
 

@@ -44,6 +44,17 @@ def category_totals(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_volume(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders and units per product category, most orders first."""
+    totals = category_totals(facts, products).drop("revenue")
+    return totals.orderBy(F.desc("order_count"), F.asc_nulls_last("product_category"))
+
+
+def category_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per product category."""
+    return category_totals(facts, products).select("product_category", "revenue")
+
+
 def country_customers(customers: DataFrame) -> DataFrame:
     """Distinct customers per country; one seen in several countries counts in each."""
     return customers.groupBy("country").agg(F.count_distinct("customer_id").alias("customers"))

@@ -25,6 +25,17 @@ def leading_products(facts: DataFrame, by: str, k: int = 10) -> DataFrame:
     return top(totals, [F.desc_nulls_last(by), F.asc("product_id")], k)
 
 
+def most_ordered(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most orders, with their units."""
+    leaders = leading_products(facts, "total_orders", k)
+    return leaders.select("product_id", "position", "total_orders", "units")
+
+
+def highest_earning(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue."""
+    return leading_products(facts, "revenue", k).select("product_id", "position", "revenue")
+
+
 def leading_categories(silver: DataFrame, k: int = 3) -> DataFrame:
     """The first ``k`` current categories by revenue, and the first ``k`` by units."""
     totals = category_kpis(silver).selectExpr(

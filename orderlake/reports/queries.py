@@ -1,7 +1,6 @@
 """The business reports, run on a shop dataset."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.plans.gold import customer_dimension, product_dimension, with_total_amount
 from orderlake.plans.inputs import (
@@ -29,7 +28,7 @@ from orderlake.workspace import scratch_dir
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order date, oldest first."""
-    return revenue.by_date(_priced_facts(spark, data_dir)).orderBy("order_date")
+    return revenue.daily(_priced_facts(spark, data_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +69,14 @@ def customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units per category of the product dimension, most orders first."""
-    totals = _category_totals(spark, data_dir).drop("revenue")
-    return totals.orderBy(F.desc("order_count"), F.asc_nulls_last("product_category"))
+    facts = _priced_facts(spark, data_dir)
+    return dimensions.category_volume(facts, product_dimension(facts))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category of the product dimension."""
-    return _category_totals(spark, data_dir).select("product_category", "revenue")
+    facts = _priced_facts(spark, data_dir)
+    return dimensions.category_revenue(facts, product_dimension(facts))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +113,12 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequently bought products."""
-    leaders = products.leading_products(_priced_facts(spark, data_dir), by="total_orders")
-    return leaders.select("product_id", "position", "total_orders", "units")
+    return products.most_ordered(_priced_facts(spark, data_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    leaders = products.leading_products(_priced_facts(spark, data_dir), by="revenue")
-    return leaders.select("product_id", "position", "revenue")
+    return products.highest_earning(_priced_facts(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +196,3 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_facts(spark, data_dir, through="price")
-
-
-def _category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = _priced_facts(spark, data_dir)
-    return dimensions.category_totals(facts, product_dimension(facts))

@@ -14,6 +14,11 @@ def by_date(facts: DataFrame) -> DataFrame:
     return facts.groupBy("order_date").agg(revenue().alias("revenue"))
 
 
+def daily(facts: DataFrame) -> DataFrame:
+    """Revenue per order date, oldest first. Dates without orders have no row."""
+    return by_date(facts).orderBy("order_date")
+
+
 def by_weekday(facts: DataFrame) -> DataFrame:
     """Revenue per day of the week, Monday first."""
     return (

@@ -1,5 +1,9 @@
 """Small-file access on whichever file system a path belongs to: HDFS, an object store or disk."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +35,14 @@ class FileSystem:
         if not self._fs.exists(folder):
             self._fs.mkdirs(folder)
 
-    def remove_folder(self, path: str) -> None:
-        """Remove a scratch folder that this run created, with all that is in it."""
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Yield a new, randomly named folder below ``parent``; then remove that folder alone."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.filesystem import FileSystem
 
-# The folders that ``materialize`` has written inside the innermost ``temporary_steps`` block.
-_stored_steps: ContextVar[list[str] | None] = ContextVar("stored_steps", default=None)
+# Where ``materialize`` writes while a ``temporary_steps`` block is open.
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -28,18 +28,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    A local session without that setting gets a temporary folder. A cluster must name one.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/orderlake/{purpose}-{uuid.uuid4().hex}"
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,28 +38,26 @@ def materialize(df: DataFrame) -> DataFrame:
     The lineage is cut in a way that survives lost executors, each later reader scans only the
     columns it needs, and the optimizer sees the true size of the rows.
     """
-    path = scratch_dir(df.sparkSession, "step")
+    parent = _steps_folder.get() or _scratch_root(df.sparkSession)
+    path = f"{parent}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    if (steps := _stored_steps.get()) is not None:
-        steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the folders that ``materialize`` itself created inside it.
+    """Have ``materialize`` write to a folder of this block's own, which goes when the block ends.
 
     Use it around work that ends in a write, so that a long-running job does not fill the scratch
     space. A DataFrame made inside the block must not be used after it.
     """
-    steps: list[str] = []
-    token = _stored_steps.set(steps)
-    try:
-        yield
-    finally:
-        _stored_steps.reset(token)
-        for step in steps:
-            FileSystem(spark, step).remove_folder(step)
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -83,3 +71,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
             for step in steps
         ]
     return [future.result() for future in futures]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """A cluster must name its shared folder. A local session without one gets a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/orderlake"

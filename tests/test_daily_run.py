@@ -59,7 +59,7 @@ def test_the_commands_carry_a_csv_file_to_the_dashboard(spark, tmp_path, source_
     assert command("publish", "--source", source_file) == 0
     assert (command("land"), command("load")) == (0, 0)
     assert command("transform") == 1
-    assert command("dashboard") == 0
+    assert (command("dashboard"), command("report", "kpi_summary")) == (0, 0)
     assert select(facts, "withheld") == [("T1", "Shipped")]
     assert select(orders, "orders") == [(1,)]
 

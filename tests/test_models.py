@@ -2,20 +2,25 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import today
+from orderlake.plans.clustered import ClusteredTables
 from orderlake.plans.gold import Gold, build_gold
 from orderlake.plans.lakehouse import Lakehouse
 from orderlake.plans.silver import build_silver
 from orderlake.plans.star import build_star, join_dimension
 from orderlake.quality.gate import QualityGateFailed, enforce_gate, gate_report
+from orderlake.reports import sql as reports_sql
+from orderlake.reports.published import REPORTS, published_report
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.dataset import YEAR_END, read_table
-from tests.support import DAY, in_order, order, orders_frame, rows_of, values_of
+from tests.support import DAY, assert_matches_sql, in_order, order, orders_frame, rows_of, values_of
 
 LATER = DAY + timedelta(days=1)
 
@@ -114,3 +119,40 @@ def test_a_failed_layer_keeps_its_table_and_later_layers_do_not_run(spark, root)
     assert rows_of(lakehouse.bronze(), *ORDER_FIELDS) == in_order([order("T2").values()])
     assert values_of(lakehouse.silver(), "transaction") == ["T2"]
     assert values_of(lakehouse.silver_behind_gold(), "transaction") == ["T1"]
+
+
+def test_clustered_tables_are_sorted_compressed_and_replaced_whole(spark, root):
+    clustered = ClusteredTables(spark, root, buckets=8)
+
+    def write_and_count(*orders):
+        gold = build_gold(build_silver(orders_frame(spark, *orders), YEAR_END))
+        clustered.write(gold.fct_order, gold.dim_customer)
+        return rows_of(clustered.monthly_revenue_by_country(), "country", "row_count")
+
+    days = [DAY + timedelta(days=number % 20) for number in range(60)]
+    reseller = [order(f"R{n}", order_date=day, country="UK") for n, day in enumerate(days)]
+    others = [order(f"T{n}", order_date=day, customer_id=n + 2) for n, day in enumerate(days)]
+    assert write_and_count(*reseller, *others) == [("UK", 60), ("US", 60)]
+
+    files = list(Path(root).glob("data/*/facts/*/*.parquet"))
+    assert 1 < sum(file.parent.name == "heavy=true" for file in files) < len(files)
+    for file in map(pq.ParquetFile, files):
+        dates = file.read()["order_date"].to_pylist()
+        assert dates == sorted(dates)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+    assert write_and_count(order()) == [("US", 1)]
+
+
+@pytest.fixture(scope="module")
+def awkward_lakehouse(spark, awkward_dir, tmp_path_factory):
+    lakehouse = Lakehouse(spark, str(tmp_path_factory.mktemp("lakehouse")))
+    lakehouse.refresh(read_table(spark, awkward_dir, "raw_orders"), as_of=YEAR_END)
+    return lakehouse
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_on_published_tables_equals_its_sql(awkward_lakehouse, awkward_dir, name):
+    expected = getattr(reports_sql, f"{name.upper()}_SQL")
+
+    assert_matches_sql(published_report(awkward_lakehouse, name), awkward_dir, expected)

@@ -8,6 +8,8 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from orderlake.incremental.totals import OrderTotals
 from orderlake.ingest.sql import DECODED
@@ -20,7 +22,7 @@ from orderlake.sources.dataset import YEAR_END, read_table
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import Landing
 from orderlake.sources.tables import Table
-from orderlake.sources.topic import FolderTopic, from_kafka_records
+from orderlake.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from orderlake.streaming import monitors, queries, raw_ingest, sql
 from orderlake.streaming.consumer import GroupConsumer, RetryingConsumer, land_topic
 from orderlake.streaming.live_tables import CountryKpis, LiveSilver
@@ -265,3 +267,19 @@ def test_kafka_records_become_messages_on_the_utc_clock(spark):
 
     assert messages.schema.simpleString() == MESSAGE_SCHEMA.simpleString()
     assert rows_of(messages) == [(3, 17, sent_at, b"{}")]
+
+
+def test_a_kafka_topic_starts_at_the_earliest_offset_and_publishes_without_keys(spark):
+    # The address is made up for this test, and nothing connects to it.
+    servers = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    kafka = KafkaTopic(spark, "orders", servers)
+    records = frame(spark, [], "value binary, partition int, offset long, timestamp timestamp")
+    with patch.object(DataStreamReader, "load", return_value=records) as load:
+        kafka.subscribe()
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        kafka.publish(messages_frame(spark, [payload()]))
+
+    wanted = {"format": "kafka", "subscribe": "orders", "startingOffsets": "earliest", **servers}
+    assert wanted.items() <= load.call_args.kwargs.items()
+    assert save.call_args.kwargs == {"format": "kafka", "topic": "orders", **servers}
+    assert save.call_args.args[0]._df.columns == ["value"]
