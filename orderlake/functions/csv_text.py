@@ -3,6 +3,9 @@
 Spark's CSV source applies one header to all the files of a scan and cannot report a record's
 number of fields. Landed batches need both, so they are split here with built-in expressions.
 Lines end in LF, values are quoted with doubled inner quotes, and a backslash is ordinary text.
+
+Large files take a branch of their own. A column ``size_bytes``, if there is one, lets each branch
+pass over the other's files without opening them.
 """
 
 from collections.abc import Sequence
@@ -22,7 +25,7 @@ _VALUE = rf"({_QUOTED}|[^,]*+),"
 _PLACES = "_field_places"
 
 # A larger file is only cut into records where it is read; all tasks share in parsing those.
-_LARGE_FILE_BYTES = 4 << 20
+LARGE_FILE_BYTES = 16 << 20
 
 
 def csv_records(body: Column | str) -> Column:
@@ -43,13 +46,18 @@ def data_record_count(body: Column | str) -> Column:
     return F.greatest(F.size(csv_records(body)) - 1, F.lit(0)).cast("bigint")
 
 
+def file_size(files: DataFrame) -> Column:
+    """The bytes in each file, without reading its body if ``files`` has ``size_bytes``."""
+    return F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("body")
+
+
 def records_by_position(files: DataFrame) -> DataFrame:
     """One row per data record of each ``body``, its values bound to the order fields in turn.
 
     The header is skipped unread. Adds the ``record`` text and its ``field_count``. Other columns
     of ``files`` pass through.
     """
-    others = [column for column in files.columns if column != "body"]
+    others = files.drop("body", "size_bytes").columns
     return _data_records(_with_records(files), others).selectExpr(
         *others,
         "record",
@@ -63,7 +71,7 @@ def records_by_name(files: DataFrame) -> DataFrame:
 
     Other columns of ``files`` pass through.
     """
-    others = [column for column in files.columns if column != "body"]
+    others = files.drop("body", "size_bytes").columns
     headed = with_field_places(_with_records(files), csv_values(F.get("_records", 0)))
     return _data_records(headed, [*others, _PLACES]).selectExpr(*others, *fields_at("_values"))
 
@@ -92,10 +100,10 @@ def _with_records(files: DataFrame) -> DataFrame:
 
 def _data_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` beside each ``record`` after the header and its ``_values``."""
-    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
+    size = file_size(files)
     usual, large = (
-        files.where(size).select(*columns, F.posexplode("_records").alias("_line", "record"))
-        for size in (~is_large, is_large)
+        files.where(sized).select(*columns, F.posexplode("_records").alias("_line", "record"))
+        for sized in (size <= LARGE_FILE_BYTES, size > LARGE_FILE_BYTES)
     )
     shared = large.repartition(shuffle_partitions(files.sparkSession), "_line")
     records = usual.union(shared).where("_line > 0")

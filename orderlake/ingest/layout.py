@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.batch_keys import batch_key
-from orderlake.functions.csv_text import records_by_name
+from orderlake.functions.csv_text import file_size, records_by_name
 from orderlake.functions.json_messages import decodable_orders
 from orderlake.schema import ORDER_FIELDS, ORDER_TEXT_DDL
 from orderlake.sources.csv_files import CSV_OPTIONS
@@ -62,8 +62,8 @@ class CompactedLanding(PartitionedTable):
         one task to an output. A date never ends up with more files than it had. Returns
         ``landing_date`` and ``files_before`` of the rewritten dates.
         """
-        dated = files.selectExpr("date(landed_at) AS landing_date", "file_key", "body")
-        outputs = F.least(F.count("*"), F.ceil((F.sum(F.octet_length("body")) + 1) / target_bytes))
+        dated = files.withColumn("landing_date", F.col("landed_at").cast("date"))
+        outputs = F.least(F.count("*"), F.ceil((F.sum(file_size(files)) + 1) / target_bytes))
         days = materialize(
             dated.groupBy("landing_date")
             .agg(F.count("*").alias("files_before"), outputs.alias("outputs"))

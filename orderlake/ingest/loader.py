@@ -41,7 +41,8 @@ class FileRawTable(RawTable):
 def check_files(files: DataFrame) -> DataFrame:
     """Every data record, typed, with its ``record`` text and its ``reject_reason`` if it is bad."""
     wrong_length = F.when(F.col("field_count") != len(ORDER_FIELDS), "field_count")
-    return type_records(records_by_position(files), wrong_length).drop("field_count")
+    records = records_by_position(files.drop("landed_at"))
+    return type_records(records, wrong_length).drop("field_count")
 
 
 def load_days(files: DataFrame, table: Table) -> DataFrame:
@@ -52,7 +53,7 @@ def load_days(files: DataFrame, table: Table) -> DataFrame:
     one to find the failures and one to load the rest. Returns the failed loads, each with its
     number of bad records and one file and reason to start from.
     """
-    dated = files.selectExpr("date(landed_at) AS load_date", "file_key", "body")
+    dated = files.withColumn("load_date", F.col("landed_at").cast("date"))
     if table.exists():
         dated = _without_days(dated, table.read())
     table.create(DAILY_LOAD_SCHEMA)
@@ -77,7 +78,7 @@ def load_files(files: DataFrame, raw: FileRawTable, label: str | None = None) ->
             run_together(
                 raw.spark,
                 lambda: files.select("file_key").write.parquet(f"{folder}/manifest"),
-                lambda: raw.write_records(check_files(files.select("file_key", "body")), folder),
+                lambda: raw.write_records(check_files(files), folder),
             )
 
 
@@ -88,7 +89,7 @@ def load_new_files(
 
     ``earlier_loads`` is a manifest kept elsewhere, with ``file_key`` and ``load_state``. This
     run's manifest is published by the same commit as its records, so a file counts as loaded
-    exactly when its rows are in the table. Only keys are compared; bodies are not shuffled for it.
+    exactly when its rows are in the table.
     """
     loaded = raw.loaded_files()
     if earlier_loads is not None:
@@ -98,8 +99,7 @@ def load_new_files(
         new_keys = files.select("file_key").join(loaded.distinct(), "file_key", "left_anti")
         new_keys.write.parquet(f"{folder}/manifest")
         manifest = raw.spark.read.schema(new_keys.schema).parquet(f"{folder}/manifest")
-        listed = files.select("file_key", "body").join(manifest, "file_key", "left_semi")
-        raw.write_records(check_files(listed), folder)
+        raw.write_records(check_files(files.join(manifest, "file_key", "left_semi")), folder)
     return raw.orders(label)
 
 
@@ -107,7 +107,7 @@ def load_landing(landing: Landing, raw: FileRawTable) -> None:
     """Load the batches landed since the last such load, without listing the older files."""
     labels = (commit.label for commit in raw.commits() if commit.label.startswith(_LANDING_LABEL))
     done = max((int(label.removeprefix(_LANDING_LABEL)) for label in labels), default=0)
-    if pending := [commit for commit in landing.commits() if commit.number > done]:
+    if pending := landing.commits_after(done):
         load_files(landing.whole_files(pending), raw, f"{_LANDING_LABEL}{pending[-1].number}")
         log.info("Loaded %d landed batches", len(pending))
 

@@ -82,6 +82,13 @@ class Lakehouse:
         """The silver that the published gold came from, even if newer gold was withheld."""
         return self._silver.read_commit(self._gold.latest_commit().label)
 
+    def unused_folders(self) -> list[str]:
+        """The superseded silver and gold folders that no method above reads any more."""
+        unused = {*self._silver.unused_folders(), *self._gold.unused_folders()}
+        if self._gold.exists():
+            unused.discard(self._silver.find(self._gold.latest_commit().label).folder)
+        return sorted(unused)
+
     def tables(self) -> dict[str, DataFrame]:
         """The silver and gold tables that have been published so far, by name."""
         tables = {"silver_orders": self.silver()} if self._silver.exists() else {}

@@ -4,7 +4,7 @@ Plain files have no transactions, so every write goes to a new folder, and the f
 visible when an empty marker file names it::
 
     <path>/data/<id>/...                        written by Spark
-    <path>/_commits/<number>.<mode>.<id>.<label>
+    <path>/_commits/<number>=<mode>=<id>=<label>
 
 A write that stops halfway leaves no marker and is never read. A label names the input that a
 commit came from, so a restarted job can tell what it has already done. Nothing is overwritten
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -52,42 +53,50 @@ class CommitLog:
         self.path = path.rstrip("/")
         self.files = FileSystem(spark, self.path)
 
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return any(self._newest_first())
+
     def commits(self) -> list[Commit]:
         """Every commit ever made, oldest first."""
-        return self._marked("*")
+        return self.commits_after(0)
 
-    def exists(self) -> bool:
-        """Whether anything has been published."""
-        return bool(self._marked(f"{1:010d}.*"))
+    def commits_after(self, number: int) -> list[Commit]:
+        """The commits with a greater number, oldest first. Commits are numbered from 1."""
+        return list(takewhile(lambda commit: commit.number > number, self._newest_first()))[::-1]
+
+    def last_number(self) -> int:
+        """The number of the newest commit; 0 if there is none."""
+        return next((commit.number for commit in self._newest_first()), 0)
 
     def latest_commit(self) -> Commit:
         """The newest commit. Raises ``TableNotFound`` if there is none."""
-        return self.require_live_commits()[-1]
+        if latest := next(self._newest_first(), None):
+            return latest
+        raise TableNotFound(f"Nothing has been published to {self.path}")
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the current contents, oldest first."""
-        live: list[Commit] = []
-        for commit in self.commits():
-            if commit.mode == REPLACE:
-                live = []
-            elif commit.mode == FOLD:
-                live = [earlier for earlier in live if earlier.mode == REPLACE]
+        live = []
+        for commit in self._newest_first():
             live.append(commit)
-        return live
+            if commit.mode == FOLD:
+                live.append(next(self._newest_first(mode=REPLACE)))
+            if commit.mode != APPEND:
+                break
+        return live[::-1]
 
     def require_live_commits(self) -> list[Commit]:
         """``live_commits``, raising ``TableNotFound`` if there are none."""
-        live = self.live_commits()
-        if not live:
-            raise TableNotFound(f"Nothing has been published to {self.path}")
-        return live
+        if live := self.live_commits():
+            return live
+        raise TableNotFound(f"Nothing has been published to {self.path}")
 
     def find(self, label: str | None) -> Commit | None:
         """The commit made under ``label``, if there is one."""
         if label is None:
             return None
-        candidates = self._marked(f"*.{quote(label, safe='')}")
-        return next((commit for commit in candidates if commit.label == label), None)
+        return next(self._newest_first(label=quote(label, safe="")), None)
 
     def new_folder(self) -> str:
         """Name a folder that no reader sees until it is published."""
@@ -95,10 +104,9 @@ class CommitLog:
 
     def publish(self, folder: str, mode: str, label: str | None = None) -> None:
         """Make a folder from ``new_folder`` visible, in one step."""
-        number = max((commit.number for commit in self.commits()), default=0) + 1
         folder_id = folder.rpartition("/")[2]
-        marker = f"{number:010d}.{mode}.{folder_id}.{quote(label or folder_id, safe='')}"
-        self.files.create_text(f"{self.path}/_commits/{marker}")
+        number, name = self.last_number() + 1, quote(label or folder_id, safe="")
+        self.files.create_text(f"{self.path}/_commits/{number:010d}={mode}={folder_id}={name}")
 
     @contextmanager
     def transaction(self, mode: str, label: str | None = None) -> Iterator[str]:
@@ -109,13 +117,10 @@ class CommitLog:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may expire between writes."""
-        live = {commit.folder for commit in self.live_commits()}
-        names = self.files.list_names(f"{self.path}/data")
-        return [folder for name in names if (folder := f"{self.path}/data/{name}") not in live]
-
-    def _marked(self, pattern: str) -> list[Commit]:
-        names = self.files.list_names(f"{self.path}/_commits", pattern)
-        return [
-            Commit(int(number), mode, f"{self.path}/data/{folder}", unquote(label))
-            for number, mode, folder, label in (name.split(".", 3) for name in names)
-        ]
+        folders = {f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data")}
+        return sorted(folders - {commit.folder for commit in self.live_commits()})
+
+    def _newest_first(self, mode: str = "*", label: str = "*") -> Iterator[Commit]:
+        for marker in self.files.names(f"{self.path}/_commits", f"*={mode}=*={label}"):
+            number, its_mode, folder_id, name = marker.split("=")
+            yield Commit(int(number), its_mode, f"{self.path}/data/{folder_id}", unquote(name))

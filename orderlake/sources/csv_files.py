@@ -21,7 +21,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-WHOLE_FILE_DDL = "file_key string, landed_at timestamp_ntz, body string"
+WHOLE_FILE_DDL = "file_key string, landed_at timestamp_ntz, size_bytes bigint, body string"
 
 
 def read_source_files(
@@ -59,7 +59,7 @@ def read_source_files(
 
 
 def read_whole_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Each CSV file below ``folders`` as a row of ``file_key``, ``landed_at`` and ``body``.
+    """Each CSV file below ``folders`` as a row of ``WHOLE_FILE_DDL``.
 
     Meant for landed batches, which are many and of bounded size.
     """
@@ -69,5 +69,6 @@ def read_whole_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return files.select(
         F.col("path").alias("file_key"),
         utc_clock(F.col("modificationTime")).alias("landed_at"),
+        F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("body"),
     )

@@ -1,7 +1,7 @@
 """Small-file access on whichever file system a path belongs to: HDFS, an object store or disk."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -14,9 +14,12 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def list_names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The sorted names in a folder that match a glob pattern; none if there is no folder."""
-        return sorted(status.getPath().getName() for status in self._matches(folder, pattern))
+    def names(self, folder: str, pattern: str = "*") -> Iterator[str]:
+        """The names in a folder that match a glob pattern, in descending order.
+
+        Each name is fetched from the JVM only when it is asked for.
+        """
+        return (status.getPath().getName() for status in reversed(self._matches(folder, pattern)))
 
     def file_sizes(self, folder: str, pattern: str) -> list[int]:
         """The bytes in each file of a folder whose name matches a glob pattern."""
@@ -59,5 +62,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def _matches(self, folder: str, pattern: str) -> list:
-        return list(self._fs.globStatus(self._path(f"{folder}/{pattern}")) or [])
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        """The statuses of the matching entries, which Hadoop sorts by name."""
+        return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []

@@ -80,9 +80,9 @@ class Landing(CommitLog):
         folders = _parts(self.commits(), "dead_letters")
         return self._read(folders, "parquet", _ddl(_DEAD_LETTER_COLUMNS))
 
-    def receipts(self, skip: int = 0) -> DataFrame:
-        """Rows, dead letters, files and bytes of each landed batch after the first ``skip``."""
-        return self._read(_parts(self.commits()[skip:], "receipt.json"), "json", _RECEIPT_DDL)
+    def receipts(self, after: int = 0) -> DataFrame:
+        """Rows, dead letters, files and bytes of each batch landed ``after`` a commit number."""
+        return self._read(_parts(self.commits_after(after), "receipt.json"), "json", _RECEIPT_DDL)
 
     def partition_counts(self) -> DataFrame:
         """Rows and dead letters per partition, if the files hold ``POSITION_COLUMNS``."""

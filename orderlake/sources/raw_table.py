@@ -53,7 +53,8 @@ class RawTable(CommitLog):
 
     def read_part(self, part: str, schema: str, label: str | None = None) -> DataFrame:
         """One subfolder of every commit, or of the commit made under ``label``."""
-        folders = [f"{c.folder}/{part}" for c in self.commits() if label in (None, c.label)]
+        commits = self.commits() if label is None else filter(None, [self.find(label)])
+        folders = [f"{commit.folder}/{part}" for commit in commits]
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)

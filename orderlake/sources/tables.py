@@ -39,8 +39,7 @@ class ParquetCommits(CommitLog):
 
     def notes(self) -> dict[str, str]:
         """The notes stored with the latest write; none if the table is absent."""
-        commits = self.commits()
-        return self._description(commits[-1])["notes"] if commits else {}
+        return self._description(self.latest_commit())["notes"] if self.exists() else {}
 
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
@@ -68,9 +67,9 @@ class Table(ParquetCommits):
         """Add ``rows``, which must have the table's columns and types."""
         if self.find(label):
             return
-        if live := self.live_commits():
-            expected, given = self._schema(live[0]).simpleString(), rows.schema.simpleString()
-            if given != expected:
+        if self.exists():
+            expected = self._schema(self.latest_commit()).simpleString()
+            if (given := rows.schema.simpleString()) != expected:
                 raise ValueError(f"{self.path} holds {expected}; cannot append {given}")
         self._write(rows, APPEND, label, {})
 
@@ -143,8 +142,7 @@ class PartitionedTable(CommitLog):
             partitions = [
                 f"{parent}{name}/"
                 for parent in partitions
-                for name in self.files.list_names(f"{commit.folder}/{parent}")
-                if name.startswith(f"{column}=")
+                for name in self.files.names(f"{commit.folder}/{parent}", f"{column}=*")
             ]
         return partitions
 

@@ -26,9 +26,9 @@ def land_topic(
 
     With ``every`` the job keeps running at that interval. Returns one row with this run's totals.
     """
-    landed_before = len(landing.commits())
+    landed_before = landing.last_number()
     runner.run(topic.subscribe(), checkpoint, landing.land, every=every)
-    receipts = landing.receipts(skip=landed_before).drop("batch")
+    receipts = landing.receipts(after=landed_before).drop("batch")
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in receipts.columns)
     return receipts.agg(F.count("*").alias("batches"), *sums)
 

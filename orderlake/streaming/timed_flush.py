@@ -89,13 +89,13 @@ class _Buffer:
             return time.monotonic() - self._last_message
 
     def _landed_batches(self) -> str:
-        return str(len(self._landing.commits()))
+        return str(self._landing.last_number())
 
     def _waiting_label(self) -> str | None:
         """The label of the stored rows, unless a flush has landed them since they were stored."""
         if self._store.notes().get("landed_before") != self._landed_batches():
             return None
-        return self._store.commits()[-1].label
+        return self._store.latest_commit().label
 
     def _land(self, messages: DataFrame, label: str, reason: str) -> None:
         self._landing.land(messages.withColumn("flush_reason", F.lit(reason)), label)

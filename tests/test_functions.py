@@ -12,7 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderlake.functions.batch_keys import batch_key
-from orderlake.functions.csv_text import data_record_count, records_by_name, records_by_position
+from orderlake.functions.csv_text import (
+    LARGE_FILE_BYTES,
+    data_record_count,
+    records_by_name,
+    records_by_position,
+)
 from orderlake.functions.json_messages import decode_orders, encode_order
 from orderlake.functions.validation import type_records
 from orderlake.quality.schema_drift import schema_drift
@@ -83,7 +88,7 @@ def test_a_very_long_quoted_value_is_read_whole(spark):
 
 @pytest.mark.parametrize("read", [records_by_name, records_by_position])
 def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, read):
-    lines = [csv_line(f"T{number}") for number in range(80_000)]
+    lines = [csv_line(f"T{n}", customer_name="x" * 1000) for n in range(LARGE_FILE_BYTES // 1000)]
     records = read(files_frame(spark, large=csv_body(*lines), small=csv_body(csv_line("S"))))
     per_task = records.groupBy(F.spark_partition_id()).agg(F.count_distinct("transaction"))
 

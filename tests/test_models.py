@@ -119,6 +119,10 @@ def test_a_failed_layer_keeps_its_table_and_later_layers_do_not_run(spark, root)
     assert rows_of(lakehouse.bronze(), *ORDER_FIELDS) == in_order([order("T2").values()])
     assert values_of(lakehouse.silver(), "transaction") == ["T2"]
     assert values_of(lakehouse.silver_behind_gold(), "transaction") == ["T1"]
+    assert lakehouse.unused_folders() == []
+
+    lakehouse.refresh(newer, ["gold"])
+    assert len(lakehouse.unused_folders()) == 2
 
 
 def test_clustered_tables_are_sorted_compressed_and_replaced_whole(spark, root):
