@@ -1,4 +1,16 @@
-"""Exact counts for the pairs of items that share at least two baskets."""
+"""Exact counts for the pairs of items that share at least two baskets.
+
+No basket is left out or cut short, yet a basket is never expanded into rows for all its pairs:
+
+* Items in a single basket are dropped, since they cannot share two.
+* Two items do not meet in a basket that is the largest for both. If they share another they meet
+  there, and the skipped basket is added to their count. The largest basket therefore costs nothing,
+  whatever its size.
+* Other baskets are cut into tiles that are matched in parallel, so no task holds a whole basket.
+* An item whose baskets are small enough in total gathers its partners in one sorted list, and only
+  the partners that repeat in it become rows. Pairs of two hotter items, which do repeat often, are
+  counted by a partial aggregation.
+"""
 
 from collections.abc import Sequence
 
@@ -10,73 +22,133 @@ from orderlake.workspace import materialize, shuffle_partitions
 
 
 def repeated_pairs(
-    members: DataFrame, basket: Sequence[str], item: str, tile_size: int = 256
+    members: DataFrame,
+    basket: Sequence[str],
+    item: str,
+    tile_size: int = 512,
+    max_gathered: int = 500_000,
 ) -> DataFrame:
-    """Return ``item_a < item_b`` and their number of shared ``baskets``, if that is at least two.
-
-    ``members`` holds distinct pairs of basket and item. No basket is left out or cut short, but
-    most of the pairs in a large one are never formed:
+    """Return ``item_a < item_b``, their shared ``baskets``, and the baskets ``holding_`` each.
 
-    * Items in a single basket are dropped, since they cannot share two.
-    * Two items are not paired in a basket that is the largest for both. If they share another
-      they meet there, and the skipped basket is added to their count afterwards. The largest
-      basket therefore yields no pairs at all, whatever its size.
-    * The rest is cut into tiles of about ``tile_size`` items that are matched in parallel, so no
-      task holds a whole basket.
+    ``members`` is a stored table of distinct pairs of basket and item. ``tile_size`` and
+    ``max_gathered`` bound the lists that a task holds, and change no result.
     """
-    tiles = materialize(_tiles(members, basket, item, tile_size))
-    recurring = tiles.where("recurs").select(
-        "basket_id",
-        F.col("tile").alias("own_tile"),
-        F.col("items").alias("own_items"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-    )
-    meetings = (
-        recurring.join(tiles, ["basket_id", "tile"])
-        .repartition(shuffle_partitions(members.sparkSession), "basket_id", "own_tile", "tile")
-        .select("recurs", "items", F.explode("own_items").alias("one"))
-        .select("recurs", "one", F.explode("items").alias("other"))
-        .where("NOT recurs OR one.item < other.item")
-    )
-    return (
-        meetings.groupBy(
-            F.least("one.item", "other.item").alias("item_a"),
-            F.greatest("one.item", "other.item").alias("item_b"),
-            F.expr("int(one.largest_basket = other.largest_basket)").alias("skipped"),
-        )
-        .count()
-        .select("item_a", "item_b", (F.col("count") + F.col("skipped")).alias("baskets"))
-        .where("baskets >= 2")
+    placed = _in_numbered_baskets(members.withColumnRenamed(item, "item"), basket)
+    holding = members.groupBy(item).count().toDF("item", "holding")
+    items = _coded_items(placed, holding, max_gathered)
+    matched = _matched_tiles(materialize(_tiles(placed, items, tile_size)))
+    light, hot = _meetings(matched, "one.code < 0"), _meetings(matched, "one.code > 0")
+    counts = _counted_in_lists(light).union(_counted_as_rows(hot))
+    pairs = counts.selectExpr("code AS code_a", "shiftright(partner, 1) AS code_b", "baskets")
+    for side, other in ("ab", "ba"):
+        names = items.selectExpr(f"code AS code_{side}", f"(item, holding) AS {side}", "reach")
+        pairs = lookup_join(pairs, names, [f"code_{side}"], [f"code_{other}"], key_rows="reach")
+    return pairs.selectExpr(
+        "least(a, b).item AS item_a",
+        "greatest(a, b).item AS item_b",
+        "baskets",
+        "least(a, b).holding AS holding_a",
+        "greatest(a, b).holding AS holding_b",
     )
 
 
-def _tiles(members: DataFrame, basket: Sequence[str], item: str, tile_size: int) -> DataFrame:
-    """Each basket's items in hashed tiles, split by whether they recur in a larger basket."""
+def _in_numbered_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The items of baskets with more than one, each with its ``basket_id`` and ``basket_size``."""
     baskets = materialize(
         members.groupBy(*basket)
         .agg(F.count("*").alias("basket_size"))
         .where("basket_size > 1")
-        .withColumn("basket_id", F.monotonically_increasing_id())
-    )
-    numbered = materialize(
-        lookup_join(members, baskets, basket, spread_by=[item]).select(
-            "basket_id", "basket_size", F.col(item).alias("item")
-        )
+        .withColumns({"basket_id": F.monotonically_increasing_id(), "rows": F.col("basket_size")})
     )
+    placed = lookup_join(members, baskets, basket, spread_by=["item"], key_rows="rows")
+    return materialize(placed.select("basket_id", "basket_size", "item"))
+
+
+def _coded_items(placed: DataFrame, holding: DataFrame, max_gathered: int) -> DataFrame:
+    """A ``code`` for each item in several baskets: negative if its partners can be gathered.
+
+    An item's ``reach``, the total size of its baskets, bounds the number of its meetings.
+    """
     largest = F.max(F.struct("basket_size", "basket_id"))["basket_id"]
-    items = (
-        numbered.groupBy("item")
-        .agg(F.count("*").alias("baskets"), largest.alias("largest_basket"))
+    sign = F.when(F.col("reach") <= max_gathered, -1).otherwise(1)
+    return materialize(
+        placed.groupBy("item")
+        .agg(
+            F.count("*").alias("baskets"),
+            F.sum("basket_size").alias("reach"),
+            largest.alias("largest_basket"),
+        )
         .where("baskets > 1")
+        .join(holding, "item")
+        .withColumn("code", sign * (F.monotonically_increasing_id() + 1))
     )
+
+
+def _tiles(placed: DataFrame, items: DataFrame, tile_size: int) -> DataFrame:
+    """Each basket's items in hashed tiles, split by whether they recur in a larger basket."""
     tiles = F.ceil(F.col("basket_size") / tile_size)
     return (
-        lookup_join(numbered, items, ["item"], spread_by=["basket_id"], key_rows="baskets")
+        lookup_join(placed, items, ["item"], spread_by=["basket_id"], key_rows="baskets")
         .groupBy(
             "basket_id",
             tiles.alias("tiles"),
-            F.pmod(F.xxhash64("item"), tiles).alias("tile"),
+            F.pmod(F.xxhash64("code"), tiles).alias("tile"),
             (F.col("basket_id") != F.col("largest_basket")).alias("recurs"),
         )
-        .agg(F.collect_list(F.struct("item", "largest_basket")).alias("items"))
+        .agg(F.collect_list(F.struct("code", "largest_basket")).alias("items"))
+    )
+
+
+def _matched_tiles(tiles: DataFrame) -> DataFrame:
+    """Each ordered pair of a basket's tiles of which one recurs, as ``own`` and ``others``."""
+    recurring = tiles.where("recurs").selectExpr(
+        "basket_id", "tile AS own_tile", "items AS own", "explode(sequence(0, tiles - 1)) AS tile"
+    )
+    # The join finds two recurring tiles in both orders, and any other pair in only one.
+    both_orders = "array((own, items AS others), (items AS own, own AS others))"
+    return (
+        recurring.join(tiles, ["basket_id", "tile"])
+        .repartition(shuffle_partitions(tiles.sparkSession), "basket_id", "own_tile", "tile")
+        .selectExpr(f"inline(slice({both_orders}, 1, IF(recurs, 1, 2)))")
+    )
+
+
+def _meetings(matched: DataFrame, condition: str) -> DataFrame:
+    """Each own item ``one`` for which ``condition`` holds, with its ``partners`` of greater code.
+
+    A partner is its code doubled, plus 1 if the two skip each other in their largest basket. It is
+    declared not null, which lets Spark sort partners as plain numbers.
+    """
+    partners = """transform(
+        filter(others, other -> other.code > one.code),
+        other -> nvl(2 * other.code + int(other.largest_basket = one.largest_basket), 0))"""
+    chosen = f"filter(own, one -> {condition})"
+    return matched.selectExpr(
+        f"inline(transform({chosen}, one -> (one.code AS code, {partners} AS partners)))"
+    ).where("size(partners) > 0")
+
+
+def _counted_in_lists(meetings: DataFrame) -> DataFrame:
+    """Sort all partners of a code into one list, and read the counts off its runs."""
+
+    def run_edges(outside: str, inside: str) -> str:
+        """The places at one end of each run that stands for two baskets or more."""
+        return f"""filter(sequence(0, size(met) - 1), i -> NOT met[i] <=> get(met, {outside})
+            AND (met[i] <=> get(met, {inside}) OR met[i] & 1 = 1))"""
+
+    runs = f"""zip_with({run_edges("i - 1", "i + 1")}, {run_edges("i + 1", "i - 1")},
+        (i, j) -> (met[i] AS partner, j - i + 1 + (met[i] & 1) AS baskets))"""
+    return (
+        meetings.groupBy("code")
+        .agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("met"))
+        .selectExpr("code", f"inline({runs})")
+    )
+
+
+def _counted_as_rows(meetings: DataFrame) -> DataFrame:
+    return (
+        meetings.select("code", F.explode("partners").alias("partner"))
+        .groupBy("code", "partner")
+        .agg(F.expr("count(*) + (partner & 1) AS baskets"))
+        .where("baskets >= 2")
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import revenue, total_orders
 from orderlake.operators.cooccurrence import repeated_pairs
-from orderlake.operators.joins import lookup_join
 from orderlake.operators.ordering import top
 from orderlake.reports.dashboard import category_kpis
 from orderlake.workspace import materialize
@@ -59,17 +58,11 @@ def bought_together(orders: DataFrame) -> DataFrame:
     members = materialize(
         orders.where("product_id IS NOT NULL").select(*basket, "product_id").distinct()
     )
-    holding = members.groupBy("product_id").count()
-    pairs = materialize(
-        repeated_pairs(members, basket, "product_id").toDF("product_a", "product_b", "baskets")
-    )
-    for side, other in ("ab", "ba"):
-        totals = holding.toDF(f"product_{side}", f"holding_{side}")
-        pairs = lookup_join(pairs, totals, [f"product_{side}"], spread_by=[f"product_{other}"])
+    pairs = repeated_pairs(members, basket, "product_id")
     all_baskets = members.select(basket).distinct().agg(F.count("*")).scalar()
     return pairs.withColumn("all_baskets", all_baskets).selectExpr(
-        "product_a",
-        "product_b",
+        "item_a AS product_a",
+        "item_b AS product_b",
         "baskets",
         "baskets / holding_a AS confidence_a",
         "baskets / holding_b AS confidence_b",

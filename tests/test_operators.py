@@ -107,15 +107,20 @@ def test_components_equal_those_of_merging_sets(spark, no_broadcast):
     assert rows_of(found) == in_order(expected)
 
 
-def test_repeated_pairs_equal_those_of_listing_all_pairs(spark, no_broadcast):
+@pytest.mark.parametrize("max_gathered", [0, 150, 10_000], ids=["as rows", "mixed", "in lists"])
+def test_repeated_pairs_equal_those_of_listing_all_pairs(spark, no_broadcast, max_gathered):
     rng = random.Random(4)
     sizes = [80, 60, 60, *rng.choices(range(1, 6), k=120)]
     baskets = [sorted(rng.sample(range(100), size)) for size in sizes]
     members = [(number, item) for number, items in enumerate(baskets) for item in items]
     shared = Counter(pair for items in baskets for pair in combinations(items, 2))
+    holding = Counter(item for _, item in members)
 
-    found = repeated_pairs(frame(spark, members, "cart int, sku int"), ["cart"], "sku", tile_size=8)
-    assert rows_of(found) == in_order((*pair, n) for pair, n in shared.items() if n >= 2)
+    table = frame(spark, members, "cart int, sku int")
+    found = repeated_pairs(table, ["cart"], "sku", tile_size=8, max_gathered=max_gathered)
+    assert rows_of(found) == in_order(
+        (a, b, count, holding[a], holding[b]) for (a, b), count in shared.items() if count >= 2
+    )
 
 
 def test_coverage_equals_counting_each_position(spark, many_tasks):
