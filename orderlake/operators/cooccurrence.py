@@ -4,8 +4,8 @@ No basket is left out or cut short, yet a basket is never expanded into rows for
 
 * Items in a single basket are dropped, since they cannot share two.
 * Two items do not meet in a basket that is the largest for both. If they share another they meet
-  there, and the skipped basket is added to their count. The largest basket therefore costs nothing,
-  whatever its size.
+  there, and the skipped basket is added to their count. The largest basket therefore yields no
+  pairs, whatever its size.
 * Other baskets are cut into tiles that are matched in parallel, so no task holds a whole basket.
 * An item whose baskets are small enough in total gathers its partners in one sorted list, and only
   the partners that repeat in it become rows. Pairs of two hotter items, which do repeat often, are

@@ -47,7 +47,7 @@ def lookup_join(
     The lookup side is broadcast if its measured size allows. Otherwise hot keys are salted by the
     ``spread_by`` columns, which should tell the rows of one key apart. Finding those keys costs
     one pre-aggregated pass over ``rows``, unless ``lookup`` was itself aggregated from them and
-    has each key's number of rows in the column ``key_rows``, which is then left out of the result.
+    has about each key's number of rows in the column ``key_rows``, which the result leaves out.
     """
     lookup = with_known_size(lookup)
     values = lookup.drop(key_rows) if key_rows else lookup

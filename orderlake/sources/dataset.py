@@ -37,6 +37,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the dataset lies, as one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

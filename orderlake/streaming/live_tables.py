@@ -44,7 +44,10 @@ class LiveSilver:
         as_of: date | None = None,
         every: str | None = None,
     ) -> None:
-        """Upsert each batch of the topic into silver and pass the changes to ``followers``."""
+        """Upsert each batch of the topic into silver and pass the changes to ``followers``.
+
+        A follower sees only the batches of the runs it is passed to, so pass the same to every run.
+        """
 
         def upsert(batch: DataFrame, label: str) -> None:
             self.raw.ingest(batch, label)

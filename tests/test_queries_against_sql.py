@@ -3,6 +3,7 @@
 The awkward data is run without broadcasts, so that it takes the paths meant for large tables.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -54,6 +55,8 @@ def compare(session, name, data_dir):
     sql, open_columns = EXPECTED[name]
     result = QUERIES[name](session, data_dir).drop(*open_columns)
     assert_matches_sql(result, data_dir, sql, ordered=name in SORTED_QUERIES)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.fixture(scope="module")
