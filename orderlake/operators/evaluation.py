@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Compressed bytes: the least worth a task of its own, and about the least a scan can split off.
+# Compressed bytes: the least worth a task of its own, and the usual limit of a Parquet row group.
 _BYTES_PER_TASK = 64 << 10
-_BYTES_PER_SPLIT = 16 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -28,12 +28,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
-def spread(rows: DataFrame, size: int | None = None) -> DataFrame:
-    """Deal a scan of ``size`` bytes to all cores if it has too few row groups to occupy them.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal ``rows`` to all cores if their files may have too few row groups to occupy them.
 
-    Worth a shuffle ahead of parsing. A large scan is returned as it is.
+    That is worth a shuffle ahead of parsing. A scan of many or of very large files is returned as
+    it is. For a stream, pass a batch ``scan`` of the same files to measure.
     """
-    size = estimated_bytes(rows) if size is None else size
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > max(1, 2 * size // _BYTES_PER_SPLIT) else rows
+    scan = rows if scan is None else scan
+    size = estimated_bytes(scan)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    if tasks <= size // _ROW_GROUP_BYTES or tasks <= len(scan.inputFiles()):
+        return rows
+    return rows.repartition(tasks)

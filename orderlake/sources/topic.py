@@ -46,12 +46,11 @@ class FolderTopic:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        files = self._existing()
-        if not files.is_file(self.path):
+        if not self._existing().is_file(self.path):
             return reader.parquet(self.path)
         # A file stream takes a single file only as a pattern.
         folder, slash, name = self.path.rpartition("/")
-        return spread(reader.parquet(f"{folder}{slash}{{{name}}}"), files.size(self.path))
+        return spread(reader.parquet(f"{folder}{slash}{{{name}}}"), self.read())
 
     def read(self) -> DataFrame:
         self._existing()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.components import connected_components
 from orderlake.operators.cooccurrence import repeated_pairs
+from orderlake.operators.evaluation import spread
 from orderlake.operators.intervals import coverage, merge_periods
 from orderlake.operators.joins import join_null_safe, lookup_join
 from orderlake.operators.ordering import lower_median, lower_medians, with_rank, with_running_totals
@@ -154,3 +155,12 @@ def test_periods_are_united_within_and_across_days(spark, gap_hours):
     assert rows_of(merge_periods(periods, "key", "start", "stop", gap, ["n"])) == in_order(
         (1, burst[0], burst[-1], len(burst)) for burst in bursts
     )
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (16, False)])
+def test_a_scan_is_shuffled_for_parsing_only_if_it_has_few_files(spark, root, files, is_shuffled):
+    texts = spark.range(12_000, numPartitions=files).selectExpr("md5(string(id)) AS text")
+    texts.write.parquet(f"{root}/texts")
+    rows = spread(spark.read.parquet(f"{root}/texts"))
+
+    assert ("Exchange" in final_plan(rows)) == is_shuffled
