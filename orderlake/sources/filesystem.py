@@ -55,10 +55,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str = "") -> None:
+        """Write a new file. Fails if the file exists."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new file. Fails if the file exists."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
