@@ -38,8 +38,8 @@ class Search:
     """
 
     threshold: float = 0.95
-    recall: float = 0.98
-    audit_queries: int = 400
+    recall: float = 0.995
+    audit_queries: int = 1000
     degree: int = 16
     build_beam: int = 32
     first_beam: int = 16
