@@ -122,8 +122,9 @@ def _originals(sample: DataFrame) -> DataFrame:
 def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
     """The seeds, and the entries that are mostly in toxic documents beyond what chance explains.
 
-    Each weighs the share of its documents that are toxic. The evidence needed is a likelihood
-    ratio that grows with the sample, as the number of entries that could pass by luck does.
+    A document uses a word once and a stem once per word that has it. An entry weighs the share of
+    its uses that are toxic. The evidence needed is a likelihood ratio that grows with the sample,
+    as the number of entries that could pass by luck does.
     """
     insults = ToxicityModel().insults
     size, base_rate = sample.agg(F.count("*"), F.avg("label")).first()
@@ -137,23 +138,23 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
         )
 
     def log_likelihood_ratio(count: Column, expected_share: float) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)) / F.col("docs") / expected_share)
+        return count * F.log(F.greatest(count, F.lit(1)) / F.col("uses") / expected_share)
 
-    toxic, clean = F.col("toxic"), F.col("docs") - F.col("toxic")
+    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     evidence = log_likelihood_ratio(toxic, base_rate) + log_likelihood_ratio(clean, 1 - base_rate)
     is_seed = F.col("entry").isin(SEED_INSULTS)
-    is_telling = (toxic > F.col("docs") * max(0.5, base_rate)) & (evidence > 1 + math.log(size))
-    seed_weight = (toxic + _SEED_EVIDENCE) / (F.col("docs") + _SEED_EVIDENCE)
+    is_telling = (toxic > F.col("uses") * max(0.5, base_rate)) & (evidence > 1 + math.log(size))
+    seed_weight = (toxic + _SEED_EVIDENCE) / (F.col("uses") + _SEED_EVIDENCE)
     texts = sample.select("label", _valid_text().alias("text"))
     learned = (
         map_texts(texts, list_entries, "label double, entries array<string>")
         .select("label", F.explode("entries").alias("entry"))
         .groupBy("entry")
-        .agg(F.count("*").alias("docs"), F.sum("label").alias("toxic"))
+        .agg(F.count("*").alias("uses"), F.sum("label").alias("toxic"))
         .where(is_seed | is_telling)
         .orderBy(F.desc(evidence), "entry")
         .limit(max_insults)
-        .select("entry", F.when(is_seed, seed_weight).otherwise(toxic / (F.col("docs") + 1)))
+        .select("entry", F.when(is_seed, seed_weight).otherwise(toxic / (F.col("uses") + 1)))
     )
     return insults | dict(stored(learned.toDF("entry", "weight")).collect())
 

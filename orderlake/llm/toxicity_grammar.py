@@ -156,10 +156,10 @@ def arc_table() -> list[list[tuple[int, Symbol, float]]]:
     return table
 
 
-def lexicon_entries(text: str) -> set[str]:
-    """The entries that could match in a text: its words, and their stems with a ``*``."""
+def lexicon_entries(text: str) -> list[str]:
+    """The entries that could match in a text: each distinct word, and its stem with a ``*``."""
     words = set(map(_folded, set(_TOKEN.findall(text))))
-    return words | {f"{word[:_STEM_LETTERS]}*" for word in words if len(word) >= _STEM_LETTERS}
+    return [*words, *(f"{word[:_STEM_LETTERS]}*" for word in words if len(word) >= _STEM_LETTERS)]
 
 
 def _folded(token: str) -> str:
