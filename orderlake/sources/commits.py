@@ -1,22 +1,25 @@
 """Atomic, repeatable publication of what Spark has written.
 
 Plain files have no transactions, so every write goes to a new folder, and the folder becomes
-visible when an empty marker file names it::
+visible when a numbered marker file names it::
 
-    <path>/data/<id>/...                        written by Spark
-    <path>/_commits/<number>=<mode>=<id>=<label>
+    <path>/data/<id>/...                written by Spark
+    <path>/_commits/<number>            the commit's mode, folder and label
+    <path>/_labels/<label>/<number>     where a commit with that label may be
 
 A write that stops halfway leaves no marker and is never read. A label names the input that a
 commit came from, so a restarted job can tell what it has already done. Nothing is overwritten
-or deleted, which keeps running readers safe. Each location has one writer at a time.
+or deleted, which keeps running readers safe. Numbers have no gaps, so the markers are never listed,
+and of two overlapping writes only the first gets its number.
 """
 
+import hashlib
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import takewhile
-from urllib.parse import quote, unquote
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -31,18 +34,23 @@ class TableNotFound(LookupError):
     """A location was read before anything was published to it."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer published to a location while this one was writing."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One published folder.
 
     An ``APPEND`` adds to the commits before it and a ``REPLACE`` supersedes them all. A ``FOLD``
-    supersedes those since the last ``REPLACE``.
+    supersedes those since the last ``REPLACE``. ``rests_on`` is the newest that stays, or 0.
     """
 
     number: int
     mode: str
     folder: str
     label: str
+    rests_on: int
 
 
 class CommitLog:
@@ -52,10 +60,12 @@ class CommitLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.files = FileSystem(spark, self.path)
+        self._known_number = 0
+        self._commit = lru_cache(maxsize=1024)(self._read_marker)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return any(self._newest_first())
+        return bool(self._known_number or self.last_number())
 
     def commits(self) -> list[Commit]:
         """Every commit ever made, oldest first."""
@@ -63,27 +73,31 @@ class CommitLog:
 
     def commits_after(self, number: int) -> list[Commit]:
         """The commits with a greater number, oldest first. Commits are numbered from 1."""
-        return list(takewhile(lambda commit: commit.number > number, self._newest_first()))[::-1]
+        return list(map(self._commit, range(number + 1, self.last_number() + 1)))
 
     def last_number(self) -> int:
         """The number of the newest commit; 0 if there is none."""
-        return next((commit.number for commit in self._newest_first()), 0)
+        number, stride = self._known_number, 1
+        while stride:
+            if self.files.exists(self._marker(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._known_number = number
+        return number
 
     def latest_commit(self) -> Commit:
         """The newest commit. Raises ``TableNotFound`` if there is none."""
-        if latest := next(self._newest_first(), None):
-            return latest
+        if number := self.last_number():
+            return self._commit(number)
         raise TableNotFound(f"Nothing has been published to {self.path}")
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the current contents, oldest first."""
-        live = []
-        for commit in self._newest_first():
-            live.append(commit)
-            if commit.mode == FOLD:
-                live.append(next(self._newest_first(mode=REPLACE)))
-            if commit.mode != APPEND:
-                break
+        live, number = [], self.last_number()
+        while number:
+            live.append(self._commit(number))
+            number = live[-1].rests_on
         return live[::-1]
 
     def require_live_commits(self) -> list[Commit]:
@@ -96,31 +110,51 @@ class CommitLog:
         """The commit made under ``label``, if there is one."""
         if label is None:
             return None
-        return next(self._newest_first(label=quote(label, safe="")), None)
+        numbers = map(int, self.files.names(self._label_folder(label)))
+        commits = (self._commit(number) for number in numbers if number <= self.last_number())
+        return next((commit for commit in commits if commit.label == label), None)
 
     def new_folder(self) -> str:
         """Name a folder that no reader sees until it is published."""
         return f"{self.path}/data/{uuid.uuid4().hex}"
 
-    def publish(self, folder: str, mode: str, label: str | None = None) -> None:
-        """Make a folder from ``new_folder`` visible, in one step."""
-        folder_id = folder.rpartition("/")[2]
-        number, name = self.last_number() + 1, quote(label or folder_id, safe="")
-        self.files.create_text(f"{self.path}/_commits/{number:010d}={mode}={folder_id}={name}")
+    def publish(
+        self, folder: str, mode: str, label: str | None = None, after: int | None = None
+    ) -> None:
+        """Make a folder from ``new_folder`` visible, in one step.
+
+        ``after`` is the last number when the write began. If another writer has published since,
+        this raises ``ConcurrentWrite`` and the folder stays unseen.
+        """
+        after = self.last_number() if after is None else after
+        folder_id, rests_on = folder.rpartition("/")[2], after if mode == APPEND else 0
+        if mode == FOLD:
+            rests_on = next((c.number for c in self.live_commits() if c.mode == REPLACE), 0)
+        entry = {"mode": mode, "id": folder_id, "label": label or folder_id, "rests_on": rests_on}
+        self.files.make_folder(f"{self._label_folder(entry['label'])}/{after + 1}")
+        self.files.create_text(f"{folder}/_commit", json.dumps(entry))
+        if not self.files.move(f"{folder}/_commit", self._marker(after + 1)):
+            raise ConcurrentWrite(f"Another job wrote to {self.path} at the same time.")
 
     @contextmanager
     def transaction(self, mode: str, label: str | None = None) -> Iterator[str]:
         """Yield a new folder and publish it if the block ends without an error."""
-        folder = self.new_folder()
+        folder, after = self.new_folder(), self.last_number()
         yield folder
-        self.publish(folder, mode, label)
+        self.publish(folder, mode, label, after)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may expire between writes."""
         folders = {f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data")}
         return sorted(folders - {commit.folder for commit in self.live_commits()})
 
-    def _newest_first(self, mode: str = "*", label: str = "*") -> Iterator[Commit]:
-        for marker in self.files.names(f"{self.path}/_commits", f"*={mode}=*={label}"):
-            number, its_mode, folder_id, name = marker.split("=")
-            yield Commit(int(number), its_mode, f"{self.path}/data/{folder_id}", unquote(name))
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
+
+    def _label_folder(self, label: str) -> str:
+        return f"{self.path}/_labels/{hashlib.sha256(label.encode()).hexdigest()}"
+
+    def _read_marker(self, number: int) -> Commit:
+        entry = json.loads(self.files.read_text(self._marker(number)))
+        folder = f"{self.path}/data/{entry['id']}"
+        return Commit(number, entry["mode"], folder, entry["label"], entry["rests_on"])

@@ -1,5 +1,6 @@
 """Small-file access on whichever file system a path belongs to: HDFS, an object store or disk."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -7,6 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape what Spark's readers would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``, configured as the session is."""
 
@@ -21,9 +27,8 @@ class FileSystem:
         """
         return (status.getPath().getName() for status in reversed(self._matches(folder, pattern)))
 
-    def file_sizes(self, folder: str, pattern: str) -> list[int]:
-        """The bytes in each file of a folder whose name matches a glob pattern."""
-        return [status.getLen() for status in self._matches(folder, pattern)]
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
@@ -32,6 +37,28 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with the scheme and authority of its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def absolute(self, path: str) -> str:
+        """The path from the root of its file system, without scheme and authority."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
+    def move(self, source: str, target: str) -> bool:
+        """Give a file a new name in one step. False if it is gone or that name is taken."""
+        self.make_folder(target.rpartition("/")[0])
+        if self.exists(target) or not self.exists(source):
+            return False
+        return self._fs.rename(self._path(source), self._path(target))
+
+    def set_modified(self, path: str, epoch_seconds: int) -> None:
+        self._fs.setTimes(self._path(path), 1000 * epoch_seconds, -1)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a folder that this application made go when the application ends."""
+        self._fs.deleteOnExit(self._path(folder))
+
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""
         folder = self._path(path)

@@ -1,12 +1,11 @@
 """Running a stream so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.workspace import temporary_steps
+from orderlake.workspace import default_settings, temporary_steps
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -58,7 +57,7 @@ def append_to_files(
 ) -> DataFrame:
     """Append a stream to Parquet files exactly once; when it ends, return all rows at ``path``."""
     spark = stream.sparkSession
-    with _state_on_disk(spark):
+    with default_settings(spark, _STATE_SETTINGS):
         query = _writer(stream, checkpoint, every).start(path, "parquet")
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(path)
@@ -67,16 +66,3 @@ def append_to_files(
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started in this block RocksDB state, unless the session chose otherwise."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -49,11 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared scratch space and return it as a scan.
 
     The lineage is cut in a way that survives lost executors, each later reader scans only the
-    columns it needs, and the optimizer sees the true size of the rows.
+    columns it needs, and the optimizer sees the true size of the rows. The copy is removed when
+    the enclosing ``temporary_steps`` block ends, or else when the application does.
     """
     parent = _steps_folder.get() or _scratch_root(df.sparkSession)
     path = f"{parent}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if not _steps_folder.get():
+        FileSystem(df.sparkSession, path).remove_at_exit(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
