@@ -49,8 +49,10 @@ class ParquetCommits(CommitLog):
             rows.write.parquet(folder)
             self._describe(folder, rows.schema, notes)
 
-    def _describe(self, folder: str, schema: StructType, notes: Mapping | None = None) -> None:
-        description = {"schema": schema.jsonValue(), "notes": dict(notes or {})}
+    def _describe(
+        self, folder: str, schema: StructType, notes: Mapping | None = None, **layout: int
+    ) -> None:
+        description = {"schema": schema.jsonValue(), "notes": dict(notes or {}), **layout}
         self.files.create_text(f"{folder}/{_DESCRIPTION}", json.dumps(description))
 
     def _description(self, commit: Commit) -> dict:

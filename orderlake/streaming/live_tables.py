@@ -16,6 +16,7 @@ from orderlake.functions.measures import added_measures
 from orderlake.incremental.silver_table import SilverTable
 from orderlake.incremental.totals import OrderTotals
 from orderlake.operators.joins import lookup_join
+from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
@@ -66,16 +67,16 @@ class CountryKpis:
     which makes the distinct product count exact even as orders are replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, customers: DataFrame):
-        self._customers = customers.selectExpr("customer_id", "country AS known_country")
+    def __init__(self, spark: SparkSession, path: str, customers: KeyedTable):
+        self._customers = customers
         self._groups = ["country", "known_customer"]
         self._products = OrderTotals(spark, f"{path}/products", [*self._groups, "product_id"])
         self._measures = Table(spark, f"{path}/measures")
 
     def add(self, signed_orders: DataFrame, label: str) -> None:
         """Apply the changes of one batch and store the new measures."""
-        buyer_ids = signed_orders.select("customer_id").distinct()
-        buyers = self._customers.join(buyer_ids, "customer_id", "left_semi")
+        buyers = self._customers.read_keys(signed_orders)
+        buyers = buyers.selectExpr("customer_id", "country AS known_country")
         located = lookup_join(signed_orders, buyers, ["customer_id"], ["transaction"], "left")
         placed = {
             "country": F.coalesce("known_country", "country"),

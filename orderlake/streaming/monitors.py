@@ -1,7 +1,8 @@
 """Traffic monitors on the order topic.
 
-Messages count however late they come, so there is no watermark. The state is one row per window
-and group, which grows with the calendar and not with the traffic.
+Messages count however late they come, so there is no watermark. The state of the windowed monitors is
+one row per window and group, which grows with the calendar and not with the traffic. The much finer
+session slots are kept in a table instead, and their stream has no state.
 """
 
 from datetime import timedelta
@@ -14,13 +15,16 @@ from orderlake.functions.json_messages import decodable_orders
 from orderlake.functions.measures import revenue
 from orderlake.operators.intervals import merge_periods
 from orderlake.schema import CANCELLED
-from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.keyed_table import KeyedTable, previous
+from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
 from orderlake.streaming.raw_ingest import accepted_orders
 from orderlake.workspace import materialize
 
 IDLE_LIMIT = timedelta(seconds=30)
 
+_SLOT_SUMS = ("messages", "payload_bytes")
+
 
 def payment_traffic(messages: DataFrame, window: str = "1 hour") -> DataFrame:
     """Accepted messages and their amount per window and payment method, redeliveries included."""
@@ -70,10 +74,27 @@ def traffic_slots(messages: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFram
     )
 
 
+def record_traffic(
+    topic: Topic, slots: KeyedTable, checkpoint: str, every: str | None = None
+) -> None:
+    """Add each batch's ``traffic_slots`` to a table keyed by partition and slot."""
+    combined = {
+        "first_sent_at": F.least("first_sent_at", previous("first_sent_at")),
+        "last_sent_at": F.greatest("last_sent_at", previous("last_sent_at")),
+        **{name: F.col(name) + F.zeroifnull(previous(name)) for name in _SLOT_SUMS},
+    }
+
+    def add(batch: DataFrame, label: str) -> None:
+        slots.merge(traffic_slots(batch), label, update=combined)
+
+    messages = topic.subscribe()
+    runner.run(messages, checkpoint, add, every=every)
+    slots.create(traffic_slots(messages).schema)
+
+
 def sessions_of(slots: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
     """The bursts in stored ``traffic_slots``, which end after a pause longer than ``idle``."""
-    sums = ["messages", "payload_bytes"]
-    return merge_periods(slots, "partition_id", "first_sent_at", "last_sent_at", idle, sums)
+    return merge_periods(slots, "partition_id", "first_sent_at", "last_sent_at", idle, _SLOT_SUMS)
 
 
 def keep_current(

@@ -7,26 +7,30 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import has_text
 from orderlake.functions.json_messages import decodable_orders
-from orderlake.operators.joins import lookup_join, with_known_size
+from orderlake.operators.joins import lookup_join
 from orderlake.schema import CANCELLED, DELIVERED, PROCESSING
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
-from orderlake.workspace import run_together
+from orderlake.workspace import materialize
+
+EVENT_FIELDS = ("transaction", "sent_at", "order_status")
 
 
 class OrderTracker:
     """Open and closed orders, remembered in tables under one root folder.
 
     Messages may come in any order, however late: a closing can precede its opening, and a late
-    opening can make an earlier closing the one that counts. Status events are therefore logged,
-    and each batch settles anew only the transactions that it mentions.
+    opening can make an earlier closing the one that counts. Besides each order's opening and
+    closing, the tracker therefore keeps the closings that no opening precedes yet. Each batch
+    settles anew only the transactions that it mentions.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._events = Table(spark, f"{root}/events")
+        self._early_closings = KeyedTable(
+            spark, f"{root}/early_closings", EVENT_FIELDS, bucket_by=["transaction"]
+        )
         self._clock = Table(spark, f"{root}/clock")
         self._orders = KeyedTable(spark, f"{root}/orders", ["transaction"])
         self._checkpoint = f"{root}/checkpoint"
@@ -49,18 +53,26 @@ class OrderTracker:
         times = batch.select("sent_at")
         if self._clock.exists():
             times = times.union(self._clock.read())
-        run_together(
-            self._spark,
-            lambda: self._events.append(status_events(batch), label),
-            lambda: self._clock.replace(times.agg(F.max("sent_at").alias("sent_at")), label),
+        self._clock.replace(times.agg(F.max("sent_at").alias("sent_at")), label)
+        events = materialize(status_events(batch))
+        settled = materialize(settle_orders(self._with_remembered(events)))
+        openings = settled.select("transaction", "opened_at")
+        early = lookup_join(events, openings, ["transaction"], ["sent_at"], "left").where(
+            "opened_at IS NULL OR sent_at < opened_at"
+        )
+        self._early_closings.insert_missing(early.select(*EVENT_FIELDS), label)
+        self._orders.merge(settled, label)
+
+    def _with_remembered(self, events: DataFrame) -> DataFrame:
+        """Add the earlier events of the same transactions that can still decide an outcome."""
+        if not self._orders.exists():
+            return events
+        deciding = self._orders.read_keys(events).selectExpr(
+            "transaction",
+            f"stack(2, opened_at, '{PROCESSING}', closed_at, order_status) AS (sent_at, status)",
         )
-        events = self._events.read()
-        if self._orders.exists():
-            mentioned = self._events.read_commit(label).select("transaction").distinct()
-            events = with_known_size(
-                lookup_join(events, mentioned, ["transaction"], ["sent_at"], "left_semi")
-            )
-        self._orders.merge(settle_orders(events), label)
+        remembered = deciding.dropna().union(self._early_closings.read_keys(events))
+        return materialize(events.union(remembered))
 
 
 def status_events(messages: DataFrame) -> DataFrame:
@@ -69,7 +81,7 @@ def status_events(messages: DataFrame) -> DataFrame:
         decodable_orders(messages)
         .where(has_text("transaction"))
         .where(F.col("order_status").isin(PROCESSING, DELIVERED, CANCELLED))
-        .select("transaction", "sent_at", "order_status")
+        .select(*EVENT_FIELDS)
         .distinct()
     )
 

@@ -16,6 +16,7 @@ from orderlake.reports.revenue import by_date
 from orderlake.sources.commits import CommitLog
 from orderlake.sources.dataset import STAGED_UNTIL, YEAR_END, read_table
 from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.tables import Table
 from tests.support import DAY, order, orders_frame, rows_of, stopping_at, values_of
 
 LATER = DAY + timedelta(days=1)
@@ -52,6 +53,7 @@ def test_a_future_version_comes_due_even_if_its_merge_was_stopped(spark, root, c
     assert values_of(silver.read(), "order_status") == ["Shipped"]
     silver.merge(orders_frame(spark), "no new rows", LATER)
     assert values_of(silver.read(), "order_status") == ["Delivered"]
+    assert Table(spark, f"{root}/waiting").read().isEmpty()
 
 
 def test_a_moved_order_leaves_nothing_behind_and_a_batch_counts_once(spark, root):

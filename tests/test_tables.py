@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from unittest.mock import patch
 from urllib.parse import urlparse
 
@@ -9,13 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import workspace
-from orderlake.sources.commits import CommitLog, TableNotFound
+from orderlake.sources.commits import APPEND, REPLACE, CommitLog, ConcurrentWrite, TableNotFound
 from orderlake.sources.keyed_table import KeyedTable, previous
-from orderlake.sources.sql_database import URL_SETTING, SqlDatabase
 from orderlake.sources.tables import PartitionedTable, Table
 from orderlake.workspace import materialize, run_together, scratch_dir, temporary_steps
-from tests.datasets import AWKWARD_TEXTS
-from tests.support import frame, in_order, rows_of, settings, stopping_at
+from tests.support import final_plan, frame, in_order, rows_of, stopping_at
 
 PAIRS = "name string, amount int"
 
@@ -104,40 +103,45 @@ def test_a_merge_records_only_real_changes_with_the_rows_they_replace(spark, roo
     assert changes == [("new", 5, None), ("raised", 2, 1)]
 
 
-def test_exporting_replaces_the_database_rows_and_keeps_text_exact(spark):
-    database = SqlDatabase.in_process(spark)
-    rows = [(text, number) for number, text in enumerate([*AWKWARD_TEXTS, "", None, None])]
-    database.replace_rows(pairs(spark, ("old", 0)), "amounts")
-    database.replace_rows(pairs(spark, *rows), "amounts")
+def test_a_batch_is_brought_to_the_stored_rows_which_are_not_shuffled(spark, root, no_broadcast):
+    table = KeyedTable(spark, root, ["name"])
+    table.replace(spark.range(200_000).selectExpr("string(nullif(id, 0)) AS name", "id AS amount"))
+    matched = table.read_keys(pairs(spark, (None, 1), ("7", 1), ("absent", 1)))
+    plan = final_plan(matched)
+
+    assert rows_of(matched) == [("7", 7), (None, 0)]
+    assert not re.search("Exchange|Sort", plan[: plan.index("Bucketed: true")])
+    assert not [entry for entry in spark.catalog.listTables() if "buckets" in entry.name]
+
 
-    imported = database.read("amounts")
-    assert rows_of(imported) == in_order(rows)
-    assert imported.rdd.getNumPartitions() == database.max_connections
+def test_rows_can_be_looked_up_by_a_part_of_their_key(spark, root):
+    table = KeyedTable(spark, root, ["name", "amount"], max_change_sets=2, bucket_by=["name"])
+    for batch in ([("a", 1), ("b", 1)], [("a", 1), ("a", 2)], [("c", 1)], [("a", 3)]):
+        table.insert_missing(pairs(spark, *batch))
 
+    assert rows_of(table.read_keys(pairs(spark, ("a", 0)))) == [("a", 1), ("a", 2), ("a", 3)]
+    assert table.read().count() == 5
 
-def test_an_export_whose_tasks_inserted_twice_is_done_again(spark):
-    database, write = SqlDatabase.in_process(spark), SqlDatabase._write
-    repeats = iter([2, 1])
 
-    def write_again_once(self, rows, table, mode):
-        for _ in range(next(repeats) if mode == "append" else 1):
-            write(self, rows, table, mode)
+def test_the_second_of_two_overlapping_writers_fails(spark, root):
+    slow, quick = Table(spark, root), Table(spark, root)
+    with pytest.raises(ConcurrentWrite), slow.transaction(APPEND, "slow"):
+        quick.append(pairs(spark, ("a", 1)), "quick")
 
-    with patch.object(SqlDatabase, "_write", write_again_once):
-        database.replace_rows(pairs(spark, ("a", 1), ("b", 2)), "amounts")
-    assert rows_of(database.read("amounts")) == [("a", 1), ("b", 2)]
+    assert [commit.label for commit in slow.commits()] == ["quick"]
+    assert slow.find("slow") is None
 
 
-def test_the_connection_comes_from_the_session_and_is_not_printed(spark):
-    with pytest.raises(RuntimeError, match=URL_SETTING):
-        SqlDatabase.from_session(spark)
-    # The address and the password are made up for this test.
-    named = {URL_SETTING: "jdbc:example://db", "spark.orderlake.warehouse.password": "made-up"}
-    with settings(spark, named):
-        database = SqlDatabase.from_session(spark)
+def test_a_long_log_is_searched_without_listing_its_markers(spark, root):
+    writer = CommitLog(spark, root)
+    for number in range(1, 38):
+        writer.publish(writer.new_folder(), REPLACE if number == 35 else APPEND, f"batch {number}")
+    reader = CommitLog(spark, root)
+    with patch.object(reader.files, "names", wraps=reader.files.names) as listings:
+        assert reader.find("batch 3").number == 3
+        assert [commit.number for commit in reader.live_commits()] == [35, 36, 37]
 
-    assert (database.url, database.properties) == ("jdbc:example://db", {"password": "made-up"})
-    assert "made-up" not in repr(database)
+    assert not any("_commits" in call.args[0] for call in listings.call_args_list)
 
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one(spark):
