@@ -4,8 +4,8 @@ Spark's CSV source applies one header to all the files of a scan and cannot repo
 number of fields. Landed batches need both, so they are split here with built-in expressions.
 Lines end in LF, values are quoted with doubled inner quotes, and a backslash is ordinary text.
 
-Large files take a branch of their own. A column ``size_bytes``, if there is one, lets each branch
-pass over the other's files without opening them.
+Every body is read once. Where a column ``size_bytes`` tells the large files apart without opening
+them, those take a branch of their own.
 """
 
 from collections.abc import Sequence
@@ -100,13 +100,17 @@ def _with_records(files: DataFrame) -> DataFrame:
 
 def _data_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` beside each ``record`` after the header and its ``_values``."""
-    size = file_size(files)
-    usual, large = (
-        files.where(sized).select(*columns, F.posexplode("_records").alias("_line", "record"))
-        for sized in (size <= LARGE_FILE_BYTES, size > LARGE_FILE_BYTES)
-    )
-    shared = large.repartition(shuffle_partitions(files.sparkSession), "_line")
-    records = usual.union(shared).where("_line > 0")
+
+    def lines(some: DataFrame) -> DataFrame:
+        numbered = some.select(*columns, F.posexplode("_records").alias("_line", "record"))
+        return numbered.where("_line > 0")
+
+    records = lines(files)
+    if "size_bytes" in files.columns:
+        is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+        tasks = shuffle_partitions(files.sparkSession)
+        shared = lines(files.where(is_large)).repartition(tasks, "_line")
+        records = lines(files.where(~is_large)).union(shared)
     return with_column_once(records, "_values", csv_values(F.col("record")))
 
 

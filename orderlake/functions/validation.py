@@ -40,6 +40,11 @@ def type_records(records: DataFrame, refusal: Column | None = None) -> DataFrame
     )
 
 
+def is_misfit(name: str) -> Column:
+    """Whether the text in an order field does not fit its type or width."""
+    return F.expr(f"coalesce({name} != '' AND {_converted(ORDER_SCHEMA[name])} IS NULL, false)")
+
+
 def _converted(field: StructField) -> str:
     """SQL for the typed value of a text field; null if the text is empty or does not fit."""
     name, sql_type = field.name, field.dataType.simpleString()

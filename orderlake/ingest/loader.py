@@ -6,23 +6,24 @@ from a folder. Values bind by position, as in a warehouse's bulk copy.
 
 import logging
 import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from orderlake.functions.csv_text import records_by_position
+from orderlake.functions.csv_text import file_size, records_by_position
+from orderlake.functions.dates import start_of
 from orderlake.functions.validation import type_records
-from orderlake.schema import ORDER_FIELDS, ORDER_SCHEMA
+from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.commits import APPEND
+from orderlake.sources.csv_files import list_files, read_whole_files
 from orderlake.sources.landing import Landing
 from orderlake.sources.raw_table import RawTable
-from orderlake.sources.tables import Table
 from orderlake.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
-DAILY_LOAD_SCHEMA = StructType([*ORDER_SCHEMA, StructField("load_date", DateType())])
+WRONG_FIELD_COUNT = "field_count"
 
 _LANDING_LABEL = "landing-"
 
@@ -30,44 +31,62 @@ _LANDING_LABEL = "landing-"
 class FileRawTable(RawTable):
     """A raw table fed from files: rows name their file, and rejects keep their CSV text."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, origin="file_key string", original="record string")
+    def __init__(self, spark: SparkSession, path: str, origin: str = "file_key string"):
+        super().__init__(spark, path, origin, original="record string")
 
     def loaded_files(self) -> DataFrame:
         """The ``file_key`` of every file in the manifest of a completed load."""
-        return self.read_part("manifest", "file_key string")
+        return self.read_part("manifest", "file_key string", self.commits())
+
+    def write_load(self, files: DataFrame, checked: DataFrame, folder: str) -> None:
+        """Write the manifest of ``files`` and their ``checked`` records in an open transaction."""
+        run_together(
+            self.spark,
+            lambda: files.select("file_key").write.parquet(f"{folder}/manifest"),
+            lambda: self.write_records(checked, folder),
+        )
+
+
+class DailyRawTable(FileRawTable):
+    """A raw table whose rows also carry the ``load_date`` on which their file landed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, origin="file_key string, load_date date")
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Every data record, typed, with its ``record`` text and its ``reject_reason`` if it is bad."""
-    wrong_length = F.when(F.col("field_count") != len(ORDER_FIELDS), "field_count")
+    wrong_length = F.when(F.col("field_count") != len(ORDER_FIELDS), WRONG_FIELD_COUNT)
     records = records_by_position(files.drop("landed_at"))
     return type_records(records, wrong_length).drop("field_count")
 
 
-def load_days(files: DataFrame, table: Table) -> DataFrame:
-    """Append the files of each landing date as one load, or none of them if any record is bad.
+def load_days(files: DataFrame, raw: DailyRawTable) -> DataFrame:
+    """Append the new files of each landing date as one load, or none of them if any record is bad.
 
-    Pass whole days only: a date that the table already holds is skipped, so a rerun retries just
-    the failed loads. The table is created if it is absent. All days go through two scans together,
-    one to find the failures and one to load the rest. Returns the failed loads, each with its
-    number of bad records and one file and reason to start from.
+    A file is new until a load has taken it, so a rerun retries the failed loads and picks up files
+    that came late for a loaded date. All days are parsed together, once. Returns the failed loads,
+    each with its number of bad records and one file and reason to start from.
     """
-    dated = files.withColumn("load_date", F.col("landed_at").cast("date"))
-    if table.exists():
-        dated = _without_days(dated, table.read())
-    table.create(DAILY_LOAD_SCHEMA)
-    failures = materialize(
-        check_files(dated)
-        .where("reject_reason IS NOT NULL")
-        .groupBy("load_date")
-        .agg(
-            F.count("*").alias("bad_records"),
-            F.min(F.struct("file_key", "reject_reason")).alias("first"),
+    load_date = F.col("landed_at").cast("date")
+    with raw.transaction(APPEND) as folder:
+        new = _new_keys(files, raw.loaded_files())
+        checked = materialize(check_files(_only(files, new).withColumn("load_date", load_date)))
+        failures = materialize(
+            checked.where("reject_reason IS NOT NULL")
+            .groupBy("load_date")
+            .agg(
+                F.count("*").alias("bad_records"),
+                F.min(F.struct("file_key", "reject_reason")).alias("first"),
+            )
+            .select("load_date", "bad_records", "first.*")
         )
-        .select("load_date", "bad_records", "first.*")
-    )
-    table.append(check_files(_without_days(dated, failures)).select(DAILY_LOAD_SCHEMA.names))
+        # The calendar bounds the broadcast.
+        clean_files, clean_records = (
+            dated.join(F.broadcast(failures), "load_date", "left_anti")
+            for dated in (new.withColumn("load_date", load_date), checked)
+        )
+        raw.write_load(clean_files, clean_records, folder)
     return failures
 
 
@@ -75,11 +94,7 @@ def load_files(files: DataFrame, raw: FileRawTable, label: str | None = None) ->
     """Append the good records of all ``files`` and quarantine the bad, loaded before or not."""
     if not raw.find(label):
         with raw.transaction(APPEND, label) as folder:
-            run_together(
-                raw.spark,
-                lambda: files.select("file_key").write.parquet(f"{folder}/manifest"),
-                lambda: raw.write_records(check_files(files), folder),
-            )
+            raw.write_load(files, check_files(files), folder)
 
 
 def load_new_files(
@@ -91,15 +106,30 @@ def load_new_files(
     run's manifest is published by the same commit as its records, so a file counts as loaded
     exactly when its rows are in the table.
     """
-    loaded = raw.loaded_files()
-    if earlier_loads is not None:
-        loaded = loaded.union(earlier_loads.where("load_state = 'loaded'").select("file_key"))
     label = uuid.uuid4().hex
     with raw.transaction(APPEND, label) as folder:
-        new_keys = files.select("file_key").join(loaded.distinct(), "file_key", "left_anti")
-        new_keys.write.parquet(f"{folder}/manifest")
-        manifest = raw.spark.read.schema(new_keys.schema).parquet(f"{folder}/manifest")
-        raw.write_records(check_files(files.join(manifest, "file_key", "left_semi")), folder)
+        loaded = raw.loaded_files()
+        if earlier_loads is not None:
+            loaded = loaded.union(_completed(earlier_loads).select("file_key"))
+        new = _new_keys(files, loaded)
+        raw.write_load(new, check_files(_only(files, new)), folder)
+    return raw.orders(label)
+
+
+def load_prefix(prefix: str, raw: FileRawTable) -> DataFrame:
+    """Load the new files that another system wrote below ``prefix``; return the rows appended.
+
+    A file is known by its path below the prefix, so give each prefix paths or a raw table of its
+    own. Only new files are opened, and none is changed. They must appear whole: a file that is
+    still being written should have a name that starts with a dot or an underscore.
+    """
+    label = uuid.uuid4().hex
+    with raw.transaction(APPEND, label) as folder:
+        new = _new_keys(list_files(raw.spark, prefix), raw.loaded_files())
+        # Spark holds the list of a scan's files in this process in any case.
+        keys = [row.file_key for row in new.select("file_key").collect()]
+        raw.write_load(new, check_files(read_whole_files(raw.spark, prefix, keys)), folder)
+    log.info("Loaded %d new files from %s", len(keys), prefix)
     return raw.orders(label)
 
 
@@ -126,6 +156,41 @@ def reload_copies(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def _without_days(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """The files whose ``load_date`` is not in ``rows``. The calendar bounds the broadcast."""
-    return files.join(F.broadcast(rows.select("load_date").distinct()), "load_date", "left_anti")
+def files_to_archive(
+    files: DataFrame, manifest: DataFrame, as_of: date, retention_days: int
+) -> DataFrame:
+    """The files that ``manifest`` records as loaded and that landed ``retention_days`` ago or more.
+
+    Returns each one's ``landing_date``, ``age_days``, ``first_loaded_at`` and ``size_bytes``.
+    """
+    loaded = _completed(manifest).groupBy("file_key").agg(F.min("listed_at").alias("first_loaded_at"))
+    first_kept_day = as_of - timedelta(days=retention_days - 1)
+    old = files.where(F.col("landed_at") < start_of(first_kept_day)).select(
+        "file_key",
+        F.col("landed_at").cast("date").alias("landing_date"),
+        file_size(files).cast("bigint").alias("size_bytes"),
+    )
+    age = F.datediff(F.lit(as_of), "landing_date").alias("age_days")
+    return old.join(loaded, "file_key").select(
+        "file_key", "landing_date", age, "first_loaded_at", "size_bytes"
+    )
+
+
+def _completed(manifest: DataFrame) -> DataFrame:
+    return manifest.where("load_state = 'loaded'")
+
+
+def _new_keys(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The ``file_key`` and ``landed_at`` of the files that are not ``loaded``. No body is read."""
+    keys = files.select("file_key", "landed_at")
+    return materialize(keys.join(loaded.distinct(), "file_key", "left_anti"))
+
+
+def _only(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` files. Their range of keys and times goes to the scan, to skip old bodies."""
+    ends = [pick(name).cast("string") for name in wanted.columns for pick in (F.min, F.max)]
+    bounds = iter(wanted.agg(*ends).first())
+    for field in wanted.schema:
+        low, high = (F.lit(next(bounds)).cast(field.dataType) for _ in range(2))
+        files = files.where(F.col(field.name).between(low, high))
+    return files.join(wanted.select("file_key"), "file_key", "left_semi")

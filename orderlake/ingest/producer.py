@@ -7,7 +7,7 @@ of a table, so any number of sources advance in one job.
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_now
@@ -15,11 +15,17 @@ from orderlake.functions.json_messages import encode_order
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.latest import first_per_key
 from orderlake.schema import ORDER_FIELDS
+from orderlake.sources.csv_files import list_files, read_source_files, source_id
 from orderlake.sources.dataset import TABLE_SCHEMAS
 from orderlake.sources.tables import Table, no_rows
 from orderlake.sources.topic import Topic
 from orderlake.workspace import materialize
 
+# The scan is told the cursors of this many sources, the furthest first. A join applies them all.
+_CURSORS_IN_SCAN = 64
+
+_FILE_STATE = ["source_id", "file_key", "landed_at", "size_bytes"]
+
 
 class RunLog(Table):
     """The cursor log: one row per run and source. ``history`` holds runs recorded elsewhere."""
@@ -28,12 +34,76 @@ class RunLog(Table):
         super().__init__(spark, path)
         self.history = no_rows(spark, TABLE_SCHEMAS["extract_runs"]) if history is None else history
 
+    def runs(self) -> DataFrame:
+        """Every entry, those of ``history`` included."""
+        return self.history.unionByName(self.read()) if self.exists() else self.history
+
     def latest_runs(self) -> DataFrame:
         """Each source's latest run that saved a cursor. After a rewind it is not the greatest."""
-        runs = self.history.unionByName(self.read()) if self.exists() else self.history
-        saved = runs.where("next_offset IS NOT NULL")
+        saved = self.runs().where("next_offset IS NOT NULL")
         return first_per_key(saved, ["source_id"], [F.desc("started_at"), F.desc("run_id")])
 
+    def cursors(self) -> DataFrame:
+        """Each ``source_id``'s saved ``cursor``. A source that has no row here stands at 0."""
+        return self.latest_runs().selectExpr("source_id", "next_offset AS cursor")
+
+    def record(self, moves: DataFrame) -> DataFrame:
+        """Log each source's ``start_offset``, ``rows_sent`` and ``next_offset``; return the entries.
+
+        Each gets a ``run_id`` above all in the log, and is dated no earlier than its source's last
+        run, so that it counts as the latest even if clocks differ.
+        """
+        last_id = self.runs().agg(F.coalesce(F.max("run_id"), F.lit(0))).scalar()
+        last_runs = self.latest_runs().select("source_id", "started_at")
+        entries = moves.join(last_runs, "source_id", "left").withColumns(
+            {
+                "run_id": last_id + F.row_number().over(Window.orderBy("source_id")),
+                "started_at": F.greatest("started_at", utc_now()),
+            }
+        )
+        label = uuid.uuid4().hex
+        self.append(entries.select(self.history.columns), label)
+        return self.read_commit(label)
+
+    def set_cursors(self, offsets: DataFrame) -> DataFrame:
+        """Move each ``source_id``'s cursor, back or forth, to its ``next_offset``."""
+        return self.record(offsets.selectExpr("*", "next_offset AS start_offset", "0L AS rows_sent"))
+
+    def set_cursor(self, source: int | str, offset: int) -> DataFrame:
+        """Move one cursor. ``source`` is an id, or a file's path below the source folder."""
+        if offset < 0:
+            raise ValueError("An offset cannot be negative")
+        known_by = source_id(F.lit(source)) if isinstance(source, str) else F.lit(source)
+        return self.set_cursors(
+            self.spark.range(1).select(
+                known_by.cast("long").alias("source_id"),
+                F.lit(offset).cast("long").alias("next_offset"),
+            )
+        )
+
+
+def read_unsent_files(
+    path: str, run_log: RunLog, counted: Table, line_breaks_in_values: bool = True
+) -> DataFrame:
+    """``read_source_files``, without opening the files that are unchanged and fully sent.
+
+    ``counted`` remembers each file's number of records, with its size and time when they were
+    counted. A file is read again if it changes or its cursor is set back.
+    """
+    spark = run_log.spark
+    files = materialize(list_files(spark, path).select(source_id(F.col("file_key")), "*"))
+    counted.create(files.selectExpr("*", "0L AS records").schema)
+    sent = counted.read().join(run_log.cursors(), "source_id", "left")
+    sent = sent.where("records <= coalesce(cursor, 0)").join(files, _FILE_STATE, "left_semi")
+    pending = files.join(sent, _FILE_STATE, "left_anti")
+    # Spark holds the list of a scan's files in this process in any case.
+    keys = [row.file_key for row in pending.select("file_key").collect()]
+    rows = read_source_files(spark, path, line_breaks_in_values, keys)
+    records = rows.groupBy("source_id").agg(F.count("*").alias("records"))
+    recounted = pending.join(records, "source_id", "left").fillna(0, ["records"])
+    counted.replace(recounted.unionByName(sent.drop("cursor")))
+    return rows
+
 
 def extract_new_rows(
     source: DataFrame,
@@ -45,19 +115,23 @@ def extract_new_rows(
 
     A stop between the two steps repeats rows and never skips any. The rows carry the run's
     ``start_offset`` and ``next_offset``. Returns the entries added to the log, one for each source
-    that had rows to send.
+    that had rows to send. Every scan of ``source`` gets literal bounds on ``row_no``, so it skips
+    the row groups that were sent before or are not due yet.
     """
     if rows_per_run is not None and rows_per_run < 1:
         raise ValueError("rows_per_run must be at least 1")
-    plan = materialize(_plan_run(source, run_log.latest_runs(), rows_per_run))
-    taken = lookup_join(source, plan, ["source_id"], spread_by=["row_no"]).where(
+    cursors = run_log.cursors()
+    furthest = cursors.orderBy(F.desc("cursor")).limit(_CURSORS_IN_SCAN).collect()
+    unsent = [f"(source_id != {row.source_id} OR row_no >= {row.cursor})" for row in furthest]
+    source = source.where(" AND ".join(["true", *unsent]))
+    plan = materialize(_plan_run(source, cursors, rows_per_run))
+    first, end = plan.agg(F.min("start_offset"), F.max("next_offset")).first()
+    due = source.where(F.col("row_no").between(first or 0, (end or 0) - 1))
+    taken = lookup_join(due, plan, ["source_id"], spread_by=["row_no"]).where(
         "row_no >= start_offset AND row_no < next_offset"
     )
     deliver(taken.selectExpr("source_id", "row_no", *ORDER_FIELDS, "start_offset", "next_offset"))
-    entries = taken.groupBy(plan.columns).agg(F.count("*").alias("rows_sent"))
-    label = uuid.uuid4().hex
-    run_log.append(entries.select(run_log.history.columns), label)
-    return run_log.read_commit(label)
+    return run_log.record(taken.groupBy(plan.columns).agg(F.count("*").alias("rows_sent")))
 
 
 def publish_new_rows(
@@ -85,25 +159,19 @@ def rows_per_run_to_finish_in(source: DataFrame, runs: int) -> int:
     return (spans.agg(F.max("span")).first()[0] or 0) // runs + 1
 
 
-def _plan_run(source: DataFrame, latest_runs: DataFrame, rows_per_run: int | None) -> DataFrame:
+def _plan_run(source: DataFrame, cursors: DataFrame, rows_per_run: int | None) -> DataFrame:
     """The range of row numbers that each source with pending rows sends next.
 
     The limit is a range from the first pending row, so no source has to be sorted or numbered.
-    The run is dated no earlier than the last, so it counts as the latest even if clocks differ.
     """
-    cursors = latest_runs.select("source_id", "run_id", "started_at", "next_offset")
     positions = lookup_join(
         source.select("source_id", "row_no"), cursors, ["source_id"], ["row_no"], "left"
     )
     span = F.max("row_no") - F.min("row_no") + 1
     taken = span if rows_per_run is None else F.least(span, F.lit(rows_per_run))
     return (
-        positions.fillna(0, ["run_id", "next_offset"])
-        .where("row_no >= next_offset")
-        .groupBy("source_id", F.col("next_offset").alias("start_offset"))
-        .agg(
-            (F.max("run_id") + 1).alias("run_id"),
-            F.greatest(F.max("started_at"), utc_now()).alias("started_at"),
-            (F.min("row_no") + taken).alias("next_offset"),
-        )
+        positions.fillna(0, ["cursor"])
+        .where("row_no >= cursor")
+        .groupBy("source_id", F.col("cursor").alias("start_offset"))
+        .agg((F.min("row_no") + taken).alias("next_offset"))
     )

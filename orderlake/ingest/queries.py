@@ -11,12 +11,12 @@ from orderlake.functions.csv_text import records_by_name
 from orderlake.functions.dates import start_of
 from orderlake.functions.json_messages import decode_orders, encode_order, is_decoded
 from orderlake.functions.validation import type_records
-from orderlake.ingest import loader, producer
+from orderlake.ingest import loader, producer, recovery, repairs
 from orderlake.ingest.avro_archive import AvroArchive
 from orderlake.ingest.layout import DAY_FOLDERS, CompactedLanding, DayLanding, keyed_batches
 from orderlake.operators.evaluation import spread
 from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, ORDER_TEXT_DDL, POSITION_FIELDS
-from orderlake.sources.dataset import read_for_parsing, read_table
+from orderlake.sources.dataset import YEAR_END, read_for_parsing, read_table
 from orderlake.sources.raw_table import RawTable
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import FolderTopic
@@ -48,6 +48,22 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.read()
 
 
+def reset_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each cursor from what the raw table holds and publish the rest; return each move."""
+    source, raw = read_table(spark, data_dir, "order_source"), _loaded_raw(spark, data_dir)
+    return recovery.resume_from_raw(source, raw.orders(), *_producer_state(spark, data_dir))
+
+
+def backfill_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend the rows that the cursors passed but the topic lacks; return the new messages."""
+    source = read_table(spark, data_dir, "order_source")
+    archived = read_for_parsing(spark, data_dir, "order_messages")
+    resent = recovery.resend_lost_rows(source, *_producer_state(spark, data_dir), archived)
+    return decode_orders(resent).selectExpr(
+        "partition_id AS source_id", "msg_offset AS row_no", *ORDER_FIELDS
+    )
+
+
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text that the producer sends for each source row."""
     source = read_table(spark, data_dir, "order_source")
@@ -113,18 +129,22 @@ def csv_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each day's files all or nothing; log the failed days and return the raw table."""
-    table = Table(spark, scratch_dir(spark, "raw"))
-    failed_days = loader.load_days(_files(spark, data_dir), table)
+    raw = loader.DailyRawTable(spark, scratch_dir(spark, "raw"))
+    failed_days = loader.load_days(_files(spark, data_dir), raw)
     for failure in sorted(failed_days.collect()):
         log.warning("The load of %s failed on %d bad records, one in %s: %s", *failure)
-    return table.read()
+    return raw.orders().select(*ORDER_FIELDS, "load_date")
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed files; return each record typed, or with the reason for its quarantine."""
-    raw = loader.FileRawTable(spark, scratch_dir(spark, "raw"))
-    loader.load_files(_files(spark, data_dir), raw)
-    return raw.outcomes()
+    return _loaded_raw(spark, data_dir).outcomes()
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed files, then repair the quarantine by the dataset's rules; return its fate."""
+    rules = read_table(spark, data_dir, "repair_rules")
+    return repairs.reprocess_quarantine(_loaded_raw(spark, data_dir), rules)
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +166,26 @@ def append_reload(
     return loader.reload_copies(raw.orders())
 
 
+def landing_retention(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, retention_days: int = 14
+) -> DataFrame:
+    """The landed files that are loaded and old enough to move to archive storage."""
+    files = read_table(spark, data_dir, "landed_files")
+    manifest = read_table(spark, data_dir, "load_manifest")
+    return loader.files_to_archive(files, manifest, as_of, retention_days)
+
+
+def _producer_state(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, producer.RunLog]:
+    """A topic for new messages, and a cursor log that continues the dataset's."""
+    root, history = scratch_dir(spark, "producer"), read_table(spark, data_dir, "extract_runs")
+    return FolderTopic(spark, f"{root}/topic"), producer.RunLog(spark, f"{root}/runs", history)
+
+
+def _loaded_raw(spark: SparkSession, data_dir: str) -> loader.FileRawTable:
+    raw = loader.FileRawTable(spark, scratch_dir(spark, "raw"))
+    loader.load_files(_files(spark, data_dir), raw)
+    return raw
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "landed_files")

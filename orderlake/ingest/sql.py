@@ -81,15 +81,18 @@ placed AS (
 ),
 checked AS ({typed("placed", "if(width != 11, 'field_count', NULL)")})"""
 
-PUBLISHED_VALUES_SQL = (
-    "SELECT " + each_field("coalesce({name}, '') AS {name}") + " FROM order_source"
-)
+_AS_SENT = each_field("coalesce({name}, '') AS {name}")
+
+PUBLISHED_VALUES_SQL = f"SELECT {_AS_SENT} FROM order_source"
 
-INCREMENTAL_EXTRACT_SQL = """
-WITH cursors AS (
+_CURSORS = """
+cursors AS (
     SELECT DISTINCT ON (source_id) source_id, next_offset AS saved FROM extract_runs
     WHERE next_offset IS NOT NULL ORDER BY source_id, started_at DESC, run_id DESC
-)
+)"""
+
+INCREMENTAL_EXTRACT_SQL = f"""
+WITH {_CURSORS}
 SELECT s.*, coalesce(saved, 0) AS start_offset,
     max(row_no) OVER (PARTITION BY s.source_id) + 1 AS next_offset
 FROM order_source s LEFT JOIN cursors USING (source_id)
@@ -156,3 +159,33 @@ loaded AS (
 SELECT transaction, count(*) AS raw_copies, count(DISTINCT ({FIELDS})) AS versions,
     max(order_date) AS latest_order_date
 FROM loaded WHERE reject_reason IS NULL GROUP BY transaction"""
+
+RESET_CURSORS_SQL = f"""
+WITH {RECORDS}, {_CURSORS},
+moves AS (
+    SELECT source_id, coalesce(any_value(saved), 0) AS old_offset,
+        count(DISTINCT transaction) FILTER (transaction IN (SELECT transaction FROM checked))
+            AS set_offset
+    FROM order_source LEFT JOIN cursors USING (source_id) GROUP BY source_id
+)
+SELECT source_id, old_offset, set_offset,
+    count(*) FILTER (row_no >= set_offset) AS rows_sent,
+    count(*) FILTER (row_no >= set_offset AND row_no < old_offset) AS rows_resent,
+    count(*) FILTER (row_no >= old_offset AND row_no < set_offset) AS rows_skipped,
+    greatest(set_offset, max(row_no) + 1) AS next_offset
+FROM order_source JOIN moves USING (source_id) GROUP BY 1, 2, 3"""
+
+BACKFILL_LOST_ORDERS_SQL = f"""
+WITH {DECODED}, {_CURSORS},
+due AS (
+    SELECT source_id, row_no, {_AS_SENT}
+    FROM order_source JOIN cursors USING (source_id) WHERE row_no < saved
+)
+SELECT * FROM due ANTI JOIN (SELECT {_AS_SENT} FROM decodable) USING ({FIELDS})"""
+
+LANDING_RETENTION_SQL = """
+SELECT file_key, landed_at::DATE AS landing_date,
+    (DATE '2025-12-31' - landed_at::DATE)::INTEGER AS age_days, min(listed_at) AS first_loaded_at,
+    strlen(body) AS size_bytes
+FROM landed_files JOIN load_manifest USING (file_key)
+WHERE load_state = 'loaded' AND age_days >= 14 GROUP BY ALL"""

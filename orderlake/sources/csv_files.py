@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import fields_at, with_field_places
 from orderlake.functions.dates import utc_clock
 from orderlake.operators.joins import lookup_join
+from orderlake.schema import ORDER_FIELDS
+from orderlake.sources.dataset import TABLE_SCHEMAS
+from orderlake.sources.filesystem import FileSystem, literal_path
+from orderlake.sources.tables import no_rows
 from orderlake.workspace import materialize
 
 # For both reading and writing. By default Spark would trim values and escape with backslashes.
@@ -24,26 +28,62 @@ CSV_OPTIONS = {
 WHOLE_FILE_DDL = "file_key string, landed_at timestamp_ntz, size_bytes bigint, body string"
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_key``, ``landed_at`` and ``size_bytes`` of the files at any depth below ``root``.
+
+    No file is opened. Spark passes over empty files and names that start with a dot or underscore.
+    """
+    files = spark.read.load(literal_path(root), format="binaryFile", recursiveFileLookup=True)
+    return _described(files, root).drop("body")
+
+
+def read_whole_files(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """The files with these paths below ``root``, each as a row of ``WHOLE_FILE_DDL``.
+
+    Meant for landed batches, which are many and of bounded size.
+    """
+    if not keys:
+        return no_rows(spark, WHOLE_FILE_DDL)
+    paths = _paths(spark, root, keys)
+    return _described(spark.read.load(paths, format="binaryFile", recursiveFileLookup=True), root)
+
+
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The path of each scanned row's file from ``root`` on; its name if ``root`` is the file."""
+    folder = FileSystem(spark, root).absolute(_folder_of(spark, root)).rstrip("/")
+    encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(folder) + 2))
+
+
+def source_id(file_key: Column) -> Column:
+    """The id of the source file with that path below the source folder."""
+    return F.xxhash64(file_key).alias("source_id")
+
+
 def read_source_files(
-    spark: SparkSession, path: str, line_breaks_in_values: bool = True, max_columns: int = 64
+    spark: SparkSession,
+    path: str,
+    line_breaks_in_values: bool = True,
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The CSV exports under ``path`` as a source table, each file read by its own header.
+    """The CSV exports below ``path``, or those with the given ``keys``, as a source table.
 
-    ``source_id`` is a hash of the file's name and ``row_no`` the record's position in it, so a
-    cursor stays valid while files are added or appended to. Spark splits a large file among tasks
-    only if it has no ``line_breaks_in_values``; each split then numbers its own records, and only
-    the splits' counts are added up. The order fields must be among the first ``max_columns``.
+    Each file is read by its own header, however wide. ``source_id`` is a hash of its path below
+    ``path`` and ``row_no`` the record's position in it, so a cursor stays valid while files are
+    added or appended to. Spark splits a large file among tasks only if it has no
+    ``line_breaks_in_values``; each split then numbers its own records, and only the splits' counts
+    are added up.
     """
-    cells = [f"cell_{place}" for place in range(max_columns)]
-    schema = ", ".join(f"{cell} string" for cell in cells)
-    records = materialize(
-        spark.read.csv(path, schema, escape='"', multiLine=line_breaks_in_values).select(
-            F.xxhash64("_metadata.file_name").alias("source_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.array(*cells).alias("cells"),
-        )
-    )
+    paths = [literal_path(path)] if keys is None else _paths(spark, path, keys)
+    if not paths:
+        return no_rows(spark, TABLE_SCHEMAS["order_source"])
+    records = _read_cells(spark, path, paths, len(ORDER_FIELDS), line_breaks_in_values)
+    headers = records.groupBy("source_id").agg(F.expr("min_by(width, (split, serial)) AS width"))
+    widest = headers.agg(F.max("width")).first()[0] or 0
+    if widest > len(ORDER_FIELDS):
+        records = _read_cells(spark, path, paths, widest, line_breaks_in_values)
+
     in_file = Window.partitionBy("source_id").orderBy("split")
     splits = records.groupBy("source_id", "split").agg(
         F.count("*").alias("records"),
@@ -58,17 +98,44 @@ def read_source_files(
     )
 
 
-def read_whole_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Each CSV file below ``folders`` as a row of ``WHOLE_FILE_DDL``.
-
-    Meant for landed batches, which are many and of bounded size.
-    """
-    files = spark.read.load(
-        list(folders), format="binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True
+def _read_cells(
+    spark: SparkSession, root: str, paths: list[str], width: int, multi_line: bool
+) -> DataFrame:
+    """Each record's first ``width`` cells. One of another length has a bound on its ``width``."""
+    cells = [f"cell_{place}" for place in range(width)]
+    records = spark.read.csv(
+        paths,
+        ", ".join(f"{name} string" for name in [*cells, "misfit"]),
+        escape='"',
+        multiLine=multi_line,
+        recursiveFileLookup=True,
+        columnNameOfCorruptRecord="misfit",
     )
+    return materialize(
+        records.select(
+            source_id(path_below(spark, root)),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.array(*cells).alias("cells"),
+            (F.regexp_count("misfit", F.lit(",")) + 1).alias("width"),
+        )
+    )
+
+
+def _described(files: DataFrame, root: str) -> DataFrame:
     return files.select(
-        F.col("path").alias("file_key"),
+        path_below(files.sparkSession, root).alias("file_key"),
         utc_clock(F.col("modificationTime")).alias("landed_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def _folder_of(spark: SparkSession, root: str) -> str:
+    files = FileSystem(spark, root)
+    return files.qualified(root).rpartition("/")[0] if files.is_file(root) else root.rstrip("/")
+
+
+def _paths(spark: SparkSession, root: str, keys: Sequence[str]) -> list[str]:
+    folder = _folder_of(spark, root)
+    return [literal_path(f"{folder}/{key}") for key in keys]

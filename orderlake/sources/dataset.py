@@ -33,6 +33,9 @@ TABLE_SCHEMAS = {
         "rule_name string, layer string, column_name string, rule_kind string, "
         "accepted_values array<string>, max_bad_per_mille int"
     ),
+    "repair_rules": (
+        "rule_id bigint, column_name string, rule_kind string, old_text string, new_text string"
+    ),
 }
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schema import ORDER_DDL
-from orderlake.sources.commits import APPEND, CommitLog
+from orderlake.sources.commits import APPEND, Commit, CommitLog
 from orderlake.sources.tables import no_rows
 
 
@@ -14,6 +14,9 @@ class RawTable(CommitLog):
     A record is therefore in exactly one of the two, whenever a job stops. ``origin`` is the DDL
     of the columns that say where a record came from. ``original`` is the DDL of the column with
     the record as it arrived, which is kept only for rejected records.
+
+    Accepted records stay for good. The quarantine is that of the live commits, so a ``REPLACE``
+    commit takes over all records that were quarantined before it.
     """
 
     def __init__(self, spark: SparkSession, path: str, origin: str, original: str):
@@ -39,21 +42,21 @@ class RawTable(CommitLog):
 
     def orders(self, label: str | None = None) -> DataFrame:
         """The accepted records: all of them, or those stored under ``label``."""
-        return self.read_part("records/rejected=false", f"{self.origin}, {ORDER_DDL}", label)
+        commits = self.commits() if label is None else list(filter(None, [self.find(label)]))
+        return self.read_part("records/rejected=false", f"{self.origin}, {ORDER_DDL}", commits)
 
-    def quarantine(self, label: str | None = None) -> DataFrame:
+    def quarantine(self) -> DataFrame:
         """The rejected records with their origin, reason and original form."""
         schema = f"{self.origin}, reject_reason string, {self.original}"
-        return self.read_part("records/rejected=true", schema, label)
+        return self.read_part("records/rejected=true", schema, self.live_commits())
 
     def outcomes(self) -> DataFrame:
         """Every record's origin and ``reject_reason``, with its typed fields if it was accepted."""
         rejected = self.quarantine().drop(self._original_name)
         return rejected.unionByName(self.orders(), allowMissingColumns=True)
 
-    def read_part(self, part: str, schema: str, label: str | None = None) -> DataFrame:
-        """One subfolder of every commit, or of the commit made under ``label``."""
-        commits = self.commits() if label is None else filter(None, [self.find(label)])
+    def read_part(self, part: str, schema: str, commits: list[Commit]) -> DataFrame:
+        """One subfolder of each of the ``commits``."""
         folders = [f"{commit.folder}/{part}" for commit in commits]
         if not folders:
             return no_rows(self.spark, schema)

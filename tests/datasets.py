@@ -34,6 +34,10 @@ _SCHEMAS = {
         "rows_sent": _LONG,
         "next_offset": _LONG,
     },
+    "repair_rules": {
+        "rule_id": _LONG,
+        **dict.fromkeys(["column_name", "rule_kind", "old_text", "new_text"], _TEXT),
+    },
     "order_messages": {
         "partition_id": _LONG,
         "msg_offset": _LONG,
@@ -115,6 +119,23 @@ _MISSPELT = {
 _BROKEN_PAYLOADS = [None, b"", b" ", b"\xff{}", b"{", b"[]", b"null", b"7", b"{'a': 1}", b"{}{}"]
 
 
+_REPAIR_RULES = [
+    ("price", "prefix", "+", None),
+    ("price", "anywhere", ",", "."),
+    ("price", "anywhere", "", "0"),
+    ("price", "suffix", ".", ""),
+    ("price", "whole", "1e2", "100"),
+    ("quantity", "anywhere", " ", None),
+    ("quantity", "suffix", ".0", None),
+    ("quantity", "whole", "two", "2"),
+    ("quantity", "whole", "2", "22"),
+    ("quantity", "regex", ".*", "1"),
+    ("customer_id", "prefix", None, "1"),
+    ("order_date", "day_first", None, None),
+    ("Price", "whole", "free", "0"),
+]
+
+
 def write_empty_dataset(folder):
     """Every table with no rows."""
     return _write(folder, dict.fromkeys(_SCHEMAS, ()))
@@ -161,6 +182,7 @@ def write_awkward_dataset(folder, seed=1):
             + (rng.choice([None, 0, 100, 1000, -1, 2**31 - 1]),)
             for n in range(40)
         ],
+        "repair_rules": [(number, *rule) for number, rule in enumerate(_REPAIR_RULES)][::-1],
     }
     return _write(folder, tables)
 

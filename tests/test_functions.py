@@ -89,7 +89,8 @@ def test_a_very_long_quoted_value_is_read_whole(spark):
 @pytest.mark.parametrize("read", [records_by_name, records_by_position])
 def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, read):
     lines = [csv_line(f"T{n}", customer_name="x" * 1000) for n in range(LARGE_FILE_BYTES // 1000)]
-    records = read(files_frame(spark, large=csv_body(*lines), small=csv_body(csv_line("S"))))
+    files = files_frame(spark, large=csv_body(*lines), small=csv_body(csv_line("S")))
+    records = read(files.withColumn("size_bytes", F.octet_length("body")))
     per_task = records.groupBy(F.spark_partition_id()).agg(F.count_distinct("transaction"))
 
     assert sum(count for _, count in per_task.collect()) == len(lines) + 1

@@ -4,18 +4,27 @@ import csv
 import json
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from orderlake.functions.json_messages import decodable_orders
 from orderlake.ingest import queries
 from orderlake.ingest.avro_archive import AvroArchive
 from orderlake.ingest.layout import CompactedLanding, DayLanding
-from orderlake.ingest.loader import FileRawTable, load_days, load_files, load_new_files
-from orderlake.ingest.producer import RunLog, publish_new_rows
+from orderlake.ingest.loader import (
+    DailyRawTable,
+    FileRawTable,
+    load_days,
+    load_new_files,
+    load_prefix,
+)
+from orderlake.ingest.producer import RunLog, publish_new_rows, read_unsent_files
+from orderlake.ingest.recovery import resend_lost_rows
 from orderlake.ingest.sql import DECODED, FIELDS, PUBLISHED_VALUES_SQL
 from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, POSITION_FIELDS
 from orderlake.sources.commits import CommitLog
-from orderlake.sources.csv_files import read_source_files, read_whole_files
-from orderlake.sources.dataset import TABLE_SCHEMAS
+from orderlake.sources.csv_files import read_source_files
+from orderlake.sources.dataset import TABLE_SCHEMAS, read_table
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import FolderTopic
 from tests.datasets import AWKWARD_TEXTS
@@ -72,6 +81,84 @@ def test_a_source_file_split_among_tasks_keeps_its_row_numbers(spark, tmp_path):
     assert rows_of(source, "row_no", "transaction") == in_order((n, f"T{n}") for n in range(500))
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_order_fields_are_found_behind_two_hundred_other_columns(spark, tmp_path, line_breaks):
+    others = "".join(f"other {place}," for place in range(200))
+    (tmp_path / "wide.csv").write_text(others + csv_body("," * 200 + csv_line("W")))
+    (tmp_path / "narrow.csv").write_text(csv_body(csv_line("N")))
+
+    source = read_source_files(spark, str(tmp_path), line_breaks)
+    assert rows_of(source, *ORDER_FIELDS) == [tuple(text_order(t).values()) for t in "NW"]
+
+
+class Exports:
+    """A source folder, and a producer that publishes from it."""
+
+    def __init__(self, spark, folder):
+        self.folder = folder / "exports"
+        self.topic = FolderTopic(spark, f"{folder}/topic")
+        self.run_log, self.counted = RunLog(spark, f"{folder}/runs"), Table(spark, f"{folder}/files")
+
+    def write(self, key, text):
+        (self.folder / key).parent.mkdir(parents=True, exist_ok=True)
+        with open(self.folder / key, "a") as file:
+            file.write(text)
+
+    def publish(self):
+        """Return the transactions in the files that the run had to read."""
+        source = read_unsent_files(str(self.folder), self.run_log, self.counted)
+        publish_new_rows(source, self.topic, self.run_log)
+        return values_of(source, "transaction")
+
+    def sent(self):
+        return rows_of(decodable_orders(self.topic.read()), "transaction", "msg_offset")
+
+
+def test_files_of_the_same_name_in_different_folders_are_different_sources(spark, tmp_path):
+    exports = Exports(spark, tmp_path)
+    exports.write("day=1/orders.csv", csv_body(csv_line("A1"), csv_line("A2")))
+    exports.publish()
+    exports.write("day=2/orders.csv", "country,transaction\nUS,B1\nUS,B2\nUS,B3\n")
+
+    assert exports.publish() == ["B1", "B2", "B3"]
+    assert exports.sent() == [("A1", 0), ("A2", 1), ("B1", 0), ("B2", 1), ("B3", 2)]
+
+
+def test_a_fully_sent_file_is_read_again_only_if_it_grows_or_is_rewound(spark, tmp_path):
+    exports = Exports(spark, tmp_path)
+    exports.write("orders.csv", csv_body(csv_line("T0")))
+    assert (exports.publish(), exports.publish()) == (["T0"], [])
+
+    exports.write("orders.csv", csv_line("T1") + "\n")
+    exports.publish()
+    exports.run_log.set_cursor("orders.csv", 1)
+    exports.publish()
+    assert exports.sent() == [("T0", 0), ("T1", 1), ("T1", 1)]
+
+
+def test_run_ids_stay_unique_over_sources_runs_and_cursor_settings(spark, root, awkward_dir):
+    source, history = (read_table(spark, awkward_dir, t) for t in ("order_source", "extract_runs"))
+    topic, run_log = FolderTopic(spark, f"{root}/topic"), RunLog(spark, f"{root}/runs", history)
+    for _ in range(2):
+        publish_new_rows(source, topic, run_log, 2)
+    cursors = dict(rows_of(run_log.cursors()))
+    run_log.set_cursor(min(cursors), 1)
+
+    ids = values_of(run_log.runs(), "run_id")
+    assert len(set(ids)) == len(ids) > history.count() + 3
+    assert dict(rows_of(run_log.cursors())) == cursors | {min(cursors): 1}
+
+
+def test_a_backfill_sends_the_lost_rows_once_and_moves_no_cursor(spark, root):
+    topic, run_log = FolderTopic(spark, f"{root}/topic"), RunLog(spark, f"{root}/runs")
+    topic.publish(messages_frame(spark, [payload("T0"), payload("T1", price=""), b"{"]))
+    run_log.set_cursor(1, 3)
+    resent = [resend_lost_rows(source_frame(spark, 5), topic, run_log) for _ in range(2)]
+
+    assert [values_of(messages, "msg_offset") for messages in resent] == [[1, 2], []]
+    assert rows_of(run_log.cursors()) == [(1, 3)]
+
+
 def test_each_producer_run_continues_where_the_last_stopped(spark, root):
     topic, source = FolderTopic(spark, f"{root}/topic"), source_frame(spark, 20)
     runs = [publish_new_rows(source, topic, RunLog(spark, f"{root}/runs"), 8) for _ in range(4)]
@@ -96,13 +183,22 @@ def test_a_day_with_a_bad_record_loads_nothing_until_it_is_repaired(spark, root)
         rows = zip(["a", "b", "c"], [NOON, NEXT_DAY, NEXT_DAY], bodies)
         return frame(spark, rows, TABLE_SCHEMAS["landed_files"])
 
-    table = Table(spark, root)
+    table = DailyRawTable(spark, root)
     failures = load_days(files(csv_line("T3", quantity="2.5")), table)
     assert rows_of(failures) == [(NEXT_DAY.date(), 1, "c", "quantity")]
-    assert values_of(table.read(), "transaction") == ["T1"]
+    assert values_of(table.orders(), "transaction") == ["T1"]
 
     assert rows_of(load_days(files(csv_line("T3")), table)) == []
-    assert values_of(table.read(), "transaction") == ["T1", "T2", "T3"]
+    assert values_of(table.orders(), "transaction") == ["T1", "T2", "T3"]
+
+
+def test_a_late_file_of_a_loaded_day_is_loaded_once(spark, root):
+    table, early = DailyRawTable(spark, root), csv_body(csv_line("T1"))
+    load_days(files_frame(spark, early=early), table)
+    for _ in range(2):
+        load_days(files_frame(spark, early=early, late=csv_body(csv_line("T2"))), table)
+
+    assert values_of(table.orders(), "transaction") == ["T1", "T2"]
 
 
 def test_files_in_a_folder_are_loaded_and_rejects_keep_their_text(spark, tmp_path):
@@ -110,7 +206,7 @@ def test_files_in_a_folder_are_loaded_and_rejects_keep_their_text(spark, tmp_pat
     (tmp_path / "in/nested").mkdir(parents=True)
     (tmp_path / "in/nested/batch.csv").write_text(csv_body(csv_line("T1"), bad, "T3,short"))
     raw = FileRawTable(spark, f"{tmp_path}/raw")
-    load_files(read_whole_files(spark, [f"{tmp_path}/in"]), raw)
+    load_prefix(f"{tmp_path}/in", raw)
 
     assert values_of(raw.orders(), "transaction") == ["T1"]
     assert rows_of(raw.quarantine(), "reject_reason", "record") == [
@@ -119,6 +215,20 @@ def test_files_in_a_folder_are_loaded_and_rejects_keep_their_text(spark, tmp_pat
     ]
 
 
+def test_a_prefix_load_takes_each_path_once_however_it_is_spelled(spark, tmp_path):
+    prefix, raw = tmp_path / "in [1]", FileRawTable(spark, f"{tmp_path}/raw")
+    arrivals = [["a/batch.csv", "day=1/a+b %20{c}*.csv"], ["b/batch.csv", "no extension"], []]
+    for keys in arrivals:
+        for key in keys:
+            (prefix / key).parent.mkdir(parents=True, exist_ok=True)
+            (prefix / key).write_text(csv_body(csv_line()))
+        with stopping_at(CommitLog, "publish"):
+            load_prefix(str(prefix), raw)
+        assert values_of(load_prefix(str(prefix), raw), "file_key") == keys
+
+    assert raw.orders().count() == 4
+
+
 def test_no_file_is_loaded_twice_even_after_a_stop(spark, root):
     raw = FileRawTable(spark, root)
     first = {"a": csv_body(csv_line("T1")), "empty": ""}

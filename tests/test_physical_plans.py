@@ -1,8 +1,10 @@
 """The plan properties that decide how the core queries behave on large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake.ingest import queries as ingest
 from orderlake.plans import queries as plans
@@ -73,3 +75,31 @@ def test_clustered_customers_are_joined_straight_from_their_buckets(
 
     assert plan.count("Bucketed: true") == 2
     assert "Exchange" not in bucketed_join
+
+
+def scans_of(table, query, *arguments):
+    """Each scan of a table in the plans of a query's Parquet writes and of its result."""
+    with patch.object(
+        DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+    ) as write:
+        frames = [query(*arguments), *(call.args[0]._df for call in write.call_args_list)]
+    plans = (frame._jdf.queryExecution().sparkPlan().toString() for frame in frames)
+    return [scan for plan in plans for scan in re.findall(rf"FileScan .*/{table}.parquet.*", plan)]
+
+
+@pytest.mark.parametrize(
+    "query", [ingest.csv_source_scan, ingest.load_raw_table, ingest.load_new_files]
+)
+def test_landed_bodies_are_read_once(spark, awkward_dir, query):
+    scans = scans_of("landed_files", query, spark, awkward_dir)
+    (bodies,) = [scan for scan in scans if "body:string" in scan]
+
+    assert query is ingest.csv_source_scan or "GreaterThanOrEqual(landed_at" in bodies
+
+
+def test_every_scan_of_the_source_is_told_the_cursors(spark, awkward_dir):
+    scans = scans_of("order_source", ingest.incremental_extract, spark, awkward_dir)
+    (delivery,) = [scan for scan in scans if "price:string" in scan]
+
+    assert all("GreaterThanOrEqual(row_no" in scan for scan in scans)
+    assert "LessThanOrEqual(row_no" in delivery
