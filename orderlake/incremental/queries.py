@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import start_of
 from orderlake.incremental.dimensions import CurrentDimension, dated_versions
-from orderlake.incremental.facts import FactTable
+from orderlake.incremental.facts import FactTable, merge_into_database
 from orderlake.incremental.silver_table import SilverTable
 from orderlake.incremental.totals import OrderTotals, revenue_changes
-from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
+from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, order_facts
 from orderlake.plans.inputs import load_silver, publish_table
 from orderlake.plans.silver import build_silver, with_version_number
 from orderlake.sources.dataset import STAGED_UNTIL, YEAR_END, read_table
 from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.sql_database import SqlDatabase
 from orderlake.workspace import scratch_dir
 
 MIDWEEK = date(2026, 1, 4)
@@ -51,6 +52,26 @@ def incremental_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.change_set("staged")
 
 
+def warehouse_fact_merge(
+    spark: SparkSession,
+    data_dir: str,
+    database: SqlDatabase | None = None,
+    table: str = "fct_order",
+) -> DataFrame:
+    """Merge the staged loads into the facts in a SQL database; return that table as read back.
+
+    The default is the database that the session names, or else one inside a local session. If it
+    lacks the table, the year-end facts are exported first.
+    """
+    database = database or SqlDatabase.named_or_in_process(spark)
+    silver = _year_end_silver(spark, data_dir)
+    if not database.has_table(table):
+        database.replace_rows(order_facts(silver.read()), table)
+    silver.merge(_staged(spark, data_dir), "staged", STAGED_UNTIL)
+    merge_into_database(order_facts(silver.read()), database, table)
+    return database.read(table)
+
+
 def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored daily revenue for the staged loads; return it with each day's change."""
     silver = _year_end_silver(spark, data_dir)

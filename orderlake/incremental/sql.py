@@ -37,6 +37,8 @@ SELECT n.*, if(o.order_date IS NULL, 'insert', 'update') AS change_type,
 FROM (SELECT * FROM new_facts EXCEPT SELECT * FROM facts) n
 LEFT JOIN facts o ON n.transaction IS NOT DISTINCT FROM o.transaction"""
 
+WAREHOUSE_FACT_MERGE_SQL = f"{_WITH_REBUILT} SELECT * FROM new_facts"
+
 INCREMENTAL_DAILY_REVENUE_SQL = f"""{_WITH_REBUILT}
 SELECT order_date, n.revenue,
     CAST(coalesce(n.revenue, 0) - coalesce(o.revenue, 0) AS DECIMAL(31,2)) AS revenue_change

@@ -2,23 +2,31 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
-from orderlake.workspace import is_local
+from orderlake.workspace import is_local, materialize
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.orderlake.warehouse."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
 
-# Exported rows carry a hash from 0 up to _SLICE_RANGE, so that imports split evenly on any data.
-_SLICE = "transfer_slice"
-_SLICE_RANGE = 1024
+# The width of the text columns in a table that is created here.
+_TEXT = "VARCHAR(1000)"
+
+_MERGE_KEY = "merge_key"
+
+
+class MergeRefused(ValueError):
+    """A merge was rolled back because the table would have failed a check."""
 
 
 @dataclass(frozen=True)
@@ -55,52 +63,144 @@ class SqlDatabase:
         )
         return cls(spark, f"jdbc:derby:memory:orders_{uuid.uuid4().hex};create=true")
 
+    @classmethod
+    def named_or_in_process(cls, spark: SparkSession) -> "SqlDatabase":
+        """The database that the session names, or else one inside a local session."""
+        is_named = spark.conf.get(URL_SETTING, None)
+        return cls.from_session(spark) if is_named else cls.in_process(spark)
+
+    def has_table(self, table: str) -> bool:
+        """Whether the database lets this connection read such a table."""
+        with self._transaction() as statement, suppress(Py4JJavaError):
+            return _count(statement, f"{table} WHERE 1 = 0") == 0
+        return False
+
     def replace_rows(self, rows: DataFrame, table: str, attempts: int = 3) -> None:
         """Create ``table`` if it is absent and make ``rows`` its contents.
 
-        Tasks fill a staging table in parallel, and one transaction moves its rows over, so readers
-        see the old rows or the new. A task that is run again after its executor was lost may have
-        inserted twice; the staging table is therefore counted, and filled anew if it is off.
+        An existing table keeps its definition, and its columns are matched by name in any case and
+        order. Tasks fill a staging table in parallel, and one transaction moves its rows over, so
+        readers see the old rows or the new.
+        """
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        self._create(rows, table, texts)
+        names = self._quoted_columns(table, rows.columns)
+        with self._staged(rows, table, attempts) as staging:
+            self._execute(f"DELETE FROM {table}", self._insert_sql(table, names, staging))
+
+    def merge_rows(
+        self,
+        rows: DataFrame,
+        table: str,
+        key: str,
+        not_negative: Sequence[str] = (),
+        attempts: int = 3,
+    ) -> int:
+        """Insert or replace, by a text ``key``, the rows that ``table`` lacks; return how many.
+
+        Only those rows are sent. Keys match exactly, and null matches null. One transaction applies
+        them and checks in the database that no key repeats and no ``not_negative`` column is below
+        zero. Otherwise it is rolled back and ``MergeRefused`` is raised.
+        """
+        names = self._quoted_columns(table, rows.columns)
+        changed = materialize(rows.subtract(self.read(table).select(rows.columns)))
+        # The dots keep SQL from ignoring trailing blanks, and tell null from every text.
+        exact = F.coalesce(F.concat(F.lit("."), key, F.lit(".")), F.lit("null"))
+        exact_sql = f"COALESCE('.' || CAST({names[key]} AS {_TEXT}) || '.', 'null')"
+        faults = {
+            f"repeated {key}": (
+                f"(SELECT k FROM (SELECT {exact_sql} AS k FROM {table}) keyed"
+                " GROUP BY k HAVING COUNT(*) > 1) repeated"
+            ),
+            **{f"negative {name}": f"{table} WHERE {names[name]} < 0" for name in not_negative},
+        }
+        with self._staged(changed.withColumn(_MERGE_KEY, exact), table, attempts) as staging:
+            staged_key = self._quoted_columns(staging, [_MERGE_KEY])[_MERGE_KEY]
+            self._execute(f"ALTER TABLE {staging} ADD UNIQUE ({staged_key})")
+            insert = self._insert_sql(table, names, staging)
+            with self._transaction() as statement:
+                statement.execute(
+                    f"DELETE FROM {table} WHERE {exact_sql} IN (SELECT {staged_key} FROM {staging})"
+                )
+                merged = statement.executeUpdate(insert)
+                for fault, found in faults.items():
+                    if count := _count(statement, found):
+                        raise MergeRefused(f"{table} would hold {count} cases of {fault}")
+        return merged
+
+    def read(self, table: str, slice_by: str | None = None) -> DataFrame:
+        """The rows of a table, with column names in lower case.
+
+        They are read over ``max_connections`` connections, by ranges of the date or integer column
+        ``slice_by``. The default is the first date column, or else the first integer column.
         """
-        sliced = rows.withColumn(_SLICE, F.pmod(F.hash(*rows.columns), F.lit(_SLICE_RANGE)))
-        self._write(sliced.limit(0), table, "ignore")
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        expected = rows.count()
-        self._write(sliced.limit(0), staging, "error")
+        properties = {"fetchsize": "10000", **self.properties}
+        rows = self.spark.read.jdbc(self.url, table, properties=properties)
+        ranged = [
+            column.name
+            for kind in (DateType, IntegralType)
+            for column in rows.schema
+            if isinstance(column.dataType, kind)
+        ]
+        if slice_by := slice_by or next(iter(ranged), None):
+            column = self._quoted_columns(table, [slice_by])[slice_by]
+            with self._transaction() as statement:
+                ends = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+                ends.next()
+                bounds = {"lowerBound": ends.getString(1), "upperBound": ends.getString(2)}
+            if bounds["lowerBound"] is not None:
+                slices = {"partitionColumn": column, "numPartitions": str(self.max_connections)}
+                rows = self.spark.read.jdbc(self.url, table, properties=properties | bounds | slices)
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str, attempts: int) -> Iterator[str]:
+        """Yield a new table that holds exactly ``rows``, and drop it afterwards.
+
+        A task that is run again after its executor was lost may have inserted twice. The table is
+        therefore counted, and filled anew if it is off.
+        """
+        staging, expected = f"{table}_{uuid.uuid4().hex[:8]}", rows.count()
+        self._create(rows, staging, [_MERGE_KEY] if _MERGE_KEY in rows.columns else [])
         try:
             for _ in range(attempts):
-                self._write(sliced.repartition(self.max_connections, _SLICE), staging, "append")
-                if self._count(staging) == expected:
-                    self._execute(
-                        f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}"
-                    )
-                    return
-                log.warning("%s does not hold the %d exported rows; retrying", staging, expected)
-                self._execute(f"DELETE FROM {staging}")
-            raise RuntimeError(f"Could not export exactly {expected} rows to {table}")
+                self._append(rows.repartition(self.max_connections), staging)
+                with self._transaction() as statement:
+                    if _count(statement, staging) == expected:
+                        break
+                    log.warning("%s does not hold the %d exported rows", staging, expected)
+                    statement.execute(f"DELETE FROM {staging}")
+            else:
+                raise RuntimeError(f"Could not export exactly {expected} rows to {table}")
+            yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table written by ``replace_rows``, over ``max_connections`` connections."""
-        return self.spark.read.jdbc(
-            self.url,
-            table,
-            column=_SLICE,
-            lowerBound=0,
-            upperBound=_SLICE_RANGE,
-            numPartitions=self.max_connections,
-            properties={"fetchsize": "10000", **self.properties},
-        ).drop(_SLICE)
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.properties})
-
-    def _count(self, table: str) -> int:
+    def _create(self, like: DataFrame, table: str, comparable: Sequence[str]) -> None:
+        """Spark's default type for text is one that some databases cannot compare."""
+        writer = like.limit(0).write
+        if comparable:
+            types = ", ".join(f"`{name}` {_TEXT}" for name in comparable)
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(self.url, table, "ignore", dict(self.properties))
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        rows.write.jdbc(self.url, table, "append", {"batchsize": "10000", **self.properties})
+
+    def _quoted_columns(self, table: str, names: Sequence[str]) -> dict[str, str]:
+        """How SQL must spell each of the named columns of ``table``."""
         with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+            quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+            columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            found = [columns.getColumnName(place + 1) for place in range(columns.getColumnCount())]
+        spelled = {name.lower(): f"{quote}{name}{quote}" for name in found}
+        if missing := [name for name in names if name.lower() not in spelled]:
+            raise ValueError(f"{table} has no column {', '.join(missing)}")
+        return {name: spelled[name.lower()] for name in names}
+
+    def _insert_sql(self, table: str, names: dict[str, str], staging: str) -> str:
+        staged = ", ".join(self._quoted_columns(staging, list(names)).values())
+        return f"INSERT INTO {table} ({', '.join(names.values())}) SELECT {staged} FROM {staging}"
 
     def _execute(self, *commands: str) -> None:
         with self._transaction() as statement:
@@ -108,7 +208,7 @@ class SqlDatabase:
                 statement.execute(command)
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
@@ -123,3 +223,9 @@ class SqlDatabase:
             raise
         finally:
             connection.close()
+
+
+def _count(statement: JavaObject, rows_sql: str) -> int:
+    result = statement.executeQuery(f"SELECT COUNT(*) FROM {rows_sql}")
+    result.next()
+    return result.getLong(1)
