@@ -1,134 +1,204 @@
-"""The landing area: batches of order messages as CSV files, beside their dead letters."""
+"""The landing area: order messages as CSV files under dated names, with a log of every message.
+
+    <path>/orders/p003/year_2025_month_12_day_01_batch_20251201_120000_0042.csv
+
+A batch's files are written out of sight, committed together with its log and only then given their
+names. Whoever opens the landing next finishes the naming if a stop interrupted it. So the ``orders``
+folder never holds a row twice, and other systems can read it as it is.
+"""
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.batch_keys import batch_key
 from orderlake.functions.json_messages import decode_orders, is_decoded
-from orderlake.schema import ORDER_FIELDS
+from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, ORDER_TEXT_DDL, POSITION_FIELDS
 from orderlake.sources.commits import APPEND, Commit, CommitLog
-from orderlake.sources.csv_files import CSV_OPTIONS, WHOLE_FILE_DDL, read_whole_files
+from orderlake.sources.csv_files import CSV_OPTIONS, path_below, read_whole_files
 from orderlake.sources.tables import no_rows
 from orderlake.workspace import run_together
 
 log = logging.getLogger(__name__)
 
-POSITION_COLUMNS = {"partition_id": "bigint", "msg_offset": "bigint"}
+ROWS_PER_FILE = 100_000
 
-_DEAD_LETTER_COLUMNS = {
-    **POSITION_COLUMNS,
-    "sent_at": "timestamp_ntz",
-    "decode_state": "string",
-    "payload": "binary",
-}
+_LOG_DDL = (
+    "partition_id bigint, msg_offset bigint, sent_at timestamp_ntz, decode_state string, "
+    "payload binary, file_key string, line int, route string, flush_reason string"
+)
 _RECEIPT_DDL = (
-    "batch string, row_count bigint, dead_letters bigint, files bigint, size_bytes bigint"
+    "batch bigint, row_count bigint, dead_letters bigint, files bigint, size_bytes bigint"
 )
 
 
+@dataclass(frozen=True)
+class LandedTotals:
+    """What some batches held together."""
+
+    batches: int
+    row_count: int
+    dead_letters: int
+    files: int
+    size_bytes: int
+
+
 class Landing(CommitLog):
-    """Each batch is one commit, holding its CSV files, its dead letters and a receipt.
-
-    The files have the eleven order fields, then any ``extra_columns`` (name to SQL type) taken
-    from the messages.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        extra_columns: Mapping[str, str] | None = None,
-        max_rows_per_file: int = 100_000,
-    ):
+    """Each batch is one commit. A file holds up to ``max_rows_per_file`` rows of one partition."""
+
+    def __init__(self, spark: SparkSession, path: str, max_rows_per_file: int = ROWS_PER_FILE):
         super().__init__(spark, path)
-        self.columns = {**dict.fromkeys(ORDER_FIELDS, "string"), **(extra_columns or {})}
         self.max_rows_per_file = max_rows_per_file
+        self._named_until = 0
 
-    def land(self, messages: DataFrame, label: str) -> None:
-        """Store a batch whole or not at all. An empty or already landed batch is skipped."""
+    def land(
+        self, messages: DataFrame, label: str, route: str = "direct", flush_reason: str = "size"
+    ) -> None:
+        """Store a batch whole or not at all. An empty or already landed batch is skipped.
+
+        The batch is held in Spark's cache meanwhile, so the topic's ceiling should bound it.
+        ``route`` and ``flush_reason`` are recorded with each message.
+        """
+        self._name_files()
         if self.find(label):
             return
-        decoded = decode_orders(messages)
-        decoded = decoded.withColumn("payload", F.when(~is_decoded(), F.col("payload"))).persist()
+        placed = self._placed_in_files(messages).persist()
         try:
-            rows, dead = decoded.agg(F.count_if(is_decoded()), F.count_if(~is_decoded())).first()
-            if rows or dead:
-                with self.transaction(APPEND, label) as folder:
-                    run_together(
-                        self.spark,
-                        lambda: self._write_orders(decoded, rows, f"{folder}/orders"),
-                        lambda: self._write_dead_letters(decoded, dead, f"{folder}/dead_letters"),
-                    )
-                    self._write_receipt(folder, batch=label, row_count=rows, dead_letters=dead)
-                log.info("Landed %s: %d rows, %d dead letters", label, rows, dead)
+            self._store(placed, label, {"route": F.lit(route), "flush_reason": F.lit(flush_reason)})
         finally:
-            decoded.unpersist()
+            placed.unpersist()
+        self._name_files()
 
     def orders(self) -> DataFrame:
         """The landed rows as text, empty values as null, each with its ``landed_file``."""
-        folders = _parts(self.commits(), "orders")
-        if not folders:
-            return no_rows(self.spark, f"{_ddl(self.columns)}, landed_file string")
-        rows = self.spark.read.csv(folders, _ddl(self.columns), **CSV_OPTIONS)
-        return rows.withColumn("landed_file", F.col("_metadata.file_path"))
+        self._name_files()
+        if not self.files.exists(f"{self.path}/orders"):
+            return no_rows(self.spark, f"{ORDER_TEXT_DDL}, landed_file string")
+        rows = self.spark.read.csv(
+            f"{self.path}/orders", ORDER_TEXT_DDL, recursiveFileLookup=True, **CSV_OPTIONS
+        )
+        return rows.withColumn("landed_file", path_below(self.spark, self.path))
+
+    def message_log(self) -> DataFrame:
+        """Every message's position, state and route, with its file and line if it was decoded."""
+        return self._read("log", "parquet", _LOG_DDL)
+
+    def traced_orders(self) -> DataFrame:
+        """``orders``, each with its message's position, ``route`` and ``flush_reason``."""
+        rows = self.orders().withColumn("serial", F.monotonically_increasing_id())
+        line = F.row_number().over(Window.partitionBy("landed_file").orderBy("serial"))
+        origins = self.message_log().selectExpr(
+            "file_key AS landed_file", "line", *POSITION_FIELDS, "route", "flush_reason"
+        )
+        traced = rows.withColumn("line", line).join(origins, ["landed_file", "line"])
+        return traced.drop("serial", "line")
 
     def dead_letters(self) -> DataFrame:
         """The undecodable messages, with position, reason and original bytes."""
-        folders = _parts(self.commits(), "dead_letters")
-        return self._read(folders, "parquet", _ddl(_DEAD_LETTER_COLUMNS))
-
-    def receipts(self, after: int = 0) -> DataFrame:
-        """Rows, dead letters, files and bytes of each batch landed ``after`` a commit number."""
-        return self._read(_parts(self.commits_after(after), "receipt.json"), "json", _RECEIPT_DDL)
+        dead = self.message_log().where(~is_decoded())
+        return dead.select(*POSITION_FIELDS, "sent_at", "decode_state", "payload")
+
+    def receipts(self) -> DataFrame:
+        """Rows, dead letters, files and bytes of each batch. Batches are numbered from 1."""
+        return self._read("receipt.json", "json", _RECEIPT_DDL)
+
+    def totals(self, after: int = 0) -> LandedTotals:
+        """The sums of the receipts of the batches ``after`` a number."""
+        receipts = [self._receipt(commit) for commit in self.commits_after(after)]
+        return LandedTotals(
+            *(sum(receipt[field.name] for receipt in receipts) for field in fields(LandedTotals))
+        )
 
-    def partition_counts(self) -> DataFrame:
-        """Rows and dead letters per partition, if the files hold ``POSITION_COLUMNS``."""
+    def whole_files(self, commits: Sequence[Commit]) -> DataFrame:
+        """The CSV files of some batches, one per row, as the loader takes them."""
+        self._name_files()
+        keys = [key for commit in commits for key in self._receipt(commit)["staged"]]
+        return read_whole_files(self.spark, self.path, keys)
+
+    def _placed_in_files(self, messages: DataFrame) -> DataFrame:
+        """Give each decoded message a ``file`` and a ``line``.
+
+        Files are cut at fixed offsets, so a busy partition is shared by many tasks. Only offsets
+        that were published twice can overfill such a stretch, which then takes a further file.
+        """
+        limit = self.max_rows_per_file
+        in_stretch = Window.partitionBy("partition_id", "stretch").orderBy("msg_offset")
+        file = F.concat_ws("-", "partition_id", "stretch", F.expr(f"place DIV {limit:d}"))
         return (
-            self.orders()
-            .selectExpr("partition_id", "true AS landed")
-            .union(self.dead_letters().selectExpr("partition_id", "false"))
-            .groupBy("partition_id")
-            .agg(
-                F.count_if("landed").alias("landed_rows"),
-                F.count_if(~F.col("landed")).alias("dead_letters"),
+            decode_orders(messages)
+            .withColumn("payload", F.when(~is_decoded(), F.col("payload")))
+            .withColumn("stretch", F.expr(f"msg_offset DIV {limit:d}"))
+            .withColumn(
+                "place",
+                F.count_if(is_decoded()).over(in_stretch.rowsBetween(Window.unboundedPreceding, -1)),
             )
+            .withColumn("file", F.when(is_decoded(), file))
+            .withColumn("line", F.when(is_decoded(), (F.col("place") % limit + 1).cast("int")))
         )
 
-    def whole_files(self, commits: Sequence[Commit]) -> DataFrame:
-        """The CSV files of some batches, one per row, as the loader takes them."""
-        if not commits:
-            return no_rows(self.spark, WHOLE_FILE_DDL)
-        return read_whole_files(self.spark, _parts(commits, "orders"))
+    def _store(self, placed: DataFrame, label: str, recorded: dict) -> None:
+        """The batch's ceiling bounds its list of files, which is collected and broadcast."""
+        files_before = self._receipt(self.latest_commit())["files_so_far"] if self.exists() else 0
+        number = F.row_number().over(Window.orderBy(F.asc_nulls_last("file"))) + files_before
+        files = (
+            placed.groupBy("partition_id", "file")
+            .agg(F.count("*").alias("messages"), F.max("sent_at").alias("last_sent_at"))
+            .withColumn("number", number - 1)
+            .withColumn("file_key", batch_key("partition_id", "number", "last_sent_at"))
+            .select("file", "file_key", "messages")
+            .toArrow()
+        )
+        if not files.num_rows:
+            return
+        keys = F.broadcast(self.spark.createDataFrame(files))
+        entries = placed.join(keys, "file", "left").withColumns(recorded)
+        entries = entries.select(*MESSAGE_SCHEMA.names, "decode_state", "file_key", "line", *recorded)
+        rows = placed.where(is_decoded()).sortWithinPartitions("file", "line")
+        writer = rows.select("file", *ORDER_FIELDS).write.partitionBy("file").options(**CSV_OPTIONS)
+        with self.transaction(APPEND, label) as folder:
+            run_together(
+                self.spark,
+                lambda: writer.csv(f"{folder}/staged"),
+                lambda: entries.write.parquet(f"{folder}/log"),
+            )
+            totals = self._write_receipt(folder, files.to_pylist(), files_before)
+        log.info("Landed %s: %s", label, totals)
+
+    def _write_receipt(self, folder: str, files: list[dict], files_before: int) -> LandedTotals:
+        staged = {file["file_key"]: f"staged/file={file['file']}" for file in files if file["file"]}
+        totals = LandedTotals(
+            batches=1,
+            row_count=sum(file["messages"] for file in files if file["file"]),
+            dead_letters=sum(file["messages"] for file in files if not file["file"]),
+            files=len(staged),
+            size_bytes=self.files.size(f"{folder}/staged"),
+        )
+        progress = {"batch": self.last_number() + 1, "files_so_far": files_before + len(staged)}
+        receipt = {**asdict(totals), **progress, "staged": staged}
+        self.files.create_text(f"{folder}/receipt.json", json.dumps(receipt))
+        return totals
 
-    def _read(self, paths: list[str], file_format: str, schema: str) -> DataFrame:
+    def _name_files(self) -> None:
+        """Move the latest batch's files to their keys. All earlier batches already have theirs."""
+        if self.last_number() == self._named_until:
+            return
+        commit = self.latest_commit()
+        for key, staged in self._receipt(commit)["staged"].items():
+            for name in self.files.names(f"{commit.folder}/{staged}", "*.csv"):
+                file = f"{commit.folder}/{staged}/{name}"
+                if not self.files.move(file, f"{self.path}/{key}") and self.files.exists(file):
+                    raise OSError(f"Could not move {file} to {key}")
+        self._named_until = commit.number
+
+    def _receipt(self, commit: Commit) -> dict:
+        return json.loads(self.files.read_text(f"{commit.folder}/receipt.json"))
+
+    def _read(self, part: str, file_format: str, schema: str) -> DataFrame:
+        paths = [f"{commit.folder}/{part}" for commit in self.commits()]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.load(paths, file_format, schema)
-
-    def _write_orders(self, decoded: DataFrame, count: int, folder: str) -> None:
-        if count:
-            writer = decoded.where(is_decoded()).select(*self.columns).write
-            writer.options(maxRecordsPerFile=self.max_rows_per_file, **CSV_OPTIONS).csv(folder)
-        self.files.make_folder(folder)
-
-    def _write_dead_letters(self, decoded: DataFrame, count: int, folder: str) -> None:
-        if count:
-            dead = decoded.where(~is_decoded()).select(*_DEAD_LETTER_COLUMNS)
-            dead.hint("rebalance").write.parquet(folder)
-        self.files.make_folder(folder)
-
-    def _write_receipt(self, folder: str, **counts: object) -> None:
-        sizes = self.files.file_sizes(f"{folder}/orders", "*.csv")
-        receipt = {**counts, "files": len(sizes), "size_bytes": sum(sizes)}
-        self.files.create_text(f"{folder}/receipt.json", json.dumps(receipt))
-
-
-def _parts(commits: Sequence[Commit], name: str) -> list[str]:
-    return [f"{commit.folder}/{name}" for commit in commits]
-
-
-def _ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())

@@ -12,6 +12,10 @@ from orderlake.operators.evaluation import spread
 from orderlake.schema import MESSAGE_SCHEMA
 from orderlake.sources.filesystem import FileSystem
 
+# The default ceilings of one batch. They bound what a failure redoes, and drop nothing.
+MAX_BATCH_BYTES = 1 << 30
+MAX_BATCH_MESSAGES = 10_000_000
+
 
 class Topic(Protocol):
     """An append-only log of keyless messages with at-least-once delivery."""
@@ -30,12 +34,13 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files, for backfills and for sites without a broker.
 
-    Messages keep the partition and offset that their publisher gave them.
+    Messages keep the partition and offset that their publisher gave them. A batch takes whole
+    files up to ``max_bytes_per_batch``, and at least one.
     """
 
     spark: SparkSession
     path: str
-    max_files_per_batch: int | None = None
+    max_bytes_per_batch: int = MAX_BATCH_BYTES
     max_rows_per_file: int = 1_000_000
 
     def publish(self, messages: DataFrame) -> None:
@@ -44,8 +49,7 @@ class FolderTopic:
 
     def subscribe(self) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         if not self._existing().is_file(self.path):
             return reader.parquet(self.path)
         # A file stream takes a single file only as a pattern.
@@ -74,17 +78,15 @@ class KafkaTopic:
     spark: SparkSession
     name: str
     options: Mapping[str, str] = field(repr=False)
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int = MAX_BATCH_MESSAGES
 
     def publish(self, messages: DataFrame) -> None:
         values = messages.select(F.col("payload").alias("value"))
         values.write.save(format="kafka", topic=self.name, **self.options)
 
     def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream
-        if self.max_messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
-        return from_kafka_records(reader.load(format="kafka", **self._read_options()))
+        options = {"maxOffsetsPerTrigger": self.max_messages_per_batch, **self._read_options()}
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self._read_options()))

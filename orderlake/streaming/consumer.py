@@ -1,36 +1,50 @@
-"""The consumer job: land the order topic as CSV batches, with resuming and retries."""
+"""The consumer job: land the order topic as CSV files, through failures and restarts."""
 
 import logging
+import threading
 import time
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.json_messages import is_decoded
 from orderlake.operators.joins import lookup_join
 from orderlake.quality.delivery_audits import committed_offsets
-from orderlake.sources.landing import POSITION_COLUMNS, Landing
+from orderlake.sources.landing import ROWS_PER_FILE, LandedTotals, Landing
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import Topic
 from orderlake.streaming import runner
 
 log = logging.getLogger(__name__)
 
-_START = "start"
+# What storage or a Spark job can raise. Anything else, such as a second writer, stops the consumer.
+_WRITE_FAILURES = (OSError, Py4JJavaError, PySparkException)
 
 
-def land_topic(
-    topic: Topic, landing: Landing, checkpoint: str, every: str | None = None
-) -> DataFrame:
-    """Land the messages that ``checkpoint`` has not seen, and stop when the topic is drained.
+@dataclass(frozen=True)
+class ConsumerPolicy:
+    """When the consumer flushes, gives up on a batch and stops.
 
-    With ``every`` the job keeps running at that interval. Returns one row with this run's totals.
+    A file holds at most ``batch_rows`` messages. The consumer flushes once that many wait, or
+    ``flush_rows`` if that is given, and otherwise ``flush_seconds`` after the last flush. It stops
+    when no message has come for ``idle_seconds``. With 0 it lands what the topic holds, without
+    waiting for anything, and stops.
     """
-    landed_before = landing.last_number()
-    runner.run(topic.subscribe(), checkpoint, landing.land, every=every)
-    receipts = landing.receipts(after=landed_before).drop("batch")
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in receipts.columns)
-    return receipts.agg(F.count("*").alias("batches"), *sums)
+
+    batch_rows: int = ROWS_PER_FILE
+    flush_rows: int | None = None
+    flush_seconds: float = 30
+    idle_seconds: float = 30
+    attempts: int = 3
+    backoff_seconds: float = 0.1
+    poll_seconds: float = 0.5
+
+
+DRAIN = ConsumerPolicy(idle_seconds=0)
 
 
 def start_positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
@@ -44,87 +58,125 @@ def start_positions(messages: DataFrame, commits: DataFrame, group: str) -> Data
     )
 
 
-class GroupConsumer:
-    """Takes over landing from a consumer group, and keeps its positions under one root folder.
+class Consumer:
+    """The landing area and the consumer's own state under one root folder.
 
-    Batches are filtered by the start positions rather than by the current ones, because a later
-    batch may hold lower offsets than an earlier one. The stream's checkpoint prevents repeats.
+    The stream moves past a message only once it is landed, parked, or stored to wait for the next
+    flush, so a stop loses nothing. A batch that fails every attempt is parked whole and the stream
+    goes on. If parking fails too, the job stops and reads the batch again on restart.
+
+    The landing records each message's ``route`` ('direct', 'retried' or 'replayed') and its
+    ``flush_reason`` ('size', 'age', 'stop' or 'replay').
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.landing = Landing(spark, f"{root}/landing", POSITION_COLUMNS)
-        self._positions = Table(spark, f"{root}/positions")
-        self._checkpoint = f"{root}/checkpoint"
+    def __init__(self, spark: SparkSession, root: str, policy: ConsumerPolicy = ConsumerPolicy()):
+        self.policy = policy
+        self.landing = Landing(spark, f"{root}/landing", policy.batch_rows)
+        self.parked = Table(spark, f"{root}/consumer/parked")
+        self._buffer = Table(spark, f"{root}/consumer/buffer")
+        self._starts = Table(spark, f"{root}/consumer/starts")
+        self._checkpoint = f"{root}/consumer/checkpoint"
+        # Batches arrive on the stream's thread, and timed flushes on the caller's.
+        self._lock = threading.Lock()
+        self._last_flush = self._last_message = time.monotonic()
 
     def start_from(self, positions: DataFrame) -> None:
-        """Set the ``next_offset`` of each ``partition_id``, unless that was done before."""
-        self._positions.replace(positions, _START)
-
-    def drain(self, topic: Topic) -> None:
-        """Land all pending messages. A partition without a position starts at its earliest."""
-        runner.run(topic.subscribe(), self._checkpoint, self._land_pending)
-
-    def positions(self) -> DataFrame:
-        """Each partition's ``next_offset``, which moves only after its messages are stored."""
-        return self._positions.read()
+        """Take over at each ``partition_id``'s ``next_offset``, unless that was set before.
+
+        A partition without a position starts at its earliest message.
+        """
+        self._starts.replace(positions, "start")
+
+    def run(self, topic: Topic) -> LandedTotals:
+        """Land the messages that earlier runs have not seen, and return this run's totals."""
+        landed_before = self.landing.last_number()
+        self._last_flush = self._last_message = time.monotonic()
+        if self.policy.idle_seconds:
+            every = f"{int(self.policy.poll_seconds * 1000)} milliseconds"
+            self._watch(runner.start(topic.subscribe(), self._checkpoint, self._take, every=every))
+        else:
+            runner.run(topic.subscribe(), self._checkpoint, self._take)
+        self._flush_buffer("stop")
+        return self.landing.totals(landed_before)
+
+    def replay(self) -> LandedTotals:
+        """Land the parked batches that no earlier replay landed, and return their totals."""
+        landed_before = self.landing.last_number()
+        for label in (commit.label for commit in self.parked.commits()):
+            self.landing.land(self.parked.read_commit(label), label, "replayed", "replay")
+        return self.landing.totals(landed_before)
 
     def progress(self) -> DataFrame:
-        """Per partition: where the job started, what it has stored and where it stands."""
-        starts = self._starts().withColumnRenamed("next_offset", "start_offset")
-        counts = ["landed_rows", "dead_letters"]
-        return (
-            self.positions()
-            .join(starts, "partition_id", "left")
-            .join(self.landing.partition_counts(), "partition_id", "left")
-            .fillna(0, counts)
-            .select("partition_id", "start_offset", *counts, "next_offset")
+        """Per partition: where ``start_from`` put it, what has landed and its ``next_offset``."""
+        starts = self._starts.read().withColumnRenamed("next_offset", "start_offset")
+        stored = self.landing.message_log().groupBy("partition_id").agg(
+            F.count_if(is_decoded()).alias("landed_rows"),
+            F.count_if(~is_decoded()).alias("dead_letters"),
+            (F.max("msg_offset") + 1).alias("next_offset"),
         )
-
-    def _starts(self) -> DataFrame:
-        return self._positions.read_commit(_START)
-
-    def _land_pending(self, batch: DataFrame, label: str) -> None:
-        placed = lookup_join(batch, self._starts(), ["partition_id"], ["msg_offset"], "left")
-        pending = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
-        self.landing.land(pending.drop("next_offset"), label)
-        reached = self.positions().union(pending.selectExpr("partition_id", "msg_offset + 1"))
-        self._positions.replace(
-            reached.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset")), label
+        return (
+            starts.join(stored, "partition_id", "full")
+            .fillna(0, ["landed_rows", "dead_letters"])
+            .withColumn("next_offset", F.greatest("start_offset", "next_offset"))
         )
 
-
-@dataclass(frozen=True)
-class RetryingConsumer:
-    """Lands batches through failures of the landing area without ever dropping one.
-
-    A batch that fails ``attempts`` times is parked whole and the stream goes on. If parking fails
-    too, the stream stops and the batch is read again on restart. Rows are offered to the landing
-    with a ``route`` column of 'direct', 'retried' or 'replayed'.
-    """
-
-    landing: Landing
-    parked: Table
-    attempts: int = 3
-    backoff_seconds: float = 0.1
-
-    def drain(self, topic: Topic, checkpoint: str) -> None:
-        """Land or park everything that ``checkpoint`` has not seen."""
-        runner.run(topic.subscribe(), checkpoint, self._land_or_park)
-
-    def replay(self) -> None:
-        """Land the parked batches. Those that an earlier replay landed are skipped."""
-        for commit in self.parked.commits():
-            self._land(self.parked.read_commit(commit.label), commit.label, "replayed")
-
-    def _land_or_park(self, batch: DataFrame, label: str) -> None:
-        for attempt in range(self.attempts):
-            time.sleep(self.backoff_seconds * (2**attempt - 1))
+    def _watch(self, query: StreamingQuery) -> None:
+        """Flush by age until the topic has been polled and found quiet for long enough."""
+        try:
+            while not query.awaitTermination(self.policy.poll_seconds):
+                with self._lock:
+                    if time.monotonic() - self._last_flush >= self.policy.flush_seconds:
+                        self._flush_buffer("age")
+                    is_quiet = time.monotonic() - self._last_message >= self.policy.idle_seconds
+                if is_quiet and query.lastProgress and not query.status["isDataAvailable"]:
+                    return
+        finally:
+            query.stop()
+
+    def _take(self, batch: DataFrame, label: str) -> None:
+        with self._lock:
+            if not (self._is_flushed(label) or self._buffer.find(label)):
+                self._flush_or_hold(self._from_start(batch), label)
+            self._last_message = time.monotonic()
+
+    def _from_start(self, batch: DataFrame) -> DataFrame:
+        """Current positions would not do: a later batch may hold lower offsets than an earlier."""
+        if not self._starts.exists():
+            return batch
+        placed = lookup_join(batch, self._starts.read(), ["partition_id"], ["msg_offset"], "left")
+        return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+
+    def _flush_or_hold(self, batch: DataFrame, label: str) -> None:
+        """Waiting rows are stored again under the new label, so that one flush settles both."""
+        if self._waiting_label():
+            self._buffer.replace(batch.unionByName(self._buffer.read()), label)
+            batch = self._buffer.read()
+        enough = self.policy.flush_rows or self.policy.batch_rows
+        if not self.policy.idle_seconds or batch.count() >= enough:
+            self._flush(batch, label, "size")
+        else:
+            self._buffer.replace(batch, label)
+
+    def _waiting_label(self) -> str | None:
+        label = self._buffer.latest_commit().label if self._buffer.exists() else None
+        return label if label and not self._is_flushed(label) else None
+
+    def _is_flushed(self, label: str) -> bool:
+        return bool(self.landing.find(label) or self.parked.find(label))
+
+    def _flush_buffer(self, reason: str) -> None:
+        if label := self._waiting_label():
+            self._flush(self._buffer.read(), label, reason)
+
+    def _flush(self, messages: DataFrame, label: str, reason: str) -> None:
+        for attempt in range(self.policy.attempts):
+            time.sleep(self.policy.backoff_seconds * (2**attempt - 1))
             try:
-                self._land(batch, label, "retried" if attempt else "direct")
-                return
-            except Exception as error:
+                self.landing.land(messages, label, "retried" if attempt else "direct", reason)
+                break
+            except _WRITE_FAILURES as error:
                 log.warning("Attempt %d to land %s failed: %s", attempt + 1, label, error)
-        self.parked.append(batch, label)
-
-    def _land(self, batch: DataFrame, label: str, route: str) -> None:
-        self.landing.land(batch.withColumn("route", F.lit(route)), label)
+        else:
+            self.parked.append(messages, label)
+            log.error("Parked %s; replay it once the landing area works again", label)
+        self._last_flush = time.monotonic()

@@ -1,24 +1,26 @@
 """The streaming jobs, run on the archived topic of a shop dataset until it is drained."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.incremental.totals import OrderTotals
-from orderlake.plans.inputs import load_silver, publish_table
+from orderlake.plans.inputs import load_silver
 from orderlake.plans.silver import with_version_number
 from orderlake.plans.star import current_members
 from orderlake.schema import ORDER_FIELDS, POSITION_FIELDS
-from orderlake.sources.dataset import YEAR_END, table_path
+from orderlake.sources.dataset import YEAR_END, read_table, table_path
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.landing import POSITION_COLUMNS, Landing
-from orderlake.sources.topic import FolderTopic
-from orderlake.streaming import consumer, monitors, raw_ingest, runner
+from orderlake.sources.landing import Landing
+from orderlake.sources.topic import MAX_BATCH_MESSAGES, FolderTopic
+from orderlake.streaming import monitors, raw_ingest, runner
+from orderlake.streaming.consumer import DRAIN, Consumer, ConsumerPolicy
 from orderlake.streaming.live_tables import CountryKpis, Follower, LiveSilver
 from orderlake.streaming.order_tracking import OrderTracker
 from orderlake.streaming.replay import replay_in_batches
-from orderlake.streaming.timed_flush import FlushPolicy, land_until_idle
 from orderlake.workspace import scratch_dir
 
-REPLAY_BATCHES = 3
+log = logging.getLogger(__name__)
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +35,19 @@ def land_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _land(_topic(spark, data_dir)).orders()
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_metrics(
+    spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES
+) -> DataFrame:
     """Land the topic in batches of bounded size; return each batch's rows, files and bytes."""
-    return _land(_batched_topic(spark, data_dir)).receipts()
+    return _land(_batched_topic(spark, data_dir, max_messages)).receipts()
 
 
 def stream_timed_flush(
-    spark: SparkSession, data_dir: str, policy: FlushPolicy = FlushPolicy()
+    spark: SparkSession, data_dir: str, policy: ConsumerPolicy = ConsumerPolicy(flush_rows=8)
 ) -> DataFrame:
     """Land the topic live until it has been idle; return each row with why it was flushed."""
-    root = scratch_dir(spark, "timed_flush")
-    landing = Landing(spark, f"{root}/landing", {**POSITION_COLUMNS, "flush_reason": "string"})
-    land_until_idle(_batched_topic(spark, data_dir), landing, f"{root}/checkpoint", policy)
-    return landing.orders().select(*POSITION_FIELDS, *ORDER_FIELDS, "flush_reason", "landed_file")
+    landed = _land(_batched_topic(spark, data_dir), policy).traced_orders()
+    return landed.select(*POSITION_FIELDS, *ORDER_FIELDS, "flush_reason", "landed_file")
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the headline measures per country current from the topic; return the final table."""
     orders = load_silver(spark, data_dir, through="country")
-    customers = publish_table(current_members(orders, "customer_id", ["country"]), "customers")
+    customers = KeyedTable(spark, scratch_dir(spark, "customers"), ["customer_id"])
+    customers.replace(current_members(orders, "customer_id", ["country"]))
     kpis = CountryKpis(spark, scratch_dir(spark, "country_kpis"), customers)
     _follow_silver(spark, data_dir, kpis)
     return kpis.read()
@@ -104,23 +107,26 @@ def stream_order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's bursts of traffic, split at the consumer's idle limit."""
-    slots = monitors.traffic_slots(_topic(spark, data_dir).subscribe())
-    return monitors.sessions_of(_final_state(slots, ["window_start", "partition_id"]))
+    root = scratch_dir(spark, "sessions")
+    slots = KeyedTable(spark, f"{root}/slots", ["window_start", "partition_id"])
+    monitors.record_traffic(_topic(spark, data_dir), slots, f"{root}/checkpoint")
+    return monitors.sessions_of(slots.read())
 
 
 def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "order_messages"))
 
 
-def _batched_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return replay_in_batches(_topic(spark, data_dir), REPLAY_BATCHES)
+def _batched_topic(
+    spark: SparkSession, data_dir: str, max_messages: int = MAX_BATCH_MESSAGES
+) -> FolderTopic:
+    return replay_in_batches(read_table(spark, data_dir, "order_messages"), max_messages)
 
 
-def _land(topic: FolderTopic) -> Landing:
-    root = scratch_dir(topic.spark, "consumer")
-    landing = Landing(topic.spark, f"{root}/landing")
-    consumer.land_topic(topic, landing, f"{root}/checkpoint")
-    return landing
+def _land(topic: FolderTopic, policy: ConsumerPolicy = DRAIN) -> Landing:
+    consumer = Consumer(topic.spark, scratch_dir(topic.spark, "consumer"), policy)
+    log.info("The consumer stopped after %s", consumer.run(topic))
+    return consumer.landing
 
 
 def _follow_silver(spark: SparkSession, data_dir: str, *followers: Follower) -> LiveSilver:

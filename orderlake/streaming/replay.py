@@ -1,29 +1,47 @@
 """Replay of archived messages, to backfill a streaming job in batches of bounded size."""
 
-import math
+import time
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.sources.topic import FolderTopic
+from orderlake.operators.ordering import with_rank
+from orderlake.schema import POSITION_FIELDS
+from orderlake.sources.filesystem import FileSystem
+from orderlake.sources.topic import MAX_BATCH_MESSAGES, FolderTopic
 from orderlake.workspace import scratch_dir
 
+# A backfill starts small and grows tenfold per batch, so that a fault shows before much is done.
+_FIRST_BATCH = 250
 
-def replay_in_batches(archive: FolderTopic, batches: int) -> FolderTopic:
-    """A topic that delivers every message of ``archive`` in about ``batches`` batches.
 
-    A file stream cannot cut a file, so an archive of too few files is first copied into smaller
-    ones. Any other is read in place.
+def replay_in_batches(messages: DataFrame, max_messages: int = MAX_BATCH_MESSAGES) -> FolderTopic:
+    """A topic that delivers ``messages`` in the order they were sent, ``max_messages`` at most.
+
+    A file stream cannot cut a file, so each batch is copied to a file of its own. The batches
+    depend on the messages alone, not on how they were stored.
     """
-    spark, path = archive.spark, archive.path
-    messages = archive.read()
-    if _file_count(messages) < batches:
-        path = scratch_dir(spark, "replay")
-        pieces = batches * spark.sparkContext.defaultParallelism
-        copy = FolderTopic(spark, path, max_rows_per_file=math.ceil(messages.count() / pieces))
-        copy.publish(messages)
-        messages = copy.read()
-    return FolderTopic(spark, path, math.ceil(_file_count(messages) / batches))
-
-
-def _file_count(messages: DataFrame) -> int:
-    return len(messages.inputFiles())
+    spark = messages.sparkSession
+    path = scratch_dir(spark, "replay")
+    ranked = with_rank(messages, [F.col(name) for name in ("sent_at", *POSITION_FIELDS)], "rank")
+    numbered = ranked.withColumn("batch", _batch_of(F.col("rank"), max_messages)).drop("rank")
+    numbered.repartition("batch").write.partitionBy("batch").parquet(f"{path}/batches")
+
+    # The stream takes files in the order of their modification times.
+    files = FileSystem(spark, path)
+    folders = files.names(f"{path}/batches", "batch=*")
+    batches = sorted(int(folder.removeprefix("batch=")) for folder in folders)
+    for modified, batch in enumerate(batches, int(time.time()) - len(batches)):
+        folder, target = f"{path}/batches/batch={batch}", f"{path}/topic/{batch:010d}.parquet"
+        (name,) = files.names(folder, "*.parquet")
+        files.move(f"{folder}/{name}", target)
+        files.set_modified(target, modified)
+    return FolderTopic(spark, f"{path}/topic", max_bytes_per_batch=1)
+
+
+def _batch_of(rank: Column, max_messages: int) -> Column:
+    growing = (_FIRST_BATCH * 10**step for step in range(len(str(max_messages))))
+    ends = [0, *accumulate(size for size in growing if size < max_messages)]
+    full_batches = F.floor(F.greatest(rank - 1 - ends[-1], F.lit(0)) / max_messages)
+    return sum((rank > end).cast("long") for end in ends) + full_batches

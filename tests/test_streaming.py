@@ -23,11 +23,11 @@ from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import Landing
 from orderlake.sources.tables import Table
 from orderlake.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
-from orderlake.streaming import monitors, queries, raw_ingest, sql
-from orderlake.streaming.consumer import GroupConsumer, RetryingConsumer, land_topic
+from orderlake.streaming import monitors, queries, raw_ingest, runner, sql
+from orderlake.streaming.consumer import DRAIN, Consumer, ConsumerPolicy
 from orderlake.streaming.live_tables import CountryKpis, LiveSilver
 from orderlake.streaming.order_tracking import OrderTracker
-from orderlake.streaming.timed_flush import FlushPolicy, land_until_idle
+from orderlake.streaming.replay import replay_in_batches
 from tests.datasets import AWKWARD_TEXTS
 from tests.support import (
     HEADER,
@@ -51,14 +51,14 @@ FROM decoded JOIN order_messages USING (partition_id, msg_offset) WHERE decode_s
 @pytest.fixture(scope="module")
 def shuffled(spark, awkward_dir, tmp_path_factory):
     """The awkward messages in three batches, each with messages of all times and offsets."""
-    topic = FolderTopic(spark, str(tmp_path_factory.mktemp("topic")), max_files_per_batch=1)
+    topic = FolderTopic(spark, str(tmp_path_factory.mktemp("topic")), max_bytes_per_batch=1)
     topic.publish(read_table(spark, awkward_dir, "order_messages").repartition(3))
     return topic
 
 
 @pytest.fixture
 def topic(spark, root):
-    return FolderTopic(spark, f"{root}/topic", max_files_per_batch=1)
+    return FolderTopic(spark, f"{root}/topic", max_bytes_per_batch=1)
 
 
 def send(topic, first, count):
@@ -75,117 +75,140 @@ def run_with_a_stop(job, commit=2):
 
 
 def test_landing_loses_and_repeats_nothing(spark, root, shuffled, awkward_dir):
-    landing = Landing(spark, f"{root}/landing")
-    run_with_a_stop(lambda: land_topic(shuffled, landing, f"{root}/checkpoint"))
+    job = Consumer(spark, root, DRAIN)
+    run_with_a_stop(lambda: job.run(shuffled))
 
-    assert_matches_sql(landing.orders().drop("landed_file"), awkward_dir, sql.LANDED_VALUES_SQL)
-    assert_matches_sql(landing.dead_letters(), awkward_dir, UNDECODABLE_SQL)
+    assert_matches_sql(job.landing.orders().drop("landed_file"), awkward_dir, sql.LANDED_VALUES_SQL)
+    assert_matches_sql(job.landing.dead_letters(), awkward_dir, UNDECODABLE_SQL)
 
 
 def test_each_batch_lands_as_headed_csv_and_a_new_run_continues(spark, root, topic):
-    landing = Landing(spark, f"{root}/landing")
     for batches in ([(0, 8), (8, 4)], [], [(12, 5)]):
         for batch in batches:
             send(topic, *batch)
-        totals = land_topic(topic, landing, f"{root}/checkpoint").first()
+        job = Consumer(spark, root, DRAIN)
+        totals = job.run(topic)
         assert (totals.files, totals.row_count) == (len(batches), sum(n for _, n in batches))
 
-    files = [path.read_bytes() for path in Path(landing.path).rglob("*.csv")]
-    assert rows_of(landing.receipts(), "row_count", "files") == [(4, 1), (5, 1), (8, 1)]
-    assert sorted(values_of(landing.receipts(), "size_bytes")) == sorted(map(len, files))
+    files = [path.read_bytes() for path in Path(job.landing.path).rglob("*.csv")]
+    assert rows_of(job.landing.receipts(), "row_count", "files") == [(4, 1), (5, 1), (8, 1)]
+    assert sorted(values_of(job.landing.receipts(), "size_bytes")) == sorted(map(len, files))
     assert all(file.startswith(f"{HEADER}\n".encode()) and b"\r" not in file for file in files)
 
 
+def test_files_are_capped_and_named_by_partition_and_time_even_if_offsets_repeat(spark, root):
+    landing = Landing(spark, root, max_rows_per_file=2)
+    messages = messages_frame(spark, [payload("T0"), b"{", payload("T2"), payload("T3")])
+    landing.land(messages.union(messages), "batch")
+
+    key = "orders/p000/year_2025_month_12_day_01_batch_20251201_12000{}_000{}.csv".format
+    traced = rows_of(landing.traced_orders(), "msg_offset", "transaction", "landed_file")
+    assert traced == sorted([(0, "T0", key(0, 0)), (2, "T2", key(2, 1)), (3, "T3", key(3, 2))] * 2)
+
+
 def test_any_text_survives_landing_in_the_first_and_the_last_column(spark, root):
-    texts = [*AWKWARD_TEXTS, "\r", "a\r", "\0", "\0a", "﻿a", "\\", "\\\\", '"\\', "\x1a"]
+    texts = [*AWKWARD_TEXTS, "\r", "a\r", "\0", "\0a", "\ufeffa", "\\", "\\\\", '"\\', "\x1a"]
     landing = Landing(spark, root)
     landing.land(messages_frame(spark, [payload(t, order_status=t) for t in texts]), "batch")
 
     assert rows_of(landing.orders(), "transaction", "order_status") == in_order(zip(texts, texts))
 
 
-def test_run_metrics_account_for_every_message(spark, awkward_dir):
-    receipts = queries.stream_run_metrics(spark, awkward_dir).collect()
+def test_run_metrics_account_for_every_message_in_numbered_and_capped_batches(spark, awkward_dir):
+    receipts = sorted(queries.stream_run_metrics(spark, awkward_dir, max_messages=300).collect())
 
-    assert len(receipts) > 1
+    assert [r.batch for r in receipts] == list(range(1, len(receipts) + 1)) != [1]
+    assert max(r.row_count + r.dead_letters for r in receipts) <= 300
     assert sum(r.row_count for r in receipts) == len(sql_rows(awkward_dir, sql.LANDED_VALUES_SQL))
     assert sum(r.dead_letters for r in receipts) == len(sql_rows(awkward_dir, UNDECODABLE_SQL))
 
 
+@pytest.mark.parametrize(
+    ("count", "files", "sizes"),
+    [(300, 1, [250, 50]), (300, 7, [250, 50]), (3000, 1, [250, 1000, 1000, 750])],
+)
+def test_more_messages_replay_as_more_batches_in_sending_order(spark, root, count, files, sizes):
+    messages, batches = messages_frame(spark, [b""] * count).repartition(files), []
+    stream = replay_in_batches(messages, max_messages=1000).subscribe()
+    runner.run(stream, root, lambda batch, _: batches.append(sorted(values_of(batch, "msg_offset"))))
+
+    assert list(map(len, batches)) == sizes
+    assert sum(batches, []) == list(range(count))
+
+
 def test_a_group_resumes_at_its_position_though_offsets_arrive_out_of_order(spark, root, topic):
-    job = GroupConsumer(spark, f"{root}/group")
+    job = Consumer(spark, root, DRAIN)
     job.start_from(frame(spark, [(0, 3)], "partition_id long, next_offset long"))
     send(topic, 5, 5)
     send(topic, 0, 5)
-    run_with_a_stop(lambda: job.drain(topic), commit=1)
+    run_with_a_stop(lambda: job.run(topic), commit=1)
 
-    assert values_of(job.landing.orders(), "msg_offset") == list(range(3, 10))
+    assert values_of(job.landing.traced_orders(), "msg_offset") == list(range(3, 10))
     assert rows_of(job.progress()) == [(0, 3, 7, 0, 10)]
 
 
 def test_failed_writes_leave_no_rows_and_exhausted_batches_are_parked(spark, root, topic):
-    landing = Landing(spark, f"{root}/landing", {"route": "string"})
-    job = RetryingConsumer(landing, Table(spark, f"{root}/parked"), backoff_seconds=0)
-    publish, fails = landing.publish, iter([True, True, False, True, True, True, False])
+    job = Consumer(spark, root, DRAIN)
+    publish, fails = job.landing.publish, iter([True, True, False, True, True, True, False])
 
     def publish_unreliably(*commit):
         if next(fails):
             raise OSError("The files are written, but the store refuses the commit")
         publish(*commit)
 
-    with patch.object(landing, "publish", publish_unreliably):
+    with patch.object(job.landing, "publish", publish_unreliably):
         for offset in range(3):
             send(topic, offset, 1)
-            job.drain(topic, f"{root}/checkpoint")
-    assert values_of(landing.orders(), "transaction") == ["T0", "T2"]
+            job.run(topic)
+    assert values_of(job.landing.orders(), "transaction") == ["T0", "T2"]
 
-    job.replay()
-    job.replay()
-    routes = rows_of(landing.orders(), "transaction", "route")
+    assert [job.replay().row_count for _ in range(2)] == [1, 0]
+    routes = rows_of(job.landing.traced_orders(), "transaction", "route")
     assert routes == [("T0", "retried"), ("T1", "replayed"), ("T2", "direct")]
 
 
 def test_progress_does_not_pass_a_batch_that_is_neither_landed_nor_parked(spark, root, topic):
-    landing = Landing(spark, f"{root}/landing")
-    job = RetryingConsumer(landing, Table(spark, f"{root}/parked"), backoff_seconds=0)
+    job = Consumer(spark, root, DRAIN)
     send(topic, 0, 1)
-    with patch.object(landing, "land", side_effect=OSError), stopping_at(Table, "append"):
-        job.drain(topic, f"{root}/checkpoint")
-    job.drain(topic, f"{root}/checkpoint")
+    with patch.object(job.landing, "land", side_effect=OSError), stopping_at(Table, "append"):
+        job.run(topic)
+    job.run(topic)
 
-    assert values_of(landing.orders(), "transaction") == ["T0"]
+    assert values_of(job.landing.orders(), "transaction") == ["T0"]
 
 
 @pytest.mark.parametrize(
-    ("batches", "policy", "flushes"),
+    ("batches", "seconds", "idle", "flushes"),
     [
-        ([5, 4, 3], FlushPolicy(seconds=600, idle_seconds=1), [("size", 9), ("stop", 3)]),
-        ([3], FlushPolicy(seconds=1, idle_seconds=3), [("age", 3)]),
-        ([], FlushPolicy(idle_seconds=1), []),
+        ([5, 4, 3], 600, 1, [("size", 9), ("stop", 3)]),
+        ([3], 1, 3, [("age", 3)]),
+        ([], 30, 1, []),
     ],
 )
-def test_live_landing_flushes_by_size_age_and_stop(spark, root, topic, batches, policy, flushes):
+def test_live_landing_flushes_by_size_age_and_stop(root, topic, batches, seconds, idle, flushes):
     for number, count in enumerate(batches):
         send(topic, 10 * number, count)
-    landing = Landing(spark, f"{root}/landing", {"flush_reason": "string"})
-    land_until_idle(topic, landing, f"{root}/checkpoint", policy)
+    job = Consumer(topic.spark, root, ConsumerPolicy(8, flush_seconds=seconds, idle_seconds=idle))
+    job.run(topic)
 
-    assert rows_of(landing.orders().groupBy("flush_reason").count()) == flushes
+    assert rows_of(job.landing.traced_orders().groupBy("flush_reason").count()) == flushes
 
 
 def test_rows_waiting_for_a_flush_survive_a_stop(spark, root, topic):
-    landing, policy = Landing(spark, f"{root}/landing"), FlushPolicy(idle_seconds=1)
+    policy = ConsumerPolicy(idle_seconds=1)
     send(topic, 0, 3)
     with stopping_at(Landing, "land"):
-        land_until_idle(topic, landing, f"{root}/checkpoint", policy)
+        Consumer(spark, root, policy).run(topic)
     for _ in range(2):
-        land_until_idle(topic, landing, f"{root}/checkpoint", policy)
+        job = Consumer(spark, root, policy)
+        job.run(topic)
 
-    assert values_of(landing.orders(), "transaction") == ["T0", "T1", "T2"]
+    assert values_of(job.landing.orders(), "transaction") == ["T0", "T1", "T2"]
 
 
 def test_live_landing_takes_the_whole_topic(spark, awkward_dir):
-    landed = queries.stream_timed_flush(spark, awkward_dir, FlushPolicy(idle_seconds=1))
+    policy = ConsumerPolicy(flush_rows=8, idle_seconds=1)
+    landed = queries.stream_timed_flush(spark, awkward_dir, policy)
 
     assert_matches_sql(landed.select(*ORDER_FIELDS), awkward_dir, sql.LANDED_VALUES_SQL)
 
@@ -209,7 +232,9 @@ def test_seen_records_are_remembered_across_runs(spark, root, topic, awkward_dir
 
 
 def test_silver_and_its_followers_survive_a_stop_between_them(spark, root, shuffled, awkward_dir):
-    customers = current_members(load_stored_silver(spark, awkward_dir), "customer_id", ["country"])
+    orders = load_stored_silver(spark, awkward_dir)
+    customers = KeyedTable(spark, f"{root}/customers", ["customer_id"])
+    customers.replace(current_members(orders, "customer_id", ["country"]))
     live = LiveSilver(spark, f"{root}/live")
     daily = OrderTotals(spark, f"{root}/daily", ["order_date"])
     kpis = CountryKpis(spark, f"{root}/kpis", customers)
@@ -242,11 +267,11 @@ def test_windows_count_late_messages(spark, root, shuffled, awkward_dir, monitor
 
 def test_late_messages_unite_sessions(spark, root, shuffled, awkward_dir):
     table = KeyedTable(spark, f"{root}/slots", ["window_start", "partition_id"])
-    slots = monitors.traffic_slots(shuffled.subscribe())
-    run_with_a_stop(lambda: monitors.keep_current(slots, table, f"{root}/checkpoint"))
+    run_with_a_stop(lambda: monitors.record_traffic(shuffled, table, f"{root}/checkpoint"))
 
     sessions = monitors.sessions_of(table.read())
     assert_matches_sql(sessions, awkward_dir, sql.STREAM_IDLE_SESSIONS_SQL)
+    assert not Path(root, "checkpoint", "state").exists()
 
 
 def test_orders_are_matched_with_closings_that_came_first(spark, root, shuffled, awkward_dir):
@@ -281,5 +306,6 @@ def test_a_kafka_topic_starts_at_the_earliest_offset_and_publishes_without_keys(
 
     wanted = {"format": "kafka", "subscribe": "orders", "startingOffsets": "earliest", **servers}
     assert wanted.items() <= load.call_args.kwargs.items()
+    assert load.call_args.kwargs["maxOffsetsPerTrigger"] == kafka.max_messages_per_batch
     assert save.call_args.kwargs == {"format": "kafka", "topic": "orders", **servers}
     assert save.call_args.args[0]._df.columns == ["value"]
