@@ -9,16 +9,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.catalog import ready_made_queries
+from orderlake.incremental.facts import merge_into_database
+from orderlake.ingest.loader import load_prefix
+from orderlake.ingest.recovery import resend_lost_rows
+from orderlake.ingest.repairs import reprocess_quarantine
+from orderlake.plans.column_catalog import describe_tables
 from orderlake.plans.daily_run import DailyRun, RunResult
 from orderlake.plans.lakehouse import LAYERS, Lakehouse
 from orderlake.quality.gate import CHECKS, QualityGateFailed, enforce_gate, gate_report
 from orderlake.reports.dashboard import visuals
 from orderlake.reports.published import REPORTS, published_report
-from orderlake.sources.commits import TableNotFound
+from orderlake.sources.commits import ConcurrentWrite, TableNotFound
 from orderlake.sources.csv_files import read_source_files
-from orderlake.sources.sql_database import SqlDatabase
+from orderlake.sources.dataset import TABLE_SCHEMAS
+from orderlake.sources.sql_database import MergeRefused, SqlDatabase
 from orderlake.sources.tables import Table
-from orderlake.sources.topic import KafkaTopic
+from orderlake.sources.topic import (
+    MAX_BATCH_BYTES,
+    MAX_BATCH_MESSAGES,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
+from orderlake.streaming.consumer import Consumer, ConsumerPolicy
 from orderlake.workspace import temporary_steps
 
 log = logging.getLogger(__name__)
@@ -28,23 +41,57 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new source rows through topic, landing, raw table, silver, gold and the gate."""
-    pipeline, source = _pipeline(spark, args), _source(spark, args)
-    _require_passed(pipeline.run(source, args.rows_per_run, args.as_of, dict(args.tolerate)))
+    pipeline = DailyRun(spark, args.root, _topic(spark, args), _policy(args))
+    source = pipeline.unsent_files(args.source, not args.single_line)
+    result = pipeline.run(source, args.rows_per_run, args.as_of, dict(args.tolerate))
+    _emit(result.sent, args)
+    _require_passed(result)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the source rows after each file's cursor as JSON messages."""
-    _emit(_pipeline(spark, args).publish(_source(spark, args), args.rows_per_run), args)
+    pipeline = DailyRun(spark, args.root, _topic(spark, args))
+    source = pipeline.unsent_files(args.source, not args.single_line)
+    _emit(pipeline.publish(source, args.rows_per_run), args)
+
+
+def cursor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set one source file's cursor, so that publishing goes on from that row."""
+    _emit(DailyRun(spark, args.root).run_log.set_cursor(args.file, args.offset), args)
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resend the rows that the cursors have passed but that the topic does not hold."""
+    pipeline = DailyRun(spark, args.root, _topic(spark, args))
+    source = read_source_files(spark, args.source, not args.single_line)
+    log.info("Resent %d rows", resend_lost_rows(source, pipeline.topic, pipeline.run_log).count())
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drain the topic into CSV batches."""
-    _emit(_pipeline(spark, args).land(), args)
+    """Land the topic as dated CSV files until it is idle, parking the batches that keep failing."""
+    DailyRun(spark, args.root, _topic(spark, args), _policy(args)).land()
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the parked batches."""
+    consumer = Consumer(spark, args.root, ConsumerPolicy(batch_rows=args.batch_rows))
+    log.info("Replayed %s", consumer.replay())
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the newly landed batches into the raw table."""
-    DailyRun(spark, args.root).load()
+    """Load the newly landed batches, or the new files below a prefix, into the raw table."""
+    pipeline = DailyRun(spark, args.root)
+    if args.prefix:
+        load_prefix(args.prefix, pipeline.raw)
+    else:
+        pipeline.load()
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined records that a file of rules repairs; count the reasons that remain."""
+    rules = spark.read.json(args.rules, TABLE_SCHEMAS["repair_rules"], mode="FAILFAST")
+    outcomes = reprocess_quarantine(DailyRun(spark, args.root).raw, rules)
+    _emit(outcomes.groupBy("first_reason", "reject_reason").count(), args)
 
 
 def transform(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +127,18 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the published gold tables to the SQL database that the session names."""
     database = SqlDatabase.from_session(spark)
     for name, rows in Lakehouse(spark, args.root).gold()._asdict().items():
-        database.replace_rows(rows, name)
+        if args.merge and name == "fct_order":
+            log.info("Merged %d facts", merge_into_database(rows, database, name))
+        else:
+            database.replace_rows(rows, name)
+
+
+def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the catalog of every published column's type, nulls, distinct values and range."""
+    pipeline, described = DailyRun(spark, args.root), Table(spark, f"{args.root}/catalog")
+    pipeline.lakehouse.refresh(pipeline.raw.orders(), ["bronze"])
+    described.replace(describe_tables(pipeline.lakehouse.relations()))
+    _emit(described.read(), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,23 +179,33 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(own)
         return own
 
-    add(run, _root_option, _source_options, _topic_options, _date_option, _gate_options)
-    add(publish, _root_option, _source_options, _topic_options, _output_options)
-    add(land, _root_option, _topic_options, _output_options)
-    add(load, _root_option)
+    sending = (_root_option, _source_options, _topic_options)
+    landing = (_batch_rows_option, _consumer_options)
+    daily = add(run, *sending, _limit_option, *landing, _date_option, _gate_options, _output_options)
+    daily.set_defaults(idle_seconds=0)
+    add(publish, *sending, _limit_option, _output_options)
+    add(cursor, _root_option, _cursor_arguments, _output_options)
+    add(backfill, *sending)
+    add(land, _root_option, _topic_options, *landing)
+    add(replay, _root_option, _batch_rows_option)
+    add(load, _root_option).add_argument("--prefix", help="a folder that another system writes")
+    add(repair, _root_option, _output_options).add_argument("rules", help="a JSON Lines file")
     add(transform, _root_option, _date_option, _gate_options)
     add(refresh, _root_option, _date_option, _layer_option)
     add(check, _root_option, _gate_options, _output_options)
     add(dashboard, _root_option)
     add(report, _root_option, _output_options).add_argument("name", choices=REPORTS)
-    add(export, _root_option)
+    add(export, _root_option).add_argument(
+        "--merge", action="store_true", help="send only new and changed facts to the existing table"
+    )
+    add(catalog, _root_option, _output_options)
     add(sql, _root_option, _output_options).add_argument("statement")
     add(query, _query_arguments, _output_options)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the gate fails or a needed table is missing."""
+    """Run one command. The exit status is 1 if a check fails, or a table is missing or in use."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlake").setLevel(logging.INFO)
@@ -145,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_steps(spark):
             args.command(spark, args)
-    except (QualityGateFailed, TableNotFound) as failure:
+    except (QualityGateFailed, MergeRefused, TableNotFound, ConcurrentWrite) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -157,7 +225,6 @@ def _root_option(parser: argparse.ArgumentParser) -> None:
 
 def _source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="an order CSV file, or a folder of them")
-    parser.add_argument("--rows-per-run", type=int, help="rows per source file; all by default")
     parser.add_argument(
         "--single-line",
         action="store_true",
@@ -165,9 +232,43 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _limit_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows-per-run", type=int, help="rows per source file; all by default")
+
+
+def _cursor_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("file", help="the file's path below the source folder")
+    parser.add_argument("offset", type=int, help="the first row to send next, counted from 0")
+
+
 def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--kafka", metavar="SERVERS", help="use Kafka in place of ROOT/topic")
     parser.add_argument("--topic", default="orders", help="the name of the Kafka topic")
+    parser.add_argument(
+        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="per batch of ROOT/topic"
+    )
+    parser.add_argument(
+        "--max-batch-messages", type=int, default=MAX_BATCH_MESSAGES, help="per batch of Kafka"
+    )
+
+
+def _batch_rows_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--batch-rows",
+        type=int,
+        default=ConsumerPolicy.batch_rows,
+        help="the most rows in a landed file; that many waiting rows are flushed at once",
+    )
+
+
+def _consumer_options(parser: argparse.ArgumentParser) -> None:
+    for name, kind, purpose in (
+        ("flush_seconds", float, "flush waiting rows this long after the last flush"),
+        ("idle_seconds", float, "stop after this long without a message; 0 drains the topic"),
+        ("attempts", int, "park a batch after this many failed writes"),
+    ):
+        default = getattr(ConsumerPolicy, name)
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=purpose)
 
 
 def _date_option(parser: argparse.ArgumentParser) -> None:
@@ -211,15 +312,16 @@ def _tolerance(text: str) -> tuple[str, int]:
     return name, int(count)
 
 
-def _pipeline(spark: SparkSession, args: argparse.Namespace) -> DailyRun:
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     if not args.kafka:
-        return DailyRun(spark, args.root)
-    topic = KafkaTopic(spark, args.topic, {"kafka.bootstrap.servers": args.kafka})
-    return DailyRun(spark, args.root, topic)
+        return FolderTopic(spark, f"{args.root}/topic", args.max_batch_bytes)
+    servers = {"kafka.bootstrap.servers": args.kafka}
+    return KafkaTopic(spark, args.topic, servers, args.max_batch_messages)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_source_files(spark, args.source, line_breaks_in_values=not args.single_line)
+def _policy(args: argparse.Namespace) -> ConsumerPolicy:
+    names = ("batch_rows", "flush_seconds", "idle_seconds", "attempts")
+    return ConsumerPolicy(**{name: getattr(args, name) for name in names})
 
 
 def _dashboard_extract(spark: SparkSession, args: argparse.Namespace) -> Table:

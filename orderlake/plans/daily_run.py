@@ -2,29 +2,37 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.ingest.loader import FileRawTable, load_landing
-from orderlake.ingest.producer import RunLog, publish_new_rows
+from orderlake.ingest.producer import RunLog, publish_new_rows, read_unsent_files
 from orderlake.plans.gold import Gold
 from orderlake.plans.lakehouse import Lakehouse
 from orderlake.quality.gate import QualityGateFailed, enforce_gate
-from orderlake.sources.landing import Landing
+from orderlake.sources.landing import LandedTotals
+from orderlake.sources.tables import Table
 from orderlake.sources.topic import FolderTopic, Topic
-from orderlake.streaming.consumer import land_topic
+from orderlake.streaming.consumer import DRAIN, Consumer, ConsumerPolicy
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """The gold tables that a run built, and the check that kept them from readers, if any did."""
+    """The gold tables that a run built, and the check that kept them from readers, if any did.
+
+    A whole run also reports what it ``sent``, as each source's rows and next offset, and what it
+    ``landed``.
+    """
 
     gold: Gold
     gate_failure: QualityGateFailed | None = None
+    sent: DataFrame | None = None
+    landed: LandedTotals | None = None
 
     @property
     def gate_passed(self) -> bool:
@@ -38,13 +46,24 @@ class DailyRun:
     the next one. A stop can make the producer send rows twice; silver keeps one copy.
     """
 
-    def __init__(self, spark: SparkSession, root: str, topic: Topic | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        topic: Topic | None = None,
+        policy: ConsumerPolicy = DRAIN,
+    ):
         self.run_log = RunLog(spark, f"{root}/extract_runs")
         self.topic = topic or FolderTopic(spark, f"{root}/topic")
-        self.landing = Landing(spark, f"{root}/landing")
+        self.consumer = Consumer(spark, root, policy)
+        self.landing = self.consumer.landing
         self.raw = FileRawTable(spark, f"{root}/raw")
         self.lakehouse = Lakehouse(spark, root)
-        self._checkpoint = f"{root}/landing_checkpoint"
+        self._counted_files = Table(spark, f"{root}/source_files")
+
+    def unsent_files(self, path: str, line_breaks_in_values: bool = True) -> DataFrame:
+        """The CSV exports below ``path`` that may hold unsent rows, as a source table."""
+        return read_unsent_files(path, self.run_log, self._counted_files, line_breaks_in_values)
 
     def run(
         self,
@@ -58,18 +77,24 @@ class DailyRun:
         An error in a stage is raised and the later stages do not run. A failed gate is reported
         in the result, and readers keep the gold tables they had.
         """
-        self.publish(source, rows_per_run)
-        self.land()
+        sent = self.publish(source, rows_per_run)
+        landed = self.land()
         self.load()
-        return self.transform(as_of, tolerances)
+        return replace(self.transform(as_of, tolerances), sent=sent, landed=landed)
 
     def publish(self, source: DataFrame, rows_per_run: int | None = None) -> DataFrame:
         """Send each source's next rows to the topic; return the rows sent and the new cursors."""
-        return publish_new_rows(source, self.topic, self.run_log, rows_per_run)
-
-    def land(self) -> DataFrame:
-        """Drain the topic into CSV batches; return the total rows, dead letters and files."""
-        return land_topic(self.topic, self.landing, self._checkpoint)
+        sent = publish_new_rows(source, self.topic, self.run_log, rows_per_run)
+        if log.isEnabledFor(logging.INFO):
+            totals = sent.agg(F.zeroifnull(F.sum("rows_sent")), F.count("*")).first()
+            log.info("Sent %d rows of %d sources", *totals)
+        return sent
+
+    def land(self) -> LandedTotals:
+        """Land the topic as CSV files; return the total rows, dead letters and files."""
+        totals = self.consumer.run(self.topic)
+        log.info("The consumer stopped after %s", totals)
+        return totals
 
     def load(self) -> None:
         """Load the new batches into the raw table, quarantining bad records."""

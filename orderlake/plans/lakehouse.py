@@ -89,6 +89,10 @@ class Lakehouse:
             unused.discard(self._silver.find(self._gold.latest_commit().label).folder)
         return sorted(unused)
 
+    def relations(self) -> dict[str, DataFrame]:
+        """The bronze view and the published silver and gold tables, by name."""
+        return {"bronze": self.bronze(), "silver": self.silver(), **self.gold()._asdict()}
+
     def tables(self) -> dict[str, DataFrame]:
         """The silver and gold tables that have been published so far, by name."""
         tables = {"silver_orders": self.silver()} if self._silver.exists() else {}

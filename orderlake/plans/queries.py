@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.ingest.producer import rows_per_run_to_finish_in
 from orderlake.plans import gold, silver, star
 from orderlake.plans.clustered import ClusteredTables
+from orderlake.plans.column_catalog import describe_tables
 from orderlake.plans.daily_run import DailyRun
 from orderlake.plans.inputs import (
     load_cleaned,
@@ -20,7 +21,7 @@ from orderlake.plans.inputs import (
 from orderlake.plans.lakehouse import Lakehouse
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.dataset import YEAR_END, read_table
-from orderlake.sources.sql_database import URL_SETTING, SqlDatabase
+from orderlake.sources.sql_database import SqlDatabase
 from orderlake.workspace import scratch_dir, shuffle_partitions
 
 EUROPE = ("UK", "France", "Denmark")
@@ -37,27 +38,23 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, runs: int = 2) -> D
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all layers; return the rows and distinct keys of each published relation."""
-    lakehouse = Lakehouse(spark, scratch_dir(spark, "lakehouse"))
-    lakehouse.refresh(_raw(spark, data_dir), as_of=YEAR_END)
-    published = lakehouse.gold()
-    relations = [
-        ("bronze", lakehouse.bronze(), "transaction"),
-        ("silver", lakehouse.silver(), "transaction"),
-        ("dim_customer", published.dim_customer, "customer_id"),
-        ("dim_product", published.dim_product, "product_id"),
-        ("fct_order", published.fct_order, "transaction"),
-    ]
+    keys = {"dim_customer": "customer_id", "dim_product": "product_id"}
     counts = (
         rows.selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
-            f"count(DISTINCT {key}) AS key_count",
+            f"count(DISTINCT {keys.get(name, 'transaction')}) AS key_count",
         )
-        for name, rows, key in relations
+        for name, rows in _refreshed(spark, data_dir).relations().items()
     )
     return reduce(DataFrame.union, counts)
 
 
+def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all layers; write and return each column's type, nulls, distinct values and range."""
+    return publish_table(describe_tables(_refreshed(spark, data_dir).relations()), "catalog")
+
+
 def bronze_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows, unchanged and uncopied, through the bronze view."""
     lakehouse = Lakehouse(spark, scratch_dir(spark, "lakehouse"))
@@ -170,12 +167,16 @@ def warehouse_round_trip(
 
     The default is the database that the session names, or else one inside a local session.
     """
-    if database is None:
-        is_named = spark.conf.get(URL_SETTING, None)
-        database = SqlDatabase.from_session(spark) if is_named else SqlDatabase.in_process(spark)
+    database = database or SqlDatabase.named_or_in_process(spark)
     database.replace_rows(gold.order_facts(load_stored_silver(spark, data_dir)), "fct_order")
     return database.read("fct_order")
 
 
+def _refreshed(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lakehouse = Lakehouse(spark, scratch_dir(spark, "lakehouse"))
+    lakehouse.refresh(_raw(spark, data_dir), as_of=YEAR_END)
+    return lakehouse
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_orders")

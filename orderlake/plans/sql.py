@@ -1,6 +1,7 @@
 """The results of the warehouse models in plain DuckDB SQL, to check the Spark jobs against."""
 
 from orderlake.ingest.sql import FIELDS, typed
+from orderlake.schema import FACT_FIELDS, ORDER_FIELDS
 
 SIX_COUNTRIES = "('US', 'UK', 'Canada', 'France', 'Denmark', 'Australia')"
 
@@ -115,3 +116,30 @@ WITH loaded AS (SELECT * FROM ({typed("order_source")}) WHERE reject_reason IS N
 {layers("loaded")}
 SELECT *, NOT EXISTS (SELECT 1 FROM customers WHERE country = 'unknown') AS gate_passed
 FROM facts"""
+
+_CATALOGUED = {
+    "bronze": ("raw_orders", [*ORDER_FIELDS, "loaded_at"]),
+    "silver": ("(SELECT *, 1::BIGINT AS rn FROM silver)", [*ORDER_FIELDS, "rn"]),
+    "dim_customer": ("customers", ["customer_id", "customer_name", "country"]),
+    "dim_product": ("products", ["product_id", "product_category"]),
+    "fct_order": ("facts", FACT_FIELDS),
+}
+
+
+def _column_figures(table: str, relation: str, column: str) -> str:
+    text = "strftime({}, '%Y-%m-%d %H:%M:%S')" if column == "loaded_at" else "{}::VARCHAR"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name,
+    CASE typeof(min({column})) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(typeof(min({column}))) END AS data_type,
+    count(*) AS row_count, count(*) - count({column}) AS null_count,
+    count(DISTINCT {column}) AS distinct_count,
+    {text.format(f"min({column})")} AS min_value, {text.format(f"max({column})")} AS max_value
+FROM {relation}"""
+
+
+LAYER_CATALOG_SQL = WITH_LAYERS + " UNION ALL ".join(
+    _column_figures(table, relation, column)
+    for table, (relation, columns) in _CATALOGUED.items()
+    for column in columns
+)

@@ -1,6 +1,8 @@
 """The daily run from CSV files to gold, through its classes and through the command line."""
 
+import json
 from datetime import timedelta
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
@@ -8,6 +10,7 @@ from orderlake.cli import main
 from orderlake.plans.daily_run import DailyRun
 from orderlake.sources.commits import CommitLog
 from orderlake.sources.csv_files import read_source_files
+from orderlake.sources.landing import Landing
 from orderlake.sources.sql_database import URL_SETTING, SqlDatabase
 from tests.support import DAY, csv_body, csv_line, rows_of, settings, stopping_at, values_of
 
@@ -57,7 +60,7 @@ def test_the_commands_carry_a_csv_file_to_the_dashboard(spark, tmp_path, source_
     assert command("check") == 0
 
     assert command("publish", "--source", source_file) == 0
-    assert (command("land"), command("load")) == (0, 0)
+    assert (command("land", "--idle-seconds", "1"), command("load")) == (0, 0)
     assert command("transform") == 1
     assert (command("dashboard"), command("report", "kpi_summary")) == (0, 0)
     assert select(facts, "withheld") == [("T1", "Shipped")]
@@ -70,10 +73,51 @@ def test_the_commands_carry_a_csv_file_to_the_dashboard(spark, tmp_path, source_
     assert command("refresh", "--as-of", str(DAY)) == 0
     database = SqlDatabase.in_process(spark)
     with settings(spark, {URL_SETTING: database.url}):
-        assert command("export") == 0
+        assert (command("export"), command("export", "--merge"), command("catalog")) == (0, 0, 0)
     assert values_of(database.read("fct_order"), "order_status") == ["Shipped", "Shipped"]
 
 
+def test_a_run_reports_what_it_sent_and_landed(spark, root, source_file):
+    result = DailyRun(spark, root).run(read_source_files(spark, source_file), rows_per_run=3)
+
+    assert rows_of(result.sent, "rows_sent", "next_offset") == [(3, 3)]
+    assert (result.landed.row_count, result.landed.files) == (3, 1)
+
+
+def test_the_commands_land_every_row_once_through_an_outage(spark, tmp_path, source_file):
+    root = ["--root", f"{tmp_path}/lake"]
+    land = ["land", *root, "--idle-seconds", "0", "--attempts", "2", "--batch-rows", "1"]
+    for failures in (1, 2):
+        main(["publish", *root, "--source", source_file, "--rows-per-run", "2"])
+        outage = [OSError("The store is down")] * failures + [DEFAULT]
+        landing = Landing(spark, f"{tmp_path}/lake/landing", max_rows_per_file=1)
+        with patch.object(Landing, "land", wraps=landing.land, side_effect=outage):
+            assert main(land) == 0
+    assert landing.orders().count() == 2
+    for _ in range(2):
+        assert main(["replay", *root, "--batch-rows", "1"]) == 0
+
+    files = (tmp_path / "lake/landing/orders").glob("p*/year_*_month_*_day_*_batch_*.csv")
+    assert sorted(file.read_text() for file in files) == sorted(map(csv_body, SOURCE_LINES))
+
+
+def test_the_commands_set_a_cursor_backfill_load_a_prefix_and_repair(spark, tmp_path, source_file):
+    root, rules = ["--root", f"{tmp_path}/lake"], tmp_path / "rules.json"
+    rule = {"rule_id": 1, "column_name": "price", "rule_kind": "whole", "old_text": "free"}
+    rules.write_text(json.dumps(rule))
+    pipeline = DailyRun(spark, f"{tmp_path}/lake")
+
+    main(["cursor", *root, "orders.csv", "3"])
+    main(["publish", *root, "--source", source_file])
+    assert values_of(pipeline.topic.read(), "msg_offset") == [3]
+    main(["backfill", *root, "--source", source_file])
+    assert values_of(pipeline.topic.read(), "msg_offset") == [0, 1, 2, 3]
+
+    main(["load", *root, "--prefix", source_file])
+    main(["repair", *root, str(rules)])
+    assert values_of(pipeline.raw.orders(), "transaction") == ["T1", "T1", "T2", "T3"]
+
+
 def test_a_ready_made_query_runs_by_name(spark, awkward_dir, capsys):
     assert main(["query", "kpi_summary", awkward_dir]) == 0
     assert "total_revenue" in capsys.readouterr().out
