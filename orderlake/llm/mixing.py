@@ -25,11 +25,12 @@ class MixTarget:
     """What a mix should meet. Where the two conflict, ``max_epochs`` wins over ``entropy``.
 
     ``entropy`` is the least entropy of the weights, as a share of that of equal weights; 1 asks
-    for the flattest mix that ``max_epochs`` allows. ``max_epochs`` limits how often any source is
-    repeated. ``tokens`` is the size of the mix, by default that of the corpus.
+    for the flattest mix that ``max_epochs`` allows. By default it lies halfway between the corpus's
+    own and 1, which gives an exponent near the customary 0.7. ``max_epochs`` limits how often any
+    source is repeated. ``tokens`` is the size of the mix, by default that of the corpus.
     """
 
-    entropy: float = 0.95
+    entropy: float | None = None
     max_epochs: float = 4.0
     tokens: int | None = None
 
@@ -108,9 +109,13 @@ def fit_exponent(tokens: np.ndarray, counts: np.ndarray, budget: int, target: Mi
     def weights(exponent: float) -> np.ndarray:
         return tokens**exponent / (counts @ tokens**exponent)
 
+    def entropy(exponent: float) -> float:
+        return -counts @ (weights(exponent) * np.log(weights(exponent)))
+
     def is_flat_enough(exponent: float) -> bool:
-        entropy = -counts @ (weights(exponent) * np.log(weights(exponent)))
-        return entropy >= target.entropy * np.log(counts.sum())
+        if target.entropy is None:
+            return entropy(exponent) >= (entropy(0.0) + entropy(1.0)) / 2
+        return entropy(exponent) >= target.entropy * entropy(0.0)
 
     def repeats_little(exponent: float) -> bool:
         return (budget * weights(exponent) / tokens).max() <= target.max_epochs
