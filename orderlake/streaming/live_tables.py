@@ -57,6 +57,8 @@ class LiveSilver:
                 follower.add(self.silver.signed_changes(label), label)
 
         runner.run(topic.subscribe(), self.checkpoint, upsert, every=every)
+        if not self.raw.exists():
+            upsert(topic.read().limit(0), "empty topic")
 
 
 class CountryKpis:
