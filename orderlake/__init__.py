@@ -1,3 +1,3 @@
 """Order ingestion, warehousing and analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

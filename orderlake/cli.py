@@ -181,8 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     sending = (_root_option, _source_options, _topic_options)
     landing = (_batch_rows_option, _consumer_options)
-    daily = add(run, *sending, _limit_option, *landing, _date_option, _gate_options, _output_options)
-    daily.set_defaults(idle_seconds=0)
+    daily = (*sending, _limit_option, *landing, _date_option, _gate_options, _output_options)
+    add(run, *daily).set_defaults(idle_seconds=0)
     add(publish, *sending, _limit_option, _output_options)
     add(cursor, _root_option, _cursor_arguments, _output_options)
     add(backfill, *sending)

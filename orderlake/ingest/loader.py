@@ -119,8 +119,8 @@ def load_new_files(
 def load_prefix(prefix: str, raw: FileRawTable) -> DataFrame:
     """Load the new files that another system wrote below ``prefix``; return the rows appended.
 
-    A file is known by its path below the prefix, so give each prefix paths or a raw table of its
-    own. Only new files are opened, and none is changed. They must appear whole: a file that is
+    A file is known by its path below the prefix, so prefixes that reuse paths need a raw table
+    each. Only new files are opened, and none is changed. They must appear whole: a file that is
     still being written should have a name that starts with a dot or an underscore.
     """
     label = uuid.uuid4().hex
@@ -163,7 +163,8 @@ def files_to_archive(
 
     Returns each one's ``landing_date``, ``age_days``, ``first_loaded_at`` and ``size_bytes``.
     """
-    loaded = _completed(manifest).groupBy("file_key").agg(F.min("listed_at").alias("first_loaded_at"))
+    first_loaded_at = F.min("listed_at").alias("first_loaded_at")
+    loaded = _completed(manifest).groupBy("file_key").agg(first_loaded_at)
     first_kept_day = as_of - timedelta(days=retention_days - 1)
     old = files.where(F.col("landed_at") < start_of(first_kept_day)).select(
         "file_key",

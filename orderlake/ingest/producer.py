@@ -48,7 +48,7 @@ class RunLog(Table):
         return self.latest_runs().selectExpr("source_id", "next_offset AS cursor")
 
     def record(self, moves: DataFrame) -> DataFrame:
-        """Log each source's ``start_offset``, ``rows_sent`` and ``next_offset``; return the entries.
+        """Log each source's ``start_offset``, ``rows_sent`` and ``next_offset``; return the rows.
 
         Each gets a ``run_id`` above all in the log, and is dated no earlier than its source's last
         run, so that it counts as the latest even if clocks differ.
@@ -67,7 +67,8 @@ class RunLog(Table):
 
     def set_cursors(self, offsets: DataFrame) -> DataFrame:
         """Move each ``source_id``'s cursor, back or forth, to its ``next_offset``."""
-        return self.record(offsets.selectExpr("*", "next_offset AS start_offset", "0L AS rows_sent"))
+        moves = offsets.selectExpr("*", "next_offset AS start_offset", "0L AS rows_sent")
+        return self.record(moves)
 
     def set_cursor(self, source: int | str, offset: int) -> DataFrame:
         """Move one cursor. ``source`` is an id, or a file's path below the source folder."""

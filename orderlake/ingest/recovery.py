@@ -76,9 +76,9 @@ def resend_lost_rows(
     digest = F.unhex(F.sha2(encode_order(), 256)).alias("digest")
     arrived = decodable_orders(messages).select(digest).distinct()
     position = ["source_id", "row_no"]
-    due = lookup_join(source.select(*position, digest), run_log.cursors(), ["source_id"], ["row_no"])
-    lost = lookup_join(due.where("row_no < cursor"), arrived, ["digest"], position, "left_anti")
-    resent = as_messages(source.join(materialize(lost.select(position)), position, "left_semi"))
-    resent = materialize(resent)
+    rows = source.select(*position, digest)
+    due = lookup_join(rows, run_log.cursors(), ["source_id"], ["row_no"]).where("row_no < cursor")
+    lost = lookup_join(due, arrived, ["digest"], position, "left_anti").select(position)
+    resent = materialize(as_messages(source.join(materialize(lost), position, "left_semi")))
     topic.publish(resent)
     return resent

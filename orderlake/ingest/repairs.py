@@ -1,8 +1,8 @@
 """Repair of quarantined records by configured rules, such as decimal commas.
 
 A rule has a ``rule_id``, which orders the rules of a ``column_name``, and replaces the literal
-``old_text`` by ``new_text``. Its ``rule_kind`` says where: 'whole', 'prefix', 'suffix' or 'anywhere'.
-The kind 'day_first' turns dd/MM/yyyy into yyyy-MM-dd instead. Other kinds do nothing.
+``old_text`` by ``new_text``. Its ``rule_kind`` says where: 'whole', 'prefix', 'suffix' or
+'anywhere'. The kind 'day_first' turns dd/MM/yyyy into yyyy-MM-dd instead. Other kinds do nothing.
 """
 
 import uuid

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``table_name`` and ``column_name``: its type, rows, nulls, exact distinct values and range.
+    """Per ``table_name`` and ``column_name``: type, rows, nulls, exact distinct values and range.
 
     The least and greatest value are found in the column's own type and then written as text, times
     without their fractions of a second. An empty table has its rows too.

@@ -55,9 +55,9 @@ class FileSystem:
     def set_modified(self, path: str, epoch_seconds: int) -> None:
         self._fs.setTimes(self._path(path), 1000 * epoch_seconds, -1)
 
-    def remove_at_exit(self, folder: str) -> None:
-        """Have a folder that this application made go when the application ends."""
-        self._fs.deleteOnExit(self._path(folder))
+    def remove_at_exit(self, path: str) -> None:
+        """Have a scratch file or folder that this application made go when the application ends."""
+        self._fs.deleteOnExit(self._path(path))
 
     def make_folder(self, path: str) -> None:
         """Create a folder unless it exists."""

@@ -3,8 +3,8 @@
     <path>/orders/p003/year_2025_month_12_day_01_batch_20251201_120000_0042.csv
 
 A batch's files are written out of sight, committed together with its log and only then given their
-names. Whoever opens the landing next finishes the naming if a stop interrupted it. So the ``orders``
-folder never holds a row twice, and other systems can read it as it is.
+names. Whoever opens the landing next finishes the naming if a stop interrupted it. So the
+``orders`` folder never holds a row twice, and other systems can read it as it is.
 """
 
 import json
@@ -12,12 +12,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.batch_keys import batch_key
 from orderlake.functions.json_messages import decode_orders, is_decoded
-from orderlake.schema import MESSAGE_SCHEMA, ORDER_FIELDS, ORDER_TEXT_DDL, POSITION_FIELDS
+from orderlake.schema import ORDER_FIELDS, ORDER_TEXT_DDL, POSITION_FIELDS
 from orderlake.sources.commits import APPEND, Commit, CommitLog
 from orderlake.sources.csv_files import CSV_OPTIONS, path_below, read_whole_files
 from orderlake.sources.tables import no_rows
@@ -127,20 +128,18 @@ class Landing(CommitLog):
         """
         limit = self.max_rows_per_file
         in_stretch = Window.partitionBy("partition_id", "stretch").orderBy("msg_offset")
+        earlier = in_stretch.rowsBetween(Window.unboundedPreceding, -1)
         file = F.concat_ws("-", "partition_id", "stretch", F.expr(f"place DIV {limit:d}"))
         return (
             decode_orders(messages)
             .withColumn("payload", F.when(~is_decoded(), F.col("payload")))
             .withColumn("stretch", F.expr(f"msg_offset DIV {limit:d}"))
-            .withColumn(
-                "place",
-                F.count_if(is_decoded()).over(in_stretch.rowsBetween(Window.unboundedPreceding, -1)),
-            )
+            .withColumn("place", F.count_if(is_decoded()).over(earlier))
             .withColumn("file", F.when(is_decoded(), file))
             .withColumn("line", F.when(is_decoded(), (F.col("place") % limit + 1).cast("int")))
         )
 
-    def _store(self, placed: DataFrame, label: str, recorded: dict) -> None:
+    def _store(self, placed: DataFrame, label: str, recorded: dict[str, Column]) -> None:
         """The batch's ceiling bounds its list of files, which is collected and broadcast."""
         files_before = self._receipt(self.latest_commit())["files_so_far"] if self.exists() else 0
         number = F.row_number().over(Window.orderBy(F.asc_nulls_last("file"))) + files_before
@@ -156,7 +155,7 @@ class Landing(CommitLog):
             return
         keys = F.broadcast(self.spark.createDataFrame(files))
         entries = placed.join(keys, "file", "left").withColumns(recorded)
-        entries = entries.select(*MESSAGE_SCHEMA.names, "decode_state", "file_key", "line", *recorded)
+        entries = entries.select(StructType.fromDDL(_LOG_DDL).names)
         rows = placed.where(is_decoded()).sortWithinPartitions("file", "line")
         writer = rows.select("file", *ORDER_FIELDS).write.partitionBy("file").options(**CSV_OPTIONS)
         with self.transaction(APPEND, label) as folder:

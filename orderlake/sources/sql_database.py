@@ -150,7 +150,8 @@ class SqlDatabase:
                 bounds = {"lowerBound": ends.getString(1), "upperBound": ends.getString(2)}
             if bounds["lowerBound"] is not None:
                 slices = {"partitionColumn": column, "numPartitions": str(self.max_connections)}
-                rows = self.spark.read.jdbc(self.url, table, properties=properties | bounds | slices)
+                properties |= bounds | slices
+                rows = self.spark.read.jdbc(self.url, table, properties=properties)
         return rows.toDF(*map(str.lower, rows.columns))
 
     @contextmanager

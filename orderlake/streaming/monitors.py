@@ -1,8 +1,8 @@
 """Traffic monitors on the order topic.
 
-Messages count however late they come, so there is no watermark. The state of the windowed monitors is
-one row per window and group, which grows with the calendar and not with the traffic. The much finer
-session slots are kept in a table instead, and their stream has no state.
+Messages count however late they come, so there is no watermark. The state of a windowed monitor
+is one row per window and group, which grows with the calendar and not with the traffic. The much
+finer session slots are kept in a table instead, and their stream has no state.
 """
 
 from datetime import timedelta

@@ -97,7 +97,8 @@ class Exports:
     def __init__(self, spark, folder):
         self.folder = folder / "exports"
         self.topic = FolderTopic(spark, f"{folder}/topic")
-        self.run_log, self.counted = RunLog(spark, f"{folder}/runs"), Table(spark, f"{folder}/files")
+        self.run_log = RunLog(spark, f"{folder}/runs")
+        self.counted = Table(spark, f"{folder}/files")
 
     def write(self, key, text):
         (self.folder / key).parent.mkdir(parents=True, exist_ok=True)

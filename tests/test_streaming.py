@@ -130,10 +130,10 @@ def test_run_metrics_account_for_every_message_in_numbered_and_capped_batches(sp
 def test_more_messages_replay_as_more_batches_in_sending_order(spark, root, count, files, sizes):
     messages, batches = messages_frame(spark, [b""] * count).repartition(files), []
     stream = replay_in_batches(messages, max_messages=1000).subscribe()
-    runner.run(stream, root, lambda batch, _: batches.append(sorted(values_of(batch, "msg_offset"))))
+    runner.run(stream, root, lambda batch, _: batches.append(values_of(batch, "msg_offset")))
 
     assert list(map(len, batches)) == sizes
-    assert sum(batches, []) == list(range(count))
+    assert sum(map(sorted, batches), []) == list(range(count))
 
 
 def test_a_group_resumes_at_its_position_though_offsets_arrive_out_of_order(spark, root, topic):
