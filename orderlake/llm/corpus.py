@@ -1,4 +1,4 @@
-"""A corpus dataset: a folder with the Parquet tables ``documents``, ``labels`` and ``embeddings``."""
+"""A corpus dataset: a folder of the Parquet tables ``documents``, ``labels`` and ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by sharded HNSW graphs, audited beams and exact cosines.
 
-Equal vectors are first reduced to one node. Nodes are dealt to shards by their hash, so that a crowd
-of near copies is shared evenly. Each shard builds a graph and widens its beam until a recall audit
-passes. Every vector is then searched in every shard, two shards to a task, and what is found is
+Equal vectors are first reduced to one node. Nodes are dealt to shards by their hash, so that a
+crowd of near copies is shared evenly. Each shard builds a graph and widens its beam until a recall
+audit passes. Every vector is then searched in every shard, two shards to a task, and the finds are
 verified in double precision. A task returns link counts and a spanning forest, never the pairs.
 """
 
@@ -93,14 +93,14 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         )
     )
     return (
-        lookup_join(rows.drop("embedding"), verdicts, ["fingerprint"], ["vec_id"], key_rows="copies")
+        lookup_join(rows, verdicts, ["fingerprint"], spread_by=["vec_id"], key_rows="copies")
         .withColumn("component_id", F.coalesce("root", "vec_id"))
         .selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
     )
 
 
 def build_shards(nodes: DataFrame, search: Search = Search()) -> DataFrame:
-    """Index ``node, vector, copies``: one row per shard, with its ``beam`` and audited ``recall``."""
+    """Index ``node, vector, copies``: a row per shard, with its ``beam`` and ``recall``."""
     nodes = nodes.select("node", "vector", "copies", F.size("vector").alias("dimensions"))
     needed = F.ceil(F.col("count") * F.col("dimensions") / search.shard_values)
     sizes = nodes.groupBy("dimensions").count()
@@ -165,9 +165,8 @@ def audited_beam(graph: Graph, search: Search) -> tuple[int, float]:
     beam = search.first_beam
     while True:
         asked, found = graph.within(queries, search.reach, beam)
-        recall = np.mean(
-            [np.isin(links, clumps[found[asked == query]]).mean() for query, links in enumerate(truth)]
-        )
+        reached = np.split(clumps[found], np.searchsorted(asked, np.arange(1, len(queries))))
+        recall = np.mean([np.isin(*both).mean() for both in zip(truth, reached)])
         if recall >= search.recall or beam >= len(graph.vectors):
             return beam, float(recall)
         beam *= 2

@@ -49,8 +49,10 @@ class Graph:
                 done = end
         return graph
 
-    def within(self, queries: np.ndarray, cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of query and node, of at least that ``cosine``, that a beam search finds."""
+    def within(
+        self, queries: np.ndarray, cosine: float, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries, in order, and the nodes of at least that ``cosine`` that they find."""
         pairs, step = [], self._batch_size(beam)
         for start in range(0, len(queries), step):
             batch = queries[start : start + step].astype(np.float32)
@@ -79,7 +81,7 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's best nodes and their cosines. A beam as wide as the layer holds all of it."""
+        """Each query's best nodes and their cosines. A beam as wide as the layer holds it all."""
         if len(layer) <= beam:
             everything = np.tile(np.arange(len(layer), dtype=np.int32), (len(queries), 1))
             return everything, queries @ self.vectors[: len(layer)].T

@@ -57,7 +57,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """Per ``context_limit``: the ``docs_cut`` off at it and the ``truncated_tokens`` that remain."""
+    """Per ``context_limit``: the ``docs_cut`` off at it and the ``truncated_tokens`` left."""
     return (
         histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
         .groupBy("context_limit", "total_tokens")

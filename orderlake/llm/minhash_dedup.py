@@ -137,7 +137,8 @@ def _components(groups: DataFrame, texts: DataFrame, similarity: Similarity) ->
     divided = stored(_divided_groups(stored(crowds)))
     if divided.isEmpty():
         return roots
-    tiles = _tiles(divided.join(_loners(divided, texts, similarity), "node", "left_anti"), similarity)
+    hopeful = divided.join(_loners(divided, texts, similarity), "node", "left_anti")
+    tiles = _tiles(stored(hopeful), similarity)
     return connected_components(roots.union(_verified_links(tiles, texts, similarity)))
 
 
@@ -186,8 +187,8 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return (
         map_texts(theirs, list_shingles, "node long, size long, shingle long")
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
-        .where("holders = 1")
+        .agg(F.count("*").alias("uses"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("uses = 1")
         .groupBy("node", "size")
         .count()
         .where(f"100 * (size - count) < {similarity.percent} * size")
@@ -197,7 +198,6 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each block of strays with every block of its group. The strays' blocks come first."""
-    members = stored(members)
     sizes = members.groupBy("leader").agg(
         F.count("*").alias("size"),
         _blocks_for(F.col("stray"), similarity).alias("strays"),

@@ -121,7 +121,7 @@ def fit_exponent(tokens: np.ndarray, counts: np.ndarray, budget: int, target: Mi
         return (budget * weights(exponent) / tokens).max() <= target.max_epochs
 
     if budget > target.max_epochs * (tokens @ counts):
-        raise ValueError(f"{budget} tokens take more than {target.max_epochs} epochs of the corpus.")
+        raise ValueError(f"{budget} tokens take over {target.max_epochs} epochs of the corpus.")
     return max(_furthest(is_flat_enough, 0.0, 1.0), _furthest(repeats_little, 1.0, 0.0))
 
 

@@ -84,20 +84,21 @@ def pack(pieces: DataFrame, capacity: int = CONTEXT_TOKENS, shard_size: int = 50
     return unwrapped(short.join(places, "item").unionByName(alone), "sequence_id", "offset")
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids, by which a loader can verify them."""
-    return pack(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a loader can verify each piece's ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

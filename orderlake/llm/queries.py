@@ -9,7 +9,7 @@ from orderlake.llm.language_model import score_documents
 from orderlake.llm.length_histogram import length_histogram
 from orderlake.llm.minhash_dedup import Similarity, near_duplicates
 from orderlake.llm.mixing import draw_documents
-from orderlake.llm.packing import packing_manifest
+from orderlake.llm.packing import cut_pieces, pack, with_checksum
 from orderlake.llm.quality_rules import judge_quality
 from orderlake.llm.rule_ensemble import fit_rule_ensemble
 
@@ -77,7 +77,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
-    return packing_manifest(corpus.read_documents(spark, data_dir))
+    return pack(with_checksum(cut_pieces(corpus.read_documents(spark, data_dir))).drop("ids"))
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ def _path_rules(tree: DecisionTreeClassificationModel) -> Iterator[str]:
     for indent, feature, comparison, threshold in _BRANCH.findall(tree.toDebugString):
         path = {level: bound for level, bound in path.items() if level < len(indent)}
         path[len(indent)] = (f"{FEATURES[int(feature)]} {comparison}", threshold)
-        yield " AND ".join(f"{test} {value}D" for test, value in sorted(dict(path.values()).items()))
+        bounds = dict(path.values())
+        yield " AND ".join(f"{test} {bounds[test]}D" for test in sorted(bounds))
 
 
 def _sum_sql(terms: list[str]) -> str:

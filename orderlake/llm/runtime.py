@@ -65,7 +65,9 @@ def ship_library(spark: SparkSession) -> None:
         for name, module in _modules(resources.files("orderlake"), "orderlake"):
             archive.writestr(name, module.read_bytes())
     path = f"{scratch_dir(spark, 'library')}.zip"
-    FileSystem(spark, path).create_bytes(path, content.getvalue())
+    files = FileSystem(spark, path)
+    files.create_bytes(path, content.getvalue())
+    files.remove_at_exit(path)
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 

@@ -51,7 +51,7 @@ SEED_INSULTS = (
 
 _STOP_MARKS = ".!?;\n"
 _QUOTE_MARKS = '"“”„«»'
-_TOKEN = re.compile(rf"\w+(?:['’](?:t|re|ll|m|d)\b)?|[{_STOP_MARKS}{_QUOTE_MARKS}]", re.IGNORECASE)
+_TOKEN = re.compile(rf"(?i)\w+(?:['’](?:t|re|ll|m|d)\b)?|[{_STOP_MARKS}{_QUOTE_MARKS}]")
 
 # The letters of a stem, which lets one lexicon entry cover the inflections of a word.
 _STEM_LETTERS = 5
@@ -96,7 +96,8 @@ def targets(reach: Hashable, symbol: Symbol) -> tuple[Hashable, Symbol, float]:
     """Abuse weighs more shortly after a word that addresses someone."""
     if symbol == Symbol.TARGET:
         return _TARGET_REACH, symbol, 1.0
-    return _count_down(reach, symbol), symbol, _TARGETED if reach and symbol == Symbol.ABUSE else 1.0
+    is_aimed = reach and symbol == Symbol.ABUSE
+    return _count_down(reach, symbol), symbol, _TARGETED if is_aimed else 1.0
 
 
 def negations(reach: Hashable, symbol: Symbol) -> tuple[Hashable, Symbol, float]:

@@ -34,7 +34,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     the same rule and date the strongest action counts, then the latest expiry. Entries without a
     host or with an unknown action are ignored, as are other columns.
 
-    Returns ``rule``, ``action``, ``valid_from`` and ``valid_to``, which is the first moment outside.
+    Returns ``rule``, ``action``, ``valid_from`` and ``valid_to``, the first moment outside.
     """
     strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     precedence = F.struct(strength, F.isnull("expires_at"), "expires_at", "action")
@@ -68,7 +68,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     intervals = stored(validity_intervals(entries))
     keys = ["url", "fetched_at"]
-    matches = _as_of_join(_lookups(captures.select(*keys).dropna().distinct(), intervals), intervals)
+    visits = captures.select(*keys).dropna().distinct()
+    matches = _as_of_join(_lookups(visits, intervals), intervals)
     deciding = matches.groupBy("url", F.col("at").alias("fetched_at")).agg(
         F.max_by("nearest", "specificity").alias("interval")
     )

@@ -45,7 +45,7 @@ def odd_rows():
         (904, prose("twice"), None, None),
         (904, prose("twice"), None, None),
         (None, prose("nameless"), "en", "web"),
-        (905, "É é İ \x00 \x1c 😀 <|endoftext|>", "en", "web"),
+        (905, "É\u00a0é İ \x00 \x1c 😀 <|endoftext|>", "en", "web"),
         (None, None, None, None),
     ]
 

@@ -63,7 +63,8 @@ def test_a_beam_as_wide_as_the_graph_finds_everything(count):
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
-    alone = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 0, 0], [-1]]
+    alone = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
+    alone += [[1, 0, 0], [-1]]
     rows = [*enumerate(alone), (None, [1, 0]), (20, [1, 0]), (20, [1, 0]), (21, [1e300, 1e-300])]
     found = near_duplicate_vectors(with_clashing_columns(frame(spark, rows, EMBEDDINGS)))
 

@@ -26,7 +26,9 @@ from tests.llm.support import (
 )
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*" \n\t\r  　\x85\x1ca1é.<'", "  ", "'s", "'ll", "<|endoftext|>", "x" * 300]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\u3000\x85\x1ca1é.<'", "  ", "'s", "'ll"]
+FRAGMENTS += ["<|endoftext|>", "x" * 300]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 def encode(texts, name=DEFAULT_TOKENIZER):
@@ -36,7 +38,7 @@ def encode(texts, name=DEFAULT_TOKENIZER):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
+@given(st.lists(st.none() | TEXTS))
 def test_any_texts_get_the_ids_of_the_tokenizer(texts):
     assert encode(texts) == list(map(token_ids, texts))
 
@@ -52,7 +54,7 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters():
     broken = pa.array([b"one tw\xffo three"]).view(pa.string())
     ids, _ = encoder_for(Path(tokenizer_path()).read_text(encoding="utf-8")).encode(broken)
 
-    assert ids.tolist() == token_ids("one tw�o three")
+    assert ids.tolist() == token_ids("one tw\ufffdo three")
 
 
 def test_large_batches_are_cut_between_rows():

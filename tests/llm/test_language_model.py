@@ -40,7 +40,7 @@ class PlainModel:
             own = self.count([text])
             for grams in ngrams(text, order):
                 bucket, estimates = self.estimate(grams, *own)
-                rounded = [p and 2 ** (round(2 * math.log2(p)) / 2) or 0 for p in estimates[1:]]
+                rounded = [2 ** (round(2 * math.log2(p)) / 2) if p else 0 for p in estimates[1:]]
                 held_out[bucket].append([estimates[0], *rounded])
         self.weights = {
             bucket: mixture_weights(np.array(rows), np.ones(len(rows)))
@@ -54,7 +54,7 @@ class PlainModel:
     def estimate(self, grams, own_counts, own_contexts):
         counts = [self.counts[gram] - own_counts[gram] for gram in grams]
         contexts = [self.contexts[gram[:-1]] - own_contexts[gram[:-1]] for gram in grams]
-        estimates = [count / context if context else None for count, context in zip(counts, contexts)]
+        estimates = [count / total if total else None for count, total in zip(counts, contexts)]
         bucket = tuple((context.bit_length() + 1) // 2 for context in contexts[1:])
         return bucket, [1 / (self.vocabulary + 1), *estimates]
 
@@ -101,7 +101,8 @@ def test_expectation_maximisation_finds_the_weights_that_made_the_data():
 def test_held_out_text_in_order_is_likelier_than_its_words_shuffled(spark):
     shuffled = " ".join(random.Random(0).sample(chain("new").split(), 40))
     docs = documents(spark, [chain("new"), shuffled, *map(chain, range(300))])
-    ordered, jumbled = sorted(score_documents(docs, F.col("doc_id") > 1).where("NOT trained").collect())
+    scored = score_documents(docs, F.col("doc_id") > 1)
+    ordered, jumbled = sorted(scored.where("NOT trained").collect())
 
     assert ordered.base_score == pytest.approx(jumbled.base_score)
     assert ordered.perplexity < 5 and jumbled.perplexity > 25

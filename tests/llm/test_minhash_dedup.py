@@ -51,7 +51,8 @@ def tangled_texts():
     texts += [edited(prose("no original", 110), rng, 1) for _ in range(60)]
     texts += [" ".join(drift[start : start + 100]) for start in range(0, 300, 6)]
     texts += [f"{prose('passage', 90)} {prose(n, rng.randrange(1, 40))}" for n in range(80)]
-    texts += [prose(n) for n in range(30)] + [prose(1).upper(), "a b", "A\tB", "b a", "É", "é", ""]
+    texts += [prose(n) for n in range(30)]
+    texts += [prose(1).upper(), "a b", "A\tB", "b a", "É", "é", ""]
     return rng.sample(texts, len(texts))
 
 

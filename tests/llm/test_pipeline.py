@@ -11,7 +11,7 @@ from tests.support import frame
 def write_dataset(spark, folder, rows):
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    frame(spark, [], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return docs
 
 
@@ -41,5 +41,6 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, root):
 
 def test_an_empty_dataset_passes_through(spark, root):
     write_dataset(spark, root, [])
+    corpus_pipeline.main([root, f"{root}/sequences"])
 
-    assert corpus_pipeline.run(spark, root).collect() == []
+    assert spark.read.parquet(f"{root}/sequences").collect() == []

@@ -33,7 +33,7 @@ def test_counts_follow_their_definitions(spark):
         "a b c A b c": (6, 6, 0, 0, 0),
         "ab c d a bc d": (6, 8, 0, 0, 0),
         "one\n \none\n \none \n\none": (4, 12, 0, 2, 4),
-        "é 😀\x0b<b>#|": (2, 8, 4, 0, 0),
+        "é\u00a0😀\x0b<b>#|": (2, 8, 4, 0, 0),
     }
     judged = judge_quality(documents(spark, texts)).orderBy("doc_id")
     counts = judged.select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -81,8 +81,9 @@ def test_the_floor_is_exact_and_odd_rows_keep_their_columns(spark):
 
 def test_the_rules_keep_the_good_documents_of_a_dataset_and_few_others(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, large_dir).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    judged = queries.quality_verdicts(spark, large_dir).join(labels, "doc_id")
+    by_label = judged.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
 
     assert kept[1] > 0.995 and kept[0] < 0.05
 

@@ -79,13 +79,14 @@ def test_verdicts_equal_looking_each_capture_up_by_hand(spark, options):
         judged = judge_captures(frame(spark, captures, CAPTURES), frame(spark, entries, ENTRIES))
         found, plan = rows_of(judged, "page_id", "rule", "action"), final_plan(judged)
 
-    assert found == in_order((n, *action_by_hand(entries, *visit)) for n, visit in enumerate(visits))
+    expected = [(n, *action_by_hand(entries, *visit)) for n, visit in enumerate(visits)]
+    assert found == in_order(expected)
     assert not any(word in plan for word in ("Python", "NestedLoop", "Cartesian"))
 
 
 def test_odd_captures_come_back_once_with_a_verdict(spark):
     blocked = ["HTTP://me:pw@WWW.Bad.test.:8080/#x", "bad.test", "//bad.test" + "/a" * 50_000] * 2
-    kept = [None, "", "not a url", "http://good.test/bad.test", "http://bad.test@good.test", "[::1]"]
+    kept = [None, "", "no url", "http://good.test/bad.test", "http://bad.test@good.test", "[::1]"]
     rows = [(None, url, day(1)) for url in blocked + kept] + [(1, "http://bad.test", None)]
     captures = with_clashing_columns(frame(spark, rows, CAPTURES))
     judged = judge_captures(captures, frame(spark, [("bad.test", "block", None, None)], ENTRIES))
