@@ -5,12 +5,15 @@ folder. All but the last return the columns of ``documents``. The operators' doc
 becomes of nulls, empty texts and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm import corpus
 from orderlake.llm.minhash_dedup import drop_near_duplicates
 from orderlake.llm.mixing import mix
-from orderlake.llm.packing import packing_manifest
+from orderlake.llm.packing import assemble_sequences, cut_pieces, pack, with_checksum
 from orderlake.llm.quality_rules import filter_quality
 from orderlake.llm.runtime import stored
 from orderlake.llm.toxicity import fit_toxicity
@@ -39,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, a repeated one each time, in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+    """Encode every row, a repeated one each time, and place its ids in sequences of 2048."""
+    return pack(with_checksum(cut_pieces(docs)))
 
 
 STAGES = [
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row of token ids per sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
