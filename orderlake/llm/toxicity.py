@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,7 +18,7 @@ from orderlake.llm.labelled import labelled_sample
 from orderlake.llm.rows import unwrapped, wrapped
 from orderlake.llm.runtime import map_texts, ship_library, stored
 from orderlake.llm.shingles import sketch_documents
-from orderlake.llm.toxicity_grammar import SEED_INSULTS, Matcher, lexicon_entries
+from orderlake.llm.toxicity_grammar import SEED_INSULTS, Matcher, lexicon_entries, stem_of
 from orderlake.operators.evaluation import with_column_once
 
 REJECT_FROM = 0.3
@@ -154,9 +154,17 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
         .where(is_seed | is_telling)
         .orderBy(F.desc(evidence), "entry")
         .limit(max_insults)
-        .select("entry", F.when(is_seed, seed_weight).otherwise(toxic / (F.col("uses") + 1)))
+        .withColumn("weight", F.when(is_seed, seed_weight).otherwise(toxic / (F.col("uses") + 1)))
     )
-    return insults | dict(stored(learned.toDF("entry", "weight")).collect())
+    return insults | _without_idle_stems(stored(learned).collect())
+
+
+def _without_idle_stems(entries: list[Row]) -> dict[str, float]:
+    """A stem that owes most of its uses to one word would only add that word's innocent kin."""
+    uses = {row.entry: row.toxic for row in entries}
+    words = (entry for entry in uses if entry != stem_of(entry))
+    idle = {stem_of(word) for word in words if 2 * uses[word] > uses.get(stem_of(word), 0)}
+    return {row.entry: row.weight for row in entries if row.entry not in idle}
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:

@@ -13,6 +13,8 @@ from enum import IntEnum
 from functools import cache, lru_cache, reduce
 from typing import NamedTuple
 
+import ahocorasick
+
 Symbol = IntEnum(
     "Symbol",
     "WORD STOP QUOTE SPEAKER TARGET NEGATION REPORT INTENSIFIER HARM INSULT ABUSE THREAT",
@@ -160,7 +162,11 @@ def arc_table() -> list[list[tuple[int, Symbol, float]]]:
 def lexicon_entries(text: str) -> list[str]:
     """The entries that could match in a text: each distinct word, and its stem with a ``*``."""
     words = set(map(_folded, set(_TOKEN.findall(text))))
-    return [*words, *(f"{word[:_STEM_LETTERS]}*" for word in words if len(word) >= _STEM_LETTERS)]
+    return [*words, *(stem_of(word) for word in words if len(word) >= _STEM_LETTERS)]
+
+
+def stem_of(word: str) -> str:
+    return f"{word[:_STEM_LETTERS]}*"
 
 
 def _folded(token: str) -> str:
@@ -177,16 +183,22 @@ class Matcher:
         self._lexicon |= dict.fromkeys(_STOP_MARKS, (Symbol.STOP, 1.0))
         self._lexicon |= dict.fromkeys(_QUOTE_MARKS, (Symbol.QUOTE, 1.0))
         self._read = lru_cache(maxsize=100_000)(self._look_up)
+        self._triggers = ahocorasick.Automaton()
+        for entry, (symbol, _) in self._lexicon.items():
+            if symbol in (Symbol.INSULT, Symbol.HARM):
+                self._triggers.add_word(re.split("['*]", entry)[0].casefold(), entry)
+        self._triggers.make_automaton()
 
     def match(self, text: str) -> tuple[int, list[Clause]]:
-        """The number of tokens in a text, and its clauses that hold a match."""
-        tokens = _TOKEN.findall(text)
-        symbols = {symbol for symbol, _ in set(map(self._read, set(tokens)))}
-        if symbols.isdisjoint((Symbol.INSULT, Symbol.HARM)):
-            return len(tokens), []
+        """The number of tokens read, and the clauses that hold a match.
+
+        A text in which no insult or harm occurs, even as part of a word, need not be read.
+        """
+        if not any(self._triggers.iter(text.casefold())):
+            return 0, []
         table, clauses = arc_table(), []
         state, start, total, kind = 0, None, 0.0, "insult"
-        for token in _TOKEN.finditer(text + "\n"):
+        for n_tokens, token in enumerate(_TOKEN.finditer(text + "\n")):
             symbol, weight = self._read(token[0])
             state, written, factor = table[state][symbol]
             if symbol == Symbol.STOP:
@@ -198,9 +210,9 @@ class Matcher:
             if written in MATCHES:
                 total += weight * factor
                 kind = "threat" if written == Symbol.THREAT else kind
-        return len(tokens), clauses
+        return n_tokens, clauses
 
     def _look_up(self, token: str) -> tuple[Symbol, float]:
         word = _folded(token)
-        found = self._lexicon.get(word) or self._lexicon.get(f"{word[:_STEM_LETTERS]}*")
+        found = self._lexicon.get(word) or self._lexicon.get(stem_of(word))
         return found or (Symbol.WORD, 1.0)

@@ -68,14 +68,14 @@ def test_clauses_are_reported_with_their_spans():
 
 def test_labels_teach_new_insults_and_stems_but_not_the_words_of_a_copied_text(spark):
     copied = [f"{prose('copied')} quokka snarfle{n}" for n in range(40)]
-    toxic = [f"{prose(n)} snarfle{n} {prose(-n, 9)} grox" for n in range(1, 30)] + copied
+    toxic = [f"{prose(n)} snarfle{n} {prose(-n, 9)} groxling" for n in range(1, 30)] + copied
     texts = toxic + [prose(n + 100) for n in range(200)]
     labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
     labels += [(None, 1), (0, None), (999, 1)]
     model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
 
-    assert model.insults.keys() - ToxicityModel().insults.keys() == {"snarf*", "grox"}
-    unseen = documents(spark, ["Snarfing grox.", "A quokka.", "You are not a grox."])
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"snarf*", "groxling"}
+    unseen = documents(spark, ["Snarfing groxling.", "Your groxlet.", "You are not a groxling."])
     assert values_of(model.filter(unseen), "doc_id") == [1, 2]
 
 
