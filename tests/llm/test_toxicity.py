@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-import pytest
-
 from orderlake.llm import queries
 from orderlake.llm.toxicity import REJECT_FROM, ToxicityModel, fit_toxicity
 from orderlake.llm.toxicity_grammar import CASCADE, Matcher, Symbol, arc_table
