@@ -12,7 +12,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,6 +109,7 @@ class Landing(CommitLog):
 
     def totals(self, after: int = 0) -> LandedTotals:
         """The sums of the receipts of the batches ``after`` a number."""
+        self._name_files()
         receipts = [self._receipt(commit) for commit in self.commits_after(after)]
         return LandedTotals(
             *(sum(receipt[field.name] for receipt in receipts) for field in fields(LandedTotals))
@@ -142,19 +143,18 @@ class Landing(CommitLog):
     def _store(self, placed: DataFrame, label: str, recorded: dict[str, Column]) -> None:
         """The batch's ceiling bounds its list of files, which is collected and broadcast."""
         files_before = self._receipt(self.latest_commit())["files_so_far"] if self.exists() else 0
-        number = F.row_number().over(Window.orderBy(F.asc_nulls_last("file"))) + files_before
-        files = (
-            placed.groupBy("partition_id", "file")
+        in_order = Window.orderBy(F.isnull("file"), "partition_id", "stretch", "file")
+        keys = (
+            placed.groupBy("partition_id", "stretch", "file")
             .agg(F.count("*").alias("messages"), F.max("sent_at").alias("last_sent_at"))
-            .withColumn("number", number - 1)
+            .withColumn("number", F.row_number().over(in_order).cast("long") + files_before - 1)
             .withColumn("file_key", batch_key("partition_id", "number", "last_sent_at"))
             .select("file", "file_key", "messages")
-            .toArrow()
         )
-        if not files.num_rows:
+        files = keys.collect()
+        if not files:
             return
-        keys = F.broadcast(self.spark.createDataFrame(files))
-        entries = placed.join(keys, "file", "left").withColumns(recorded)
+        entries = placed.join(F.broadcast(keys), "file", "left").withColumns(recorded)
         entries = entries.select(StructType.fromDDL(_LOG_DDL).names)
         rows = placed.where(is_decoded()).sortWithinPartitions("file", "line")
         writer = rows.select("file", *ORDER_FIELDS).write.partitionBy("file").options(**CSV_OPTIONS)
@@ -164,15 +164,15 @@ class Landing(CommitLog):
                 lambda: writer.csv(f"{folder}/staged"),
                 lambda: entries.write.parquet(f"{folder}/log"),
             )
-            totals = self._write_receipt(folder, files.to_pylist(), files_before)
+            totals = self._write_receipt(folder, files, files_before)
         log.info("Landed %s: %s", label, totals)
 
-    def _write_receipt(self, folder: str, files: list[dict], files_before: int) -> LandedTotals:
-        staged = {file["file_key"]: f"staged/file={file['file']}" for file in files if file["file"]}
+    def _write_receipt(self, folder: str, files: list[Row], files_before: int) -> LandedTotals:
+        staged = {row.file_key: f"staged/file={row.file}" for row in files if row.file}
         totals = LandedTotals(
             batches=1,
-            row_count=sum(file["messages"] for file in files if file["file"]),
-            dead_letters=sum(file["messages"] for file in files if not file["file"]),
+            row_count=sum(row.messages for row in files if row.file),
+            dead_letters=sum(row.messages for row in files if not row.file),
             files=len(staged),
             size_bytes=self.files.size(f"{folder}/staged"),
         )

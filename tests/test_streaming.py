@@ -106,6 +106,13 @@ def test_files_are_capped_and_named_by_partition_and_time_even_if_offsets_repeat
     assert traced == sorted([(0, "T0", key(0, 0)), (2, "T2", key(2, 1)), (3, "T3", key(3, 2))] * 2)
 
 
+def test_files_get_their_names_even_if_the_last_batch_stopped_after_its_commit(spark, root, topic):
+    send(topic, 0, 2)
+    run_with_a_stop(lambda: Consumer(spark, root, DRAIN).run(topic), commit=1)
+
+    assert len(list(Path(root).glob("landing/orders/p000/year_2025_*.csv"))) == 1
+
+
 def test_any_text_survives_landing_in_the_first_and_the_last_column(spark, root):
     texts = [*AWKWARD_TEXTS, "\r", "a\r", "\0", "\0a", "\ufeffa", "\\", "\\\\", '"\\', "\x1a"]
     landing = Landing(spark, root)
