@@ -15,6 +15,9 @@ from orderlake.workspace import scratch_dir
 # A backfill starts small and grows tenfold per batch, so that a fault shows before much is done.
 _FIRST_BATCH = 250
 
+# Small row groups let many tasks share the reading of a batch's one file.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def replay_in_batches(messages: DataFrame, max_messages: int = MAX_BATCH_MESSAGES) -> FolderTopic:
     """A topic that delivers ``messages`` in the order they were sent, ``max_messages`` at most.
@@ -26,7 +29,8 @@ def replay_in_batches(messages: DataFrame, max_messages: int = MAX_BATCH_MESSAGE
     path = scratch_dir(spark, "replay")
     ranked = with_rank(messages, [F.col(name) for name in ("sent_at", *POSITION_FIELDS)], "rank")
     numbered = ranked.withColumn("batch", _batch_of(F.col("rank"), max_messages)).drop("rank")
-    numbered.repartition("batch").write.partitionBy("batch").parquet(f"{path}/batches")
+    writer = numbered.repartition("batch").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("batch").parquet(f"{path}/batches")
 
     # The stream takes files in the order of their modification times.
     files = FileSystem(spark, path)
