@@ -40,17 +40,24 @@ def mix(
     target: MixTarget = MixTarget(),
     seed: int = 0,
     tokenizer_path: str | None = None,
-    with_position: bool = False,
 ) -> DataFrame:
     """Return each row, with all its columns, once for every time that ``draw_documents`` draws it.
 
-    ``with_position`` adds the ``position`` of the draw, which replaces a column of that name.
+    The draws are a prefix of each source's stream, and a row can work out its own turn there. So it
+    only needs to know its source's last turn, and no text is shuffled to meet its draws.
     """
-    keys, added = ["doc_id", "source"], ["position"] if with_position else []
-    draws = draw_documents(docs, target, seed, tokenizer_path).select(*keys, "n_rows", *added)
-    rows = wrapped(docs, *keys, F.xxhash64("text").alias("content"))
-    drawn = lookup_join(rows, draws, keys, spread_by=["content"], key_rows="n_rows")
-    return unwrapped(drawn, *added)
+    ends = (
+        _draws(docs, target, seed, tokenizer_path)
+        .groupBy("source", "blocks", "n_docs")
+        .agg(F.max(_turn(seed)).alias("last"))
+    )
+    rows = wrapped(docs, "doc_id", "source")
+    return unwrapped(
+        lookup_join(rows, ends, ["source"], spread_by=["doc_id"], key_rows="n_docs")
+        .withColumn("block", _block(seed))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last.epoch")))
+        .where(_turn(seed) <= F.col("last"))
+    )
 
 
 def draw_documents(
@@ -71,12 +78,9 @@ def draw_documents(
     source are drawn together. Other columns are ignored. An empty table gives no draws. The result
     depends on ``seed`` but not on how the input is ordered or partitioned.
     """
-    sizes = stored(
-        token_counts(docs, "doc_id", "source", tokenizer_path=tokenizer_path)
-        .groupBy("doc_id", "source")
-        .agg(F.count("*").alias("n_rows"), F.sum(F.col("n_tokens") + 1).alias("n_tokens"))
+    return _draws(docs, target, seed, tokenizer_path).select(
+        "doc_id", "source", "n_rows", "n_tokens", "epoch", "position", "weight", "exponent"
     )
-    return _draw_blocks(sizes, source_weights(sizes, target), seed)
 
 
 def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
@@ -135,31 +139,51 @@ def _furthest(holds: Callable[[float], bool], safe: float, goal: float) -> float
     return safe
 
 
-def _draw_blocks(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _draws(docs: DataFrame, target: MixTarget, seed: int, tokenizer_path: str | None) -> DataFrame:
     """A source of n documents has sqrt(n) blocks, which bounds both windows however hot it is."""
 
-    def tokens_before(unit: str, *within: str) -> Column:
-        shuffled = F.xxhash64(F.lit(seed), *within, unit)
-        in_order = Window.partitionBy(*within).orderBy(shuffled, unit)
-        return F.sum("n_tokens").over(in_order) - F.col("n_tokens")
+    def tokens_before(order: Column, *within: str) -> Column:
+        so_far = Window.partitionBy(*within).orderBy(order)
+        return F.sum("n_tokens").over(so_far) - F.col("n_tokens")
 
-    block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.sqrt("n_docs")))
-    sources = sources.withColumn("source_rows", F.col("n_docs"))
+    sizes = stored(
+        token_counts(docs, "doc_id", "source", tokenizer_path=tokenizer_path)
+        .groupBy("doc_id", "source")
+        .agg(F.count("*").alias("n_rows"), F.sum(F.col("n_tokens") + 1).alias("n_tokens"))
+    )
+    sources = source_weights(sizes, target).selectExpr(
+        "*", "ceil(sqrt(n_docs)) AS blocks", "n_docs AS source_rows"
+    )
     members = lookup_join(sizes, sources, ["source"], spread_by=["doc_id"], key_rows="source_rows")
-    members = members.withColumn("block", F.struct("source", block.alias("number")))
-    epoch_start = F.col("epoch") * F.col("tokens")
+    members = members.withColumn("block", _block(seed))
+    in_epoch = tokens_before(_block_turn(seed), "source", "epoch")
     visits = (
         members.groupBy("source", "block", "tokens", "budget")
         .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("epoch", F.explode(F.expr("sequence(0, int(budget DIV tokens))")))
-        .withColumn("block_start", epoch_start + tokens_before("block", "source", "epoch"))
+        .withColumn("block_start", F.col("epoch") * F.col("tokens") + in_epoch)
         .where("block_start < budget")
         .select("block", "epoch", "block_start")
     )
-    start = F.col("block_start") + tokens_before("doc_id", "block", "epoch")
+    start = F.col("block_start") + tokens_before(_turn(seed), "block", "epoch")
     return (
         members.join(visits, "block")
         .withColumn("position", (start + F.col("n_tokens") / 2) / F.col("budget"))
         .where("position <= 1")
-        .select("doc_id", "source", "n_rows", "n_tokens", "epoch", "position", "weight", "exponent")
     )
+
+
+def _block(seed: int) -> Column:
+    number = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks"))
+    return F.struct("source", number.alias("number"))
+
+
+def _block_turn(seed: int) -> Column:
+    """Sorts the blocks of an epoch into that epoch's permutation."""
+    return F.struct(F.xxhash64(F.lit(seed), "epoch", "block"), "block")
+
+
+def _turn(seed: int) -> Column:
+    """Sorts a source's stream by epoch, then block, then at random within the block."""
+    within = F.xxhash64(F.lit(seed), "epoch", "doc_id")
+    return F.struct("epoch", _block_turn(seed), within, "doc_id")

@@ -15,7 +15,7 @@ from tests.llm.support import (
     token_ids,
     with_clashing_columns,
 )
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 TOKENS, ONE_EACH = np.array([100, 1_000, 100_000]), np.ones(3, int)
 SOURCES = ["hot"] * 500 + ["warm"] * 100 + [None] * 40
@@ -78,6 +78,13 @@ def test_the_draws_follow_the_seed_and_not_the_partitioning(spark, draws, no_bro
     assert same == {(draw.doc_id, draw.epoch) for draw in draws} != other
 
 
+def test_the_mixed_rows_are_those_drawn_and_are_not_shuffled(spark, draws):
+    mixed = mix(frame(spark, ROWS, DOCUMENTS))
+
+    assert Counter(map(tuple, mixed.collect())) == Counter(ROWS[draw.doc_id] for draw in draws)
+    assert "hashpartitioning" not in final_plan(mixed)
+
+
 def test_whole_epochs_return_every_odd_row_unchanged(spark):
     docs = with_clashing_columns(frame(spark, odd_rows(), DOCUMENTS))
     tokens = sum(len(token_ids(row[1])) + 1 for row in odd_rows())
@@ -88,4 +95,4 @@ def test_whole_epochs_return_every_odd_row_unchanged(spark):
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    assert mix(documents(spark, []), with_position=True).collect() == []
+    assert mix(documents(spark, [])).collect() == []
