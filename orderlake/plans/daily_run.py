@@ -74,11 +74,15 @@ class DailyRun:
     ) -> RunResult:
         """Take up to ``rows_per_run`` new rows of each source through all stages.
 
-        An error in a stage is raised and the later stages do not run. A failed gate is reported
+        An error in a stage is raised and the later stages do not run. That includes a parked batch
+        that still cannot be landed, so gold is never built without it. A failed gate is reported
         in the result, and readers keep the gold tables they had.
         """
         sent = self.publish(source, rows_per_run)
-        landed = self.land()
+        landed_before = self.landing.last_number()
+        self.land()
+        self.consumer.replay()
+        landed = self.landing.totals(landed_before)
         self.load()
         return replace(self.transform(as_of, tolerances), sent=sent, landed=landed)
 

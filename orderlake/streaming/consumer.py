@@ -103,7 +103,8 @@ class Consumer:
         """Land the parked batches that no earlier replay landed, and return their totals."""
         landed_before = self.landing.last_number()
         for label in (commit.label for commit in self.parked.commits()):
-            self.landing.land(self.parked.read_commit(label), label, "replayed", "replay")
+            if not self.landing.find(label):
+                self.landing.land(self.parked.read_commit(label), label, "replayed", "replay")
         return self.landing.totals(landed_before)
 
     def progress(self) -> DataFrame:

@@ -77,11 +77,14 @@ def test_the_commands_carry_a_csv_file_to_the_dashboard(spark, tmp_path, source_
     assert values_of(database.read("fct_order"), "order_status") == ["Shipped", "Shipped"]
 
 
-def test_a_run_reports_what_it_sent_and_landed(spark, root, source_file):
-    result = DailyRun(spark, root).run(read_source_files(spark, source_file), rows_per_run=3)
-
-    assert rows_of(result.sent, "rows_sent", "next_offset") == [(3, 3)]
-    assert (result.landed.row_count, result.landed.files) == (3, 1)
+def test_a_run_fails_with_its_landing_and_the_next_reports_the_catch_up(spark, root, source_file):
+    pipeline, source = DailyRun(spark, root), read_source_files(spark, source_file)
+    with patch.object(Landing, "land", side_effect=OSError), pytest.raises(OSError):
+        pipeline.run(source, rows_per_run=1)
+    result = pipeline.run(source, rows_per_run=2)
+
+    assert rows_of(result.sent, "rows_sent", "next_offset") == [(2, 3)]
+    assert (result.landed.row_count, result.landed.files) == (3, 2)
 
 
 def test_the_commands_land_every_row_once_through_an_outage(spark, tmp_path, source_file):
