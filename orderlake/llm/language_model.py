@@ -7,9 +7,9 @@ learned by expectation-maximisation: each training document in turn is held out
 predicted from the rest.
 
 The counts grow with the corpus, so they are never pruned, broadcast or collected. The corpus is cut
-into chunks. Each chunk sends its distinct n-grams, as 64-bit hashes with their counts, to the shards
-that own them, and gets back the totals in the same order. The commonest word therefore costs one
-entry per chunk, and a shard's size is set by the number of shards, which follows the corpus.
+into chunks. Each chunk sends its distinct n-grams, as 64-bit hashes with their counts, to the
+shards that own them, and gets back the totals in the same order. The commonest word therefore costs
+one entry per chunk. The number of shards follows the corpus, so that their size does not.
 """
 
 import math
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.runtime import map_batches, map_groups, map_texts, stored
 from orderlake.llm.text_arrays import (
+    bounds_of,
     extend_hashes,
     from_binary,
     row_numbers,
@@ -44,6 +45,8 @@ _BUCKETS = 24
 # Held-out tokens are counted by their estimates, each rounded to one of this many half octaves.
 _LEVELS = 128
 
+_LARGE_COUNT = 255
+
 _EM_STEPS = 200
 _EM_TOLERANCE = 1e-6
 
@@ -51,6 +54,7 @@ _CHUNK_SCHEMA = (
     "doc_ids array<long>, trains array<boolean>, bounds binary, vocabulary binary, codes binary, "
     "tokens long, train_tokens long, train_docs long"
 )
+_COUNTS_SCHEMA = "small binary, large binary"
 _SCORE_SCHEMA = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -166,8 +170,8 @@ def _corpus_counts(chunks: DataFrame, n: int, shards: int) -> DataFrame:
             for place in range(batch.num_rows):
                 yield _requests(batch.slice(place, 1).to_pylist()[0], n, shards)
 
-    requests = map_batches(chunks, ask, "chunk long, shard long, keys binary, counts binary")
-    schema = "chunk long, shard long, totals binary, n_seen long"
+    requests = map_batches(chunks, ask, f"chunk long, shard long, keys binary, {_COUNTS_SCHEMA}")
+    schema = f"chunk long, shard long, {_COUNTS_SCHEMA}, n_seen long"
     return map_groups(requests, ["shard"], _answers, schema).withColumn("n", F.lit(n))
 
 
@@ -175,7 +179,7 @@ def _requests(row: dict, n: int, shards: int) -> pa.RecordBatch:
     """A shard owns a range of hashes, so its answers in shard order line up with sorted keys."""
     chunk = _Chunk(row)
     keys, places = chunk.ngrams(n)
-    counts = np.bincount(places[chunk.in_training], minlength=len(keys)).astype(np.int32)
+    counts = np.bincount(places[chunk.in_training], minlength=len(keys))
     owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
     return pa.record_batch(
@@ -183,7 +187,7 @@ def _requests(row: dict, n: int, shards: int) -> pa.RecordBatch:
             "chunk": np.full(len(bounds) - 1, row["chunk"]),
             "shard": owners[bounds[:-1]],
             "keys": to_binary(keys, bounds),
-            "counts": to_binary(counts, bounds),
+            **_pack_counts(counts, bounds),
         }
     )
 
@@ -191,21 +195,35 @@ def _requests(row: dict, n: int, shards: int) -> pa.RecordBatch:
 def _answers(requests: pa.Table) -> pa.Table:
     """Add up one shard. Its first answer also tells how many of its n-grams occur in training."""
     keys, bounds = from_binary(requests["keys"], np.uint64)
-    counts, _ = from_binary(requests["counts"], np.int32)
     _, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, counts).astype(np.int64)
+    totals = np.bincount(places, _unpack_counts(requests)).astype(np.int64)
     n_seen = np.zeros(requests.num_rows, np.int64)
     n_seen[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "chunk": requests["chunk"],
             "shard": requests["shard"],
-            "totals": to_binary(totals[places], bounds),
+            **_pack_counts(totals[places], bounds),
             "n_seen": n_seen,
         }
     )
 
 
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly all counts fit a byte. The others leave a marker there and are listed in full."""
+    is_large = counts >= _LARGE_COUNT
+    return {
+        "small": to_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), bounds),
+        "large": to_binary(counts[is_large], bounds_of(is_large)[bounds]),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_binary(rows["large"], np.int64)[0]
+    return counts
+
+
 def _per_chunk(
     chunks: DataFrame,
     counts: DataFrame,
@@ -231,7 +249,7 @@ def _counts_and_contexts(
     contexts = np.empty_like(counts)
     contexts[0] = corpus.tokens - deleted * np.diff(chunk.bounds)[chunk.doc]
     for row in range(order):
-        totals, _ = from_binary(answers.filter(pc.field("n") == row + 1)["totals"], np.int64)
+        totals = _unpack_counts(answers.filter(pc.field("n") == row + 1))
         _, places = chunk.ngrams(row + 1)
         counts[row] = totals[places]
         if deleted:
