@@ -8,12 +8,14 @@ predicted from the rest.
 
 The counts grow with the corpus, so they are never pruned, broadcast or collected. The corpus is cut
 into chunks. Each chunk sends its distinct n-grams, as 64-bit hashes with their counts, to the
-shards that own them, and gets back the totals in the same order. The commonest word therefore costs
-one entry per chunk. The number of shards follows the corpus, so that their size does not.
+shards that own them, and gets back the totals in the same order. The number of shards follows the
+corpus, so that their size does not. Where they are too many for each to hear from every chunk, the
+counts are added up over several hops. Even the commonest word then reaches a shard a bounded number
+of times.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -54,7 +56,8 @@ _CHUNK_SCHEMA = (
     "doc_ids array<long>, trains array<boolean>, bounds binary, vocabulary binary, codes binary, "
     "tokens long, train_tokens long, train_docs long"
 )
-_COUNTS_SCHEMA = "small binary, large binary"
+_REQUEST_SCHEMA = "sender long, shard long, keys binary, small binary, large binary"
+_ANSWER_SCHEMA = "sender long, shard long, small binary, large binary, n_seen long"
 _SCORE_SCHEMA = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -69,7 +72,11 @@ class _Corpus(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, trains: Column, order: int = 3, shard_tokens: int = 1_000_000
+    docs: DataFrame,
+    trains: Column,
+    order: int = 3,
+    shard_tokens: int = 1_000_000,
+    fan_in: int = 10_000,
 ) -> DataFrame:
     """Learn from the rows for which ``trains`` is true, and score the ``text`` of all rows.
 
@@ -85,17 +92,23 @@ def score_documents(
     is false. Every row counts and comes back, be its ``doc_id`` null or repeated. Other columns
     are ignored. Without training rows every token is the one unknown word, so all scores are 0.
     An empty table gives no rows.
+
+    There is a shard for every ``shard_tokens`` tokens, and a sender addresses at most ``fan_in`` of
+    them, which bounds the senders that each hears from. Neither changes the result. By default one
+    hop serves up to ten billion tokens, and two serve 100 TB of text.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {MAX_ORDER}.")
+    if fan_in < 2:
+        raise ValueError("The fan-in must be at least 2.")
     texts = docs.select(
         F.col("doc_id").cast("long"), "text", F.coalesce(trains, F.lit(False)).alias("trains")
     )
     chunks = map_texts(texts, _pack_chunk, _CHUNK_SCHEMA)
     chunks = stored(chunks.withColumn("chunk", F.monotonically_increasing_id()))
     tokens, train_docs, train_tokens = _sums(chunks, "tokens", "train_docs", "train_tokens")
-    shards = max(1, math.ceil(tokens / shard_tokens))
-    by_order = [stored(_corpus_counts(chunks, n, shards)) for n in range(1, order + 1)]
+    hops = plan_hops(math.ceil(tokens / shard_tokens), fan_in)
+    by_order = [stored(_corpus_counts(chunks, n, hops)) for n in range(1, order + 1)]
     corpus = _Corpus(train_docs, train_tokens, *_sums(by_order[0], "n_seen"))
     counts = reduce(DataFrame.union, by_order).drop("n_seen")
 
@@ -162,51 +175,102 @@ class _Chunk:
         return np.add.reduceat(values, self.bounds[:-1])
 
 
-def _corpus_counts(chunks: DataFrame, n: int, shards: int) -> DataFrame:
+def plan_hops(shards: int, fan_in: int) -> list[int]:
+    """For each hop, the number of ranges into which it cuts the hashes.
+
+    Each hop multiplies the ranges by at most ``fan_in``, until there is one for every shard. Before
+    that, the shards work in teams with one member per range, and a team serves part of the corpus.
+    """
+    hops = 1
+    while fan_in**hops < shards:
+        hops += 1
+    factor = min(fan_in, math.ceil(max(1, shards) ** (1 / hops)))
+    return [factor**hop for hop in range(1, hops + 1)]
+
+
+def _corpus_counts(chunks: DataFrame, n: int, hops: Sequence[int]) -> DataFrame:
     """Per chunk and shard: the training counts of the chunk's n-grams that the shard owns."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in range(batch.num_rows):
-                yield _requests(batch.slice(place, 1).to_pylist()[0], n, shards)
+                row = batch.slice(place, 1).to_pylist()[0]
+                chunk = _Chunk(row)
+                keys, places = chunk.ngrams(n)
+                counts = np.bincount(places[chunk.in_training], minlength=len(keys))
+                yield _requests(row["chunk"], row["home"], keys, counts, hops[0])
+
+    homed = chunks.withColumn("home", F.pmod(F.xxhash64("chunk"), F.lit(hops[-1])))
+    answers = _totals(map_batches(homed, ask, _REQUEST_SCHEMA), hops[1:])
+    return answers.withColumnRenamed("sender", "chunk").withColumn("n", F.lit(n))
 
-    requests = map_batches(chunks, ask, f"chunk long, shard long, keys binary, {_COUNTS_SCHEMA}")
-    schema = f"chunk long, shard long, {_COUNTS_SCHEMA}, n_seen long"
-    return map_groups(requests, ["shard"], _answers, schema).withColumn("n", F.lit(n))
 
+def _requests(
+    sender: int, home: int, keys: np.ndarray, counts: np.ndarray, ranges: int
+) -> pa.RecordBatch:
+    """Share sorted keys among the team of the shard ``home``, which has a member for each range.
 
-def _requests(row: dict, n: int, shards: int) -> pa.RecordBatch:
-    """A shard owns a range of hashes, so its answers in shard order line up with sorted keys."""
-    chunk = _Chunk(row)
-    keys, places = chunk.ngrams(n)
-    counts = np.bincount(places[chunk.in_training], minlength=len(keys))
-    owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
+    The answers, taken in shard order, therefore line up with the keys.
+    """
+    owners = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=ranges))
     return pa.record_batch(
         {
-            "chunk": np.full(len(bounds) - 1, row["chunk"]),
-            "shard": owners[bounds[:-1]],
+            "sender": np.full(len(bounds) - 1, sender),
+            "shard": home - home % ranges + owners[bounds[:-1]],
             "keys": to_binary(keys, bounds),
             **_pack_counts(counts, bounds),
         }
     )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    """Add up one shard. Its first answer also tells how many of its n-grams occur in training."""
-    keys, bounds = from_binary(requests["keys"], np.uint64)
-    _, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, _unpack_counts(requests)).astype(np.int64)
-    n_seen = np.zeros(requests.num_rows, np.int64)
-    n_seen[0] = np.count_nonzero(totals)
-    return pa.table(
-        {
-            "chunk": requests["chunk"],
-            "shard": requests["shard"],
-            **_pack_counts(totals[places], bounds),
-            "n_seen": n_seen,
-        }
-    )
+def _totals(requests: DataFrame, later_hops: Sequence[int]) -> DataFrame:
+    """Answer each request. Until the last hop a shard passes its sums on, and the totals back."""
+
+    def answer(received):
+        shard = _Shard(received)
+        return shard.answers(shard.sums, np.count_nonzero(shard.sums))
+
+    def pass_on(received):
+        shard = _Shard(received)
+        return pa.table(_requests(shard.id, shard.id, shard.keys, shard.sums, later_hops[0]))
+
+    def pass_back(received, answers):
+        totals = _unpack_counts(answers.sort_by("shard"))
+        return _Shard(received).answers(totals, pc.sum(answers["n_seen"]).as_py())
+
+    if not later_hops:
+        return map_groups(requests, ["shard"], answer, _ANSWER_SCHEMA)
+    requests = stored(requests)
+    onward = map_groups(requests, ["shard"], pass_on, _REQUEST_SCHEMA)
+    returned = stored(_totals(onward, later_hops[1:])).groupBy("sender")
+    return requests.groupBy("shard").cogroup(returned).applyInArrow(pass_back, _ANSWER_SCHEMA)
+
+
+class _Shard:
+    """The requests to one shard, with their distinct ``keys`` and the ``sums`` of their counts."""
+
+    def __init__(self, requests: pa.Table):
+        self.id = requests["shard"][0].as_py()
+        self._requests = requests
+        keys, self._bounds = from_binary(requests["keys"], np.uint64)
+        self.keys, self._places = np.unique(keys, return_inverse=True)
+        self.sums = np.bincount(self._places, _unpack_counts(requests)).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, n_seen: int) -> pa.Table:
+        """Give each sender the totals of its keys.
+
+        The first answer also carries ``n_seen``, this shard's part of the number of distinct
+        n-grams that occur in training.
+        """
+        return pa.table(
+            {
+                "sender": self._requests["sender"],
+                "shard": self._requests["shard"],
+                **_pack_counts(totals[self._places], self._bounds),
+                "n_seen": np.pad([n_seen], (0, self._requests.num_rows - 1)),
+            }
+        )
 
 
 def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

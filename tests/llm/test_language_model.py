@@ -4,13 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import queries
-from orderlake.llm.language_model import mixture_weights, score_documents
+from orderlake.llm import language_model, queries
+from orderlake.llm.language_model import mixture_weights, plan_hops, score_documents
+from orderlake.llm.runtime import map_groups
 from tests.llm.support import DOCUMENTS, documents, odd_rows, with_clashing_columns, words_of
 from tests.support import frame, rows_of
 
@@ -65,12 +67,12 @@ class PlainModel:
         return sum(weight * p for weight, p in used) / sum(weight for weight, _ in used)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_the_plain_model_across_chunks_and_shards(spark, order):
+@pytest.mark.parametrize("order, fan_in", [(1, 100), (3, 100), (2, 3)])
+def test_scores_equal_the_plain_model_across_chunks_shards_and_hops(spark, order, fan_in):
     rows = [(n, chain(n), "en" if n % 4 else "de", "web") for n in range(120)] + odd_rows()
     docs = with_clashing_columns(frame(spark, rows, DOCUMENTS)).repartition(5)
     model = PlainModel([text for _, text, lang, _ in rows if lang == "en"], order)
-    scored = score_documents(docs, F.col("lang") == "en", order, shard_tokens=3_000)
+    scored = score_documents(docs, F.col("lang") == "en", order, shard_tokens=3_000, fan_in=fan_in)
 
     expected = {
         (doc_id, len(words_of(text)) + 1): sum(
@@ -83,6 +85,31 @@ def test_scores_equal_the_plain_model_across_chunks_and_shards(spark, order):
     assert {(row.doc_id, row.n_tokens): row.score for row in found} == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("shards, hops", [(0, 1), (7, 1), (10**4, 1), (10**4 + 1, 2), (10**8, 2)])
+def test_hops_reach_every_shard_within_the_fan_in(shards, hops):
+    ranges = plan_hops(shards, fan_in=10**4)
+
+    assert len(ranges) == hops and ranges[-1] >= shards
+    for before, after in pairwise([1, *ranges]):
+        assert after % before == 0 and after // before <= 10**4
+
+
+def test_no_shard_hears_of_a_common_word_from_every_chunk(spark, monkeypatch):
+    most_senders = []
+
+    def watching(rows, keys, *arguments):
+        if keys == ["shard"]:
+            most_senders.append(rows.groupBy("shard").count().agg(F.max("count")).first()[0])
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(language_model, "map_groups", watching)
+    docs = spark.range(0, 64, 1, 64).selectExpr("id AS doc_id", "concat('the w', id) AS text")
+    scored = score_documents(docs, F.lit(True), order=1, shard_tokens=3, fan_in=8)
+
+    assert len(most_senders) == 2 and max(most_senders) <= 16
+    assert set(rows_of(scored, "n_known", "train_tokens")) == {(3, 192)}
+
+
 def test_the_plain_model_is_a_distribution_after_any_context():
     model = PlainModel([chain(n) for n in range(30)], 3)
     outcomes = [gram[0] for gram in model.counts if len(gram) == 1] + ["unknown"]
