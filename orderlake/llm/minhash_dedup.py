@@ -3,8 +3,9 @@
 No pair of candidates is ever written out. Equal shingle sets are first reduced to one node. The
 nodes of a bucket follow its most central member, and each such group is verified in a task that
 returns only a spanning forest. A group too large for one task is cut into blocks that each hold its
-leader, which settles a crowd of near copies in linear time. What is still apart after that is
-compared block by block, so that every two nodes that share a bucket end up connected or compared.
+leader, which settles a crowd of near copies in linear time. Among the nodes that are still apart,
+exact bounds rule out most pairs, and the rest are compared block by block. So every two nodes that
+share a bucket end up connected, compared or proven to be too different.
 """
 
 import math
@@ -137,8 +138,9 @@ def _components(groups: DataFrame, texts: DataFrame, similarity: Similarity) ->
     divided = stored(_divided_groups(stored(crowds)))
     if divided.isEmpty():
         return roots
-    hopeful = divided.join(_loners(divided, texts, similarity), "node", "left_anti")
-    tiles = _tiles(stored(hopeful), similarity)
+    own = _own_shingles(divided, texts, similarity)
+    divided = divided.join(own, ["node", "n_shingles"], "left").fillna(0, "own")
+    tiles = _tiles(stored(_hopeful(divided, similarity.percent)), similarity)
     return connected_components(roots.union(_verified_links(tiles, texts, similarity)))
 
 
@@ -166,11 +168,8 @@ def _divided_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with too many shingles that no other member has to link with any of them.
-
-    This exact test removes the crowds that share a bucket only because they quote one passage.
-    """
+def _own_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of a node's ``n_shingles`` are its ``own``, which no other member has."""
 
     def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], similarity.width)
@@ -189,25 +188,61 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .groupBy("shingle")
         .agg(F.count("*").alias("uses"), F.min("node").alias("node"), F.min("size").alias("size"))
         .where("uses = 1")
-        .groupBy("node", "size")
-        .count()
-        .where(f"100 * (size - count) < {similarity.percent} * size")
-        .select("node")
+        .groupBy("node", F.col("size").alias("n_shingles"))
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _hopeful(members: DataFrame, percent: int) -> DataFrame:
+    """The members whose ``own`` shingles leave room for a link within their group.
+
+    A node shares at most its other shingles, and a partner adds to their union at least its own
+    ones and whatever else it has too many. That rules out the crowds that only quote one passage or
+    fill in one form. A ``central`` node could link with a partner that has as many own shingles as
+    itself. Every link has a central end, namely the one with fewer.
+    """
+
+    def may_link(added_by_partner: str) -> Column:
+        return F.expr(f"100 * (n_shingles - own) >= {percent} * (n_shingles + {added_by_partner})")
+
+    members = stored(members.where(may_link("0")))
+    partners = members.groupBy("leader").agg(
+        F.count("*").alias("size"),
+        F.min("own").alias("least_own"),
+        F.min("n_shingles").alias("least_shingles"),
+    )
+    return (
+        lookup_join(members, partners, ["leader"], ["node"], key_rows="size")
+        .where(may_link("greatest(least_own, least_shingles - n_shingles + own)"))
+        .select(*members.columns, may_link("own").alias("central"))
     )
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each block of strays with every block of its group. The strays' blocks come first."""
+    """Pair each block of probes with every block of its group. The probes' blocks come first.
+
+    Every missing link has a stray end and a central one, so the rarer kind can serve as probes.
+    """
+    by_central = F.count_if("central") < F.count_if("stray")
+
+    def blocks(of_probes: bool) -> Column:
+        central, stray = (
+            _blocks_for(F.col(kind) == of_probes, similarity) for kind in ("central", "stray")
+        )
+        return F.when(by_central, central).otherwise(stray)
+
     sizes = members.groupBy("leader").agg(
         F.count("*").alias("size"),
-        _blocks_for(F.col("stray"), similarity).alias("strays"),
-        _blocks_for(~F.col("stray"), similarity).alias("others"),
+        by_central.alias("by_central"),
+        blocks(of_probes=True).alias("probes"),
+        blocks(of_probes=False).alias("others"),
     )
-    block = "if(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
+    block = "if(probe, pmod(xxhash64(node), probes), probes + pmod(xxhash64(node), others))"
     return (
-        lookup_join(members, sizes.where("strays > 0"), ["leader"], ["node"], key_rows="size")
+        lookup_join(members, sizes.where("probes > 0"), ["leader"], ["node"], key_rows="size")
+        .withColumn("probe", F.expr("if(by_central, central, stray)"))
         .withColumn("block", F.expr(block))
-        .withColumn("partner", F.explode(F.expr("sequence(0, strays - 1 + if(stray, others, 0))")))
+        .withColumn("partner", F.explode(F.expr("sequence(0, probes - 1 + if(probe, others, 0))")))
         .select("leader", "node", "root", F.sort_array(F.array("block", "partner")).alias("tile"))
     )
 

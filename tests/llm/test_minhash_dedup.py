@@ -7,7 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from orderlake.llm import minhash_dedup
 from orderlake.llm.minhash_dedup import Similarity, drop_near_duplicates, near_duplicates
+from orderlake.llm.runtime import map_groups
 from orderlake.llm.shingles import signature
 from tests.llm.support import (
     DOCUMENTS,
@@ -68,6 +70,30 @@ def test_groups_equal_brute_force(spark, no_broadcast, similarity):
     assert found == brute_force(texts, similarity.percent)
 
 
+def form_letter(name, slots, template="letter"):
+    words = prose(template, 200).split()
+    for slot in slots:
+        words[slot] = f"{name}-{slot}"
+    return " ".join(words)
+
+
+def test_crowds_just_short_of_the_threshold_cost_linear_work(spark, monkeypatch):
+    texts_verified = []
+
+    def counting(tiles, *arguments):
+        texts_verified.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(minhash_dedup, "map_groups", counting)
+    slots = [30, 70, 110, 150]
+    texts = [form_letter(n, slots, template) for n in range(200) for template in ("bill", "letter")]
+    texts += [form_letter(7, slots[:3]), form_letter("short", []), prose("letter", 170)]
+    found = rows_of(near_duplicates(documents(spark, texts), Similarity(85, block_shingles=2_000)))
+
+    assert found == brute_force(texts, 85)
+    assert sum(texts_verified[1:]) < 10 * len(texts), texts_verified
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     def run(prefix, shingles):
         return " ".join(f"{prefix}{n}" for n in range(shingles + 4))
