@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.copy_classes import as_nodes, with_component_id
 from orderlake.llm.hnsw import Graph
 from orderlake.llm.runtime import map_groups, stored
 from orderlake.operators.components import connected_components
@@ -60,8 +61,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing. So is a row without a ``vec_id``, which is kept. Vectors of different lengths are not
-    linked. Repeated rows are linked with each other and each come back. Other columns are ignored,
-    and an empty table gives no rows.
+    linked. Repeated rows are linked with each other and each come back, and different vectors under
+    one id are judged apart. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     is_usable = (
@@ -73,28 +74,28 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     rows = embeddings.select(
         F.col("vec_id").cast("long"), vector, F.when(is_usable, fingerprint).alias("fingerprint")
     )
-    # The unusable vectors form one class without a node, so that the last join sees how many.
-    classes = stored(
+    # The unusable vectors form one class without an id, so that the last join sees how many.
+    classes = as_nodes(
         rows.groupBy("fingerprint", F.when(F.isnotnull("fingerprint"), vector).alias("vector")).agg(
-            F.min(F.when(F.isnotnull("fingerprint"), F.col("vec_id"))).alias("node"),
+            F.min(F.when(F.isnotnull("fingerprint"), F.col("vec_id"))).alias("least_id"),
             F.count("*").alias("copies"),
         )
     )
-    shards = stored(build_shards(classes.where(F.isnotnull("node")), search))
+    shards = stored(build_shards(classes.where(F.isnotnull("least_id")), search))
     found = stored(_search_all_shards(shards, search))
-    verdicts = (
-        classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(found.select("node", "root")), "node", "left")
-        .selectExpr(
-            "fingerprint",
-            "copies",
-            "if(node IS NULL, 0, copies - 1 + coalesce(links, 0)) AS n_links",
-            "coalesce(root, node) AS root",
-        )
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    verdicts = with_component_id(
+        classes.drop("vector").join(links, "node", "left"),
+        connected_components(found.select("node", "root")),
+    ).selectExpr(
+        "fingerprint",
+        "copies",
+        "if(least_id IS NULL, 0, copies - 1 + coalesce(links, 0)) AS n_links",
+        "component_id",
     )
     return (
         lookup_join(rows, verdicts, ["fingerprint"], spread_by=["vec_id"], key_rows="copies")
-        .withColumn("component_id", F.coalesce("root", "vec_id"))
+        .withColumn("component_id", F.coalesce("component_id", "vec_id"))
         .selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
     )
 
@@ -106,12 +107,12 @@ def build_shards(nodes: DataFrame, search: Search = Search()) -> DataFrame:
     sizes = nodes.groupBy("dimensions").count()
     sizes = sizes.withColumn("shards", F.greatest(needed, F.lit(search.min_shards)))
     dealt = lookup_join(nodes, sizes, ["dimensions"], spread_by=["node"], key_rows="count")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("vector"), F.col("shards")))
     schema = (
         "dimensions int, shards long, shard long, beam long, recall double, "
         "nodes binary, copies binary, vectors binary, layers array<binary>"
     )
-    shuffled = dealt.withColumn("place", F.xxhash64("shard", "node"))
+    shuffled = dealt.withColumn("place", F.xxhash64("shard", "vector"))
     return _map_heavy_groups(shuffled, "shard", partial(_build_shard, search=search), schema)
 
 

@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.copy_classes import as_nodes, with_component_id
 from orderlake.llm.rows import unwrapped, wrapped
 from orderlake.llm.runtime import map_groups, map_texts, stored
-from orderlake.llm.shingles import SHINGLE_WORDS, shingle_sets, sketch_documents
+from orderlake.llm.shingles import SHINGLE_WORDS, shingle_sets, sketch_documents, text_hash
 from orderlake.llm.text_arrays import bounds_of
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import lookup_join
@@ -28,6 +29,8 @@ from orderlake.operators.joins import lookup_join
 # What a text costs a block beyond its shingles, so that short texts make small blocks too.
 _TEXT_OVERHEAD = 50
 
+_VERSION = ["doc_id", "content"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -59,42 +62,60 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     that id. Every link is confirmed on the whole shingle sets of both texts, however long.
 
     A text that is null or has no words is linked with nothing. So is a row without a ``doc_id``,
-    which is kept. Repeated rows each come back, other columns are ignored, and an empty table gives
-    no rows.
+    which is kept. Repeated rows each come back, and different texts under one id are judged apart.
+    Other columns are ignored, and an empty table gives no rows.
     """
+    return _verdicts(docs, similarity).drop("content")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that repeat both ``doc_id`` and ``text``, one stays.
+    """
+    rows, key = wrapped(docs, "doc_id", text_hash()), ["doc_id"]
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows, key = rows.dropDuplicates(_VERSION), _VERSION
+    dropped = stored(_verdicts(docs, similarity).where("NOT kept").select(key).distinct())
+    return unwrapped(rows.join(dropped, key, "left_anti"))
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = stored(
         sketch_documents(docs, similarity.bands, similarity.band_size, similarity.width)
     )
-    nodes = stored(
+    nodes = as_nodes(
         sketches.groupBy("fingerprint", "n_shingles", "buckets").agg(
-            F.min("doc_id").alias("node"), F.count("*").alias("copies")
+            F.min("doc_id").alias("least_id"),
+            F.min_by("content", "doc_id").alias("content"),
+            F.count("*").alias("copies"),
         )
     )
-    groups = stored(_candidate_groups(nodes.where(F.isnotnull("node"))))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").dropna()
-    texts = stored(texts.join(stored(groups.select("node").distinct()), "node").distinct())
-    roots = nodes.join(_components(groups, texts, similarity), "node", "left").select(
-        "fingerprint", "copies", F.coalesce("root", "node").alias("root")
-    )
+    groups = stored(_candidate_groups(nodes.where(F.isnotnull("least_id"))))
+    texts = stored(_texts_of(nodes.join(groups.select("node").distinct(), "node"), docs))
+    classes = with_component_id(
+        nodes.select("node", "least_id", "fingerprint", "copies"),
+        _components(groups, texts, similarity),
+    ).select("fingerprint", "copies", "component_id")
     rows = sketches.drop("buckets")
-    is_linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
+    component_id = F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, component_id, doc_id)")
     return (
-        lookup_join(rows, roots, ["fingerprint"], spread_by=["doc_id"], key_rows="copies")
-        .withColumn("component_id", F.when(is_linkable, F.col("root")).otherwise(F.col("doc_id")))
-        .selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+        lookup_join(rows, classes, ["fingerprint"], spread_by=["doc_id"], key_rows="copies")
+        .select(*_VERSION, "n_shingles", component_id.alias("component_id"))
+        .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns.
-
-    Of rows that repeat both ``doc_id`` and ``text``, one stays.
-    """
-    dropped = stored(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
-    rows = wrapped(docs, "doc_id", F.xxhash64("text").alias("content"))
-    kept = rows.join(dropped, "doc_id", "left_anti")
-    repeats = docs.groupBy("doc_id").count().where("count > 1")
-    return unwrapped(kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "content"]))
+def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """One ``text`` per ``node``. The bare ids select the rows, as they may fit a broadcast."""
+    wanted = stored(nodes.selectExpr("node", "least_id AS doc_id", "content"))
+    return (
+        docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
+        .join(stored(wanted.select("doc_id")), "doc_id", "left_semi")
+        .dropDuplicates(_VERSION)
+        .join(wanted, _VERSION)
+        .select("node", "text")
+    )
 
 
 def _candidate_groups(nodes: DataFrame) -> DataFrame:
@@ -139,7 +160,7 @@ def _components(groups: DataFrame, texts: DataFrame, similarity: Similarity) ->
     if divided.isEmpty():
         return roots
     own = _own_shingles(divided, texts, similarity)
-    divided = divided.join(own, ["node", "n_shingles"], "left").fillna(0, "own")
+    divided = divided.join(own, "node", "left").fillna(0, "own")
     tiles = _tiles(stored(_hopeful(divided, similarity.percent)), similarity)
     return connected_components(roots.union(_verified_links(tiles, texts, similarity)))
 
@@ -169,7 +190,7 @@ def _divided_groups(members: DataFrame) -> DataFrame:
 
 
 def _own_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many of a node's ``n_shingles`` are its ``own``, which no other member has."""
+    """How many of a node's shingles are its ``own``, which no other member has."""
 
     def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch["text"], similarity.width)
@@ -177,18 +198,17 @@ def _own_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity)
         return pa.record_batch(
             {
                 "node": np.repeat(batch["node"].to_numpy(), sizes),
-                "size": np.repeat(sizes, sizes),
                 "shingle": np.concatenate(sets).view(np.int64),
             }
         )
 
     theirs = texts.join(members, "node", "left_semi")
     return (
-        map_texts(theirs, list_shingles, "node long, size long, shingle long")
+        map_texts(theirs, list_shingles, "node long, shingle long")
         .groupBy("shingle")
-        .agg(F.count("*").alias("uses"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("uses"), F.min("node").alias("node"))
         .where("uses = 1")
-        .groupBy("node", F.col("size").alias("n_shingles"))
+        .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
 
@@ -255,9 +275,8 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
-    filled = [place for place, shingles in enumerate(sets) if len(shingles)]
-    roots, labels = np.unique(tile["root"].to_numpy()[filled], return_inverse=True)
-    links = list(_spanning_links([sets[place] for place in filled], labels, similarity.percent))
+    roots, labels = np.unique(tile["root"].to_numpy(), return_inverse=True)
+    links = list(_spanning_links(sets, labels, similarity.percent))
     return pa.table(list(roots[np.array(links, np.int64).reshape(-1, 2).T]), ["node", "root"])
 
 

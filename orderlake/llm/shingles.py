@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.runtime import map_texts
@@ -59,10 +59,15 @@ def signature(shingles: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
+def text_hash() -> Column:
+    """The column ``content``, which tells apart the texts that share a ``doc_id``."""
+    return F.xxhash64("text").alias("content")
+
+
 def sketch_documents(
     docs: DataFrame, bands: int, band_size: int, width: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, a 128-bit ``fingerprint`` of the set, and ``buckets``.
+    """Per row: ``doc_id``, ``content``, ``n_shingles``, the set's ``fingerprint`` and ``buckets``.
 
     A bucket is the hash of one band of the signature. Two sets of Jaccard similarity J share each
     with probability ``J ** band_size``. An empty set has no buckets.
@@ -79,14 +84,15 @@ def sketch_documents(
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "content": batch["content"],
                 "n_shingles": sizes,
                 "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "buckets": pa.ListArray.from_arrays(offsets, buckets.view(np.int64)),
             }
         )
 
-    schema = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), sketch, schema)
+    schema = "doc_id long, content long, n_shingles long, fingerprint binary, buckets array<long>"
+    return map_texts(docs.select(F.col("doc_id").cast("long"), text_hash(), "text"), sketch, schema)
 
 
 @lru_cache(maxsize=1)

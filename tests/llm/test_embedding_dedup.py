@@ -72,5 +72,14 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     assert rows_of(found) == in_order([*unlinked, *[(20, 2, 20, True)] * 2, (21, 2, 20, False)])
 
 
+def test_different_vectors_under_one_id_are_judged_apart(spark):
+    rows = [(1, [1, 0]), (5, [1, 0.01]), (5, [0, 1]), (7, [0.01, 1]), (7, [-1, -1])]
+    found = near_duplicate_vectors(frame(spark, rows, EMBEDDINGS))
+
+    assert rows_of(found) == in_order(
+        [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False), (7, 0, 7, True)]
+    )
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_vectors(frame(spark, [], EMBEDDINGS)).collect() == []

@@ -122,5 +122,16 @@ def test_odd_rows_are_kept_and_one_of_each_group_stays(spark):
     assert Counter(kept.collect()) == Counter({row for row in docs.collect() if row.doc_id != 950})
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    kept = [(1, prose("a")), (5, prose("b")), (6, prose("c")), (6, "")]
+    dropped = [(5, prose("a")), (6, prose("a") + " too"), (7, prose("b")), (8, prose("c") + " too")]
+    docs = frame(spark, kept + dropped, "doc_id long, text string")
+
+    assert rows_of(drop_near_duplicates(docs)) == in_order(kept)
+    assert rows_of(near_duplicates(docs), "doc_id", "component_id") == in_order(
+        [(1, 1), (5, 1), (5, 5), (6, 1), (6, 6), (6, 6), (7, 5), (8, 6)]
+    )
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
