@@ -19,7 +19,7 @@ from orderlake.workspace import materialize, run_together
 
 def ranking(silver: DataFrame) -> DataFrame:
     """Every customer with their current name, ranked by revenue and by orders, ties by id."""
-    customers = materialize(
+    customers = (
         with_total_amount(silver)
         .groupBy("customer_id")
         .agg(
