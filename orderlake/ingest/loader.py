@@ -16,10 +16,10 @@ from orderlake.functions.dates import start_of
 from orderlake.functions.validation import type_records
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.commits import APPEND
-from orderlake.sources.csv_files import list_files, read_whole_files
+from orderlake.sources.file_tree import FileTree
 from orderlake.sources.landing import Landing
 from orderlake.sources.raw_table import RawTable
-from orderlake.workspace import materialize, run_together
+from orderlake.workspace import materialize, run_together, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -123,13 +123,12 @@ def load_prefix(prefix: str, raw: FileRawTable) -> DataFrame:
     each. Only new files are opened, and none is changed. They must appear whole: a file that is
     still being written should have a name that starts with a dot or an underscore.
     """
-    label = uuid.uuid4().hex
-    with raw.transaction(APPEND, label) as folder:
-        new = _new_keys(list_files(raw.spark, prefix), raw.loaded_files())
-        # Spark holds the list of a scan's files in this process in any case.
-        keys = [row.file_key for row in new.select("file_key").collect()]
-        raw.write_load(new, check_files(read_whole_files(raw.spark, prefix, keys)), folder)
-    log.info("Loaded %d new files from %s", len(keys), prefix)
+    label, tree = uuid.uuid4().hex, FileTree(raw.spark, prefix)
+    with raw.transaction(APPEND, label) as folder, temporary_steps(raw.spark):
+        new = materialize(tree.files().join(raw.loaded_files(), "file_key", "left_anti"))
+        raw.write_load(new, check_files(tree.with_bodies(new)), folder)
+        count = new.count()
+    log.info("Loaded %d new files from %s", count, prefix)
     return raw.orders(label)
 
 

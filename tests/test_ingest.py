@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,6 +231,28 @@ def test_a_prefix_load_takes_each_path_once_however_it_is_spelled(spark, tmp_pat
     assert raw.orders().count() == 4
 
 
+def test_a_prefix_load_never_gathers_the_list_of_its_files(spark, tmp_path):
+    keys, raw = [f"{n:02d}.csv" for n in range(40)], FileRawTable(spark, f"{tmp_path}/raw")
+    (tmp_path / "in").mkdir()
+    for key in keys:
+        (tmp_path / "in" / key).write_text(csv_body(csv_line()))
+    frames, reader, gathered = type(spark.range(0)), type(spark.read), []
+
+    def recorded(rows, collect=frames.collect):
+        gathered.append(collect(rows))
+        return gathered[-1]
+
+    with (
+        patch.object(frames, "collect", recorded),
+        patch.object(reader, "load", autospec=True, side_effect=reader.load) as load,
+    ):
+        loaded = load_prefix(f"{tmp_path}/in", raw)
+
+    assert all(len(rows) <= 1 for rows in gathered)
+    assert not load.called
+    assert values_of(loaded, "file_key") == keys
+
+
 def test_no_file_is_loaded_twice_even_after_a_stop(spark, root):
     raw = FileRawTable(spark, root)
     first = {"a": csv_body(csv_line("T1")), "empty": ""}
