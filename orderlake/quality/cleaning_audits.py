@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import is_one_of
 from orderlake.functions.measures import revenue, revenue_or_zero, total_amount
+from orderlake.operators.evaluation import tasks_to_hold
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.ordering import lower_medians
 from orderlake.plans.gold import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES, with_total_amount
 from orderlake.plans.silver import dated_by, with_customer
 from orderlake.schema import COUNTRIES, REVENUE_TYPE
 
+# The most tasks that share the versions which a transaction has with one date and status.
+_LANES = 1024
+
 
 def cleaning_by_load_day(raw: DataFrame, as_of: date) -> DataFrame:
     """Per load date: the rows dropped for each reason, and the repaired, late and new ones.
@@ -90,32 +94,39 @@ def key_conflicts(silver: DataFrame) -> DataFrame:
 def tied_versions(cleaned: DataFrame) -> DataFrame:
     """The transactions whose rows on their latest date disagree, and by how much.
 
-    A transaction's rows meet in one task only after being reduced to one per date and status.
+    Nearly every row is a version of its own, so rows are dealt to small tasks before any is held.
+    Copies share a lane and collapse there. A transaction's versions meet in one task only after
+    being reduced to one row per date, status and lane.
     """
-    by_date = (
-        cleaned.where("transaction IS NOT NULL")
+    tasks, group = tasks_to_hold(cleaned), ["transaction", "order_date", "order_status", "_lane"]
+    by_lane = (
+        cleaned.where("transaction IS NOT NULL AND order_date IS NOT NULL")
+        .withColumn("_lane", F.pmod(F.xxhash64(*cleaned.columns), F.lit(_LANES)))
+        .repartition(tasks, *group)
         .distinct()
-        .groupBy("transaction", "order_date", "order_status")
+        .groupBy(group)
         .agg(
             F.count("*").alias("versions"),
             F.min(total_amount()).alias("min_amount"),
             F.max(total_amount()).alias("max_amount"),
         )
-        .repartition("transaction")
+        .repartition(tasks, "transaction")
+        .withColumn("_hash", F.xxhash64("transaction"))
+    )
+    # Leading with the hash lets the sort compare numbers rather than ids that share a prefix.
+    latest_first = Window.partitionBy("_hash", "transaction").orderBy(F.desc("order_date"))
+    standing = {"_place": F.rank(), "_versions_since": F.sum("versions")}
+    return (
+        by_lane.withColumns({name: value.over(latest_first) for name, value in standing.items()})
+        .where("_place = 1 AND _versions_since > 1")
         .groupBy("transaction", "order_date")
         .agg(
             F.sum("versions").alias("versions"),
-            F.count("order_status").alias("statuses"),
+            F.count_distinct("order_status").alias("statuses"),
             F.min("min_amount").alias("min_amount"),
             F.max("max_amount").alias("max_amount"),
         )
     )
-    latest_date = F.max("order_date").over(Window.partitionBy("transaction"))
-    return (
-        by_date.withColumn("latest_date", latest_date)
-        .where("order_date = latest_date AND versions > 1")
-        .drop("latest_date")
-    )
 
 
 def price_outliers(silver: DataFrame, factor: int = 10) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderlake.ingest import queries as ingest
+from orderlake.operators import evaluation
 from orderlake.plans import queries as plans
 from orderlake.plans.inputs import load_silver
 from orderlake.quality import queries as quality
@@ -103,3 +104,21 @@ def test_every_scan_of_the_source_is_told_the_cursors(spark, awkward_dir):
 
     assert all("GreaterThanOrEqual(row_no" in scan for scan in scans)
     assert "LessThanOrEqual(row_no" in delivery
+
+
+def test_versions_are_held_only_by_tasks_whose_number_follows_the_input(spark, awkward_dir):
+    plan = final_plan(quality.tied_order_versions(spark, awkward_dir))
+    at_the_scan = plan[plan.rindex("Exchange") :]
+
+    assert "Aggregate" not in at_the_scan and "Sort" not in at_the_scan
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_the_tasks_that_hold_a_table_grow_with_its_sources(spark, awkward_dir):
+    orders = load_silver(spark, awkward_dir)
+    with patch.object(evaluation, "_HELD_BYTES_PER_TASK", 1):
+        once = evaluation.tasks_to_hold(orders)
+
+        assert evaluation.tasks_to_hold(orders.union(orders)) == 2 * once
+        assert evaluation.tasks_to_hold(orders.join(orders, "transaction")) == 2 * once
+        assert evaluation.tasks_to_hold(spark.createDataFrame(orders.rdd, orders.schema)) == 8
