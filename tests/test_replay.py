@@ -53,3 +53,11 @@ def test_country_measures_count_batches_of_several_files_once(spark, awkward_dir
     measures = from_small_files(queries.stream_country_kpis, spark, awkward_dir)
 
     assert_matches_sql(measures, awkward_dir, sql.STREAM_COUNTRY_KPIS_SQL)
+
+
+def test_a_live_consumer_lands_each_message_once_from_batches_of_several_files(spark, awkward_dir):
+    policy = ConsumerPolicy(flush_rows=8, idle_seconds=3)
+    landed = from_small_files(queries.stream_timed_flush, spark, awkward_dir, policy)
+    sent = decodable_orders(read_table(spark, awkward_dir, "order_messages"))
+
+    assert rows_of(landed, *POSITION_FIELDS) == rows_of(sent, *POSITION_FIELDS)
