@@ -55,6 +55,12 @@ def test_country_measures_count_batches_of_several_files_once(spark, awkward_dir
     assert_matches_sql(measures, awkward_dir, sql.STREAM_COUNTRY_KPIS_SQL)
 
 
+def test_daily_revenue_counts_batches_of_several_files_once(spark, awkward_dir):
+    revenue = from_small_files(queries.stream_daily_revenue, spark, awkward_dir)
+
+    assert_matches_sql(revenue, awkward_dir, sql.STREAM_DAILY_REVENUE_SQL)
+
+
 def test_a_live_consumer_lands_each_message_once_from_batches_of_several_files(spark, awkward_dir):
     policy = ConsumerPolicy(flush_rows=8, idle_seconds=3)
     landed = from_small_files(queries.stream_timed_flush, spark, awkward_dir, policy)
