@@ -68,6 +68,12 @@ def test_run_metrics_do_not_depend_on_the_files_of_a_batch(spark, awkward_dir):
     assert rows_of(metrics) == rows_of(queries.stream_run_metrics(spark, awkward_dir))
 
 
+def test_silver_keeps_the_winning_versions_from_batches_of_several_files(spark, awkward_dir):
+    silver = from_small_files(queries.stream_silver_upsert, spark, awkward_dir)
+
+    assert_matches_sql(silver, awkward_dir, sql.STREAM_SILVER_UPSERT_SQL)
+
+
 def test_a_live_consumer_lands_each_message_once_from_batches_of_several_files(spark, awkward_dir):
     policy = ConsumerPolicy(flush_rows=8, idle_seconds=3)
     landed = from_small_files(queries.stream_timed_flush, spark, awkward_dir, policy)
