@@ -13,6 +13,7 @@ from orderlake.functions.measures import (
     ratio,
     total_orders,
 )
+from orderlake.operators.evaluation import tasks_to_hold
 from orderlake.plans.gold import with_total_amount
 from orderlake.plans.star import latest
 
@@ -83,7 +84,9 @@ def filter_cube(star: DataFrame) -> DataFrame:
 
     ``level`` adds 8, 4, 2 and 1 for those columns when they are left out. The facts are summed per
     product and filter value before they are copied into subsets. A product has one category, so
-    distinct products add up across categories and only eight subsets need product detail.
+    distinct products add up across categories and only eight subsets need product detail. The
+    sums are dealt to small tasks by product first, so their copies are added up where they are
+    made and never shuffled.
     """
     filters = ("order_month", "country", "product_category", "payment_method")
     product = ("product_id", "product_category")
@@ -92,6 +95,7 @@ def filter_cube(star: DataFrame) -> DataFrame:
         star.withColumn("order_month", month_of("order_date"))
         .groupBy(*product, *weights)
         .agg(*additive_measures())
+        .repartition(tasks_to_hold(star), *product)
     )
     by_category = (
         _with_subtotals(finest.withColumn("level", F.lit(0)), weights)

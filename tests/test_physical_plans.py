@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from orderlake.ingest import queries as ingest
 from orderlake.operators import evaluation
 from orderlake.plans import queries as plans
-from orderlake.plans.inputs import load_silver
+from orderlake.plans.inputs import load_silver, load_star
 from orderlake.quality import queries as quality
 from orderlake.reports import queries as reports
+from orderlake.reports.dashboard import filter_cube
 from tests.support import final_plan, settings
 
 
@@ -122,3 +123,12 @@ def test_the_tasks_that_hold_a_table_grow_with_its_sources(spark, awkward_dir):
         assert evaluation.tasks_to_hold(orders.union(orders)) == 2 * once
         assert evaluation.tasks_to_hold(orders.join(orders, "transaction")) == 2 * once
         assert evaluation.tasks_to_hold(spark.createDataFrame(orders.rdd, orders.schema)) == 8
+
+
+def test_the_filter_cube_adds_up_the_copies_of_a_product_where_it_makes_them(spark, awkward_dir):
+    plan = final_plan(filter_cube(load_star(spark, awkward_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    by_product = [shuffle for shuffle in shuffles if "product_id" in shuffle]
+
+    assert not any("level" in shuffle for shuffle in by_product)
+    assert "REPARTITION_BY_NUM" in by_product[0]
