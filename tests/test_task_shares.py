@@ -4,10 +4,12 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import ordering
-from orderlake.streaming import replay
+from orderlake.operators import evaluation, ordering
+from orderlake.sources.landing import Landing
+from orderlake.sources.topic import FolderTopic
+from orderlake.streaming import replay, runner
 from orderlake.workspace import materialize
-from tests.support import values_of
+from tests.support import rows_of, values_of
 
 ROWS = 4_000
 
@@ -31,6 +33,10 @@ def largest_share(rows):
     return max(values_of(by_task, "count"))
 
 
+def worth_a_hundred_tasks(rows):
+    return patch.object(evaluation, "_HELD_BYTES_PER_TASK", evaluation.estimated_bytes(rows) // 100)
+
+
 def test_a_replay_sorts_about_one_file_of_messages_in_a_task(spark):
     with (
         patch.object(replay, "_MESSAGES_PER_FILE", 100),
@@ -40,3 +46,16 @@ def test_a_replay_sorts_about_one_file_of_messages_in_a_task(spark):
 
     assert largest_share(store.call_args.args[0]) <= SMALL_SHARE
     assert sorted(values_of(topic.read(), "msg_offset")) == list(range(ROWS))
+
+
+def test_a_streamed_batch_is_landed_by_as_many_tasks_as_its_size_needs(spark, root):
+    topic = FolderTopic(spark, f"{root}/topic")
+    topic.publish(stored_messages(spark))
+    landing = Landing(spark, f"{root}/landing", max_rows_per_file=25)
+    with worth_a_hundred_tasks(topic.read()):
+        runner.run(topic.subscribe(), f"{root}/checkpoint", landing.land)
+    # Each task writes one file of the log.
+    by_task = landing.message_log().groupBy("_metadata.file_path").count()
+
+    assert max(values_of(by_task, "count")) <= SMALL_SHARE
+    assert rows_of(landing.receipts(), "row_count", "files") == [(ROWS, ROWS // 25)]
