@@ -5,6 +5,7 @@ from unittest.mock import patch
 from pyspark.sql import functions as F
 
 from orderlake.operators import evaluation, ordering
+from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import Landing
 from orderlake.sources.topic import FolderTopic
 from orderlake.streaming import replay, runner
@@ -59,3 +60,16 @@ def test_a_streamed_batch_is_landed_by_as_many_tasks_as_its_size_needs(spark, ro
 
     assert max(values_of(by_task, "count")) <= SMALL_SHARE
     assert rows_of(landing.receipts(), "row_count", "files") == [(ROWS, ROWS // 25)]
+
+
+def test_change_sets_are_read_by_as_many_tasks_as_their_size_needs(spark, root):
+    table = KeyedTable(spark, root, ["key"])
+    for version, count in enumerate([2, ROWS, 10]):
+        rows = spark.range(count).selectExpr("nullif(id, 0) AS key", f"{version} AS version")
+        table.merge(rows, f"version {version}")
+    with worth_a_hundred_tasks(table.changes("version 1")):
+        current = table.read()
+
+    assert largest_share(current) <= SMALL_SHARE
+    assert rows_of(current.groupBy("version").count()) == [(1, ROWS - 10), (2, 10)]
+    assert rows_of(current.where("key IS NULL")) == [(None, 2)]
