@@ -10,7 +10,7 @@ from orderlake.sources.landing import Landing
 from orderlake.sources.topic import FolderTopic
 from orderlake.streaming import replay, runner
 from orderlake.workspace import materialize
-from tests.support import rows_of, values_of
+from tests.support import final_plan, rows_of, values_of
 
 ROWS = 4_000
 
@@ -73,3 +73,16 @@ def test_change_sets_are_read_by_as_many_tasks_as_their_size_needs(spark, root):
     assert largest_share(current) <= SMALL_SHARE
     assert rows_of(current.groupBy("version").count()) == [(1, ROWS - 10), (2, 10)]
     assert rows_of(current.where("key IS NULL")) == [(None, 2)]
+
+
+def test_landed_rows_are_traced_by_as_many_tasks_as_their_size_needs(spark, root):
+    landing = Landing(spark, root, max_rows_per_file=500)
+    landing.land(stored_messages(spark), "batch")
+    with worth_a_hundred_tasks(landing.orders()):
+        traced = landing.traced_orders()
+    plan = final_plan(traced)
+
+    assert largest_share(traced) <= SMALL_SHARE
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM")
+    assert dict(rows_of(traced, "msg_offset", "transaction")) == {n: str(n) for n in range(ROWS)}
+    assert traced.count() == ROWS
