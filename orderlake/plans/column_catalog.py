@@ -3,53 +3,70 @@
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
+
+# Types whose text gives back the exact value. A zoned time does not when the clocks are set back.
+_READ_FROM_TEXT = (StringType, NumericType, DateType, TimestampNTZType)
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``table_name`` and ``column_name``: type, rows, nulls, exact distinct values and range.
 
     The least and greatest value are found in the column's own type and then written as text, times
-    without their fractions of a second. An empty table has its rows too.
+    without their fractions of a second. An empty table has its rows too. A table of texts, numbers,
+    dates and times without a zone is scanned once.
     """
+    return reduce(DataFrame.union, (_describe(name, rows) for name, rows in tables.items()))
+
+
+def _describe(name: str, rows: DataFrame) -> DataFrame:
+    """All figures in one row first: grouped by column, the least text would take a sort."""
+    described = F.array([_figures(rows, place) for place in range(len(rows.columns))])
+    return (
+        _distinct_values(rows)
+        .agg(described.alias("described"))
+        .select(F.lit(name).alias("table_name"), F.inline("described"))
+    )
+
 
-    def stacked(describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        named = (describe(tables[name]).withColumn("table_name", F.lit(name)) for name in tables)
-        return reduce(DataFrame.union, named)
+def _distinct_values(rows: DataFrame) -> DataFrame:
+    """Each ``value`` of the column at each ``place`` once, as text; null with its ``nulls``.
 
+    That is one narrow shuffle, where a distinct count per column would widen it. The place after
+    the last column is always null, and so counts the rows.
+    """
+    texts = F.array(*(F.col(name).cast("string") for name in rows.columns), F.lit(None))
     return (
-        stacked(_ranges)
-        .join(stacked(_distinct_counts), ["table_name", "column_name"], "left")
-        .selectExpr(
-            "table_name",
-            "column_name",
-            "data_type",
-            "row_count",
-            "null_count",
-            "coalesce(count, 0) AS distinct_count",
-            "min_value",
-            "max_value",
-        )
+        rows.select(F.posexplode(texts).alias("place", "value"))
+        .groupBy("place", "value")
+        .agg(F.count_if(F.isnull("value")).alias("nulls"))
     )
 
 
-def _ranges(rows: DataFrame) -> DataFrame:
-    def figures(name: str, kind: str) -> str:
-        text = "substring_index(string({}), '.', 1)" if "timestamp" in kind else "string({})"
-        return (
-            f"struct('{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
-            f"count_if(`{name}` IS NULL) AS null_count, "
-            f"{text.format(f'min(`{name}`)')} AS min_value, "
-            f"{text.format(f'max(`{name}`)')} AS max_value)"
-        )
+def _figures(rows: DataFrame, place: int) -> Column:
+    """The catalog entry of one column, as an aggregate of the ``_distinct_values`` of ``rows``."""
+    field = rows.schema[place]
+    kind = field.dataType.simpleString()
+    value = F.when(F.col("place") == place, F.col("value"))
 
-    described = ", ".join(figures(*column) for column in rows.dtypes)
-    return rows.selectExpr(f"array({described}) AS described").selectExpr("inline(described)")
+    def nulls_at(place: int) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col("place") == place, F.col("nulls"))))
 
+    def end(pick: Callable[[Column], Column]) -> Column:
+        if isinstance(field.dataType, _READ_FROM_TEXT):
+            text = pick(value.cast(field.dataType)).cast("string")
+        else:
+            text = rows.agg(pick(F.col(field.name)).cast("string")).scalar()
+        return F.substring_index(text, ".", 1) if "timestamp" in kind else text
 
-def _distinct_counts(rows: DataFrame) -> DataFrame:
-    """One narrow shuffle of (column, value), where a distinct count per column would widen it."""
-    texts = rows.select([F.col(name).cast("string") for name in rows.columns])
-    values = texts.unpivot([], rows.columns, "column_name", "value")
-    return values.dropna().distinct().groupBy("column_name").count()
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.lit(kind).alias("data_type"),
+        nulls_at(len(rows.columns)).alias("row_count"),
+        nulls_at(place).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        end(F.min).alias("min_value"),
+        end(F.max).alias("max_value"),
+    )
