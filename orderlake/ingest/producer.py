@@ -126,13 +126,18 @@ def extract_new_rows(
     unsent = [f"(source_id != {row.source_id} OR row_no >= {row.cursor})" for row in furthest]
     source = source.where(" AND ".join(["true", *unsent]))
     plan = materialize(_plan_run(source, cursors, rows_per_run))
-    first, end = plan.agg(F.min("start_offset"), F.max("next_offset")).first()
+    first, end, uncounted = plan.agg(
+        F.min("start_offset"), F.max("next_offset"), F.count_if(F.isnull("rows_sent"))
+    ).first()
     due = source.where(F.col("row_no").between(first or 0, (end or 0) - 1))
-    taken = lookup_join(due, plan, ["source_id"], spread_by=["row_no"]).where(
+    ranges = plan.drop("rows_sent")
+    taken = lookup_join(due, ranges, ["source_id"], spread_by=["row_no"]).where(
         "row_no >= start_offset AND row_no < next_offset"
     )
     deliver(taken.selectExpr("source_id", "row_no", *ORDER_FIELDS, "start_offset", "next_offset"))
-    return run_log.record(taken.groupBy(plan.columns).agg(F.count("*").alias("rows_sent")))
+    if uncounted:
+        plan = taken.groupBy(ranges.columns).agg(F.count("*").alias("rows_sent"))
+    return run_log.record(plan)
 
 
 def publish_new_rows(
@@ -161,18 +166,25 @@ def rows_per_run_to_finish_in(source: DataFrame, runs: int) -> int:
 
 
 def _plan_run(source: DataFrame, cursors: DataFrame, rows_per_run: int | None) -> DataFrame:
-    """The range of row numbers that each source with pending rows sends next.
+    """The range of row numbers that each source with pending rows sends next, with ``rows_sent``.
 
     The limit is a range from the first pending row, so no source has to be sorted or numbered.
+    ``rows_sent`` is null if the limit cuts a source that has a gap at its cursor, because the end
+    of that range is known only after this scan.
     """
     positions = lookup_join(
         source.select("source_id", "row_no"), cursors, ["source_id"], ["row_no"], "left"
     )
     span = F.max("row_no") - F.min("row_no") + 1
-    taken = span if rows_per_run is None else F.least(span, F.lit(rows_per_run))
+    taken, count = span, F.count("*")
+    if rows_per_run is not None:
+        taken = F.least(span, F.lit(rows_per_run))
+        past_cursor = F.try_subtract("row_no", "cursor")
+        within_limit = F.count_if(past_cursor < rows_per_run)
+        count = F.when(span <= rows_per_run, count).when(F.min(past_cursor) == 0, within_limit)
     return (
         positions.fillna(0, ["cursor"])
         .where("row_no >= cursor")
         .groupBy("source_id", F.col("cursor").alias("start_offset"))
-        .agg((F.min("row_no") + taken).alias("next_offset"))
+        .agg((F.min("row_no") + taken).alias("next_offset"), count.alias("rows_sent"))
     )

@@ -170,6 +170,26 @@ def test_each_producer_run_continues_where_the_last_stopped(spark, root):
     assert sorted(values_of(topic.read(), "msg_offset")) == list(range(20))
 
 
+@pytest.mark.parametrize(
+    "numbers, limit, expected",
+    [
+        ([0, 0, 2, None, 3, 3, 4, 9], 3, [[(0, 3, 3)], [(3, 3, 6)], [(6, 1, 10)]]),
+        ([-1, 2, 2, 4, 7, 8, 10], 3, [[(0, 3, 5)], [(5, 2, 10)], [(10, 1, 11)]]),
+        ([5, 5, None, 9], None, [[(0, 3, 10)], []]),
+        ([], 3, [[]]),
+    ],
+    ids=["gaps and repeats", "gaps at the cursor", "no limit", "no rows"],
+)
+def test_a_run_reports_the_rows_it_sent_however_numbered(spark, root, numbers, limit, expected):
+    rows = [{"source_id": 1, "row_no": number} for number in numbers]
+    source = frame(spark, rows, TABLE_SCHEMAS["order_source"])
+    topic, run_log = FolderTopic(spark, f"{root}/topic"), RunLog(spark, f"{root}/runs")
+    runs = [publish_new_rows(source, topic, run_log, limit) for _ in expected]
+
+    assert [rows_of(run, "start_offset", "rows_sent", "next_offset") for run in runs] == expected
+    assert topic.read().count() == sum(values_of(run_log.runs(), "rows_sent"))
+
+
 def test_the_cursor_stays_when_delivery_fails(spark, root):
     topic, run_log = FolderTopic(spark, f"{root}/topic"), RunLog(spark, f"{root}/runs")
     with stopping_at(FolderTopic, "publish"):

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrameWriter
 from orderlake.ingest import queries as ingest
 from orderlake.operators import evaluation
 from orderlake.plans import queries as plans
+from orderlake.plans.daily_run import DailyRun
 from orderlake.plans.inputs import load_silver, load_star
 from orderlake.quality import queries as quality
 from orderlake.reports import queries as reports
 from orderlake.reports.dashboard import filter_cube
+from orderlake.sources.dataset import read_table
 from tests.support import final_plan, settings
 
 
@@ -107,6 +109,14 @@ def test_every_scan_of_the_source_is_told_the_cursors(spark, awkward_dir):
     assert "LessThanOrEqual(row_no" in delivery
 
 
+@pytest.mark.parametrize("rows_per_run", [None, 500])
+def test_a_run_scans_the_source_once_to_plan_and_once_to_send(spark, root, small_dir, rows_per_run):
+    source = read_table(spark, small_dir, "order_source")
+    scans = scans_of("order_source", DailyRun(spark, root).publish, source, rows_per_run)
+
+    assert scanned_columns("\n".join(scans)) == [["source_id", "row_no"], source.columns]
+
+
 def test_versions_are_held_only_by_tasks_whose_number_follows_the_input(spark, awkward_dir):
     plan = final_plan(quality.tied_order_versions(spark, awkward_dir))
     at_the_scan = plan[plan.rindex("Exchange") :]
