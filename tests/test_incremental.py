@@ -56,6 +56,56 @@ def test_a_future_version_comes_due_even_if_its_merge_was_stopped(spark, root, c
     assert Table(spark, f"{root}/waiting").read().isEmpty()
 
 
+def test_the_first_batch_is_read_once(spark, root):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        reads.add(1)
+        return name
+
+    batch = orders_frame(spark, order(), order("T2"), order(order_date=LATER))
+    silver, name = SilverTable(spark, root), counted.asNondeterministic()("customer_name")
+    silver.merge(batch.withColumn("customer_name", name), "first", DAY)
+
+    assert (silver.read().count(), silver.waiting().count()) == (2, 1)
+    assert reads.value == 3
+
+
+@pytest.mark.parametrize("transaction", ["T1", "", None])
+def test_future_versions_of_the_first_batch_come_due_one_by_one(spark, root, transaction):
+    last = LATER + timedelta(days=1)
+    versions = [
+        order(transaction, order_date=DAY - timedelta(days=1), customer_id=2),
+        order(transaction),
+        order(transaction, order_date=None),
+        order(transaction, order_date=LATER, customer_id=None),
+        order(transaction, order_date=LATER, customer_id=9),
+        order(transaction, order_date=LATER, customer_id=10, country=None, quantity=0),
+        order(transaction, order_date=last, customer_id=-(2**63), product_id=None),
+    ]
+    fields = ("transaction", "order_date", "customer_id", "country", "product_id", "quantity")
+    silver = SilverTable(spark, root)
+
+    silver.merge(orders_frame(spark, *versions, *versions), "first", DAY)
+    assert rows_of(silver.read(), *fields) == [(transaction, DAY, "1", "US", "10", 2)]
+    assert rows_of(silver.changes("first"), "order_date", "previous") == [(DAY, None)]
+    silver.merge(orders_frame(spark), "second", LATER)
+    assert rows_of(silver.read(), *fields) == [(transaction, LATER, "10", "unknown", "10", 1)]
+    silver.merge(orders_frame(spark), "third", last)
+    assert rows_of(silver.read(), *fields) == [(transaction, last, str(-(2**63)), "US", None, 2)]
+
+
+@pytest.mark.parametrize("transactions", [[], ["T1"]], ids=["empty", "only future"])
+def test_a_first_batch_may_have_nothing_due(spark, root, transactions):
+    silver = SilverTable(spark, root)
+    silver.merge(orders_frame(spark, *(order(t, order_date=LATER) for t in transactions)), "a", DAY)
+    assert rows_of(silver.read()) == rows_of(silver.changes("a")) == []
+
+    silver.merge(orders_frame(spark, order("T2")), "b", LATER)
+    assert values_of(silver.read(), "transaction") == [*transactions, "T2"]
+
+
 def test_a_moved_order_leaves_nothing_behind_and_a_batch_counts_once(spark, root):
     silver = SilverTable(spark, f"{root}/silver")
     daily = OrderTotals(spark, f"{root}/daily", ["order_date"])
